@@ -6,7 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGES = ("sources", "plans", "reports", "streaming")
+_PACKAGES = ("sources", "plans", "reports", "streaming", "models")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,12 +6,15 @@ Reports that only need totals aggregate before they join and do not need this mo
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import fits_broadcast, materialize
 
+Columns = str | Sequence[str]
+
 _SAMPLE_FRACTION = 0.01
 
 # A key beyond the hottest 256 holds under 0.4% of the rows; adaptive execution splits those.
@@ -21,7 +24,7 @@ _MAX_SALTED_KEYS = 256
 _SLICES_PER_PARTITION = 8
 
 
-def _names(columns: str | Sequence[str]) -> list[str]:
+def _names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
@@ -36,16 +39,8 @@ def _slices_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: number for key, number in slices.items() if number > 1}
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    row_id: str | Sequence[str],
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. ``how`` is inner or any left join.
+class Lookup:
+    """Joins ``rows`` to tables that have one row per key.
 
     A table within the broadcast threshold is left for Spark to broadcast. Beyond it, hot keys
     (null included) are salted: their rows are dealt out by a hash of ``row_id``, which a retried
@@ -54,21 +49,46 @@ def lookup(
     Finding the hot keys scans the key column once more. Where ``rows`` is costly to compute, pass
     a cheaper frame with the same keys as ``keys_like``.
     """
-    keys = _names(on)
-    if fits_broadcast(table):
-        return rows.join(table, keys, how)
-    key_hash = F.xxhash64(*keys)
-    hot = _slices_by_hot_key(rows if keys_like is None else keys_like, key_hash)
-    if not hot:
-        return rows.join(table, keys, how)
-
-    slices_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    slices = F.coalesce(F.try_element_at(slices_by_hash, key_hash), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*_names(row_id)), slices).cast("int"))
-    # Equal values hash alike only if their types are equal too.
-    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, rows: DataFrame, on: Columns, *, row_id: Columns, keys_like: DataFrame | None = None):
+        self._rows = rows
+        self._keys = _names(on)
+        self._row_id = _names(row_id)
+        self._keys_like = rows if keys_like is None else keys_like
+
+    @cached_property
+    def _slices(self) -> Column | None:
+        """The number of slices for each row's key; None if no key is hot."""
+        key_hash = F.xxhash64(*self._keys)
+        hot = _slices_by_hot_key(self._keys_like, key_hash)
+        if not hot:
+            return None
+        by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        return F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        rows, keys = self._rows, self._keys
+        if fits_broadcast(table) or self._slices is None:
+            return rows.join(table, keys, how)
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*self._row_id), self._slices).cast("int"))
+        # Equal values hash alike only if their types are equal too.
+        table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._slices - 1)))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Columns,
+    how: str = "inner",
+    *,
+    row_id: Columns,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A single join by ``Lookup``."""
+    return Lookup(rows, on, row_id=row_id, keys_like=keys_like).join(table, how)
 
 
 def flag_unknown(
@@ -77,7 +97,7 @@ def flag_unknown(
     key: str,
     flag: str,
     *,
-    row_id: str | Sequence[str],
+    row_id: Columns,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add the column ``flag``: true where ``key`` is not null and ``table`` has no row with it.
