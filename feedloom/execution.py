@@ -21,9 +21,9 @@ from feedloom.filesystem import FileSystem
 # The most rows that one task works through when a step can only be done in sequence.
 BLOCK_ROWS = 1_000_000
 
-# The range of compressed input that is worth a task of CPU-heavy work.
+# The least compressed input that is worth a task of CPU-heavy work, and the least that Spark splits off.
 _MIN_TASK_BYTES = 256 * 1024
-_MAX_TASK_BYTES = 128 * 1024 * 1024
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 _scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
 
@@ -86,14 +86,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, row_id: str) -> DataFrame:
+def spread(rows: DataFrame, row_id: Column | str, split_bytes: int = _MIN_SPLIT_BYTES) -> DataFrame:
     """Share CPU-heavy work among the cores when the input is too small to split by itself.
 
-    An input that fills the cluster is returned as it is, so this never shuffles a large table.
+    An input that gives every core a split of ``split_bytes`` is returned as it is, so this never
+    shuffles a large table.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(rows)
-    if not _MIN_TASK_BYTES < size < cores * _MAX_TASK_BYTES:
+    if not _MIN_TASK_BYTES < size < cores * split_bytes:
         return rows
     return rows.repartition(min(cores, math.ceil(size / _MIN_TASK_BYTES)), row_id)
 

@@ -3,12 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.text import WHITESPACE
-
 # The accepted shapes of an integer, a year-month-day date and an email address.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
+EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def to_integer(text: Column, integer_type: str = "bigint") -> Column:
@@ -23,4 +21,4 @@ def to_date(text: Column) -> Column:
 
 def is_email(text: Column) -> Column:
     """True for text with one ``@``, a dot inside the domain and no Unicode white space."""
-    return text.rlike(EMAIL_PATTERN.replace(r"\s", WHITESPACE))
+    return text.rlike(EMAIL_PATTERN)

@@ -15,7 +15,10 @@ _ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 
 def strip(text: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; ``trim`` would remove spaces only."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming a set of characters is slow, so text that starts and ends in visible ASCII is passed by.
+    unpadded = text.between("!", "~") & text.cast("binary").substr(-1, 1).between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -47,6 +50,16 @@ def fold(text: Column | str) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(unaccented)
 
 
+def fingerprint(*values: Column) -> list[Column]:
+    """Two 64-bit hashes that stand for the values in a shuffle, however long these are.
+
+    Null is a value of its own. Even among a trillion texts, the odds that any two different ones
+    share both hashes are about one in 10^15.
+    """
+    parts = [part for value in values for part in (value.isNull(), value)]
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]
+
+
 def words(text: Column | str, min_letters: int = 1) -> Column:
     """The runs of at least ``min_letters`` Unicode letters in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{min_letters},}}+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import materialize
 from feedloom.functions.ratings import on_scale
-from feedloom.operators.joins import Lookup
+from feedloom.operators.joins import RepeatedLookup
+from feedloom.operators.totals import rating_totals
 
 ITERATIONS = 10
 DAMPING = 5
 
+# The effects are written out this often, so that a lost executor costs a few steps and not the chain.
+_ITERATIONS_PER_WRITE = 3
+_PAIR = ("customer_id", "product_id")
+
 
 @dataclass(frozen=True)
 class Biases:
@@ -39,30 +44,29 @@ def damped_residual(expected: Column, damping: float) -> Column:
 def fit_biases(reviews: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> Biases:
     """Fit the model to the reviews that have a product and a rating on the scale.
 
-    The reviews are read once. Every iteration works on the much narrower pairs, and writes its
-    result, so that a lost executor costs one step and not the whole chain.
+    The reviews are read once; the iterations work on the much narrower pairs.
     """
     usable = reviews.where(on_scale(F.col("rating")) & F.col("product_id").isNotNull())
-    pairs = materialize(
-        usable.groupBy("customer_id", "product_id").agg(
-            F.count("*").alias("rated"), F.sum("rating").alias("rating_sum")
-        )
-    )
+    pairs = materialize(rating_totals(usable, *_PAIR).select(*_PAIR, "rated", "rating_sum"))
     mean = pairs.agg(F.coalesce(F.sum("rating_sum") / F.sum("rated"), F.lit(0.0))).first()[0]
-    by_product = Lookup(pairs, "product_id", row_id="customer_id")
-    by_customer = Lookup(pairs, "customer_id", row_id="product_id")
-
-    def effects(rows: DataFrame) -> DataFrame:
-        effect = damped_residual(F.col("bias") + mean, damping)
-        return materialize(rows.groupBy("product_id").agg(effect.alias("effect")))
-
-    unbiased = pairs.withColumn("bias", F.lit(0.0))
-    customers, products = unbiased.select("customer_id", "bias").distinct(), effects(unbiased)
-    for _ in range(iterations - 1):
-        bias = damped_residual(F.col("effect") + mean, damping)
-        customers = materialize(by_product.join(products).groupBy("customer_id").agg(bias.alias("bias")))
-        products = effects(by_customer.join(customers))
-    return Biases(mean, pairs, products, customers)
+
+    def refit(rows: DataFrame, key: str, name: str, given: str) -> DataFrame:
+        return rows.groupBy(key).agg(damped_residual(F.col(given) + mean, damping).alias(name))
+
+    with (
+        RepeatedLookup(pairs, "product_id", row_id="customer_id") as by_product,
+        RepeatedLookup(pairs, "customer_id", row_id="product_id") as by_customer,
+    ):
+        effects = materialize(refit(pairs.withColumn("bias", F.lit(0.0)), "product_id", "effect", "bias"))
+        biases = materialize(refit(by_product.join(effects), "customer_id", "bias", "effect"))
+        first_effects, first_biases = effects, biases
+        for left in reversed(range(iterations - 1)):
+            effects = refit(by_customer.join(biases, sized_like=first_biases), "product_id", "effect", "bias")
+            if left % _ITERATIONS_PER_WRITE == 0:
+                effects = materialize(effects)
+            if left:
+                biases = refit(by_product.join(effects, sized_like=first_effects), "customer_id", "bias", "effect")
+    return Biases(mean, pairs, effects, biases)
 
 
 def bias_adjusted_ratings(

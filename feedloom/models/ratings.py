@@ -27,7 +27,7 @@ def _with_features(model: Snapshot, reviews: DataFrame) -> DataFrame:
     for key, table in _OFFSETS.items():
         rows = lookup(rows, model.read(table), key, "left", row_id="review_id", keys_like=reviews)
     # Evidence adds up with length; squashing it keeps a very long comment from dominating the fit.
-    tone = (F.tanh((F.col(more) - F.col(less)) / F.sqrt("terms") / 4) for more, less in _CONTRASTS)
+    tone = (F.tanh((F.col(more) - F.col(less)) / F.sqrt("tokens") / 6) for more, less in _CONTRASTS)
     offsets = (F.coalesce(offset, F.lit(0.0)) for offset in _OFFSETS.values())
     return rows.select(*reviews.drop("comments").columns, F.array(*tone, *offsets).alias("features"))
 

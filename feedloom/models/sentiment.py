@@ -15,6 +15,7 @@ from feedloom.sources.store import Change, Snapshot
 LABELS = ("Positive", "Neutral", "Negative")
 TERM_WEIGHTS = "term_weights"
 
+_TERM_KINDS = ("word", "pair")
 _BUCKETS = 1 << 18
 # Every comment has this term exactly once, so its weights carry how common each label is.
 _PRIOR_TERM = -1
@@ -28,26 +29,31 @@ def label(rating: Column) -> Column:
 
 
 def _terms(reviews: DataFrame) -> DataFrame:
-    """One row per ``term`` of each comment, in place of the comment."""
-    kept = [column for column in reviews.columns if column != "comments"]
-    place, word = F.col("place"), F.col("word")
+    """In place of each comment, a row per word with two terms: the ``word`` and the ``pair`` it starts."""
+    kept = reviews.drop("comments").columns
+    place, token = F.col("place"), F.col("token")
     # A leading null stands for the prior, and makes the first word the second half of a pair.
     tokens = F.array_prepend(words(fold(or_empty("comments"))), F.lit(None))
-    single = F.when(place == 0, _PRIOR_TERM).otherwise(F.pmod(F.hash(word), _BUCKETS))
-    pair = F.pmod(F.hash(word, F.lit(" "), F.get("tokens", place + 1)), _BUCKETS)
+    word = F.when(place == 0, _PRIOR_TERM).otherwise(F.pmod(F.hash(token), _BUCKETS))
+    pair = F.pmod(F.hash(token, F.lit(" "), F.get("tokens", place + 1)), _BUCKETS)
     return (
         spread(reviews, "review_id")
         .select(*kept, tokens.alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("place", "word"))
-        .select(*kept, F.explode(F.array(single, pair)).alias("term"))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .select(*kept, word.alias("word"), pair.alias("pair"))
     )
 
 
 def train_sentiment(model: Change, reviews: DataFrame, smoothing: float = 1.0) -> None:
     """Learn from the comments of the reviews that have a rating on the scale, and save the weights."""
     labelled = reviews.select("review_id", "comments", label(F.col("rating")).alias("label")).dropna()
-    counts = _terms(labelled).groupBy("term").agg(*(F.count_if(F.col("label") == name).alias(name) for name in LABELS))
-    counts = materialize(counts)
+    flagged = labelled.withColumns({name: F.col("label") == name for name in LABELS})
+    counts = materialize(
+        _terms(flagged)
+        .select(F.explode(F.array(*_TERM_KINDS)).alias("term"), *LABELS)
+        .groupBy("term")
+        .agg(*(F.count_if(name).alias(name) for name in LABELS))
+    )
     is_prior = F.col("term") == _PRIOR_TERM
     totals = counts.where(~is_prior).agg(*(F.sum(F.col(name) + smoothing) for name in LABELS)).first()
     shares = {
@@ -59,13 +65,14 @@ def train_sentiment(model: Change, reviews: DataFrame, smoothing: float = 1.0) -
 
 
 def with_label_scores(model: Snapshot, reviews: DataFrame) -> DataFrame:
-    """Replace ``comments`` by the number of its ``terms`` and a log-likelihood column for each label."""
+    """Replace ``comments`` by its length in ``tokens`` and a log-likelihood column for each label."""
     terms = _terms(reviews)
-    scores = ((F.coalesce(F.sum(name), F.lit(0)) / _WEIGHT_SCALE).alias(name) for name in LABELS)
-    return (
-        terms.join(F.broadcast(model.read(TERM_WEIGHTS)), "term", "left")
-        .groupBy(*terms.drop("term").columns)
-        .agg(F.count("*").alias("terms"), *scores)
+    for kind in _TERM_KINDS:
+        weights = model.read(TERM_WEIGHTS).toDF(kind, *(f"{kind}_{name}" for name in LABELS))
+        terms = terms.join(F.broadcast(weights), kind, "left").fillna(0, weights.columns[1:])
+    scores = {name: F.sum(F.col(f"word_{name}") + F.col(f"pair_{name}")) / _WEIGHT_SCALE for name in LABELS}
+    return terms.groupBy(*reviews.drop("comments").columns).agg(
+        F.count("*").alias("tokens"), *(score.alias(name) for name, score in scores.items())
     )
 
 
@@ -73,7 +80,7 @@ def predict_sentiment(model: Snapshot, reviews: DataFrame) -> DataFrame:
     """Replace ``comments`` by its ``predicted`` sentiment, which depends on nothing else."""
     best = F.greatest(*LABELS)
     predicted = F.coalesce(*(F.when(F.col(name) == best, name) for name in LABELS))
-    return with_label_scores(model, reviews).withColumn("predicted", predicted).drop("terms", *LABELS)
+    return with_label_scores(model, reviews).withColumn("predicted", predicted).drop("tokens", *LABELS)
 
 
 def sentiment_accuracy(predictions: DataFrame) -> DataFrame:

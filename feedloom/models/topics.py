@@ -12,6 +12,10 @@ from feedloom.functions.text import or_empty, words
 
 _MIN_LETTERS = 3
 
+# Training takes random batches that add up to one pass over many reviews, or to several over few.
+_BATCHES = 15
+_MIN_BATCH_REVIEWS = 4000
+
 
 def complaint_vocabulary(
     reviews: DataFrame, size: int = 2000, min_reviews: int = 5, min_lift: float = 1.5
@@ -32,9 +36,10 @@ def complaint_vocabulary(
     typical = counts.where(
         (F.col("low") >= min_reviews)
         & (F.col("low") * float(all_others) >= F.col("others") * (all_low * min_lift))
-        & ~F.col("word").rlike(f"^({'|'.join(StopWordsRemover.loadDefaultStopWords('english'))})$")
     )
-    return [row.word for row in typical.orderBy(F.desc("low"), "word").limit(size).collect()]
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    commonest = typical.orderBy(F.desc("low"), "word").limit(size).collect()
+    return [row.word for row in commonest if row.word not in stop_words]
 
 
 def complaint_topics(reviews: DataFrame, topics: int = 10, words_per_theme: int = 5) -> DataFrame:
@@ -52,7 +57,9 @@ def complaint_topics(reviews: DataFrame, topics: int = 10, words_per_theme: int
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     worded = spread(low_rated, "review_id").withColumn("words", words(or_empty("comments"), _MIN_LETTERS))
     documents = materialize(counter.transform(worded).select("review_id", "features"))
-    model = LDA(k=topics, maxIter=15, subsamplingRate=0.2, learningOffset=1.0, seed=0).fit(documents)
+    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_REVIEWS / documents.count()))
+    lda = LDA(k=topics, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
+    model = lda.fit(documents)
     themes = [
         ", ".join(vocabulary[index] for index in topic.termIndices)
         for topic in sorted(model.describeTopics(words_per_theme).collect())

@@ -11,38 +11,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import fits_broadcast, union_all
-from feedloom.functions.text import fold, or_empty, strip
+from feedloom.functions.text import fingerprint, fold, or_empty, strip
 from feedloom.operators.joins import lookup
 
-REVIEW_KEY = ("customer_id", "source_key", "comments_key")
+# A hash leads the key, so that sorting by it seldom has to look further, even within one customer.
+REVIEW_KEY = ("text_hash", "text_check", "customer_id")
 
 
-def with_review_key(reviews: DataFrame) -> DataFrame:
-    """Add the columns of ``REVIEW_KEY``. A null source or comment gives a null key column."""
-    return reviews.withColumns({"source_key": fold("source"), "comments_key": fold("comments")})
-
-
-def _matchable(reviews: DataFrame) -> DataFrame:
-    """The reviews that have a source and a comment, with their key.
-
-    Declaring the key non-null keeps a join from folding each text again just to test it for null.
-    """
-    complete = reviews.where(F.col("source").isNotNull() & F.col("comments").isNotNull())
-    return with_review_key(complete).fillna("", ["source_key", "comments_key"])
+def with_review_key(reviews: DataFrame, texts: Sequence[str] = ("source", "comments")) -> DataFrame:
+    """Add the columns of ``REVIEW_KEY``: the fingerprint of the folded ``texts``."""
+    folded = {f"{text}_folded": fold(text) for text in texts}
+    hashes = fingerprint(*map(F.col, folded))
+    return reviews.withColumns(folded).withColumns(dict(zip(REVIEW_KEY, hashes))).drop(*folded)
 
 
 def _possible_originals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored reviews to compare a batch with.
+    """The stored reviews to compare a batch with, and their keys.
 
-    If the batch is small enough to broadcast, the hashes of its keys filter the history as it is
-    scanned, and only the likely matches are shuffled.
+    If the batch is small enough to broadcast, its keys filter the history as it is scanned, and only
+    the matches are shuffled.
     """
-    originals = _matchable(stored)
+    originals = with_review_key(stored)
     batch = batch.select("customer_id", "source", "comments")
     if not fits_broadcast(batch):
         return originals
-    key_hash = F.xxhash64(*REVIEW_KEY)
-    hashes = _matchable(batch).select(key_hash.alias("key_hash")).distinct()
+    key_hash = F.xxhash64("text_hash", "customer_id")
+    hashes = with_review_key(batch).select(key_hash.alias("key_hash")).distinct()
     return originals.join(F.broadcast(hashes), key_hash == F.col("key_hash"), "left_semi")
 
 
@@ -62,7 +56,7 @@ def dedupe_reviews(
     cheaper to scan and holds at least the same reviews.
     """
     originals = _possible_originals(stored, batch if keys_like is None else keys_like)
-    firsts = first_per_key(_matchable(batch), REVIEW_KEY, order)
+    firsts = first_per_key(with_review_key(batch), REVIEW_KEY, order)
     new = firsts.join(originals.select(*REVIEW_KEY).distinct(), list(REVIEW_KEY), "left_anti")
     return new.select(*batch.columns)
 
@@ -75,7 +69,7 @@ def classify_staged(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """
     candidates = staged.where(F.col("customer_id").isNotNull())
     candidates = candidates.withColumn("comments", or_empty(strip("comments")))
-    keyed = _matchable(candidates).select(*REVIEW_KEY, "source", "staged_id")
+    keyed = with_review_key(candidates).select(*REVIEW_KEY, "source", "staged_id")
     originals = _possible_originals(stored, candidates).select(*REVIEW_KEY, "review_id")
     repeated = (
         union_all([keyed, originals])

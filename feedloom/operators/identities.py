@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import BLOCK_ROWS, map_batches, materialize, once, union_all
@@ -18,10 +18,14 @@ def _merge_with_neighbours(edges: DataFrame, step: int) -> DataFrame:
     steps rank by a fresh hash, which shrinks any graph by a quarter or more on average (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
+
+    def rank(node: Column) -> Column:
+        return F.xxhash64(node, F.lit(step)) if step else node
+
     left, right = F.col("left"), F.col("right")
-    ranked = [F.struct((F.xxhash64(end, F.lit(step)) if step else end).alias("rank"), end.alias("id")) for end in (left, right)]
-    ends = edges.select(F.explode(F.array(left, right)).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min_by("best.id", "best.rank").alias("label"))
+    lower = F.when(rank(left) <= rank(right), left).otherwise(right)
+    ends = edges.select(F.explode(F.array(left, right)).alias("node"), lower.alias("lower"))
+    return ends.groupBy("node").agg(F.min_by("lower", rank(F.col("lower"))).alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, row_id: str, keys_like: DataFrame) -> DataFrame:
@@ -59,8 +63,10 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     while True:
         labels = materialize(_merge_with_neighbours(edges, len(steps)))
         steps.append(labels)
-        merged = _relabel(_relabel(edges, "left", labels, "right", edges), "right", labels, "left", edges)
-        edges = materialize(merged.where(F.col("left") != F.col("right")).distinct())
+        merged = edges.withColumn("edge_id", F.xxhash64("left", "right"))
+        for end in ("left", "right"):
+            merged = _relabel(merged, end, labels, "edge_id", edges)
+        edges = materialize(merged.drop("edge_id").where(F.col("left") != F.col("right")).distinct())
         if edges.count() <= block_rows:
             break
     components = map_batches(edges.repartition(1), _union_find, "node bigint, label bigint")

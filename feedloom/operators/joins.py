@@ -7,6 +7,7 @@ Reports that only need totals aggregate before they join and do not need this mo
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +29,17 @@ def _names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _slices_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many slices to cut each hot key. The sample affects balance only, never results."""
     sample = rows.select(key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
     hottest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS + 1)
     counts = dict(hottest.collect())
     sampled = counts.pop(None, 0)
-    all_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    all_slices = _shuffle_partitions(rows) * _SLICES_PER_PARTITION
     slices = {key: math.ceil(all_slices * count / sampled) for key, count in counts.items() if count > 1}
     return {key: number for key, number in slices.items() if number > 1}
 
@@ -42,7 +47,7 @@ def _slices_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 class Lookup:
     """Joins ``rows`` to tables that have one row per key.
 
-    A table within the broadcast threshold is left for Spark to broadcast. Beyond it, hot keys
+    A table within the broadcast threshold is broadcast. Beyond it, hot keys
     (null included) are salted: their rows are dealt out by a hash of ``row_id``, which a retried
     task reproduces, and their one table row is copied to each slice.
 
@@ -66,16 +71,46 @@ class Lookup:
         by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
         return F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        rows, keys = self._rows, self._keys
-        if fits_broadcast(table) or self._slices is None:
-            return rows.join(table, keys, how)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*self._row_id), self._slices).cast("int"))
-        # Equal values hash alike only if their types are equal too.
-        table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._slices - 1)))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    def _rows_to_shuffle(self) -> tuple[DataFrame, list[str]]:
+        """The rows for a join without broadcast, and the columns to join on."""
+        if self._slices is None:
+            return self._rows, self._keys
+        salt = F.pmod(F.xxhash64(*self._row_id), self._slices).cast("int")
+        return self._rows.withColumn("_salt", salt), [*self._keys, "_salt"]
+
+    def join(self, table: DataFrame, how: str = "inner", sized_like: DataFrame | None = None) -> DataFrame:
+        """``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        The size of a table that is yet to be computed can be checked on a written one, ``sized_like``.
+        """
+        if fits_broadcast(table if sized_like is None else sized_like):
+            return self._rows.join(F.broadcast(table), self._keys, how)
+        rows, on = self._rows_to_shuffle()
+        if self._slices is not None:
+            # Equal values hash alike only if their types are equal too.
+            same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys}
+            salts = F.explode(F.sequence(F.lit(0), self._slices - 1))
+            table = table.withColumns(same_types).withColumn("_salt", salts)
+        return rows.join(table, on, how).drop("_salt")
+
+
+class RepeatedLookup(Lookup):
+    """A ``Lookup`` for loops: the rows are shuffled and sorted once, and cached until the block ends."""
+
+    _cached: tuple[DataFrame, list[str]] | None = None
+
+    def _rows_to_shuffle(self) -> tuple[DataFrame, list[str]]:
+        if self._cached is None:
+            rows, on = super()._rows_to_shuffle()
+            self._cached = rows.repartition(_shuffle_partitions(rows), *on).sortWithinPartitions(*on).cache(), on
+        return self._cached
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._cached is not None:
+            self._cached[0].unpersist()
 
 
 def lookup(
@@ -100,7 +135,7 @@ def flag_unknown(
     row_id: Columns,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the column ``flag``: true where ``key`` is not null and ``table`` has no row with it.
+    """Add the column ``flag``: true where ``key`` is neither null nor one of the unique keys of ``table``.
 
     Against a large table only the distinct keys are shuffled. The unknown ones among them are
     usually few enough to broadcast, so that the wide rows stay where they are. ``keys_like`` is
@@ -108,7 +143,7 @@ def flag_unknown(
     """
     known = table.select(key)
     if fits_broadcast(known):
-        marked = rows.join(known.distinct().withColumn(flag, F.lit(False)), key, "left")
+        marked = rows.join(known.withColumn(flag, F.lit(False)), key, "left")
         return marked.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
     wanted = (rows if keys_like is None else keys_like).select(key)
     unknown = materialize(wanted.dropna().distinct().join(known, key, "left_anti"))

@@ -41,7 +41,8 @@ def conform_reviews(
 
 
 def _staged(source: str, table: DataFrame, load_date: date) -> DataFrame:
-    rows = table.withColumns({"source": F.lit(source), "content": F.to_json(F.struct(*table.columns))})
+    content = F.col("payload") if source == WEB else F.to_json(F.struct(*table.columns))
+    rows = table.withColumns({"source": F.lit(source), "content": content})
     if source == WEB:
         rows = with_payload_values(rows, WEB_KEYS).withColumns(
             {"customer_id": to_integer(F.trim("customer_id")), "rating": to_integer(F.trim("rating"), "int")}

@@ -4,18 +4,16 @@ The three feeds come out in one shape, ``CHECKED_COLUMNS``: a row per record, an
 ``record_number`` for each file that is skipped or holds no records.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import once, union_all
+from feedloom.execution import fits_broadcast, materialize, once, union_all
 from feedloom.functions.conversions import is_email, to_date, to_integer
 from feedloom.functions.ratings import on_scale
-from feedloom.functions.text import is_blank, strip
+from feedloom.functions.text import or_empty, strip
 from feedloom.operators.joins import flag_unknown
 from feedloom.schemas import EXTERNAL, SOURCES, SURVEY, WEB
 from feedloom.sources.external_xml import parse_external_files
@@ -67,14 +65,14 @@ def _quoting(name: str, applies: Column, passes: Column, written: Column) -> Rul
     return Rule(name, applies & ~F.coalesce(passes, F.lit(False)), message)
 
 
-def check_required(value: Column, message: str) -> Rule:
-    """The value must not be null, empty or white space only."""
-    return Rule(MISSING_FIELD, is_blank(value), F.lit(message))
+def check_required(stripped: Column, message: str) -> Rule:
+    """Something must be left of the value after stripping."""
+    return Rule(MISSING_FIELD, or_empty(stripped) == "", F.lit(message))
 
 
-def check_email(written: Column) -> Rule:
+def check_email(stripped: Column, written: Column) -> Rule:
     """An email that is given must look like an address."""
-    return _quoting(INVALID_EMAIL, written != "", is_email(strip(written)), written)
+    return _quoting(INVALID_EMAIL, written != "", is_email(stripped), written)
 
 
 def check_rating(rating: Column, written: Column, given: Column) -> Rule:
@@ -97,13 +95,11 @@ def validate_records(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Both are joined by semicolons and are empty for a valid record.
     """
-    by_name: dict[str, list[Column]] = {}
-    for rule in rules:
-        by_name.setdefault(rule.name, []).append(rule.broken)
-    names = (F.when(reduce(operator.or_, tests), name) for name, tests in by_name.items())
-    messages = (F.when(rule.broken, rule.message) for rule in rules)
-    return records.select(
-        "*",
+    flags = {f"breaks_{index}": rule for index, rule in enumerate(rules)}
+    names = (F.when(F.col(flag), rule.name) for flag, rule in flags.items())
+    messages = (F.when(F.col(flag), rule.message) for flag, rule in flags.items())
+    return records.withColumns({flag: rule.broken for flag, rule in flags.items()}).select(
+        *records.columns,
         F.concat_ws("; ", *names).alias("broken_rules"),
         once(F.concat_ws("; ", *messages)).alias("reasons"),
     )
@@ -111,25 +107,26 @@ def validate_records(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _check_survey(files: DataFrame, strict: bool) -> DataFrame:
     text = {field: F.col(f"{field}_text") for field in SURVEY_FIELDS}
-    details = {field: strip(text[field]) if strict else text[field] for field in ("name", "email", "region")}
+    bare = {field: F.col(f"{field}_stripped") for field in SURVEY_FIELDS}
     records = (
         parse_survey_files(files)
         .withColumnsRenamed({field: f"{field}_text" for field in SURVEY_FIELDS})
+        .withColumns({f"{field}_stripped": strip(text[field]) for field in SURVEY_FIELDS})
         .withColumns(
             {
-                **details,
-                "customer_id": to_integer(strip(text["customer_id"])),
-                "rating": to_integer(strip(text["rating"])),
-                "comments": strip(text["comments"]),
-                "review_date": to_date(strip(text["review_date"])),
+                **{field: (bare if strict else text)[field] for field in ("name", "email", "region")},
+                "customer_id": to_integer(bare["customer_id"]),
+                "rating": to_integer(bare["rating"]),
+                "comments": bare["comments"],
+                "review_date": to_date(bare["review_date"]),
                 "context": text["customer_id"],
             }
         )
     )
     required = SURVEY_FIELDS if strict else ("customer_id", "rating", "review_date")
-    rules = [check_required(text[field], f"empty field '{field}'") for field in required]
+    rules = [check_required(bare[field], f"empty field '{field}'") for field in required]
     if strict:
-        rules.append(check_email(text["email"]))
+        rules.append(check_email(bare["email"], text["email"]))
     rules += [
         check_rating(F.col("rating"), text["rating"], given=text["rating"] != ""),
         check_date(F.col("review_date"), text["review_date"]),
@@ -140,16 +137,18 @@ def _check_survey(files: DataFrame, strict: bool) -> DataFrame:
 
 def _check_web(files: DataFrame, strict: bool) -> DataFrame:
     written_id, written_rating = F.col("customer_id_text"), F.col("rating_text")
+    comments = F.when(F.col("comments").isNotNull(), F.col("comments_stripped"))
     records = parse_web_files(files).withColumns(
-        {"comments": strip("comments"), "customer_label": written_id, "context": F.col("payload")}
+        {"comments": comments, "customer_label": written_id, "context": F.col("payload")}
     )
+    has_id = check_required(F.col("customer_id_stripped"), "missing/empty key 'customer_id'")
     has_comments = check_required(F.col("comments"), "missing/empty key 'comments'")
     rules = [
-        check_required(written_id, "missing/empty key 'customer_id'"),
-        check_required(written_rating, "missing/empty key 'rating'"),
+        has_id,
+        check_required(F.col("rating_stripped"), "missing/empty key 'rating'"),
         has_comments if strict else has_comments._replace(broken=F.col("comments").isNull()),
         check_rating(F.col("rating"), written_rating, given=written_rating.isNotNull()),
-        check_integer_id(F.col("customer_id"), written_id, given=~is_blank(written_id)),
+        check_integer_id(F.col("customer_id"), written_id, given=~has_id.broken),
     ]
     return validate_records(records, rules)
 
@@ -225,8 +224,15 @@ def reject_unknown_customers(records: DataFrame, unknown: Column) -> DataFrame:
 
 
 def check_customer_exists(records: DataFrame, customers: DataFrame) -> DataFrame:
-    """Reject web and external records of unknown customers. A survey record brings its own."""
-    flagged = flag_unknown(records, customers, "customer_id", "unknown", row_id=RECORD_ID)
+    """Reject web and external records of unknown customers; a survey record brings its own.
+
+    The result holds the verdicts, without the records' values.
+    """
+    verdicts = records.drop("name", "email", "region", "rating", "comments", "review_date")
+    if not fits_broadcast(customers.select("customer_id")):
+        # The check then reads the records twice, and the files should be parsed only once.
+        verdicts = materialize(verdicts)
+    flagged = flag_unknown(verdicts, customers, "customer_id", "unknown", row_id=RECORD_ID)
     return reject_unknown_customers(flagged, F.col("unknown") & (F.col("source") != SURVEY)).drop("unknown")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.execution import concurrently, union_all
-from feedloom.operators.customers import CUSTOMER_FIELDS
 from feedloom.operators.numbering import assign_ids, highest_id
 from feedloom.operators.screening import (
     archive_web_payloads,
@@ -65,12 +64,11 @@ def load_feeds(
         lambda: screen_feeds(feeds, change.read("customers"), stored, load_date, strict, in_turn),
         lambda: highest_id(stored, "review_id"),
     )
-    if screening.new_customers is not None:
-        change.append("customers", screening.new_customers.select(*CUSTOMER_FIELDS))
-    added, rejects = concurrently(
+    added, rejects, _ = concurrently(
         change.spark,
         lambda: assign_ids(screening.new_reviews, "review_id", [load_order(), *RECORD_ID], last_id),
         lambda: change.log("rejects", rejected_records(screening.records)),
+        lambda: SURVEY in feeds and change.append("customers", screening.new_customers.drop("position")),
     )
     reviews, stats, *_ = concurrently(
         change.spark,

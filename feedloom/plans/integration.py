@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import concurrently, union_all
+from feedloom.execution import concurrently, materialize, union_all
 from feedloom.functions.ratings import clamp, on_scale
 from feedloom.operators.cleaning import clean_reviews, fill_unknown_region
 from feedloom.operators.customers import insert_new_customers, upsert_customers
@@ -92,6 +92,11 @@ def _flag_unknown_customers(staged: DataFrame, change: Change) -> DataFrame:
     return flag_unknown(staged, change.read("customers"), "customer_id", "unknown", row_id="staged_id")
 
 
+def _parsed_payloads(raw_web_feedback: DataFrame, load_date: date) -> DataFrame:
+    """Joining and numbering each read their input twice, so the JSON is parsed once beforehand."""
+    return materialize(staged_reviews({WEB: raw_web_feedback}, load_date))
+
+
 def promote_staged(store: Store, staging: Mapping[str, DataFrame], load_date: date) -> DataFrame:
     """Add every staged row that has a customer id as a review, unchecked, and return the added reviews."""
     with store.change() as change:
@@ -101,7 +106,7 @@ def promote_staged(store: Store, staging: Mapping[str, DataFrame], load_date: da
 def promote_web(store: Store, raw_web_feedback: DataFrame, load_date: date) -> DataFrame:
     """Add the staged payloads of customers who have no web review yet, and return the added reviews."""
     with store.change() as change:
-        staged = staged_reviews({WEB: raw_web_feedback}, load_date)
+        staged = _parsed_payloads(raw_web_feedback, load_date)
         unheard = first_time_web_customers(staged, change.read("reviews"))
         return change.append("reviews", _numbered_reviews(change, unheard))
 
@@ -120,8 +125,12 @@ def integrate_all_sources(
     Rows of unknown customers and rows with a rating off the scale are set aside.
     """
     with store.change() as change:
-        add_customers(change, staging[SURVEY])
-        staged = staged_reviews({source: staging[source] for source in (WEB, EXTERNAL)}, load_date)
+        web, _ = concurrently(
+            store.spark,
+            lambda: _parsed_payloads(staging[WEB], load_date),
+            lambda: add_customers(change, staging[SURVEY]),
+        )
+        staged = union_all([web, staged_reviews({EXTERNAL: staging[EXTERNAL]}, load_date)])
         accepted = _numbered_reviews(
             change,
             _flag_unknown_customers(staged, change),
@@ -140,17 +149,15 @@ def integrate_staged_feedback(
     """
     with store.change() as change:
         stored = change.read("reviews", lineage=True)
-
-        def new_reviews() -> DataFrame:
-            change.replace("customers", fill_unknown_region(merged_customers(change, staging[SURVEY])))
-            web = first_time_web_customers(staged_reviews({WEB: staging[WEB]}, load_date), stored)
-            others = staged_reviews({source: staging[source] for source in (SURVEY, EXTERNAL)}, load_date)
-            staged = _flag_unknown_customers(union_all([others, web]), change)
-            return _numbered_reviews(change, staged, F.when(F.col("unknown"), UNKNOWN_CUSTOMER))
-
-        accepted, _ = concurrently(
-            store.spark, new_reviews, lambda: change.replace("reviews", clean_reviews(stored))
+        web, *_ = concurrently(
+            store.spark,
+            lambda: first_time_web_customers(_parsed_payloads(staging[WEB], load_date), stored),
+            lambda: change.replace("reviews", clean_reviews(stored)),
+            lambda: change.replace("customers", fill_unknown_region(merged_customers(change, staging[SURVEY]))),
         )
+        others = staged_reviews({source: staging[source] for source in (SURVEY, EXTERNAL)}, load_date)
+        staged = _flag_unknown_customers(union_all([others, web]), change)
+        accepted = _numbered_reviews(change, staged, F.when(F.col("unknown"), UNKNOWN_CUSTOMER))
         added = change.append("reviews", clean_reviews(accepted))
         result, *_ = concurrently(
             store.spark,

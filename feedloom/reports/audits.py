@@ -55,11 +55,13 @@ def duplicates_by_concat_key(reviews: DataFrame) -> DataFrame:
 
     A review with a null source or comment has no such text, so each one counts as a duplicate.
     """
-    separator = F.lit("|")
-    text = F.concat(F.col("customer_id").cast("string"), separator, "source", separator, "comments")
-    return reviews.select(text.alias("text")).agg(
+    # An id holds no separator, so it can stay outside the joined text.
+    joined = reviews.withColumn("text", F.concat("source", F.lit("|"), "comments"))
+    has_text = F.col("text").isNotNull().alias("has_text")
+    groups = with_review_key(joined, texts=["text"]).groupBy(*REVIEW_KEY, has_text).count()
+    return groups.agg(
         F.lit("Duplicate reviews").alias("check_name"),
-        (F.count("*") - F.count_distinct(fold("text"))).alias("duplicates_found"),
+        (F.coalesce(F.sum("count"), F.lit(0)) - F.count_if("has_text")).alias("duplicates_found"),
     )
 
 
@@ -153,10 +155,11 @@ def _with_first_email_holder(customers: DataFrame) -> DataFrame:
 
 def constraint_violations(reviews: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row for each stored row and declared constraint that it breaks."""
-    linked = flag_unknown(reviews, customers, "customer_id", "unknown_customer", row_id="review_id")
-    linked = flag_unknown(
-        linked, products, "product_id", "unknown_product", row_id="review_id", keys_like=reviews
-    )
+    linked = reviews
+    for parent, noun in ((customers, "customer"), (products, "product")):
+        key = f"{noun}_id"
+        ids = parent.select(key).distinct()
+        linked = flag_unknown(linked, ids, key, f"unknown_{noun}", row_id="review_id", keys_like=reviews)
     in_customers = _violations(
         "customers",
         customers,

@@ -35,15 +35,16 @@ def customer_feedback_profile(reviews: DataFrame, customers: DataFrame) -> DataF
     Reviews are first reduced per customer and product, which counts the distinct products and
     shares a very active account among many tasks.
     """
+    complains = mentions(F.col("lowered"), *COMPLAINT_KEYWORDS)
     dated_and_rated = F.col("review_date").isNotNull() & F.col("rating").isNotNull()
     per_product = rating_totals(
-        reviews,
+        reviews.withColumn("lowered", F.lower("comments")).withColumn("complains", complains),
         "customer_id",
         "product_id",
         first_review_date=F.min("review_date"),
         last_review_date=F.max("review_date"),
         latest=F.max(F.when(dated_and_rated, F.struct("review_date", "review_id", "rating"))),
-        complaint_reviews=F.count_if(mentions(F.lower("comments"), *COMPLAINT_KEYWORDS)),
+        complaint_reviews=F.count_if("complains"),
     )
     per_customer = sum_totals(
         per_product,

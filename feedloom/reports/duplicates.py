@@ -39,7 +39,8 @@ def cross_source_duplicates(reviews: DataFrame) -> DataFrame:
         F.col("source").isin(*SOURCES) & (F.col("comments") != "")
     )
     used = [F.when(F.bool_or(F.col("source") == source), source) for source in sorted(SOURCES)]
-    groups = posts.groupBy("customer_id", fold("comments").alias("comments_key")).agg(
+    keyed = with_review_key(posts, texts=["comments"])
+    groups = keyed.groupBy(*REVIEW_KEY).agg(
         F.min(F.struct("review_id", "comments")).alias("first"),
         F.concat_ws(",", *used).alias("sources"),
         F.count("*").alias("review_count"),
@@ -64,7 +65,7 @@ def staging_reconciliation(staged: DataFrame, reviews: DataFrame, customers: Dat
 
     Staged and stored rows meet in one aggregation. Only a few counts per customer reach the join.
     """
-    stored = reviews.where(fold("source").isin(WEB, EXTERNAL))
+    stored = reviews.withColumn("source", fold("source")).where(F.col("source").isin(WEB, EXTERNAL))
     both = union_all(
         [
             staged.select("customer_id", "source", "comments", "staged_id"),
@@ -73,7 +74,7 @@ def staging_reconciliation(staged: DataFrame, reviews: DataFrame, customers: Dat
     )
     per_review = (
         with_review_key(both.withColumn("comments", or_empty(strip("comments"))))
-        .groupBy(*REVIEW_KEY)
+        .groupBy(*REVIEW_KEY, "source")
         .agg(
             F.count("staged_id").alias("staged_rows"),
             F.min("staged_id").alias("first_staged_id"),
@@ -81,7 +82,7 @@ def staging_reconciliation(staged: DataFrame, reviews: DataFrame, customers: Dat
         )
         .where(F.col("staged_rows") > 0)
     )
-    per_customer = per_review.groupBy("customer_id", "source_key", "loads").agg(*_staged_tally())
+    per_customer = per_review.groupBy("customer_id", "source", "loads").agg(*_staged_tally())
     status = (
         F.when(F.col("customer_id").isNull(), "no_customer_id")
         .when(F.col("known").isNull(), "unknown_customer")
@@ -91,6 +92,6 @@ def staging_reconciliation(staged: DataFrame, reviews: DataFrame, customers: Dat
     )
     return (
         per_customer.join(customers.select("customer_id", F.lit(True).alias("known")), "customer_id", "left")
-        .groupBy(F.col("source_key").alias("source"), status.alias("status"))
+        .groupBy("source", status.alias("status"))
         .agg(*_staged_tally())
     )

@@ -95,7 +95,8 @@ def approx_complaint_words(
         F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
         F.count("*").alias("all_words"),
     )
-    merged = partial.agg(
+    # Without a grouping key, an empty partition would contribute a blank sketch that cannot be merged.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("all_words").alias("all_words"),
     )

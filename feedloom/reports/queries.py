@@ -259,7 +259,7 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which validation rules reject the most records per source, and in how many files."""
-    records = check_feeds(read_feeds(spark, data_dir))
+    records = check_feeds(read_feeds(spark, data_dir)).drop("context")
     known = read_table(spark, data_dir, "customers")
     return feeds.reject_reason_summary(check_customer_exists(records, known))
 

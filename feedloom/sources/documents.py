@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from feedloom.execution import map_batches, spread
+from feedloom.execution import map_batches
 from feedloom.functions.text import or_empty
+from feedloom.sources.files import records_before, spread_files
 
 PARSE_ERROR = "parse error"
 
@@ -43,10 +44,10 @@ def cut_documents(files: DataFrame, cut: Callable[[bytes], Cut], fields: Sequenc
     schema = StructType(
         [*kept.schema, StructField("skip_reason", StringType()), StructField("records", ArrayType(record))]
     )
-    as_bytes = spread(files, "file_id").withColumn("file_text", or_empty("file_text").cast("binary"))
+    as_bytes = spread_files(files).withColumn("file_text", or_empty("file_text").cast("binary"))
     return (
         map_batches(as_bytes, cut_batches, schema)
         .select(*kept.columns, "skip_reason", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("record_number", F.col("index").cast("bigint") + 1)
+        .withColumn("record_number", records_before(files) + F.col("index") + 1)
         .select(*kept.columns, "skip_reason", "record_number", "record.*")
     )

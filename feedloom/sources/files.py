@@ -4,11 +4,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.execution import spread, union_all
+from feedloom.schemas import FILE_SCHEMA
+
 # A file table, or the folder, file or glob to make one from.
 Files = DataFrame | str
 
+# A file table has so few rows that its Parquet row groups, which cannot be split, grow to full size.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
-def _location(uri: Column) -> Column:
+def file_location(uri: Column) -> Column:
     """A URI without its scheme, which Spark's listing and its scan spell differently."""
     return F.regexp_replace(uri, "^[^:/]+:/*", "")
 
@@ -18,28 +24,33 @@ def _file_name(location: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(location, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
+def list_files(scan: DataFrame) -> DataFrame:
+    """The ``file_id``, ``file_name`` and ``location`` of a scan's files, numbered from 1 by path.
+
+    They come from the listing that Spark has made anyway to plan the scan.
+    """
+    uris = sorted(scan.inputFiles())
+    numbered = pa.table({"file_id": range(1, len(uris) + 1), "uri": uris})
+    location = file_location(F.col("uri"))
+    return scan.sparkSession.createDataFrame(numbered, "file_id bigint, uri string").select(
+        "file_id", _file_name(location).alias("file_name"), location.alias("location")
+    )
+
+
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as a file table, numbered from 1 in the order of their paths.
+    """The files under ``path`` as a file table, in the order of their paths. Tasks read the contents.
 
-    The numbers come from the listing that Spark makes to plan the scan; tasks read the contents.
     Spark does not scan zero-byte files, so these are taken from the listing and have no ``written_at``.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    uris = sorted(scan.inputFiles())
-    listing = spark.createDataFrame(
-        pa.table({"file_id": range(1, len(uris) + 1), "uri": uris}), "file_id bigint, uri string"
-    ).withColumn("location", _location(F.col("uri")))
+    listing = list_files(scan)
     contents = scan.select(
-        _location(F.col("_metadata.file_path")).alias("location"),
+        file_location(F.col("_metadata.file_path")).alias("location"),
         F.col("modificationTime").alias("written_at"),
         F.col("content").cast("string").alias("file_text"),
     )
     empty = listing.join(contents, "location", "left_anti").withColumn("file_text", F.lit(""))
-    return (
-        contents.join(listing, "location")
-        .unionByName(empty, allowMissingColumns=True)
-        .select("file_id", _file_name(F.col("location")).alias("file_name"), "written_at", "file_text")
-    )
+    return union_all([contents.join(listing, "location"), empty]).select(*FILE_SCHEMA.names)
 
 
 def as_file_table(spark: SparkSession, files: Files) -> DataFrame:
@@ -47,6 +58,16 @@ def as_file_table(spark: SparkSession, files: Files) -> DataFrame:
     return files if isinstance(files, DataFrame) else read_folder(spark, str(files))
 
 
+def records_before(files: DataFrame) -> Column:
+    """How many records of its file precede a row's text: none, unless the row is a piece of a large file."""
+    return (F.col("records_before") if "records_before" in files.columns else F.lit(0)).cast("bigint")
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give every core some files to parse, unless the table is large enough to do so anyway."""
+    return spread(files, F.xxhash64("file_id", records_before(files)), _ROW_GROUP_BYTES)
+
+
 def records_only(parsed: DataFrame) -> DataFrame:
     """Drop the rows that a parser leaves for skipped files and files without records."""
     return parsed.where(F.col("record_number").isNotNull())

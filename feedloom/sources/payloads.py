@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedloom.execution import once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'(?s)"((?:[^"\\]+|\\.)*+)"'
 _STRING_MARK = "'"
 
 # The JSON type of a value by the first character of its marked text. Any other starts a number.
@@ -31,6 +31,12 @@ def _with_parsed(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
     )
 
 
+def flag_json_objects(rows: DataFrame) -> DataFrame:
+    """Add ``is_object``: whether ``payload`` is exactly one valid JSON object."""
+    parsed = _with_parsed(rows, F.col("payload"), "struct<seal string>")
+    return parsed.withColumn("is_object", F.col("parsed").isNotNull()).drop("parsed")
+
+
 def with_payload_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a text column for each top-level key of ``payload``; of a repeated key the last counts.
 

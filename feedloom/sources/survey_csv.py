@@ -7,20 +7,20 @@ out of a column. So files are cut into records and fields by regular expressions
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.execution import once, spread
+from feedloom.execution import once
 from feedloom.functions.conversions import to_date, to_integer
 from feedloom.functions.text import or_empty, strip
-from feedloom.sources.files import Files, as_file_table, records_only
+from feedloom.sources.files import Files, as_file_table, records_before, records_only, spread_files
 
 SURVEY_FIELDS = ("customer_id", "name", "email", "region", "rating", "comments", "review_date")
 
 # A field is an optional quoted part, closed by a quote or by the end of the file, and then plain
-# text. Every quantifier is possessive, so matching takes linear time and no stack on long fields.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+# text. The groups repeat possessively, so matching takes linear time and no stack on long fields.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]+|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?!{_BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
+_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
 
 
 def _unquote(field: Column) -> Column:
@@ -41,7 +41,7 @@ def _data_records(files: DataFrame, usable: Column) -> DataFrame:
     after_header = F.when(usable, F.slice(records, 2, F.octet_length("file_text")))
     return (
         files.select("*", F.posexplode_outer(after_header).alias("index", "record"))
-        .withColumn("record_number", F.col("index").cast("bigint") + 2)
+        .withColumn("record_number", records_before(files) + F.col("index") + 2)
         .withColumn("fields", split_fields(F.col("record")))
         .drop("file_text", "index", "record")
     )
@@ -65,9 +65,11 @@ def parse_survey_files(files: DataFrame) -> DataFrame:
         f"{name}_place": F.size("header") - F.array_position(F.reverse("header"), name).cast("int")
         for name in SURVEY_FIELDS
     }
-    headed = check_header(spread(files, "file_id")).withColumns(places)
+    headed = check_header(spread_files(files)).withColumns(places)
     fields = {name: or_empty(F.get("fields", f"{name}_place")) for name in SURVEY_FIELDS}
-    records = _data_records(headed, F.col("skip_reason").isNull())
+    usable = F.col("skip_reason").isNull()
+    # A skipped file is reported once, even if it came in pieces.
+    records = _data_records(headed.where(usable | (records_before(files) == 0)), usable)
     return records.withColumns(fields).drop("header", "fields", *places)
 
 
@@ -88,5 +90,5 @@ def typed_fields(fields: Column) -> list[Column]:
 
 def bulk_load_csv(spark: SparkSession, files: Files) -> DataFrame:
     """Typed records, with columns bound by position. Headers are skipped unread and nothing is dropped."""
-    records = _data_records(spread(as_file_table(spark, files), "file_id"), F.lit(True))
+    records = _data_records(spread_files(as_file_table(spark, files)), F.lit(True))
     return records_only(records).select("file_id", "record_number", *typed_fields(F.col("fields")))

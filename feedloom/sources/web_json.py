@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,14 @@ from feedloom.sources.files import Files, as_file_table, records_only
 WEB_KEYS = ("customer_id", "rating", "comments")
 
 _FIELDS = ("payload", *(f"{key}_{part}" for key in WEB_KEYS for part in ("type", "text")))
-_BEFORE_ELEMENT = re.compile(r"\s*[\[,]\s*")
+_OPENING, _COMMA, _CLOSING = (re.compile(rf"[ \t\r\n]*{mark}[ \t\r\n]*") for mark in (r"\[", ",", r"\]"))
 
 
 class _Number(str):
     """A JSON number, kept as it was written."""
 
+    __slots__ = ()
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
@@ -44,26 +47,37 @@ def _type_and_text(value: object) -> tuple[str, str]:
     return kind, text if text.isascii() else text.encode(errors="replace").decode()
 
 
+def _elements(decoder: json.JSONDecoder, text: str, start: int) -> Iterator[tuple[object, str]]:
+    """The elements of the array that opens before ``start``, each with its text exactly as sent."""
+    if _CLOSING.fullmatch(text, start):
+        return
+    while True:
+        element, end = decoder.raw_decode(text, start)
+        yield element, text[start:end]
+        if not (comma := _COMMA.match(text, end)):
+            break
+        start = comma.end()
+    if not _CLOSING.fullmatch(text, end):
+        raise ValueError("The text does not end with the array")
+
+
+def _record(element: object, payload: str) -> tuple:
+    members, record = element if isinstance(element, dict) else {}, (payload,)
+    for key in WEB_KEYS:
+        record += _type_and_text(members[key]) if key in members else ("absent", None)
+    return record
+
+
 def _cut_array(content: bytes) -> Cut:
     decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    records, end = [], 0
     try:
         text = content.decode()
-        root = decoder.decode(text)
-        if not isinstance(root, list):
-            return "root is not an array", []
-        for element in root:
-            # The archive keeps each element exactly as it was sent, so find where it stands.
-            start = _BEFORE_ELEMENT.match(text, end).end()
-            _, end = decoder.raw_decode(text, start)
-            members = element if isinstance(element, dict) else {}
-            record = (text[start:end],)
-            for key in WEB_KEYS:
-                record += _type_and_text(members[key]) if key in members else ("absent", None)
-            records.append(record)
+        if opening := _OPENING.match(text):
+            return None, [_record(*element) for element in _elements(decoder, text, opening.end())]
+        decoder.decode(text)
     except (ValueError, RecursionError):
         return PARSE_ERROR, []
-    return None, records
+    return "root is not an array", []
 
 
 def _whole_number(key: str) -> Column:
@@ -74,16 +88,18 @@ def _whole_number(key: str) -> Column:
         F.when((kind == "number") & ~has_exponent, F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(kind == "number", text.try_cast("double").try_cast("decimal(38,18)").try_cast("bigint"))
         .when(kind == "boolean", (text == "True").cast("bigint"))
-        .when(kind == "string", to_integer(strip(text)))
+        .when(kind == "string", to_integer(F.col(f"{key}_stripped")))
     )
 
 
 def parse_web_files(files: DataFrame) -> DataFrame:
     """One row per array element; a file without any gets one row too.
 
-    Beside each converted value stand its ``_type`` and original ``_text``, and the whole ``payload``.
+    Beside each converted value stand its ``_type``, its original ``_text`` and that text ``_stripped``.
+    ``payload`` is the whole element.
     """
-    return cut_documents(files, _cut_array, _FIELDS).withColumns(
+    records = cut_documents(files, _cut_array, _FIELDS)
+    return records.withColumns({f"{key}_stripped": strip(f"{key}_text") for key in WEB_KEYS}).withColumns(
         {
             "customer_id": _whole_number("customer_id"),
             "rating": _whole_number("rating"),

@@ -32,7 +32,8 @@ def read_inbox(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFr
         # A file stream takes a folder or a glob, so name a lone file by a glob that matches only it.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
+    # By default Spark silently passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path)

@@ -80,7 +80,8 @@ def start_feed_health(store: Store, inboxes: Mapping[str, str], pace: Pace = Pac
     inboxes = dict(sorted(inboxes.items()))
 
     def apply(change: Change, batch: DataFrame) -> None:
-        records = check_customer_exists(check_feeds(split_feeds(batch, inboxes)), change.read("customers"))
+        records = check_feeds(split_feeds(batch, inboxes)).drop("context")
+        records = check_customer_exists(records, change.read("customers"))
         add_to_summary(change, "feed_health", feed_health(records), ["source", "day"])
 
     return start_into_store(store, "feed_health", read_feed_inboxes(store.spark, inboxes, pace), apply, pace)

@@ -4,6 +4,7 @@ import pytest
 
 from feedloom.catalog import ready_made_queries
 from feedloom.equivalents import equivalent_sql
+from feedloom.plans.publishing import ANALYSIS_REPORTS
 from tests.expected import Expected
 from tests.support import assert_same_rows, run_sql
 
@@ -26,3 +27,45 @@ def test_query_equals_its_sql(spark, data_dir, name):
 def test_query_equals_its_row_by_row_version(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir).drop(*FREE_TEXT.get(name, []))
     assert_same_rows(result, getattr(Expected(data_dir), name)())
+
+
+def test_published_reports_are_whole(spark, data_dir):
+    published = QUERIES["publish_analysis_reports"](spark, data_dir)
+    names = [report.__name__ for report in ANALYSIS_REPORTS]
+    assert len(names) == 13
+    assert_same_rows(published, ((name, run_sql(data_dir, SQL[name]).num_rows) for name in names))
+
+
+# The columns that each report is sorted by; a minus means descending. Null is the lowest value.
+ORDERS = {
+    "top_products": "-avg_rating -total_reviews product_id",
+    "top_performing_products": "-avg_rating",
+    "v_top_rated_products": "-avg_rating",
+    "product_ratings": "-avg_rating",
+    "sentiment_by_product": "-avg_rating",
+    "category_satisfaction": "-avg_rating",
+    "region_engagement": "-avg_rating",
+    "reviews_per_region": "-total_reviews",
+    "complaints_by_category": "-total_complaint_mentions",
+    "sentiment_summary": "-review_count",
+    "monthly_trend": "month",
+    "quarterly_trend": "year quarter",
+    "monthly_trend_by_source": "month source",
+    "reviews_with_customers": "-rating -review_date",
+    "review_sentiment": "-rating",
+    "complaint_reviews": "rating -review_date",
+    "negative_feedback": "rating",
+    "v_flagged_reviews": "rating",
+    "rating_distribution": "rating",
+    "rating_histogram": "rating",
+}
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_report_is_sorted(spark, awkward_dir, name):
+    found = QUERIES[name](spark, awkward_dir).collect()
+    expected = list(found)
+    for key in reversed(ORDERS[name].split()):
+        column = key.lstrip("-")
+        expected.sort(key=lambda row: (row[column] is not None, row[column]), reverse=key != column)
+    assert found == expected
