@@ -114,6 +114,11 @@ def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -
     return rows.mapInArrow(function, schema)
 
 
+def worth_a_parallel_step(row_count: int, block_rows: int) -> bool:
+    """False for so small a part of a block that one task is done with it before a shuffle would start."""
+    return row_count > block_rows / 50
+
+
 def earliest_block(rows: DataFrame, order: str, row_count: int, block_rows: int) -> DataFrame:
     """The first ``block_rows`` rows or so, sorted, in one partition; all of them if there are no more.
 

@@ -8,12 +8,20 @@ Incoming rows carry ``CUSTOMER_FIELDS`` and ``position``, a unique value that so
 """
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import BLOCK_ROWS, earliest_block, map_batches, materialize, union_all
+from feedloom.execution import (
+    BLOCK_ROWS,
+    earliest_block,
+    map_batches,
+    materialize,
+    union_all,
+    worth_a_parallel_step,
+)
 from feedloom.functions.text import fold, or_empty
 from feedloom.operators.duplicates import first_per_key
 from feedloom.operators.joins import lookup
@@ -60,18 +68,21 @@ def _grant(claims: DataFrame, block_rows: int) -> DataFrame:
     on the one before, so the earliest ``block_rows`` open claims are then replayed in sequence, and
     the two steps alternate until no claim is open.
     """
-    granted = []
     open_claims = materialize(claims)
-    while True:
-        granted.append(materialize(_first_on_both_keys(open_claims)))
-        open_claims = materialize(_not_blocked(open_claims, granted[-1], granted[-1], open_claims))
+    granted = [open_claims.limit(0)]
+    for parallel_turn in cycle((True, False)):
         remaining = open_claims.count()
-        if remaining:
+        if not remaining:
+            break
+        if parallel_turn and worth_a_parallel_step(remaining, block_rows):
+            granted.append(materialize(_first_on_both_keys(open_claims)))
+        else:
             block = earliest_block(open_claims, "position", remaining, block_rows)
             granted.append(materialize(map_batches(block, _grant_in_order, block.schema)))
-        if remaining <= block_rows:
-            return union_all(granted)
+            if remaining <= block_rows:
+                break
         open_claims = materialize(_not_blocked(open_claims, granted[-1], granted[-1], open_claims))
+    return union_all(granted)
 
 
 def insert_new_customers(rows: DataFrame, customers: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -5,7 +5,7 @@ Rating, product and date do not matter. Groups of copies are always reduced by a
 starts before the shuffle, so a comment posted millions of times does not land in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,19 +25,24 @@ def with_review_key(reviews: DataFrame, texts: Sequence[str] = ("source", "comme
     return reviews.withColumns(folded).withColumns(dict(zip(REVIEW_KEY, hashes))).drop(*folded)
 
 
-def _possible_originals(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored reviews to compare a batch with, and their keys.
+def review_keys(reviews: DataFrame, sources: Collection[str] | None = None) -> DataFrame:
+    """The key of each review, or of each review from one of ``sources``."""
+    wanted = reviews if sources is None else reviews.where(fold("source").isin(*sources))
+    return with_review_key(wanted).select(*REVIEW_KEY)
+
+
+def _possible_originals(stored_keys: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored keys to compare a batch with.
 
     If the batch is small enough to broadcast, its keys filter the history as it is scanned, and only
     the matches are shuffled.
     """
-    originals = with_review_key(stored)
     batch = batch.select("customer_id", "source", "comments")
     if not fits_broadcast(batch):
-        return originals
+        return stored_keys
     key_hash = F.xxhash64("text_hash", "customer_id")
     hashes = with_review_key(batch).select(key_hash.alias("key_hash")).distinct()
-    return originals.join(F.broadcast(hashes), key_hash == F.col("key_hash"), "left_semi")
+    return stored_keys.join(F.broadcast(hashes), key_hash == F.col("key_hash"), "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -48,14 +53,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def dedupe_reviews(
-    batch: DataFrame, stored: DataFrame, order: Sequence[str], keys_like: DataFrame | None = None
+    batch: DataFrame, stored_keys: DataFrame, order: Sequence[str], keys_like: DataFrame | None = None
 ) -> DataFrame:
     """The rows of ``batch`` that repeat neither a stored review nor an earlier row of the batch.
 
-    Every row of ``batch`` needs a source and a comment. ``keys_like`` may name a frame that is
-    cheaper to scan and holds at least the same reviews.
+    ``stored_keys`` comes from ``review_keys``. Every row of ``batch`` needs a source and a comment.
+    ``keys_like`` may name a frame that is cheaper to scan and holds at least the same reviews.
     """
-    originals = _possible_originals(stored, batch if keys_like is None else keys_like)
+    originals = _possible_originals(stored_keys, batch if keys_like is None else keys_like)
     firsts = first_per_key(with_review_key(batch), REVIEW_KEY, order)
     new = firsts.join(originals.select(*REVIEW_KEY).distinct(), list(REVIEW_KEY), "left_anti")
     return new.select(*batch.columns)
@@ -70,7 +75,7 @@ def classify_staged(staged: DataFrame, stored: DataFrame) -> DataFrame:
     candidates = staged.where(F.col("customer_id").isNotNull())
     candidates = candidates.withColumn("comments", or_empty(strip("comments")))
     keyed = with_review_key(candidates).select(*REVIEW_KEY, "source", "staged_id")
-    originals = _possible_originals(stored, candidates).select(*REVIEW_KEY, "review_id")
+    originals = _possible_originals(with_review_key(stored), candidates).select(*REVIEW_KEY, "review_id")
     repeated = (
         union_all([keyed, originals])
         .groupBy(*REVIEW_KEY)

@@ -5,6 +5,7 @@ requests (``request_id``, ``old_id``, ``new_id``, ``reason``).
 """
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from feedloom.execution import (
     map_batches,
     materialize,
     union_all,
+    worth_a_parallel_step,
 )
 from feedloom.operators.joins import lookup
 
@@ -154,16 +156,17 @@ def renumber_in_order(
 
     complete = F.col("old_id").isNotNull() & F.col("new_id").isNotNull()
     pending, decided = moves.where(complete), [moves.where(~complete).withColumn("reason", F.lit(INCOMPLETE))]
-    while True:
-        decided.append(materialize(_independent_moves(pending, holders)))
-        pending, holders = _settle(pending, holders, decided[-1])
+    for parallel_turn in cycle((True, False)):
         remaining = pending.count()
         if not remaining:
             break
-        decided.append(materialize(_earliest_moves(pending, holders, remaining, block_rows)))
-        if remaining <= block_rows:
-            holders = materialize(_holders_after(holders, decided[-1]))
-            break
+        if parallel_turn and worth_a_parallel_step(remaining, block_rows):
+            decided.append(materialize(_independent_moves(pending, holders)))
+        else:
+            decided.append(materialize(_earliest_moves(pending, holders, remaining, block_rows)))
+            if remaining <= block_rows:
+                holders = materialize(_holders_after(holders, decided[-1]))
+                break
         pending, holders = _settle(pending, holders, decided[-1])
 
     mapping = holders.where(F.col("id") != F.col("holder")).select("holder", "id").toDF("old_id", "new_id")

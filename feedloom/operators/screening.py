@@ -3,19 +3,19 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import materialize, union_all
-from feedloom.functions.text import fold
+from feedloom.execution import concurrently, materialize, union_all
 from feedloom.operators.customers import insert_new_customers
 from feedloom.operators.duplicates import dedupe_reviews
 from feedloom.operators.joins import flag_unknown, lookup
 from feedloom.operators.staging import REVIEW_FIELDS, conform_reviews
 from feedloom.operators.validation import (
     RECORD_ID,
-    check_feeds,
+    check_feed,
     is_record,
     is_rejected,
     is_valid,
@@ -52,33 +52,33 @@ def _check_customers(
 def screen_feeds(
     feeds: Mapping[str, DataFrame],
     customers: DataFrame,
-    reviews: DataFrame,
+    stored_keys: DataFrame,
     load_date: date,
     strict: bool = True,
     in_turn: bool = False,
 ) -> Screening:
     """Validate the feeds' records, find the new customers among them, and then the new reviews.
 
-    Files are parsed once and the stored reviews are scanned once for all feeds together. With
-    ``in_turn``, a survey record does not benefit from a customer that a later record adds, so
+    Files are parsed once, and the keys of the stored reviews are scanned once for all feeds together.
+    With ``in_turn``, a survey record does not benefit from a customer that a later record adds, so
     the outcome is the same however the files are divided into imports.
     """
-    parsed = materialize(check_feeds(feeds, strict))
-    new_customers = None
-    if SURVEY in feeds:
-        applicants = parsed.where(is_valid() & (F.col("source") == SURVEY))
-        applicants = applicants.withColumn("position", F.struct(*RECORD_ID))
-        new_customers = insert_new_customers(applicants, customers)
+
+    def take_in(source: str) -> tuple[DataFrame, DataFrame | None]:
+        checked = materialize(check_feed(source, feeds[source], strict))
+        if source != SURVEY:
+            return checked, None
+        applicants = checked.where(is_valid()).withColumn("position", F.struct(*RECORD_ID))
+        return checked, insert_new_customers(applicants, customers)
+
+    taken_in = concurrently(customers.sparkSession, *(partial(take_in, source) for source in feeds))
+    parsed = union_all(checked for checked, _ in taken_in)
+    new_customers = next((added for _, added in taken_in if added is not None), None)
     records = _check_customers(parsed, customers, new_customers, in_turn)
 
     payload = F.when(F.col("source") == WEB, F.col("context")).alias("payload")
-    accepted = conform_reviews(records.where(is_valid()), load_date)
-    new_reviews = dedupe_reviews(
-        accepted.select(*RECORD_ID, *REVIEW_FIELDS, payload),
-        reviews.where(fold("source").isin(*feeds)),
-        RECORD_ID,
-        keys_like=parsed,
-    )
+    accepted = conform_reviews(records.where(is_valid()), load_date).select(*RECORD_ID, *REVIEW_FIELDS, payload)
+    new_reviews = dedupe_reviews(accepted, stored_keys, RECORD_ID, keys_like=parsed)
     return Screening(tuple(feeds), records, new_customers, new_reviews)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.execution import concurrently, union_all
+from feedloom.operators.duplicates import review_keys
 from feedloom.operators.numbering import assign_ids, highest_id
 from feedloom.operators.screening import (
     archive_web_payloads,
@@ -22,6 +23,7 @@ from feedloom.operators.screening import (
 )
 from feedloom.operators.staging import load_order
 from feedloom.operators.validation import RECORD_ID, rejected_records
+from feedloom.plans.key_index import stored_review_keys
 from feedloom.plans.setup import create_tables
 from feedloom.reports.audits import load_summary
 from feedloom.schemas import EXTERNAL, SOURCES, STAGING_TABLES, SURVEY, WEB
@@ -53,38 +55,61 @@ def _append_staging_copies(change: Change, source: str, added: DataFrame) -> Non
     change.append(table, copies.withColumn("id", place + first_id))
 
 
+def log_summary(change: Change, count_duplicates: bool = True) -> DataFrame:
+    """Write the state of the core tables to the log ``load_summary`` and return it."""
+    tables = map(change.read, ("reviews", "customers", "products"))
+    return change.log("load_summary", load_summary(*tables, count_duplicates))
+
+
 def load_feeds(
-    change: Change, feeds: Mapping[str, Files], load_date: date, strict: bool = True, in_turn: bool = False
+    change: Change,
+    feeds: Mapping[str, Files],
+    load_date: date,
+    *,
+    strict: bool = True,
+    in_turn: bool = False,
+    summarize: bool = False,
 ) -> ImportResult:
-    """Write one import of any of the feeds into ``change``. See ``screen_feeds`` for the options."""
+    """Write one import of any of the feeds into ``change``.
+
+    ``screen_feeds`` explains ``strict`` and ``in_turn``. With ``summarize``, the state of the tables
+    afterwards is logged; only a strict import counts duplicates for that.
+    """
     create_tables(change)
-    feeds, stored = _file_tables(change.spark, feeds), change.read("reviews")
+    feeds = _file_tables(change.spark, feeds)
+    stored_keys = stored_review_keys(change, feeds)
     screening, last_id = concurrently(
         change.spark,
-        lambda: screen_feeds(feeds, change.read("customers"), stored, load_date, strict, in_turn),
-        lambda: highest_id(stored, "review_id"),
+        lambda: screen_feeds(feeds, change.read("customers"), stored_keys, load_date, strict, in_turn),
+        lambda: highest_id(change.read("reviews"), "review_id"),
     )
+
+    def append_customers() -> None:
+        if screening.new_customers is not None:
+            change.append("customers", screening.new_customers.drop("position"))
+
     added, rejects, _ = concurrently(
         change.spark,
         lambda: assign_ids(screening.new_reviews, "review_id", [load_order(), *RECORD_ID], last_id),
         lambda: change.log("rejects", rejected_records(screening.records)),
-        lambda: SURVEY in feeds and change.append("customers", screening.new_customers.drop("position")),
+        append_customers,
     )
+
+    def append_reviews() -> DataFrame:
+        written = change.append("reviews", added.drop("payload"))
+        if summarize:
+            log_summary(change, count_duplicates=strict)
+        return written
+
     reviews, stats, *_ = concurrently(
         change.spark,
-        lambda: change.append("reviews", added.drop("payload")),
+        append_reviews,
         lambda: change.log("import_stats", import_stats(replace(screening, new_reviews=added))),
         *(partial(_append_staging_copies, change, source, added) for source in feeds if source != SURVEY),
     )
     return ImportResult(reviews, rejects, stats)
 
 
-def log_summary(change: Change, count_duplicates: bool = True) -> DataFrame:
-    """Write the state of the core tables to the log ``load_summary`` and return it."""
-    tables = map(change.read, ("reviews", "customers", "products"))
-    return change.log("load_summary", load_summary(*tables, count_duplicates))
-
-
 def import_feed(store: Store, source: str, files: Files, load_date: date) -> ImportResult:
     """The validated import of one source's files."""
     with store.change() as change:
@@ -94,17 +119,13 @@ def import_feed(store: Store, source: str, files: Files, load_date: date) -> Imp
 def ingest_strict(store: Store, feeds: Mapping[str, Files], load_date: date) -> ImportResult:
     """The validated import of all feeds, with a summary afterwards, as one atomic change."""
     with store.change() as change:
-        result = load_feeds(change, feeds, load_date)
-        log_summary(change)
-    return result
+        return load_feeds(change, feeds, load_date, summarize=True)
 
 
 def ingest_lenient(store: Store, feeds: Mapping[str, Files], load_date: date) -> ImportResult:
     """The import that drops only what the tables cannot hold; odd emails and blank texts pass."""
     with store.change() as change:
-        result = load_feeds(change, feeds, load_date, strict=False)
-        log_summary(change, count_duplicates=False)
-    return result
+        return load_feeds(change, feeds, load_date, strict=False, summarize=True)
 
 
 def _fingerprints(feeds: Mapping[str, DataFrame]) -> dict[str, str]:
@@ -127,21 +148,17 @@ def ingest_resumable(store: Store, feeds: Mapping[str, Files], load_date: date)
     pending.sort(key=SOURCES.index)
     for source in pending:
         with store.change() as change:
-            load_feeds(change, {source: feeds[source]}, load_date)
+            load_feeds(change, {source: feeds[source]}, load_date, summarize=source == pending[-1])
             change.marks[f"delivery/{source}"] = fingerprints[source]
-            if source == pending[-1]:
-                log_summary(change)
     return pending
 
 
 def preview_import(store: Store, feeds: Mapping[str, Files], load_date: date) -> DataFrame:
-    """Log and return the counts of a validated import, and leave customers and reviews as they are."""
+    """Log the counts of a validated import, marked ``preview``, and leave the other tables as they are."""
     with store.change() as change:
-        feeds = _file_tables(store.spark, feeds)
-        screening = screen_feeds(feeds, change.read("customers"), change.read("reviews"), load_date)
-        return change.log("import_stats", import_stats(screening).withColumn("preview", F.lit(True))).drop(
-            "preview"
-        )
+        feeds, stored_keys = _file_tables(store.spark, feeds), review_keys(change.read("reviews"), feeds)
+        stats = import_stats(screen_feeds(feeds, change.read("customers"), stored_keys, load_date))
+        return change.log("import_stats", stats.withColumn("preview", F.lit(True))).drop("preview")
 
 
 def stage_survey_files(store: Store, files: Files) -> DataFrame:

@@ -1,0 +1,37 @@
+"""The keys of the stored reviews, against which imports look for duplicates.
+
+Deriving them means reading and folding every stored comment. A store that imports a feed again and
+again therefore keeps them in the narrow table ``review_keys``, and derives only those of the reviews
+added since, by whatever job. After the reviews have been rewritten, the table is built anew.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from feedloom.operators.duplicates import review_keys
+from feedloom.sources.store import Change
+
+KEY_INDEX = "review_keys"
+
+
+def _update_index(change: Change) -> None:
+    indexed_up_to, end = change.marks.get(KEY_INDEX), change.bookmark("reviews")
+    if indexed_up_to == end:
+        return
+    appended = change.appended_after("reviews", indexed_up_to)
+    if appended is None:
+        change.replace(KEY_INDEX, review_keys(change.read("reviews")))
+    else:
+        change.append(KEY_INDEX, review_keys(appended))
+    change.marks[KEY_INDEX] = end
+
+
+def stored_review_keys(change: Change, sources: Collection[str]) -> DataFrame:
+    """The keys of at least the stored reviews of ``sources``. A first import does not pay for an index."""
+    imported_before = set(change.marks.get("imported_sources", []))
+    change.marks["imported_sources"] = sorted(imported_before.union(sources))
+    if imported_before.isdisjoint(sources) or change.bookmark("reviews") is None:
+        return review_keys(change.read("reviews"), sources)
+    _update_index(change)
+    return change.read(KEY_INDEX)

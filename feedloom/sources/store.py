@@ -61,8 +61,8 @@ class Snapshot:
     def _folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self.tables else []
 
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
-        schema = self._schema(name)
+    def _scan(self, name: str, folders: list[str], lineage: bool = True) -> DataFrame:
+        schema = self._schema(name) if lineage or name not in TABLE_SCHEMAS else TABLE_SCHEMAS[name]
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -72,14 +72,22 @@ class Snapshot:
 
         With ``lineage`` it includes the extra columns in which jobs noted where rows came from.
         """
-        rows = self._scan(name, self._folders(name))
-        return rows if lineage or name not in TABLE_SCHEMAS else rows.select(*TABLE_SCHEMAS[name].names)
+        return self._scan(name, self._folders(name), lineage)
 
     def written_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The rows of a table that were written after ``earlier``, with their lineage."""
         old = set(earlier._folders(name))
         return self._scan(name, [folder for folder in self._folders(name) if folder not in old])
 
+    def bookmark(self, name: str) -> str | None:
+        """A value for ``appended_after`` that stands for the table's present end; None if it has no data."""
+        return next(reversed(self._folders(name)), None)
+
+    def appended_after(self, name: str, bookmark: str | None) -> DataFrame | None:
+        """The rows appended after a bookmark, or None if the table has been replaced since."""
+        folders = self._folders(name)
+        return self._scan(name, folders[folders.index(bookmark) + 1 :]) if bookmark in folders else None
+
 
 class Change(Snapshot):
     """The next version of a store while it is being written. It can read its own writes.

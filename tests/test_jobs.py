@@ -8,6 +8,7 @@ import pytest
 
 from feedloom.cli import main
 from feedloom.plans import imports, integration, maintenance, publishing, summaries
+from feedloom.plans.key_index import KEY_INDEX
 from feedloom.plans.recovery import FailingStore, Outage
 from feedloom.plans.setup import STORE_TABLES, create_feedback_store
 from feedloom.reports.audits import constraint_violations
@@ -111,6 +112,23 @@ def test_importing_again_adds_nothing(imported, copy, folders, ingest):
     assert dict(rows_of(result.stats, "source", "skipped_duplicate")) == {"survey": 4, "web": 3, "external": 3}
 
 
+def test_repeated_imports_see_reviews_that_other_jobs_added_or_removed(spark, copy):
+    def import_comments(*comments):
+        feed = json.dumps([{"customer_id": 1, "rating": 3, "comments": comment} for comment in comments])
+        added = imports.import_feed(copy, "web", files(spark, feed), LOAD_DATE).reviews
+        return sorted(comment for (comment,) in rows_of(added, "comments"))
+
+    assert import_comments("a") == ["a"]
+    assert import_comments("a", "b") == ["b"]
+    with copy.change() as change:
+        change.append("reviews", frame(spark, "reviews", [(50, 1, 2, 3, "C", None, "Web")]))
+    assert import_comments("a", "b", "c", "d") == ["d"]
+    assert copy.read(KEY_INDEX).count() == 12
+    with copy.change() as change:
+        change.replace("reviews", change.read("reviews").where("comments != 'a'"))
+    assert import_comments("a", "b", "c", "d") == ["a"]
+
+
 def test_a_lenient_import_keeps_blank_and_padded_details(spark, tmp_path):
     store = store_with(spark, tmp_path)
     feed = files(spark, f"{SURVEY_HEADER}\n1, Ada ,no address,,5,,2024-1-1\n2,Ben,b,r,6,x,2024-1-1")
