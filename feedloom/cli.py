@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog import ready_made_queries
 from feedloom.plans import imports, integration, maintenance, publishing, setup
-from feedloom.schemas import EXTERNAL, SOURCES, STAGING_TABLES, SURVEY, TABLE_SCHEMAS, WEB
+from feedloom.schemas import SOURCES, STAGING_TABLES, SURVEY, TABLE_SCHEMAS, WEB
 from feedloom.session import build_session
 from feedloom.sources.large_files import split_csv_files, split_json_lines
 from feedloom.sources.store import Store
@@ -35,7 +35,7 @@ def _import(spark: SparkSession, options: Options) -> DataFrame | None:
         raise SystemExit("Name at least one feed to import")
     store = Store(spark, options.store)
     before = store.snapshot()
-    options.ingest(store, feeds, options.load_date)
+    options.job(store, feeds, options.load_date)
     after = store.snapshot()
     return after.written_since(before, "import_stats") if after.version > before.version else None
 
@@ -52,8 +52,7 @@ def _integrate(spark: SparkSession, options: Options) -> None:
         staging = read_staging(spark, options.staging)
     else:
         staging = {source: store.read(table) for source, table in STAGING_TABLES.items()}
-    integrate = integration.integrate_all_sources if options.append_only else integration.integrate_staged_feedback
-    print(integrate(store, staging, options.load_date).status)
+    print(options.job(store, staging, options.load_date).status)
 
 
 def _clean(spark: SparkSession, options: Options) -> None:
@@ -81,11 +80,33 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
     return ready_made_queries()[options.name](spark, options.data_dir)
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
+def _add_job_options(parser: argparse.ArgumentParser, default: Callable, others: dict[str, Callable]) -> None:
+    """Add the load date, and flags that each choose another job than the default."""
+    parser.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    parser.set_defaults(job=default)
+    choice = parser.add_mutually_exclusive_group()
+    for flag, job in others.items():
+        choice.add_argument(flag, dest="job", action="store_const", const=job, help=_summary(job))
+
+
+def _add_feed_options(parser: argparse.ArgumentParser) -> None:
+    survey, web = parser.add_mutually_exclusive_group(), parser.add_mutually_exclusive_group()
+    survey.add_argument("--survey", help="a folder of CSV files")
+    survey.add_argument("--large-survey", help="a folder of CSV files too large for one task each")
+    web.add_argument("--web", help="a folder of files that each hold a JSON array")
+    web.add_argument("--web-lines", help="a folder of JSON Lines files of any size")
+    parser.add_argument("--external", help="a folder of XML files")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedloom", description="Load and analyse customer feedback.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
-    parser.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
+    parser.add_argument("--output", help="write the result to this new folder, as Parquet")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
@@ -98,21 +119,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_setup, "store", "catalogue")
     importer = command(_import, "store")
-    survey, web, mode = (importer.add_mutually_exclusive_group() for _ in range(3))
-    survey.add_argument(f"--{SURVEY}", help="a folder of CSV files")
-    survey.add_argument("--large-survey", help="a folder of CSV files too large for one task each")
-    web.add_argument(f"--{WEB}", help="a folder of files that each hold a JSON array")
-    web.add_argument("--web-lines", help="a folder of JSON Lines files of any size")
-    importer.add_argument(f"--{EXTERNAL}", help="a folder of XML files")
-    importer.set_defaults(ingest=imports.ingest_strict)
-    for flag, job in (("--lenient", imports.ingest_lenient), ("--resumable", imports.ingest_resumable)):
-        mode.add_argument(flag, dest="ingest", action="store_const", const=job, help=_summary(job))
+    _add_feed_options(importer)
+    other_imports = {"--lenient": imports.ingest_lenient, "--resumable": imports.ingest_resumable}
+    _add_job_options(importer, imports.ingest_strict, other_imports)
     command(_stage, "store", "survey")
     integrator = command(_integrate, "store")
     integrator.add_argument("--staging", help="a folder of staging tables to use instead of the store's own")
-    integrator.add_argument("--append-only", action="store_true", help=_summary(integration.integrate_all_sources))
-    for subparser in (importer, integrator):
-        subparser.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    append_only = {"--append-only": integration.integrate_all_sources}
+    _add_job_options(integrator, integration.integrate_staged_feedback, append_only)
     command(_clean, "store")
     command(_publish, "store", "reports")
     command(_sql, "store", "statement")
@@ -122,10 +136,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _summary(function: Callable) -> str:
-    return function.__doc__.splitlines()[0]
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":

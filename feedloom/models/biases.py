@@ -50,22 +50,25 @@ def fit_biases(reviews: DataFrame, iterations: int = ITERATIONS, damping: float
     pairs = materialize(rating_totals(usable, *_PAIR).select(*_PAIR, "rated", "rating_sum"))
     mean = pairs.agg(F.coalesce(F.sum("rating_sum") / F.sum("rated"), F.lit(0.0))).first()[0]
 
-    def refit(rows: DataFrame, key: str, name: str, given: str) -> DataFrame:
-        return rows.groupBy(key).agg(damped_residual(F.col(given) + mean, damping).alias(name))
+    def fit_effects(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id").agg(damped_residual(F.col("bias") + mean, damping).alias("effect"))
+
+    def fit_customers(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(damped_residual(F.col("effect") + mean, damping).alias("bias"))
 
     with (
         RepeatedLookup(pairs, "product_id", row_id="customer_id") as by_product,
         RepeatedLookup(pairs, "customer_id", row_id="product_id") as by_customer,
     ):
-        effects = materialize(refit(pairs.withColumn("bias", F.lit(0.0)), "product_id", "effect", "bias"))
-        biases = materialize(refit(by_product.join(effects), "customer_id", "bias", "effect"))
-        first_effects, first_biases = effects, biases
-        for left in reversed(range(iterations - 1)):
-            effects = refit(by_customer.join(biases, sized_like=first_biases), "product_id", "effect", "bias")
-            if left % _ITERATIONS_PER_WRITE == 0:
+        # The first results are written out in any case; their sizes decide how all later ones are joined.
+        effects = first_effects = materialize(fit_effects(pairs.withColumn("bias", F.lit(0.0))))
+        biases = first_biases = materialize(fit_customers(by_product.join(effects)))
+        for still_to_go in reversed(range(iterations - 1)):
+            effects = fit_effects(by_customer.join(biases, sized_like=first_biases))
+            if still_to_go % _ITERATIONS_PER_WRITE == 0:
                 effects = materialize(effects)
-            if left:
-                biases = refit(by_product.join(effects, sized_like=first_effects), "customer_id", "bias", "effect")
+            if still_to_go:
+                biases = fit_customers(by_product.join(effects, sized_like=first_effects))
     return Biases(mean, pairs, effects, biases)
 
 

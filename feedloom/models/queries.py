@@ -36,8 +36,8 @@ def learn_comment_sentiment(spark: SparkSession, data_dir: str, model_folder: st
     store = Store(spark, model_folder or new_folder(spark, "sentiment-model"))
     with store.change() as model:
         sentiment.train_sentiment(model, reviews.where(F.col("split") == "train"))
-        predicted = sentiment.predict_sentiment(model, reviews.select("review_id", "label", "split", "comments"))
-        predictions = model.replace("predictions", predicted)
+        comments = reviews.select("review_id", "label", "split", "comments")
+        predictions = model.replace("predictions", sentiment.predict_sentiment(model, comments))
         _report(store, model, sentiment.sentiment_accuracy(predictions.where(F.col("split") == "test")))
     return predictions
 
@@ -71,4 +71,5 @@ def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer, five products that they have not reviewed but would probably rate highly."""
-    return recommendations.recommend_products(*read_tables(spark, data_dir, "reviews", "customers", "products"))
+    tables = read_tables(spark, data_dir, "reviews", "customers", "products")
+    return recommendations.recommend_products(*tables)

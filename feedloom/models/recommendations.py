@@ -47,10 +47,10 @@ def fit_preferences(reviews: DataFrame, products: DataFrame, taste_damping: floa
     pairs = reviews.groupBy("customer_id", "product_id").agg(
         F.count(rating).alias("rated"), F.coalesce(F.sum(rating), F.lit(0)).alias("rating_sum")
     )
-    shelved = lookup(pairs, catalogue, "product_id", row_id="customer_id", keys_like=biases.pairs)
-    explained = lookup(shelved, biases.customers, "customer_id", "left", row_id="product_id", keys_like=biases.pairs)
+    rows = lookup(pairs, catalogue, "product_id", row_id="customer_id", keys_like=reviews)
+    rows = lookup(rows, biases.customers, "customer_id", "left", row_id="product_id", keys_like=reviews)
     expected = F.col("effect") + F.coalesce("bias", F.lit(0.0)) + biases.mean
-    tastes = explained.groupBy("customer_id", "shelf").agg(
+    tastes = rows.groupBy("customer_id", "shelf").agg(
         damped_residual(expected, taste_damping).alias("taste"), F.count("*").alias("seen")
     )
     return Preferences(biases.mean, catalogue, biases.customers, materialize(tastes))
@@ -58,11 +58,14 @@ def fit_preferences(reviews: DataFrame, products: DataFrame, taste_damping: floa
 
 def _read_list(readers: DataFrame, ranking: DataFrame, first: Column, last: Column) -> DataFrame:
     """Pair each reader with the products at the places ``first`` to ``last`` of a ranking."""
-    pieces = readers.where(first <= last).select(
-        "customer_id", "taste", last.alias("last"), F.explode(F.sequence(first, last, F.lit(_PIECE))).alias("start")
-    )
+    starts = F.sequence(first, last, F.lit(_PIECE))
     piece = F.sequence("start", F.least("last", F.col("start") + _PIECE - 1))
-    places = pieces.repartition("customer_id", "start").select("customer_id", "taste", F.explode(piece).alias("place"))
+    places = (
+        readers.where(first <= last)
+        .select("customer_id", "taste", last.alias("last"), F.explode(starts).alias("start"))
+        .repartition("customer_id", "start")
+        .select("customer_id", "taste", F.explode(piece).alias("place"))
+    )
     return lookup(places, ranking, "place", row_id="customer_id").drop("place")
 
 
@@ -87,7 +90,9 @@ def _candidates(model: Preferences, customers: DataFrame, reviews: DataFrame, k:
     return familiar.unionByName(fresh.join(model.tastes, ["customer_id", "shelf"], "left_anti"))
 
 
-def recommend_products(reviews: DataFrame, customers: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def recommend_products(
+    reviews: DataFrame, customers: DataFrame, products: DataFrame, k: int = 5
+) -> DataFrame:
     """For every customer, the ``k`` unreviewed products with the highest predicted rating.
 
     A customer without reviews gets the products that are rated best in general.

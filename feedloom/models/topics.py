@@ -51,8 +51,9 @@ def complaint_topics(reviews: DataFrame, topics: int = 10, words_per_theme: int
     low_rated = reviews.where(F.col("rating") <= NEGATIVE_UP_TO).select("review_id", "comments")
     vocabulary = complaint_vocabulary(reviews)
     if not vocabulary:
-        blanks = {"topic_id": "int", "theme": "string", "weight": "double"}
-        return low_rated.select("review_id", *(F.lit(None).cast(kind).alias(name) for name, kind in blanks.items()))
+        columns = {"topic_id": "int", "theme": "string", "weight": "double"}
+        blanks = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+        return low_rated.select("review_id", *blanks)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
     worded = spread(low_rated, "review_id").withColumn("words", words(or_empty("comments"), _MIN_LETTERS))

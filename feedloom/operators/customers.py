@@ -113,10 +113,10 @@ def upsert_customers(rows: DataFrame, customers: DataFrame, block_rows: int = BL
         F.max_by(F.struct("name", "region"), "position").alias("update")
     )
 
-    updated = F.col("update").isNotNull()
+    is_new, updated = F.col("added_at").isNotNull(), F.col("update").isNotNull()
     details = F.coalesce("update", F.struct("name", "region"))
-    outcome = F.when(F.col("added_at").isNotNull(), "inserted").when(updated, "updated").otherwise("untouched")
-    return everyone.join(last_updates, "customer_id", "left").select(
+    outcome = F.when(is_new, "inserted").when(updated, "updated").otherwise("untouched")
+    return everyone.join(materialize(last_updates), "customer_id", "left").select(
         "customer_id",
         details["name"].alias("name"),
         "email",

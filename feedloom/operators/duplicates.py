@@ -94,3 +94,13 @@ def classify_staged(staged: DataFrame, stored: DataFrame) -> DataFrame:
         F.when(is_stored, "stored").when(is_repeat, "repeat").otherwise("new").alias("outcome"),
         F.coalesce("first_stored", F.when(is_repeat, F.col("first_staged"))).alias("duplicate_of"),
     )
+
+
+def remove_duplicate_reviews(reviews: DataFrame) -> DataFrame:
+    """Of each group of reviews that repeat each other, only the first.
+
+    A review without a source or comment repeats nothing, just as when it is imported.
+    """
+    comparable = F.col("source").isNotNull() & F.col("comments").isNotNull()
+    keyed = with_review_key(reviews).withColumn("alone", F.when(~comparable, F.col("review_id")))
+    return first_per_key(keyed, [*REVIEW_KEY, "alone"], ["review_id"]).select(*reviews.columns)

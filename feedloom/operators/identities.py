@@ -95,7 +95,9 @@ def customer_identity_groups(customers: DataFrame, temp_survey: DataFrame) -> Da
     links = lookup(uses.distinct(), shared, "email_key", row_id="customer_id", keys_like=uses)
     components = connected_components(links.select("customer_id", "lowest").toDF("left", "right"))
 
-    groups = components.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    groups = components.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
     members = lookup(components, groups, "label", row_id="node").withColumnRenamed("node", "customer_id")
     ids = pairs.groupBy("customer_id").agg(F.bool_or("is_stored").alias("is_stored"))
     return ids.join(members, "customer_id", "left").select(

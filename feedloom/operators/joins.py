@@ -44,6 +44,13 @@ def _slices_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     return {key: number for key, number in slices.items() if number > 1}
 
 
+def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Filter a large table in its scan by the keys of a small batch, so that little of it is shuffled."""
+    if not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+
+
 class Lookup:
     """Joins ``rows`` to tables that have one row per key.
 
@@ -52,7 +59,7 @@ class Lookup:
     task reproduces, and their one table row is copied to each slice.
 
     Finding the hot keys scans the key column once more. Where ``rows`` is costly to compute, pass
-    a cheaper frame with the same keys as ``keys_like``.
+    a cheaper frame that holds all of its keys, about as often, as ``keys_like``.
     """
 
     def __init__(self, rows: DataFrame, on: Columns, *, row_id: Columns, keys_like: DataFrame | None = None):
@@ -86,6 +93,7 @@ class Lookup:
         if fits_broadcast(table if sized_like is None else sized_like):
             return self._rows.join(F.broadcast(table), self._keys, how)
         rows, on = self._rows_to_shuffle()
+        table = _narrowed(table, self._keys_like, self._keys)
         if self._slices is not None:
             # Equal values hash alike only if their types are equal too.
             same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys}
@@ -102,7 +110,8 @@ class RepeatedLookup(Lookup):
     def _rows_to_shuffle(self) -> tuple[DataFrame, list[str]]:
         if self._cached is None:
             rows, on = super()._rows_to_shuffle()
-            self._cached = rows.repartition(_shuffle_partitions(rows), *on).sortWithinPartitions(*on).cache(), on
+            arranged = rows.repartition(_shuffle_partitions(rows), *on).sortWithinPartitions(*on)
+            self._cached = arranged.cache(), on
         return self._cached
 
     def __enter__(self) -> Self:
@@ -145,7 +154,9 @@ def flag_unknown(
     if fits_broadcast(known):
         marked = rows.join(known.withColumn(flag, F.lit(False)), key, "left")
         return marked.withColumn(flag, F.coalesce(flag, F.col(key).isNotNull()))
-    wanted = (rows if keys_like is None else keys_like).select(key)
-    unknown = materialize(wanted.dropna().distinct().join(known, key, "left_anti"))
-    marked = lookup(rows, unknown.withColumn(flag, F.lit(True)), key, "left", row_id=row_id, keys_like=wanted)
+    keys_like = rows if keys_like is None else keys_like
+    wanted = keys_like.select(key).dropna().distinct()
+    unknown = materialize(wanted.join(_narrowed(known, keys_like, [key]), key, "left_anti"))
+    unknown = unknown.withColumn(flag, F.lit(True))
+    marked = lookup(rows, unknown, key, "left", row_id=row_id, keys_like=keys_like)
     return marked.withColumn(flag, F.col(flag).isNotNull())

@@ -12,11 +12,6 @@ from feedloom.execution import materialize
 _PLACE_BITS = 33
 
 
-def highest_id(table: DataFrame, id_column: str) -> int:
-    """The highest id in a table, or 0 if it is empty."""
-    return table.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
-
-
 def assign_ids(rows: DataFrame, id_column: str, order: Sequence[Column | str], after: int = 0) -> DataFrame:
     """Number the rows from ``after + 1`` in ``order``, which must tell any two rows apart.
 

@@ -81,9 +81,7 @@ def _independent_moves(pending: DataFrame, holders: DataFrame) -> DataFrame:
     A held id stays as it is up to the first request to leave it, and a free id up to the first
     request to enter it. So any number of requests for one taken id are refused in a single step.
     """
-    ends = union_all(
-        pending.select(F.col(f"{end}_id").alias("id"), F.col("request_id").alias(f"as_{end}")) for end in _ENDS
-    )
+    ends = union_all(pending.select(f"{end}_id", "request_id").toDF("id", f"as_{end}") for end in _ENDS)
     firsts = ends.groupBy("id").agg(F.min("as_old").alias("first_exit"), F.min("as_new").alias("first_entry"))
     unchanged_until = F.when(F.col("holder").isNull(), F.col("first_entry")).otherwise(F.col("first_exit"))
     ids = firsts.join(holders, "id", "left").select("id", "holder", unchanged_until.alias("until"))
@@ -126,8 +124,8 @@ def _earliest_moves(pending: DataFrame, holders: DataFrame, count: int, block_ro
 
 
 def _holders_after(holders: DataFrame, decided: DataFrame) -> DataFrame:
-    granted = decided.where(F.col("reason").isNull())
-    arrivals = granted.groupBy(F.col("mover").alias("holder")).agg(F.max_by("new_id", "request_id").alias("to"))
+    granted = decided.where(F.col("reason").isNull()).withColumnRenamed("mover", "holder")
+    arrivals = granted.groupBy("holder").agg(F.max_by("new_id", "request_id").alias("to"))
     return holders.join(arrivals, "holder", "left").select(F.coalesce("to", "id").alias("id"), "holder")
 
 

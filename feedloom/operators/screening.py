@@ -12,16 +12,15 @@ from feedloom.execution import concurrently, materialize, union_all
 from feedloom.operators.customers import insert_new_customers
 from feedloom.operators.duplicates import dedupe_reviews
 from feedloom.operators.joins import flag_unknown, lookup
-from feedloom.operators.staging import REVIEW_FIELDS, conform_reviews
+from feedloom.operators.staging import REVIEW_FIELDS, Products, conform_reviews
 from feedloom.operators.validation import (
     RECORD_ID,
     check_feed,
-    is_record,
     is_rejected,
     is_valid,
     reject_unknown_customers,
 )
-from feedloom.schemas import EXTERNAL, SURVEY, WEB
+from feedloom.schemas import EXTERNAL, SOURCE_PRODUCTS, SURVEY, WEB
 
 
 @dataclass(frozen=True)
@@ -56,12 +55,14 @@ def screen_feeds(
     load_date: date,
     strict: bool = True,
     in_turn: bool = False,
+    products: Products = SOURCE_PRODUCTS,
 ) -> Screening:
     """Validate the feeds' records, find the new customers among them, and then the new reviews.
 
     Files are parsed once, and the keys of the stored reviews are scanned once for all feeds together.
     With ``in_turn``, a survey record does not benefit from a customer that a later record adds, so
-    the outcome is the same however the files are divided into imports.
+    the outcome is the same however the files are divided into imports. An expression in ``products``
+    may use a record's values and its ``file_name``.
     """
 
     def take_in(source: str) -> tuple[DataFrame, DataFrame | None]:
@@ -77,32 +78,28 @@ def screen_feeds(
     records = _check_customers(parsed, customers, new_customers, in_turn)
 
     payload = F.when(F.col("source") == WEB, F.col("context")).alias("payload")
-    accepted = conform_reviews(records.where(is_valid()), load_date).select(*RECORD_ID, *REVIEW_FIELDS, payload)
+    accepted = conform_reviews(records.where(is_valid()), load_date, products)
+    accepted = accepted.select(*RECORD_ID, *REVIEW_FIELDS, payload)
     new_reviews = dedupe_reviews(accepted, stored_keys, RECORD_ID, keys_like=parsed)
     return Screening(tuple(feeds), records, new_customers, new_reviews)
 
 
 def import_stats(screening: Screening) -> DataFrame:
     """Per source: the records read, and how many were added, rejected and skipped as duplicates."""
-
-    def events(rows: DataFrame, event: object) -> DataFrame:
-        return rows.select("source", F.lit(event).alias("event"))
-
     spark = screening.records.sparkSession
-    # One placeholder per source gives a feed without records its row of zeros.
-    placeholders = spark.range(1).select(F.explode(F.lit(list(screening.sources))).alias("source"))
-    log = [
-        events(placeholders, "offered"),
-        events(screening.records.where(is_record()), F.when(is_rejected(), "rejected").otherwise("valid")),
-        events(screening.new_reviews, "review added"),
+    events = [
+        # One blank row per source gives a feed without records its row of zeros.
+        spark.range(1).select(F.explode(F.lit(list(screening.sources))).alias("source")),
+        screening.records.select("source", is_valid().alias("valid"), is_rejected().alias("rejected")),
+        screening.new_reviews.select("source", F.lit("review").alias("added")),
     ]
     if screening.new_customers is not None:
-        log.append(events(screening.new_customers.withColumn("source", F.lit(SURVEY)), "customer added"))
-    valid, rejected, reviews, customers = (
-        F.count_if(F.col("event") == event) for event in ("valid", "rejected", "review added", "customer added")
-    )
+        added = screening.new_customers.select(F.lit(SURVEY), F.lit("customer"))
+        events.append(added.toDF("source", "added"))
+    valid, rejected = F.count_if("valid"), F.count_if("rejected")
+    reviews, customers = (F.count_if(F.col("added") == kind) for kind in ("review", "customer"))
     return (
-        union_all(log)
+        union_all(events)
         .groupBy("source")
         .agg(
             (valid + rejected).alias("total"),

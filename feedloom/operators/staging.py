@@ -16,6 +16,9 @@ from feedloom.sources.web_json import WEB_KEYS
 
 REVIEW_FIELDS = ("customer_id", "product_id", "rating", "comments", "review_date", "source")
 
+# For each source, the product that its reviews are about: an id, or an expression that finds one.
+Products = Mapping[str, int | Column]
+
 
 def by_source(values: Mapping[str, object]) -> Column:
     """The value that belongs to each row's ``source``."""
@@ -27,9 +30,7 @@ def load_order() -> Column:
     return by_source({source: rank for rank, source in enumerate(SOURCES)})
 
 
-def conform_reviews(
-    rows: DataFrame, load_date: date, products: Mapping[str, int | Column] = SOURCE_PRODUCTS
-) -> DataFrame:
+def conform_reviews(rows: DataFrame, load_date: date, products: Products = SOURCE_PRODUCTS) -> DataFrame:
     """Fill in what feeds do not say: the source's product, and the load date outside the survey."""
     own_date = F.col("review_date") if "review_date" in rows.columns else F.lit(None)
     return rows.withColumns(

@@ -1,13 +1,13 @@
-"""The keys of the stored reviews, against which imports look for duplicates.
+"""What a load needs to know about the stored rows: the keys of the reviews, and the highest ids.
 
-Deriving them means reading and folding every stored comment. A store that imports a feed again and
-again therefore keeps them in the narrow table ``review_keys``, and derives only those of the reviews
-added since, by whatever job. After the reviews have been rewritten, the table is built anew.
+Working these out means reading whole tables, so the store remembers them together with a bookmark.
+A later load reads only the rows appended since, by whatever job, unless the table was rewritten.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedloom.operators.duplicates import review_keys
 from feedloom.sources.store import Change
@@ -28,10 +28,26 @@ def _update_index(change: Change) -> None:
 
 
 def stored_review_keys(change: Change, sources: Collection[str]) -> DataFrame:
-    """The keys of at least the stored reviews of ``sources``. A first import does not pay for an index."""
+    """The keys of at least the stored reviews of ``sources``.
+
+    The first import of a source derives them from the comments. From the second on, they are kept
+    in the narrow table ``review_keys``.
+    """
     imported_before = set(change.marks.get("imported_sources", []))
     change.marks["imported_sources"] = sorted(imported_before.union(sources))
     if imported_before.isdisjoint(sources) or change.bookmark("reviews") is None:
         return review_keys(change.read("reviews"), sources)
     _update_index(change)
     return change.read(KEY_INDEX)
+
+
+def highest_id(change: Change, table: str, id_column: str) -> int:
+    """The highest id in a table, or 0 if it is empty."""
+    mark = f"highest_id/{table}"
+    bookmark, known = change.marks.get(mark, (None, None))
+    unread = change.appended_after(table, bookmark)
+    if unread is None:
+        unread, known = change.read(table), None
+    highest = unread.agg(F.greatest(F.max(id_column), F.lit(known))).first()[0]
+    change.marks[mark] = [change.bookmark(table), highest]
+    return highest or 0

@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import concurrently, union_all
 from feedloom.operators.duplicates import review_keys
-from feedloom.operators.numbering import assign_ids, highest_id
+from feedloom.operators.numbering import assign_ids
 from feedloom.operators.screening import (
     archive_web_payloads,
     import_stats,
     screen_feeds,
     stage_external_rows,
 )
-from feedloom.operators.staging import load_order
+from feedloom.operators.staging import Products, load_order
 from feedloom.operators.validation import RECORD_ID, rejected_records
-from feedloom.plans.key_index import stored_review_keys
+from feedloom.plans.history import highest_id, stored_review_keys
 from feedloom.plans.setup import create_tables
 from feedloom.reports.audits import load_summary
-from feedloom.schemas import EXTERNAL, SOURCES, STAGING_TABLES, SURVEY, WEB
+from feedloom.schemas import EXTERNAL, SOURCE_PRODUCTS, SOURCES, STAGING_TABLES, SURVEY, WEB
 from feedloom.sources.files import Files, as_file_table
 from feedloom.sources.store import Change, Store
 from feedloom.sources.survey_csv import bulk_load_csv
@@ -51,7 +51,7 @@ def _append_staging_copies(change: Change, source: str, added: DataFrame) -> Non
     """A source's review ids are consecutive, so shifting them continues the staging table's ids."""
     table, copies = STAGING_TABLES[source], _STAGING_COPIES[source](added)
     place = F.col("review_id") - copies.agg(F.min("review_id")).scalar()
-    first_id = highest_id(change.read(table), "id") + 1
+    first_id = highest_id(change, table, "id") + 1
     change.append(table, copies.withColumn("id", place + first_id))
 
 
@@ -68,20 +68,21 @@ def load_feeds(
     *,
     strict: bool = True,
     in_turn: bool = False,
+    products: Products = SOURCE_PRODUCTS,
     summarize: bool = False,
 ) -> ImportResult:
     """Write one import of any of the feeds into ``change``.
 
-    ``screen_feeds`` explains ``strict`` and ``in_turn``. With ``summarize``, the state of the tables
-    afterwards is logged; only a strict import counts duplicates for that.
+    ``screen_feeds`` explains ``strict``, ``in_turn`` and ``products``. With ``summarize``, the state of
+    the tables afterwards is logged; only a strict import counts duplicates for that.
     """
     create_tables(change)
     feeds = _file_tables(change.spark, feeds)
-    stored_keys = stored_review_keys(change, feeds)
+    customers, stored_keys = change.read("customers"), stored_review_keys(change, feeds)
     screening, last_id = concurrently(
         change.spark,
-        lambda: screen_feeds(feeds, change.read("customers"), stored_keys, load_date, strict, in_turn),
-        lambda: highest_id(change.read("reviews"), "review_id"),
+        lambda: screen_feeds(feeds, customers, stored_keys, load_date, strict, in_turn, products),
+        lambda: highest_id(change, "reviews", "review_id"),
     )
 
     def append_customers() -> None:
@@ -116,23 +117,27 @@ def import_feed(store: Store, source: str, files: Files, load_date: date) -> Imp
         return load_feeds(change, {source: files}, load_date)
 
 
-def ingest_strict(store: Store, feeds: Mapping[str, Files], load_date: date) -> ImportResult:
+def ingest_strict(
+    store: Store, feeds: Mapping[str, Files], load_date: date, products: Products = SOURCE_PRODUCTS
+) -> ImportResult:
     """The validated import of all feeds, with a summary afterwards, as one atomic change."""
     with store.change() as change:
-        return load_feeds(change, feeds, load_date, summarize=True)
+        return load_feeds(change, feeds, load_date, products=products, summarize=True)
 
 
-def ingest_lenient(store: Store, feeds: Mapping[str, Files], load_date: date) -> ImportResult:
+def ingest_lenient(
+    store: Store, feeds: Mapping[str, Files], load_date: date, products: Products = SOURCE_PRODUCTS
+) -> ImportResult:
     """The import that drops only what the tables cannot hold; odd emails and blank texts pass."""
     with store.change() as change:
-        return load_feeds(change, feeds, load_date, strict=False, summarize=True)
+        return load_feeds(change, feeds, load_date, strict=False, products=products, summarize=True)
 
 
 def _fingerprints(feeds: Mapping[str, DataFrame]) -> dict[str, str]:
     """For each source with files, a value that changes if any file's id or text does."""
-    file_hash = F.xxhash64("file_id", "file_text").cast("decimal(20,0)").alias("file_hash")
-    hashes = union_all(files.select(F.lit(source).alias("source"), file_hash) for source, files in feeds.items())
-    return dict(hashes.groupBy("source").agg(F.sum("file_hash").cast("string")).collect())
+    files = union_all(table.withColumn("source", F.lit(source)) for source, table in feeds.items())
+    file_hash = F.xxhash64("file_id", "file_text").cast("decimal(20,0)")
+    return dict(files.groupBy("source").agg(F.sum(file_hash).cast("string")).collect())
 
 
 def ingest_resumable(store: Store, feeds: Mapping[str, Files], load_date: date) -> list[str]:

@@ -16,7 +16,7 @@ from feedloom.functions.ratings import clamp, on_scale
 from feedloom.operators.cleaning import clean_reviews, fill_unknown_region
 from feedloom.operators.customers import insert_new_customers, upsert_customers
 from feedloom.operators.joins import flag_unknown
-from feedloom.operators.numbering import assign_ids, highest_id
+from feedloom.operators.numbering import assign_ids
 from feedloom.operators.staging import (
     REVIEW_FIELDS,
     first_time_web_customers,
@@ -25,6 +25,7 @@ from feedloom.operators.staging import (
     staged_reviews,
 )
 from feedloom.operators.validation import RATING_OUT_OF_RANGE, UNKNOWN_CUSTOMER
+from feedloom.plans.history import highest_id
 from feedloom.plans.imports import log_summary
 from feedloom.plans.publishing import INTEGRATION_REPORTS, write_reports
 from feedloom.plans.setup import register_views
@@ -76,7 +77,7 @@ def _numbered_reviews(change: Change, staged: DataFrame, *objections: Column) ->
     judged = staged.withColumn("reason", reason).withColumn("content", F.when(set_aside, F.col("content")))
     # Sorting the rows set aside to the end keeps the ids of the others consecutive.
     order = [set_aside, load_order(), "staged_id"]
-    numbered = assign_ids(judged, "review_id", order, highest_id(change.read("reviews"), "review_id"))
+    numbered = assign_ids(judged, "review_id", order, highest_id(change, "reviews", "review_id"))
     quarantined = numbered.where(set_aside).select(
         "origin", F.col("staged_id").alias("origin_id"), F.lit("reviews").alias("target"), "reason", "content"
     )
@@ -148,12 +149,16 @@ def integrate_staged_feedback(
     Tables, reports and audit become visible together, and three views are defined over the result.
     """
     with store.change() as change:
+
+        def replace_customers() -> None:
+            change.replace("customers", fill_unknown_region(merged_customers(change, staging[SURVEY])))
+
         stored = change.read("reviews", lineage=True)
         web, *_ = concurrently(
             store.spark,
             lambda: first_time_web_customers(_parsed_payloads(staging[WEB], load_date), stored),
             lambda: change.replace("reviews", clean_reviews(stored)),
-            lambda: change.replace("customers", fill_unknown_region(merged_customers(change, staging[SURVEY]))),
+            replace_customers,
         )
         others = staged_reviews({source: staging[source] for source in (SURVEY, EXTERNAL)}, load_date)
         staged = _flag_unknown_customers(union_all([others, web]), change)

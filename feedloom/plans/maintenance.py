@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import concurrently
-from feedloom.operators import cascades, cleaning
+from feedloom.operators import cascades, cleaning, duplicates
 from feedloom.operators.renumbering import renumber_at_once, renumber_in_order
 from feedloom.schemas import PRIMARY_KEYS
 from feedloom.sources.store import Change, Store
@@ -29,6 +29,12 @@ def clean_tables(store: Store, *names: str) -> None:
         _replace_all(change, cleaned)
 
 
+def remove_duplicate_reviews(store: Store) -> None:
+    """Delete the later copies of reviews, such as unguarded promotions leave behind."""
+    with store.change() as change:
+        change.replace("reviews", duplicates.remove_duplicate_reviews(change.read("reviews", lineage=True)))
+
+
 def _delete(store: Store, name: str, cascade: Callable, requests: DataFrame) -> None:
     with store.change() as change:
         parent, reviews = cascade(change.read(name), change.read("reviews", lineage=True), requests)

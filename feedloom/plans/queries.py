@@ -289,6 +289,13 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("reviews")
 
 
+def remove_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the reviews, keeping only the first of each group of copies."""
+    store = Store.over(spark, data_dir, "reviews")
+    maintenance.remove_duplicate_reviews(store)
+    return store.read("reviews")
+
+
 def _ids_in(store: Store, parent: str, parent_row_id: str) -> DataFrame:
     """Every row of a table and of the reviews, with the id of that table which it now carries."""
     state = store.snapshot()

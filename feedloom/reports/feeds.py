@@ -1,10 +1,14 @@
 """Reports on the feeds themselves: why records are rejected, and how payloads are shaped."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import union_all
 from feedloom.functions.periods import utc_day
 from feedloom.functions.ratings import percentage
+from feedloom.functions.text import fingerprint
 from feedloom.operators.validation import RULES, is_record, is_rejected
 from feedloom.sources.payloads import explode_payload_keys
 
@@ -23,7 +27,9 @@ def reject_reason_summary(records: DataFrame) -> DataFrame:
     )
     tallies = (
         F.struct(
-            F.lit(rule).alias("rule"), F.sum(rule).alias("records"), F.count_if(F.col(rule) > 0).alias("files")
+            F.lit(rule).alias("rule"),
+            F.sum(rule).alias("records"),
+            F.count_if(F.col(rule) > 0).alias("files"),
         )
         for rule in RULES
     )
@@ -50,6 +56,21 @@ def feed_health(records: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per text that a source delivered more than once. Only the texts' fingerprints are shuffled."""
+    files = union_all(table.withColumn("source", F.lit(source)) for source, table in feeds.items())
+    deliveries = (
+        files.where(F.col("file_text") != "")
+        .groupBy("source", *fingerprint(F.col("file_text")))
+        .agg(
+            F.min("file_id").alias("first_file_id"),
+            F.max("file_id").alias("last_file_id"),
+            F.count("*").alias("deliveries"),
+        )
+    )
+    return deliveries.where("deliveries > 1").select("source", "first_file_id", "last_file_id", "deliveries")
+
+
 def payload_key_profile(raw_web_feedback: DataFrame) -> DataFrame:
     """Which top-level keys the archived payloads use with which JSON types, and from when to when."""
     return (

@@ -264,6 +264,11 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.reject_reason_summary(check_customer_exists(records, known))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a source delivered more than once, to take up with the sender."""
+    return feeds.resent_files(read_feeds(spark, data_dir))
+
+
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level keys the archived web payloads use, and with which JSON types."""
     return feeds.payload_key_profile(read_table(spark, data_dir, "raw_web_feedback"))

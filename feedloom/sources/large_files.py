@@ -28,7 +28,8 @@ def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    return listing, materialize(lines.join(listing.select("location", "file_id"), "location").drop("location"))
+    numbered = lookup(lines, listing, "location", row_id="block_start")
+    return listing, materialize(numbered.select(*_BLOCK, "serial", "line"))
 
 
 def _number_records(lines: DataFrame, quotes: Column) -> DataFrame:
@@ -75,7 +76,8 @@ def _piece_start(earlier_records: Column, records_per_piece: int) -> Column:
 def _file_table(listing: DataFrame, pieces: DataFrame, file_text: Column) -> DataFrame:
     """A row per piece, and one for each file that has none."""
     named = lookup(pieces, listing, "file_id", row_id="records_before")
-    return union_all([named, listing.join(pieces.select("file_id").distinct(), "file_id", "left_anti")]).select(
+    without_pieces = listing.join(pieces.select("file_id").distinct(), "file_id", "left_anti")
+    return union_all([named, without_pieces]).select(
         "file_id",
         "file_name",
         F.coalesce("records_before", F.lit(0)).alias("records_before"),

@@ -199,7 +199,7 @@ class Store:
         try:
             self._files.publish_text(self._version_file(change.version), contents)
         except FileExistsError as error:
-            raise RuntimeError(f"Another job changed {self.location} meanwhile; run this one again") from error
+            raise RuntimeError(f"Another job changed {self.location}; run this one again") from error
         for follower in self._followers.values():
             follower(change)
 

@@ -78,9 +78,11 @@ def start_into_store(
             apply(change, batch)
             change.marks[mark] = batch_id
 
-    writer = (
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    return (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.location}/_streams/{name}")
+        .trigger(**trigger)
+        .start()
     )
-    return writer.trigger(**({"processingTime": pace.every} if pace.every else {"availableNow": True})).start()

@@ -5,10 +5,11 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.cli import main
 from feedloom.plans import imports, integration, maintenance, publishing, summaries
-from feedloom.plans.key_index import KEY_INDEX
+from feedloom.plans.history import KEY_INDEX
 from feedloom.plans.recovery import FailingStore, Outage
 from feedloom.plans.setup import STORE_TABLES, create_feedback_store
 from feedloom.reports.audits import constraint_violations
@@ -137,6 +138,12 @@ def test_a_lenient_import_keeps_blank_and_padded_details(spark, tmp_path):
     assert rows_of(store.read("reviews"), "review_id", "comments") == [(1, "")]
 
 
+def test_the_product_may_come_from_the_file_name(spark, copy):
+    feed = files(spark, "[]", '[{"customer_id": 1, "rating": 3, "comments": "New"}]')
+    products = {"web": F.substring_index("file_name", "-", -1).cast("int") + 1}
+    assert rows_of(imports.ingest_strict(copy, {"web": feed}, LOAD_DATE, products).reviews, "product_id") == [(3,)]
+
+
 def test_a_stopped_import_resumes_to_the_same_tables(spark, imported, folders, tmp_path):
     store = store_with(spark, tmp_path, products=CATALOGUE)
     with pytest.raises(Outage):
@@ -169,7 +176,7 @@ def test_integration_guards_only_web_rows_against_repeats(spark, copy):
     staging = {source: copy.read(table) for source, table in STAGING_TABLES.items()}
 
     first = integration.integrate_staged_feedback(copy, staging, LOAD_DATE)
-    assert sorted(rows_of(first.reviews, "review_id", "source")) == list(enumerate(["survey"] * 3 + ["external"] * 3, 10))
+    assert_same_rows(first.reviews.select("review_id", "source"), enumerate(["survey"] * 3 + ["external"] * 3, 10))
     quarantined = rows_of(copy.read("quarantine"), "origin", "origin_id", "target", "reason")
     assert sorted(quarantined) == [("temp_survey", 4, target, "no customer_id") for target in ("customers", "reviews")]
     assert spark.table("v_full_feedback").count() == copy.read("reviews_with_customers").count() == 15

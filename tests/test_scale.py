@@ -46,6 +46,16 @@ def test_a_salted_join_is_balanced_and_equals_the_plain_one(spark, as_if_large,
     assert_same_rows(joined, rows_of(skewed.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark, how):
+    batch = spark.range(100).withColumn("key", F.nullif(F.col("id") % 7, F.lit(3)))
+    table = spark.range(1, ROWS, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        joined = lookup(batch, table, "key", how, row_id="id")
+        assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+        assert_same_rows(joined, rows_of(batch.join(table, "key", how)))
+
+
 def test_unknown_keys_are_flagged_alike_with_and_without_broadcast(spark, request, skewed):
     table = spark.range(2, ROWS, 2).toDF("key")
     expected = rows_of(flag_unknown(skewed, table, "key", "unknown", row_id="id"))
