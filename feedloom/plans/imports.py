@@ -133,28 +133,28 @@ def ingest_lenient(
         return load_feeds(change, feeds, load_date, strict=False, products=products, summarize=True)
 
 
-def _fingerprints(feeds: Mapping[str, DataFrame]) -> dict[str, str]:
-    """For each source with files, a value that changes if any file's id or text does."""
+def _delivery_id(feeds: Mapping[str, DataFrame]) -> str:
+    """A value that changes if any file's source, id or text does."""
     files = union_all(table.withColumn("source", F.lit(source)) for source, table in feeds.items())
-    file_hash = F.xxhash64("file_id", "file_text").cast("decimal(20,0)")
-    return dict(files.groupBy("source").agg(F.sum(file_hash).cast("string")).collect())
+    file_hash = F.xxhash64("source", "file_id", "file_text").cast("decimal(20,0)")
+    return str(files.agg(F.sum(file_hash)).first()[0])
 
 
 def ingest_resumable(store: Store, feeds: Mapping[str, Files], load_date: date) -> list[str]:
     """The validated import, stored feed by feed so that a restart repeats as little as possible.
 
-    With each feed the store records a fingerprint of the files, and a later run passes over feeds
-    that it has just stored. The tables end as after ``ingest_strict``, ids included. Returns the
-    sources that this run loaded.
+    With each feed the store records a hash of all the delivered files, and a run on the same files
+    passes over the feeds that are done. The tables end as after ``ingest_strict``, ids included.
+    Returns the sources that this run loaded.
     """
     feeds = _file_tables(store.spark, feeds)
-    fingerprints, marks = _fingerprints(feeds), store.snapshot().marks
-    pending = [source for source, seen in fingerprints.items() if marks.get(f"delivery/{source}") != seen]
-    pending.sort(key=SOURCES.index)
+    delivery, marks = _delivery_id(feeds), store.snapshot().marks
+    in_order = sorted(feeds, key=SOURCES.index)
+    pending = [source for source in in_order if marks.get(f"delivery/{source}") != delivery]
     for source in pending:
         with store.change() as change:
             load_feeds(change, {source: feeds[source]}, load_date, summarize=source == pending[-1])
-            change.marks[f"delivery/{source}"] = fingerprints[source]
+            change.marks[f"delivery/{source}"] = delivery
     return pending
 
 

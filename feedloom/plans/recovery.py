@@ -25,7 +25,7 @@ class FailingStore(Store):
         with super().change() as change:
             yield change
             if self._changes_left == 0:
-                raise Outage(f"Stopped before publishing version {change.version}")
+                raise Outage(f"Stopped before publishing run {change.run_id}")
         self._changes_left -= 1
 
 

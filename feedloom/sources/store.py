@@ -2,10 +2,12 @@
 
 Spark writes every batch of rows to a new folder. A small numbered file then lists the folders that
 make up each table, and readers follow the newest list. So a job that stops midway has changed
-nothing, and no table is ever overwritten while it is being read. A store has one writer at a time.
+nothing, and no table is ever overwritten while it is being read. Jobs of one application may
+run side by side if they write different tables.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -22,6 +24,19 @@ from feedloom.schemas import COLUMN_DEFAULTS, TABLE_SCHEMAS
 from feedloom.sources.tables import table_path
 
 _PART_PREFIX = "rows-"
+_PUBLISHING = threading.Lock()
+
+
+class ConflictingChange(Exception):
+    """Another job changed the same table first. Nothing of this job was stored, so it can be run again."""
+
+
+def _merge(base: dict, ours: dict, theirs: dict) -> dict:
+    """Their entries, overlaid with those that we have changed since ``base``."""
+    changed = {name: entry for name, entry in ours.items() if entry != base.get(name)}
+    if contested := [name for name in changed if theirs.get(name) != base.get(name)]:
+        raise ConflictingChange(", ".join(contested))
+    return theirs | changed
 
 
 def _conform(name: str, rows: DataFrame) -> DataFrame:
@@ -90,13 +105,14 @@ class Snapshot:
 
 
 class Change(Snapshot):
-    """The next version of a store while it is being written. It can read its own writes.
+    """Writes on top of a snapshot, not yet published. It can read its own writes.
 
     Different tables may be written from different threads.
     """
 
     def __init__(self, location: str, base: Snapshot):
-        super().__init__(base.spark, base.version + 1, deepcopy(base.tables), dict(base.marks))
+        super().__init__(base.spark, base.version, deepcopy(base.tables), deepcopy(base.marks))
+        self.run_id = uuid.uuid4().hex
         self._location = location
 
     def _list(self, name: str, schema: StructType, folders: list[str]) -> None:
@@ -132,8 +148,8 @@ class Change(Snapshot):
         return self._scan(name, [folder])
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append rows to a log table, stamped with this version and the time."""
-        stamp = {"store_version": F.lit(self.version).cast("bigint"), "logged_at": F.current_timestamp()}
+        """Append rows to a log table, stamped with this change's id and the time."""
+        stamp = {"run_id": F.lit(self.run_id), "logged_at": F.current_timestamp()}
         return self.append(name, rows.withColumns(stamp)).drop(*stamp)
 
 
@@ -192,16 +208,17 @@ class Store:
         with scratch_scope(self.spark):
             yield change
         if (change.tables, change.marks) != (base.tables, base.marks):
-            self._publish(change)
-
-    def _publish(self, change: Change) -> None:
-        contents = json.dumps({"tables": change.tables, "marks": change.marks})
-        try:
-            self._files.publish_text(self._version_file(change.version), contents)
-        except FileExistsError as error:
-            raise RuntimeError(f"Another job changed {self.location}; run this one again") from error
+            self._publish(base, change)
+
+    def _publish(self, base: Snapshot, change: Change) -> None:
+        with _PUBLISHING:
+            newest = self.snapshot()
+            tables = _merge(base.tables, change.tables, newest.tables)
+            marks = _merge(base.marks, change.marks, newest.marks)
+            contents = json.dumps({"tables": tables, "marks": marks})
+            self._files.publish_text(self._version_file(newest.version + 1), contents)
         for follower in self._followers.values():
-            follower(change)
+            follower(self.snapshot())
 
     def follow(self, name: str, follower: Callable[[Snapshot], object]) -> None:
         """Call ``follower`` now and after every change made through this object."""

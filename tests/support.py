@@ -66,6 +66,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(folder, sql).to_pylist()]
+
+
 def store_with(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -> Store:
     """A new store under ``folder`` that holds the given rows."""
     store = Store(spark, str(folder / "store"))

@@ -6,16 +6,12 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedloom.reports import estimates, queries
-from tests.support import rows_of, run_sql
-
-
-def exact(data_dir, sql):
-    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
+from tests.support import rows_of, sql_rows
 
 
 def test_duplicate_audit(spark, data_dir):
     sql = "SELECT source, count(*), count(DISTINCT (customer_id, strip_accents(lower(comments)))) FROM reviews"
-    truth = {source: counts for source, *counts in exact(data_dir, f"{sql} GROUP BY source")}
+    truth = {source: counts for source, *counts in sql_rows(data_dir, f"{sql} GROUP BY source")}
     found = rows_of(queries.approx_duplicate_audit(spark, data_dir))
     assert len(found) == len(truth)
     for source, total, distinct, duplicates in found:
@@ -32,7 +28,7 @@ def test_customers_per_region_and_period(spark, data_dir):
         ) GROUP BY ALL
     """
     # Sketches are exact below their capacity, as all of these are.
-    assert Counter(rows_of(queries.approx_region_reviewers(spark, data_dir))) == Counter(exact(data_dir, sql))
+    assert Counter(rows_of(queries.approx_region_reviewers(spark, data_dir))) == Counter(sql_rows(data_dir, sql))
 
 
 def test_engagement_quantiles(spark, data_dir):
@@ -42,7 +38,7 @@ def test_engagement_quantiles(spark, data_dir):
             FROM customers LEFT JOIN reviews USING (customer_id) GROUP BY customer_id, region
         ) GROUP BY region
     """
-    truth, found = dict(exact(data_dir, sql)), rows_of(queries.approx_engagement_quantiles(spark, data_dir))
+    truth, found = dict(sql_rows(data_dir, sql)), rows_of(queries.approx_engagement_quantiles(spark, data_dir))
     assert len(found) == len(truth)
     for region, size, *quantiles in found:
         assert size == len(truth[region])
@@ -59,7 +55,7 @@ def assert_frequent_words(found: dict, truth: dict) -> None:
 
 def test_complaint_words(spark, data_dir):
     words = r"SELECT unnest(regexp_extract_all(lower(comments), '\pL{4,}')) AS word FROM reviews WHERE rating <= 2"
-    truth = dict(exact(data_dir, f"SELECT word, count(*) FROM ({words}) GROUP BY word"))
+    truth = dict(sql_rows(data_dir, f"SELECT word, count(*) FROM ({words}) GROUP BY word"))
     assert_frequent_words(dict(rows_of(queries.approx_complaint_words(spark, data_dir))), truth)
 
 

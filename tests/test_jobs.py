@@ -100,7 +100,7 @@ def test_an_import_logs_rejects_counts_and_a_summary(imported):
             ("WARNING", "external", "1-full", 4, "missing <rating>; customer_id 0 not in customers table"),
         ],
     )
-    stats = imported.read("import_stats").dropna(subset="logged_at").drop("store_version", "logged_at")
+    stats = imported.read("import_stats").dropna(subset="logged_at").drop("run_id", "logged_at")
     assert_same_rows(stats, [("survey", 6, 3, 3, 2, 1), ("web", 4, None, 3, 1, 0), ("external", 4, None, 3, 1, 0)])
     summary = dict(rows_of(imported.read("load_summary"), "metric", "value"))
     assert summary.items() >= {"reviews": 9, "orphaned_reviews": 0, "possible_duplicates": 0, "2 (Bad)": 2}.items()

@@ -10,7 +10,7 @@ import pytest
 from feedloom.execution import concurrently, materialize, scratch_scope, shared_folder
 from feedloom.plans.maintenance import compact
 from feedloom.plans.setup import create_feedback_store, register_views
-from feedloom.sources.store import Store
+from feedloom.sources.store import ConflictingChange, Store
 from tests.support import frame, rows_of, store_with
 
 ANN, BOB = (1, "Ann", "ann@shop.example", "North"), (2, "Bob", "bob@shop.example", None)
@@ -29,13 +29,22 @@ def test_a_change_that_stops_leaves_the_tables_as_they_were(spark, tmp_path):
 
 def test_the_slower_of_two_writers_fails_and_loses_nothing_of_the_other(spark, tmp_path):
     store = store_with(spark, tmp_path, customers=[])
-    with pytest.raises(RuntimeError, match="Another job"), store.change() as slow:
+    with pytest.raises(ConflictingChange, match="customers"), store.change() as slow:
         slow.append("customers", frame(spark, "customers", [ANN]))
         with Store(spark, store.location).change() as fast:
             fast.append("customers", frame(spark, "customers", [BOB]))
     assert rows_of(store.read("customers")) == [BOB]
 
 
+def test_writers_of_different_tables_both_succeed(spark, tmp_path):
+    store = store_with(spark, tmp_path)
+    with store.change() as slow:
+        slow.append("reviews", frame(spark, "reviews", [(1, 1)]))
+        with store.change() as fast:
+            fast.append("customers", frame(spark, "customers", [BOB]))
+    assert store.read("customers").count() == store.read("reviews").count() == 1
+
+
 def test_a_fresh_handle_finds_the_newest_version_and_can_go_back(spark, tmp_path):
     for number in range(1, 14):
         with Store(spark, str(tmp_path)).change() as change:

@@ -14,7 +14,7 @@ from feedloom.sources.store import Store
 from feedloom.streaming import loading, monitoring
 from feedloom.streaming.inbox import Pace
 from tests.expected import Expected
-from tests.support import LOAD_DATE, assert_same_rows, read_rows, rows_of, run_sql, store_with, write_rows
+from tests.support import LOAD_DATE, assert_same_rows, read_rows, rows_of, sql_rows, store_with, write_rows
 
 PARTS = 3
 
@@ -80,8 +80,7 @@ def ordeal(spark, awkward_dir, tmp_path):
 )
 def test_review_monitors(ordeal, awkward_dir, start, table, query):
     ordeal.run(lambda store: start(store, ordeal.inbox("reviews")), "reviews")
-    expected = run_sql(awkward_dir, equivalent_sql()[query]).to_pylist()
-    assert_same_rows(ordeal.store.read(table), (row.values() for row in expected))
+    assert_same_rows(ordeal.store.read(table), sql_rows(awkward_dir, equivalent_sql()[query]))
 
 
 def test_feed_health(ordeal, awkward_dir):
@@ -107,7 +106,7 @@ def test_web_and_external_import(ordeal, awkward_dir):
     ordeal.run(lambda store: loading.start_import(store, inboxes, LOAD_DATE), "web_files", "external_files")
     added = ordeal.added_reviews().select("source", "file_id", "record_number", *REVIEW_FIELDS[:-1])
     assert_same_rows(added, Expected(awkward_dir).stream_ingest_feeds())
-    rejects = ordeal.store.read("rejects").drop("context", "store_version", "logged_at")
+    rejects = ordeal.store.read("rejects").drop("context", "run_id", "logged_at")
     assert_same_rows(rejects, (row for row in Expected(awkward_dir).rejected_records() if row[1] != "survey"))
 
 
@@ -121,6 +120,16 @@ def test_the_chart_is_published_after_each_batch_and_a_product_can_return(spark,
     assert leaders == [[("Kettle",)], [("Lamp",)], [("Kettle",)]]
 
 
+def test_several_streams_share_a_store(ordeal, awkward_dir):
+    for part in range(PARTS):
+        ordeal.deliver(part, "reviews")
+    starts = (monitoring.start_monthly_trend, monitoring.start_flagged_reviews)
+    for stream in [start(ordeal.store, ordeal.inbox("reviews"), pace=Pace(files_per_batch=1)) for start in starts]:
+        stream.awaitTermination()
+    for table, query in (("monthly_trend", "stream_monthly_trend"), ("follow_up_queue", "stream_flagged_reviews")):
+        assert_same_rows(ordeal.store.read(table), sql_rows(awkward_dir, equivalent_sql()[query]))
+
+
 def test_a_file_that_is_months_older_than_the_others_still_counts(spark, tmp_path):
     store = store_with(spark, tmp_path, customers=[(1, "Ann", "ann@shop.example")])
     for review_id, modified in ((1, 1_700_000_000), (2, 1_600_000_000)):
