@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space; the highest such character is the ideographic space, U+3000.
+# Unicode white space, as Python's str.strip knows it. The highest such character is U+3000.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # The Combining Diacritical Marks block. Vowel signs of Indic and Thai scripts are not accents.

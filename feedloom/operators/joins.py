@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import fits_broadcast, materialize
+from feedloom.execution import estimated_bytes, fits_broadcast, materialize
 
 Columns = str | Sequence[str]
 
@@ -24,6 +24,9 @@ _MAX_SALTED_KEYS = 256
 # Hot keys are cut into slices of this fraction of an average shuffle partition.
 _SLICES_PER_PARTITION = 8
 
+# The most of a table, compressed, that one task is asked to hold in memory.
+_MAX_HASHED_BYTES = 8 * 1024 * 1024
+
 
 def _names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -54,9 +57,9 @@ def _narrowed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
 class Lookup:
     """Joins ``rows`` to tables that have one row per key.
 
-    A table within the broadcast threshold is broadcast. Beyond it, hot keys
-    (null included) are salted: their rows are dealt out by a hash of ``row_id``, which a retried
-    task reproduces, and their one table row is copied to each slice.
+    A table within the broadcast threshold is broadcast. Beyond it, hot keys (null included) are
+    salted: their rows are dealt out by a hash of ``row_id``, which a retried task reproduces, and
+    their one table row is copied to each slice.
 
     Finding the hot keys scans the key column once more. Where ``rows`` is costly to compute, pass
     a cheaper frame that holds all of its keys, about as often, as ``keys_like``.
@@ -90,7 +93,8 @@ class Lookup:
 
         The size of a table that is yet to be computed can be checked on a written one, ``sized_like``.
         """
-        if fits_broadcast(table if sized_like is None else sized_like):
+        sized_like = table if sized_like is None else sized_like
+        if fits_broadcast(sized_like):
             return self._rows.join(F.broadcast(table), self._keys, how)
         rows, on = self._rows_to_shuffle()
         table = _narrowed(table, self._keys_like, self._keys)
@@ -99,6 +103,9 @@ class Lookup:
             same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys}
             salts = F.explode(F.sequence(F.lit(0), self._slices - 1))
             table = table.withColumns(same_types).withColumn("_salt", salts)
+        if estimated_bytes(sized_like) <= _shuffle_partitions(rows) * _MAX_HASHED_BYTES:
+            # Each task can hash its share of the table, which spares sorting the much larger rows.
+            table = table.hint("shuffle_hash")
         return rows.join(table, on, how).drop("_salt")
 
 

@@ -16,7 +16,7 @@ from feedloom.operators.staging import REVIEW_FIELDS, Products, conform_reviews
 from feedloom.operators.validation import (
     RECORD_ID,
     check_feed,
-    is_rejected,
+    is_record,
     is_valid,
     reject_unknown_customers,
 )
@@ -25,12 +25,15 @@ from feedloom.schemas import EXTERNAL, SOURCE_PRODUCTS, SURVEY, WEB
 
 @dataclass(frozen=True)
 class Screening:
-    """What importing some feeds would do. ``new_customers`` is None if the survey is not among them."""
+    """The records of some feeds, as ``parsed`` and as finally ``judged``, and the customers they add.
+
+    ``new_customers`` is None if the survey is not among the feeds.
+    """
 
     sources: tuple[str, ...]
-    records: DataFrame
+    parsed: DataFrame
+    judged: DataFrame
     new_customers: DataFrame | None
-    new_reviews: DataFrame
 
 
 def _check_customers(
@@ -49,20 +52,12 @@ def _check_customers(
 
 
 def screen_feeds(
-    feeds: Mapping[str, DataFrame],
-    customers: DataFrame,
-    stored_keys: DataFrame,
-    load_date: date,
-    strict: bool = True,
-    in_turn: bool = False,
-    products: Products = SOURCE_PRODUCTS,
+    feeds: Mapping[str, DataFrame], customers: DataFrame, strict: bool = True, in_turn: bool = False
 ) -> Screening:
-    """Validate the feeds' records, find the new customers among them, and then the new reviews.
+    """Parse and validate the feeds' files, once, and find the new customers in the survey.
 
-    Files are parsed once, and the keys of the stored reviews are scanned once for all feeds together.
     With ``in_turn``, a survey record does not benefit from a customer that a later record adds, so
-    the outcome is the same however the files are divided into imports. An expression in ``products``
-    may use a record's values and its ``file_name``.
+    the outcome is the same however the files are divided into imports.
     """
 
     def take_in(source: str) -> tuple[DataFrame, DataFrame | None]:
@@ -75,39 +70,44 @@ def screen_feeds(
     taken_in = concurrently(customers.sparkSession, *(partial(take_in, source) for source in feeds))
     parsed = union_all(checked for checked, _ in taken_in)
     new_customers = next((added for _, added in taken_in if added is not None), None)
-    records = _check_customers(parsed, customers, new_customers, in_turn)
+    judged = _check_customers(parsed, customers, new_customers, in_turn)
+    return Screening(tuple(feeds), parsed, judged, new_customers)
 
+
+def new_reviews(
+    screening: Screening, stored_keys: DataFrame, load_date: date, products: Products = SOURCE_PRODUCTS
+) -> DataFrame:
+    """The valid records that repeat nothing, as reviews. The stored keys are read once for all feeds.
+
+    An expression in ``products`` may use a record's values and its ``file_name``.
+    """
     payload = F.when(F.col("source") == WEB, F.col("context")).alias("payload")
-    accepted = conform_reviews(records.where(is_valid()), load_date, products)
+    accepted = conform_reviews(screening.judged.where(is_valid()), load_date, products)
     accepted = accepted.select(*RECORD_ID, *REVIEW_FIELDS, payload)
-    new_reviews = dedupe_reviews(accepted, stored_keys, RECORD_ID, keys_like=parsed)
-    return Screening(tuple(feeds), records, new_customers, new_reviews)
+    return dedupe_reviews(accepted, stored_keys, RECORD_ID, keys_like=screening.parsed)
 
 
-def import_stats(screening: Screening) -> DataFrame:
+def import_stats(screening: Screening, rejects: DataFrame, added: DataFrame) -> DataFrame:
     """Per source: the records read, and how many were added, rejected and skipped as duplicates."""
-    spark = screening.records.sparkSession
-    events = [
-        # One blank row per source gives a feed without records its row of zeros.
-        spark.range(1).select(F.explode(F.lit(list(screening.sources))).alias("source")),
-        screening.records.select("source", is_valid().alias("valid"), is_rejected().alias("rejected")),
-        screening.new_reviews.select("source", F.lit("review").alias("added")),
-    ]
+    counted = {
+        # One row per source gives a feed without records its row of zeros.
+        "feed": screening.parsed.sparkSession.range(1).select(F.explode(F.lit(list(screening.sources)))),
+        "record": screening.parsed.where(is_record()).select("source"),
+        "reject": rejects.where(is_record()).select("source"),
+        "review": added.select("source"),
+    }
     if screening.new_customers is not None:
-        added = screening.new_customers.select(F.lit(SURVEY), F.lit("customer"))
-        events.append(added.toDF("source", "added"))
-    valid, rejected = F.count_if("valid"), F.count_if("rejected")
-    reviews, customers = (F.count_if(F.col("added") == kind) for kind in ("review", "customer"))
-    return (
-        union_all(events)
-        .groupBy("source")
-        .agg(
-            (valid + rejected).alias("total"),
-            F.when(F.col("source") == SURVEY, customers).alias("customers_inserted"),
-            reviews.alias("reviews_inserted"),
-            rejected.alias("skipped_validation"),
-            (valid - reviews).alias("skipped_duplicate"),
-        )
+        counted["customer"] = screening.new_customers.select(F.lit(SURVEY))
+    rows = union_all(frame.toDF("source").withColumn("kind", F.lit(kind)) for kind, frame in counted.items())
+    records, rejected, reviews, customers = (
+        F.count_if(F.col("kind") == kind) for kind in ("record", "reject", "review", "customer")
+    )
+    return rows.groupBy("source").agg(
+        records.alias("total"),
+        F.when(F.col("source") == SURVEY, customers).alias("customers_inserted"),
+        reviews.alias("reviews_inserted"),
+        rejected.alias("skipped_validation"),
+        (records - rejected - reviews).alias("skipped_duplicate"),
     )
 
 

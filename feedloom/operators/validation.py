@@ -22,6 +22,7 @@ from feedloom.sources.web_json import parse_web_files
 
 RECORD_ID = ("file_id", "record_number")
 
+# The names of the rules. Those in the middle are also the opening words of their reject messages.
 MISSING_FIELD = "missing field"
 INVALID_EMAIL = "invalid email"
 RATING_OUT_OF_RANGE = "rating out of range"

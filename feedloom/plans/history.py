@@ -15,30 +15,28 @@ from feedloom.sources.store import Change
 KEY_INDEX = "review_keys"
 
 
-def _update_index(change: Change) -> None:
+def all_review_keys(change: Change) -> DataFrame:
+    """The key of every stored review, from the narrow table ``review_keys``, which this brings up to date."""
     indexed_up_to, end = change.marks.get(KEY_INDEX), change.bookmark("reviews")
-    if indexed_up_to == end:
-        return
     appended = change.appended_after("reviews", indexed_up_to)
     if appended is None:
         change.replace(KEY_INDEX, review_keys(change.read("reviews")))
-    else:
+    elif indexed_up_to != end:
         change.append(KEY_INDEX, review_keys(appended))
     change.marks[KEY_INDEX] = end
+    return change.read(KEY_INDEX)
 
 
-def stored_review_keys(change: Change, sources: Collection[str]) -> DataFrame:
+def review_keys_of(change: Change, sources: Collection[str]) -> DataFrame:
     """The keys of at least the stored reviews of ``sources``.
 
-    The first import of a source derives them from the comments. From the second on, they are kept
-    in the narrow table ``review_keys``.
+    A source's first import reads just that source's comments, unless the table of keys exists already.
     """
     imported_before = set(change.marks.get("imported_sources", []))
     change.marks["imported_sources"] = sorted(imported_before.union(sources))
-    if imported_before.isdisjoint(sources) or change.bookmark("reviews") is None:
-        return review_keys(change.read("reviews"), sources)
-    _update_index(change)
-    return change.read(KEY_INDEX)
+    if KEY_INDEX in change.tables or imported_before.intersection(sources):
+        return all_review_keys(change)
+    return review_keys(change.read("reviews"), sources)
 
 
 def highest_id(change: Change, table: str, id_column: str) -> int:

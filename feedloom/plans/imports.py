@@ -5,7 +5,7 @@ and logs rejects in ``rejects`` and counts in ``import_stats``. Importing a file
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -18,12 +18,13 @@ from feedloom.operators.numbering import assign_ids
 from feedloom.operators.screening import (
     archive_web_payloads,
     import_stats,
+    new_reviews,
     screen_feeds,
     stage_external_rows,
 )
 from feedloom.operators.staging import Products, load_order
 from feedloom.operators.validation import RECORD_ID, rejected_records
-from feedloom.plans.history import highest_id, stored_review_keys
+from feedloom.plans.history import all_review_keys, highest_id, review_keys_of
 from feedloom.plans.setup import create_tables
 from feedloom.reports.audits import load_summary
 from feedloom.schemas import EXTERNAL, SOURCE_PRODUCTS, SOURCES, STAGING_TABLES, SURVEY, WEB
@@ -55,10 +56,10 @@ def _append_staging_copies(change: Change, source: str, added: DataFrame) -> Non
     change.append(table, copies.withColumn("id", place + first_id))
 
 
-def log_summary(change: Change, count_duplicates: bool = True) -> DataFrame:
-    """Write the state of the core tables to the log ``load_summary`` and return it."""
+def log_summary(change: Change, keys: DataFrame | None = None) -> DataFrame:
+    """Log and return the state of the core tables; given the reviews' ``keys``, with duplicates counted."""
     tables = map(change.read, ("reviews", "customers", "products"))
-    return change.log("load_summary", load_summary(*tables, count_duplicates))
+    return change.log("load_summary", load_summary(*tables, keys))
 
 
 def load_feeds(
@@ -73,42 +74,44 @@ def load_feeds(
 ) -> ImportResult:
     """Write one import of any of the feeds into ``change``.
 
-    ``screen_feeds`` explains ``strict``, ``in_turn`` and ``products``. With ``summarize``, the state of
-    the tables afterwards is logged; only a strict import counts duplicates for that.
+    ``strict`` and ``in_turn`` are as for ``screen_feeds``. With ``summarize``, the state of the tables
+    afterwards is logged; only a strict import counts duplicates for that.
     """
     create_tables(change)
-    feeds = _file_tables(change.spark, feeds)
-    customers, stored_keys = change.read("customers"), stored_review_keys(change, feeds)
-    screening, last_id = concurrently(
+    feeds, count_duplicates = _file_tables(change.spark, feeds), strict and summarize
+    screening, stored_keys, last_id = concurrently(
         change.spark,
-        lambda: screen_feeds(feeds, customers, stored_keys, load_date, strict, in_turn, products),
+        lambda: screen_feeds(feeds, change.read("customers"), strict, in_turn),
+        lambda: all_review_keys(change) if count_duplicates else review_keys_of(change, feeds),
         lambda: highest_id(change, "reviews", "review_id"),
     )
 
+    def number_reviews() -> DataFrame:
+        reviews = new_reviews(screening, stored_keys, load_date, products)
+        return assign_ids(reviews, "review_id", [load_order(), *RECORD_ID], last_id)
+
     def append_customers() -> None:
         if screening.new_customers is not None:
             change.append("customers", screening.new_customers.drop("position"))
 
-    added, rejects, _ = concurrently(
-        change.spark,
-        lambda: assign_ids(screening.new_reviews, "review_id", [load_order(), *RECORD_ID], last_id),
-        lambda: change.log("rejects", rejected_records(screening.records)),
-        append_customers,
-    )
+    def log_rejects() -> DataFrame:
+        return change.log("rejects", rejected_records(screening.judged))
+
+    added, _, rejects = concurrently(change.spark, number_reviews, append_customers, log_rejects)
 
     def append_reviews() -> DataFrame:
         written = change.append("reviews", added.drop("payload"))
         if summarize:
-            log_summary(change, count_duplicates=strict)
+            log_summary(change, stored_keys.unionByName(review_keys(written)) if count_duplicates else None)
         return written
 
-    reviews, stats, *_ = concurrently(
+    written, stats, *_ = concurrently(
         change.spark,
         append_reviews,
-        lambda: change.log("import_stats", import_stats(replace(screening, new_reviews=added))),
+        lambda: change.log("import_stats", import_stats(screening, rejects, added)),
         *(partial(_append_staging_copies, change, source, added) for source in feeds if source != SURVEY),
     )
-    return ImportResult(reviews, rejects, stats)
+    return ImportResult(written, rejects, stats)
 
 
 def import_feed(store: Store, source: str, files: Files, load_date: date) -> ImportResult:
@@ -161,8 +164,9 @@ def ingest_resumable(store: Store, feeds: Mapping[str, Files], load_date: date)
 def preview_import(store: Store, feeds: Mapping[str, Files], load_date: date) -> DataFrame:
     """Log the counts of a validated import, marked ``preview``, and leave the other tables as they are."""
     with store.change() as change:
-        feeds, stored_keys = _file_tables(store.spark, feeds), review_keys(change.read("reviews"), feeds)
-        stats = import_stats(screen_feeds(feeds, change.read("customers"), stored_keys, load_date))
+        screening = screen_feeds(_file_tables(store.spark, feeds), change.read("customers"))
+        added = new_reviews(screening, review_keys(change.read("reviews"), feeds), load_date)
+        stats = import_stats(screening, rejected_records(screening.judged), added)
         return change.log("import_stats", stats.withColumn("preview", F.lit(True))).drop("preview")
 
 

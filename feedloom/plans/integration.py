@@ -168,7 +168,7 @@ def integrate_staged_feedback(
             store.spark,
             lambda: _complete(change, added),
             lambda: write_reports(change, change, INTEGRATION_REPORTS),
-            lambda: log_summary(change, count_duplicates=False),
+            lambda: log_summary(change),
         )
     register_views(store, "v_full_feedback", "v_top_rated_products", "v_flagged_reviews")
     return result

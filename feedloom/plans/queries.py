@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.execution import new_folder, union_all
 from feedloom.operators import validation
 from feedloom.operators.customers import CUSTOMER_FIELDS
-from feedloom.operators.duplicates import classify_staged
+from feedloom.operators.duplicates import classify_staged, review_keys
 from feedloom.operators.joins import lookup
 from feedloom.operators.staging import REVIEW_FIELDS, staged_reviews
 from feedloom.operators.validation import RECORD_ID
@@ -153,7 +153,7 @@ def import_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log row counts, orphans, possible duplicates and the labelled rating distribution."""
     with Store.over(spark, data_dir, *CORE_TABLES).change() as change:
-        return imports.log_summary(change)
+        return imports.log_summary(change, review_keys(change.read("reviews")))
 
 
 def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feedloom.execution import union_all
 from feedloom.functions.ratings import on_scale, rating_label
 from feedloom.functions.text import fold, or_empty
-from feedloom.operators.duplicates import REVIEW_KEY, with_review_key
+from feedloom.operators.duplicates import REVIEW_KEY, review_keys, with_review_key
 from feedloom.operators.joins import flag_unknown, lookup
 from feedloom.schemas import MAX_LENGTHS, PRIMARY_KEYS, REQUIRED_COLUMNS
 
@@ -65,13 +65,8 @@ def duplicates_by_concat_key(reviews: DataFrame) -> DataFrame:
     )
 
 
-def duplicates_by_tuple(reviews: DataFrame) -> DataFrame:
-    """Reviews, distinct combinations of customer, source and comment, and the difference.
-
-    Case and accents are ignored, and null is a value like any other.
-    """
-    groups = with_review_key(reviews).groupBy(*REVIEW_KEY).count()
-    total = F.coalesce(F.sum("count"), F.lit(0))
+def _count_copies(keys: DataFrame) -> DataFrame:
+    groups, total = keys.groupBy(*REVIEW_KEY).count(), F.coalesce(F.sum("count"), F.lit(0))
     return groups.agg(
         total.alias("total_reviews"),
         F.count("*").alias("distinct_reviews"),
@@ -79,6 +74,14 @@ def duplicates_by_tuple(reviews: DataFrame) -> DataFrame:
     )
 
 
+def duplicates_by_tuple(reviews: DataFrame) -> DataFrame:
+    """Reviews, distinct combinations of customer, source and comment, and the difference.
+
+    Case and accents are ignored, and null is a value like any other.
+    """
+    return _count_copies(review_keys(reviews))
+
+
 def rating_distribution(reviews: DataFrame) -> DataFrame:
     """The number of reviews per stored rating, null and invalid ones included."""
     return reviews.groupBy("rating").count().orderBy("rating")
@@ -102,15 +105,15 @@ def integrity_audit(reviews: DataFrame, customers: DataFrame, products: DataFram
 
 
 def load_summary(
-    reviews: DataFrame, customers: DataFrame, products: DataFrame, count_duplicates: bool = True
+    reviews: DataFrame, customers: DataFrame, products: DataFrame, keys: DataFrame | None = None
 ) -> DataFrame:
     """The state of the tables after a load, as rows of section, metric and value.
 
-    Counting duplicates is the only part that reads the comments; turn it off for a cheap summary.
+    Duplicates are counted only if the ``keys`` of all reviews are given, as ``review_keys`` derives them.
     """
     integrity = [orphaned_reviews(reviews, customers)]
-    if count_duplicates:
-        integrity.append(duplicates_by_tuple(reviews))
+    if keys is not None:
+        integrity.append(_count_copies(keys))
     rating = F.col("rating")
     named_rating = F.format_string(
         "%s (%s)", F.coalesce(rating.cast("string"), F.lit("None")), rating_label(rating)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from feedloom.schemas import TABLE_SCHEMAS
 from feedloom.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_rows
+from tests.support import AS_IF_LARGE, DATA_SETS, settings, write_rows
 
 
 @pytest.fixture(scope="session")
@@ -61,9 +61,8 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
-    """Each folder of tables in turn. The awkward one is processed without broadcasts."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(params=DATA_SETS)
+def data_dir(request, spark) -> Iterator[str]:
+    """Each folder of tables in turn, with its settings in force."""
+    with settings(spark, DATA_SETS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_dir")

@@ -3,11 +3,17 @@
 from collections import Counter, defaultdict
 from functools import cache
 
+from feedloom.equivalents import equivalent_sql
 from tests import sequential
 from tests.sequential import PRODUCTS, RECORD_FIELDS, SCALE, Customers, Record, fold, integer
-from tests.support import LOAD_DATE, read_rows
+from tests.support import LOAD_DATE, read_rows, run_sql
 
 SOURCES = tuple(PRODUCTS)
+PUBLISHED = """
+top_products complaint_keyword_counts complaints_by_category complaint_reviews review_sentiment sentiment_summary
+sentiment_by_product monthly_trend quarterly_trend monthly_trend_by_source category_satisfaction region_engagement
+integrity_audit
+""".split()
 
 
 @cache
@@ -195,6 +201,9 @@ class Expected:
             cleaned = None if rating is None else min(max(rating, 1), 5), comments and comments.strip(" ")
             yield *ids, *cleaned, when, source, person and person[1], person and (person[3] or "Unknown")
 
+    def publish_analysis_reports(self):
+        return [(name, run_sql(self._folder, equivalent_sql()[name]).num_rows) for name in PUBLISHED]
+
     def rekey_customers(self):
         final, _ = sequential.replay_moves(self._customers.by_id, read_rows(self._folder, "customer_requests"))
         moved_reviews = [("reviews", row[0], final.get(row[1], row[1])) for row in self._reviews]

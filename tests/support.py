@@ -26,6 +26,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The folders of tables that queries are checked on, each with the settings to run them under.
+DATA_SETS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
+
 
 def _arrow(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
@@ -84,9 +87,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
-def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(result: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, each as often, in any order."""
-    found, wanted = Counter(rows_of(result)), Counter(map(tuple, expected))
+    found = Counter(rows_of(result) if isinstance(result, DataFrame) else result)
+    wanted = Counter(map(tuple, expected))
     surplus, missing = list((found - wanted).elements()), list((wanted - found).elements())
     assert not (surplus or missing), f"{len(surplus)} surplus {surplus[:3]}, {len(missing)} missing {missing[:3]}"
 

@@ -1,12 +1,13 @@
 """Every exact query against an independent statement of its result: SQL, or a row-by-row version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedloom.catalog import ready_made_queries
 from feedloom.equivalents import equivalent_sql
-from feedloom.plans.publishing import ANALYSIS_REPORTS
 from tests.expected import Expected
-from tests.support import assert_same_rows, run_sql
+from tests.support import DATA_SETS, assert_same_rows, rows_of, run_sql, settings
 
 QUERIES = ready_made_queries()
 SQL = equivalent_sql()
@@ -16,24 +17,46 @@ ROW_BY_ROW = [name for name in vars(Expected) if not name.startswith("_")]
 FREE_TEXT = {"web_rejects": ["context"], "rejected_records": ["context"], "archive_web_payloads": ["payload"]}
 
 
+@pytest.fixture(scope="module", params=DATA_SETS)
+def runs(request, spark):
+    """A folder of tables, and a future with the columns and rows of each selected query over it.
+
+    On such small tables a query mostly waits for Spark to schedule it, so several run at a time,
+    each in a session of its own.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        session = spark.newSession()
+        with settings(session, DATA_SETS[request.param]):
+            result = QUERIES[name](session, data_dir).drop(*FREE_TEXT.get(name, []))
+            return result.columns, rows_of(result)
+
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = [case["name"] for case in cases if case.get("runs") == request.param]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield data_dir, {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, SQL[name])
-    assert result.columns == expected.column_names
-    assert_same_rows(result, (row.values() for row in expected.to_pylist()))
+def test_query_equals_its_sql(runs, name):
+    data_dir, results = runs
+    (columns, rows), expected = results[name].result(), run_sql(data_dir, SQL[name])
+    assert columns == expected.column_names
+    assert_same_rows(rows, (row.values() for row in expected.to_pylist()))
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW)
-def test_query_equals_its_row_by_row_version(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir).drop(*FREE_TEXT.get(name, []))
-    assert_same_rows(result, getattr(Expected(data_dir), name)())
+def test_query_equals_its_row_by_row_version(runs, name):
+    data_dir, results = runs
+    _, rows = results[name].result()
+    assert_same_rows(rows, getattr(Expected(data_dir), name)())
 
 
-def test_published_reports_are_whole(spark, data_dir):
-    published = QUERIES["publish_analysis_reports"](spark, data_dir)
-    names = [report.__name__ for report in ANALYSIS_REPORTS]
-    assert len(names) == 13
-    assert_same_rows(published, ((name, run_sql(data_dir, SQL[name]).num_rows) for name in names))
+def test_every_query_is_checked_somewhere():
+    unchecked = {name: query for name, query in QUERIES.items() if name not in (*SQL, *ROW_BY_ROW)}
+    assert all(name.startswith("approx_") or ".models." in query.__module__ for name, query in unchecked.items())
 
 
 # The columns that each report is sorted by; a minus means descending. Null is the lowest value.
