@@ -14,6 +14,8 @@ from feedloom.session import build_session
 from feedloom.sources.large_files import split_csv_files, split_json_lines
 from feedloom.sources.store import Store
 from feedloom.sources.tables import read_staging
+from feedloom.streaming.inbox import Pace
+from feedloom.streaming.loading import start_import
 
 Options = argparse.Namespace
 
@@ -40,13 +42,21 @@ def _import(spark: SparkSession, options: Options) -> DataFrame | None:
     return after.written_since(before, "import_stats") if after.version > before.version else None
 
 
+def _watch(spark: SparkSession, options: Options) -> None:
+    """Import file tables as they arrive in inbox folders, resuming where the last run stopped."""
+    inboxes = {source: getattr(options, source) for source in SOURCES if getattr(options, source)}
+    if not inboxes:
+        raise SystemExit("Name at least one inbox to watch")
+    start_import(Store(spark, options.store), inboxes, pace=Pace(options.every)).awaitTermination()
+
+
 def _stage(spark: SparkSession, options: Options) -> None:
     """Bulk-load survey files, unchecked, into the store's staging table."""
     imports.stage_survey_files(Store(spark, options.store), options.survey)
 
 
 def _integrate(spark: SparkSession, options: Options) -> None:
-    """Move the staging tables into customers and reviews."""
+    """Add staged rows to customers and reviews, without checking for duplicates."""
     store = Store(spark, options.store)
     if options.staging:
         staging = read_staging(spark, options.staging)
@@ -60,6 +70,13 @@ def _clean(spark: SparkSession, options: Options) -> None:
     maintenance.clean_tables(Store(spark, options.store))
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge small appends, and list the folders that no table uses any more."""
+    store = Store(spark, options.store)
+    maintenance.compact(store)
+    print(*store.unused_folders(), sep="\n")
+
+
 def _publish(spark: SparkSession, options: Options) -> None:
     """Save the analysis reports and the integrity audit."""
     print(*publishing.publish_analysis_reports(Store(spark, options.store), options.reports), sep="\n")
@@ -122,12 +139,15 @@ def _parser() -> argparse.ArgumentParser:
     _add_feed_options(importer)
     other_imports = {"--lenient": imports.ingest_lenient, "--resumable": imports.ingest_resumable}
     _add_job_options(importer, imports.ingest_strict, other_imports)
+    watcher = command(_watch, "store", *(f"--{source}" for source in SOURCES))
+    watcher.add_argument("--every", help='such as "10 minutes"; without it, stop when nothing is waiting')
     command(_stage, "store", "survey")
     integrator = command(_integrate, "store")
     integrator.add_argument("--staging", help="a folder of staging tables to use instead of the store's own")
     append_only = {"--append-only": integration.integrate_all_sources}
     _add_job_options(integrator, integration.integrate_staged_feedback, append_only)
     command(_clean, "store")
+    command(_compact, "store")
     command(_publish, "store", "reports")
     command(_sql, "store", "statement")
     querier = command(_query)

@@ -27,6 +27,10 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(path))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self, path: str) -> int:
+        """The bytes in all files under ``path``."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

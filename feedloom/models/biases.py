@@ -24,30 +24,31 @@ _PAIR = ("customer_id", "product_id")
 
 @dataclass(frozen=True)
 class Biases:
-    """A fitted model.
-
-    ``pairs`` has the count and sum of ratings per customer and product, ``products`` has each
-    product's ``effect``, and ``customers`` the ``bias`` that those effects were fitted against.
-    """
+    """A fitted model: each product's ``effect``, and the customers' ``bias`` that it was fitted against."""
 
     mean: float
-    pairs: DataFrame
     products: DataFrame
     customers: DataFrame
 
 
+def rating_pairs(reviews: DataFrame) -> DataFrame:
+    """Per customer and product that they reviewed, the number and sum of their ratings on the scale.
+
+    The reviews are read once for this; all fitting works on the much narrower pairs.
+    """
+    rating = F.when(on_scale(F.col("rating")), F.col("rating"))
+    usable = reviews.dropna(subset="product_id").withColumn("rating", rating)
+    return materialize(rating_totals(usable, *_PAIR).select(*_PAIR, "rated", "rating_sum"))
+
+
 def damped_residual(expected: Column, damping: float) -> Column:
     """By how much a group's ratings exceed what was ``expected``, as if ``damping`` more had not."""
     return F.sum(F.col("rating_sum") - F.col("rated") * expected) / (F.sum("rated") + damping)
 
 
-def fit_biases(reviews: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> Biases:
-    """Fit the model to the reviews that have a product and a rating on the scale.
-
-    The reviews are read once; the iterations work on the much narrower pairs.
-    """
-    usable = reviews.where(on_scale(F.col("rating")) & F.col("product_id").isNotNull())
-    pairs = materialize(rating_totals(usable, *_PAIR).select(*_PAIR, "rated", "rating_sum"))
+def fit_biases(pairs: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> Biases:
+    """Fit the model to ``rating_pairs``."""
+    pairs = pairs.where(F.col("rated") > 0)
     mean = pairs.agg(F.coalesce(F.sum("rating_sum") / F.sum("rated"), F.lit(0.0))).first()[0]
 
     def fit_effects(rows: DataFrame) -> DataFrame:
@@ -69,15 +70,16 @@ def fit_biases(reviews: DataFrame, iterations: int = ITERATIONS, damping: float
                 effects = materialize(effects)
             if still_to_go:
                 biases = fit_customers(by_product.join(effects, sized_like=first_effects))
-    return Biases(mean, pairs, effects, biases)
+    return Biases(mean, effects, biases)
 
 
 def bias_adjusted_ratings(
     reviews: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """Each product's plain mean rating, and its rating corrected for who rated it and how many did."""
-    model = fit_biases(reviews, iterations, damping)
-    totals = model.pairs.groupBy("product_id").agg(
+    pairs = rating_pairs(reviews.where(on_scale(F.col("rating"))))
+    model = fit_biases(pairs, iterations, damping)
+    totals = pairs.groupBy("product_id").agg(
         F.sum("rated").alias("rated_reviews"), (F.sum("rating_sum") / F.sum("rated")).alias("mean_rating")
     )
     adjusted = model.products.select("product_id", (F.col("effect") + model.mean).alias("adjusted_rating"))

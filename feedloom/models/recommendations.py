@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.execution import materialize
-from feedloom.functions.ratings import clamp, on_scale
-from feedloom.models.biases import damped_residual, fit_biases
+from feedloom.functions.ratings import clamp
+from feedloom.models.biases import damped_residual, fit_biases, rating_pairs
 from feedloom.operators.joins import lookup
 from feedloom.operators.numbering import assign_ids
 
@@ -34,21 +34,17 @@ class Preferences:
     tastes: DataFrame
 
 
-def fit_preferences(reviews: DataFrame, products: DataFrame, taste_damping: float = 10) -> Preferences:
-    """Fit product effects and customer biases, and then tastes to what these leave unexplained."""
-    biases = fit_biases(reviews, iterations=2)
+def fit_preferences(pairs: DataFrame, products: DataFrame, taste_damping: float = 10) -> Preferences:
+    """Fit effects and biases to ``rating_pairs``, and then tastes to what these leave unexplained."""
+    biases = fit_biases(pairs, iterations=2)
     catalogue = products.join(biases.products, "product_id", "left").select(
         "product_id",
         F.to_json(F.array("category")).alias("shelf"),
         F.coalesce("effect", F.lit(0.0)).alias("effect"),
     )
     catalogue = materialize(catalogue)
-    rating = F.when(on_scale(F.col("rating")), F.col("rating"))
-    pairs = reviews.groupBy("customer_id", "product_id").agg(
-        F.count(rating).alias("rated"), F.coalesce(F.sum(rating), F.lit(0)).alias("rating_sum")
-    )
-    rows = lookup(pairs, catalogue, "product_id", row_id="customer_id", keys_like=reviews)
-    rows = lookup(rows, biases.customers, "customer_id", "left", row_id="product_id", keys_like=reviews)
+    rows = lookup(pairs, catalogue, "product_id", row_id="customer_id")
+    rows = lookup(rows, biases.customers, "customer_id", "left", row_id="product_id", keys_like=pairs)
     expected = F.col("effect") + F.coalesce("bias", F.lit(0.0)) + biases.mean
     tastes = rows.groupBy("customer_id", "shelf").agg(
         damped_residual(expected, taste_damping).alias("taste"), F.count("*").alias("seen")
@@ -69,7 +65,7 @@ def _read_list(readers: DataFrame, ranking: DataFrame, first: Column, last: Colu
     return lookup(places, ranking, "place", row_id="customer_id").drop("place")
 
 
-def _candidates(model: Preferences, customers: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
+def _candidates(model: Preferences, customers: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
     """For each customer, unreviewed products among which their best ``k`` are certain to be."""
     by_shelf = assign_ids(model.catalogue, "place", ["shelf", F.desc("effect"), "product_id"])
     shelves = by_shelf.groupBy("shelf").agg(F.min("place").alias("top"), F.max("place").alias("bottom"))
@@ -78,8 +74,7 @@ def _candidates(model: Preferences, customers: DataFrame, reviews: DataFrame, k:
     # On a shelf that the customer knows, at most the products they have seen stand before the k best others.
     known = lookup(model.tastes, shelves, "shelf", row_id="customer_id")
     familiar = _read_list(known, by_shelf, top, F.least("bottom", top + F.col("seen") + k - 1))
-    reviewed = reviews.select("customer_id", "product_id").distinct()
-    familiar = familiar.join(reviewed, ["customer_id", "product_id"], "left_anti")
+    familiar = familiar.join(pairs, ["customer_id", "product_id"], "left_anti")
 
     # The other shelves share one list of each shelf's k best, where a known shelf takes up k places at most.
     leaders = lookup(by_shelf, shelves, "shelf", row_id="product_id").where(F.col("place") < top + k)
@@ -97,11 +92,12 @@ def recommend_products(
 
     A customer without reviews gets the products that are rated best in general.
     """
-    model, people = fit_preferences(reviews, products), customers.select("customer_id")
+    pairs, people = rating_pairs(reviews), customers.select("customer_id")
+    model = fit_preferences(pairs, products)
     appeal = (F.col("effect") + F.col("taste")).alias("appeal")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("appeal"), "product_id")
     best = (
-        _candidates(model, people, reviews, k)
+        _candidates(model, people, pairs, k)
         .select("customer_id", "product_id", appeal)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= k)

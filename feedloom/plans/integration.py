@@ -1,7 +1,7 @@
-"""Move rows from the staging tables into customers and reviews.
+"""Add the rows of the staging tables to customers and reviews.
 
 Unlike imports, these jobs do not look for duplicates: staged rows offered twice are added twice.
-Only ``promote_web`` has a guard, per customer. Rows that cannot be moved go to ``quarantine``.
+Only ``promote_web`` has a guard, per customer. Rows that cannot be added go to ``quarantine``.
 """
 
 from collections.abc import Mapping

@@ -73,7 +73,7 @@ def rekey_products(store: Store, requests: DataFrame) -> None:
     _rekey(store, "products", renumber_at_once, requests)
 
 
-def compact(store: Store, *names: str) -> None:
-    """Rewrite tables that many small appends have scattered into files of an even size."""
+def compact(store: Store, small_bytes: int = 128 * 1024 * 1024) -> None:
+    """Merge the many small appends that streams leave in each table. The bulk of a table is not rewritten."""
     with store.change() as change:
-        _replace_all(change, {name: change.read(name, lineage=True).hint("rebalance") for name in names})
+        concurrently(store.spark, *(partial(change.compact, name, small_bytes) for name in change.tables))

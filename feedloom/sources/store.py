@@ -147,6 +147,15 @@ class Change(Snapshot):
         self._list(name, schema, [folder])
         return self._scan(name, [folder])
 
+    def compact(self, name: str, small_bytes: int) -> None:
+        """Merge a table's latest appends, as far back as each is smaller than ``small_bytes``."""
+        kept, small = list(self._folders(name)), []
+        while kept and FileSystem(self.spark, kept[-1]).size(kept[-1]) < small_bytes:
+            small.append(kept.pop())
+        if len(small) > 1:
+            folder, schema = self._write(name, self._scan(name, small).hint("rebalance"))
+            self._list(name, schema, [*kept, folder])
+
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Append rows to a log table, stamped with this change's id and the time."""
         stamp = {"run_id": F.lit(self.run_id), "logged_at": F.current_timestamp()}

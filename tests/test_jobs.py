@@ -15,7 +15,17 @@ from feedloom.plans.setup import STORE_TABLES, create_feedback_store
 from feedloom.reports.audits import constraint_violations
 from feedloom.schemas import STAGING_TABLES
 from feedloom.sources.store import Store
-from tests.support import LOAD_DATE, SURVEY_HEADER, assert_same_rows, files, frame, rows_of, store_with, write_rows
+from tests.support import (
+    LOAD_DATE,
+    SURVEY_HEADER,
+    assert_same_rows,
+    file_rows,
+    files,
+    frame,
+    rows_of,
+    store_with,
+    write_rows,
+)
 
 CATALOGUE = [
     (1, "Kettle", "Cookware", Decimal("24.50")),
@@ -249,3 +259,17 @@ def test_the_command_line_goes_from_files_to_sql(spark, folders, tmp_path, capsy
     assert "skipped_duplicate" in capsys.readouterr().out
     main(["--output", output, "sql", store, "SELECT review_month, count(*) n FROM v_analysis_full GROUP BY 1"])
     assert_same_rows(spark.read.parquet(output), [("2024-01", 3), ("2024-06", 3)])
+
+
+def test_the_command_line_stages_integrates_and_watches(spark, folders, tmp_path, capsys):
+    store = str(tmp_path / "store")
+    write_rows(tmp_path / "inbox" / "first", "web_files", file_rows(FEEDS["web"]))
+    main(["stage", store, folders["survey"]])
+    main(["integrate", store, "--append-only"])
+    main(["watch", store, "--web", str(tmp_path / "inbox")])
+    main(["clean", store])
+    main(["compact", store])
+    status, *unused = capsys.readouterr().out.splitlines()
+    assert status == "Integration complete"
+    assert unused == Store(spark, store).unused_folders() != []
+    assert rows_of(Store(spark, store).read("reviews"), "source") == [("web",)] * 3

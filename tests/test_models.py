@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from feedloom.models import queries, ratings, recommendations, sentiment, topics
+from feedloom.models.biases import rating_pairs
 from feedloom.sources.store import Store
 from feedloom.sources.tables import read_tables
 from tests.support import frame, read_rows, rows_of, write_rows
@@ -100,7 +101,7 @@ def test_every_low_rated_review_is_listed_with_its_theme(spark, data_dir):
 
 def test_recommendations_equal_scoring_every_pair(spark, data_dir):
     reviews, customers, products = read_tables(spark, data_dir, "reviews", "customers", "products")
-    model = recommendations.fit_preferences(reviews, products)
+    model = recommendations.fit_preferences(rating_pairs(reviews), products)
     catalogue = rows_of(model.catalogue, "product_id", "shelf", "effect")
     tastes = {row[:2]: row[2] for row in rows_of(model.tastes, "customer_id", "shelf", "taste")}
     reviewed = set(rows_of(reviews, "customer_id", "product_id"))
@@ -119,7 +120,7 @@ def test_recommendations_equal_scoring_every_pair(spark, data_dir):
 def test_preferences_predict_held_out_ratings_better_than_the_mean(spark, sample_dir):
     reviews, products = read_tables(spark, sample_dir, "reviews", "products")
     held_out = "pmod(hash(customer_id, product_id), 5) = 0"
-    model = recommendations.fit_preferences(reviews.where(f"NOT {held_out}"), products)
+    model = recommendations.fit_preferences(rating_pairs(reviews.where(f"NOT {held_out}")), products)
     scored = (
         reviews.where(f"{held_out} AND rating BETWEEN 1 AND 5")
         .join(model.catalogue, "product_id")

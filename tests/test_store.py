@@ -65,12 +65,21 @@ def test_setup_again_adds_only_new_products(spark, tmp_path):
     store = store_with(spark, tmp_path, customers=[ANN])
     create_feedback_store(store, [(1, "Kettle", "Cookware", Decimal("9.50"))])
     create_feedback_store(store, [(1, "Renamed", None, None), (2, "Lamp", None, None)])
-    compact(store, "products")
     assert sorted(rows_of(store.read("products"), "name")) == [("Kettle",), ("Lamp",)]
-    assert len(store.read("products").inputFiles()) == 1
     assert rows_of(store.read("customers")) == [ANN]
 
 
+def test_compaction_merges_small_appends_and_leaves_the_bulk(spark, tmp_path):
+    store = store_with(spark, tmp_path, reviews=[(number, number) for number in range(3, 5000)])
+    bulk = store.read("reviews").inputFiles()
+    for number in range(3):
+        with store.change() as change:
+            change.append("reviews", frame(spark, "reviews", [(number, number)]))
+    compact(store, small_bytes=20_000)
+    assert len(set(store.read("reviews").inputFiles()) - set(bulk)) == 1
+    assert sorted(rows_of(store.read("reviews"), "review_id")) == [(number,) for number in range(5000)]
+
+
 def test_views_follow_the_store(spark, tmp_path):
     store = store_with(spark, tmp_path, customers=[ANN])
     register_views(store)
