@@ -25,14 +25,14 @@ from feedloom.schemas import EXTERNAL, SOURCE_PRODUCTS, SURVEY, WEB
 
 @dataclass(frozen=True)
 class Screening:
-    """The records of some feeds, as ``parsed`` and as finally ``judged``, and the customers they add.
+    """The records of some feeds, as ``parsed`` and as finally ``decided``, and the customers they add.
 
     ``new_customers`` is None if the survey is not among the feeds.
     """
 
     sources: tuple[str, ...]
     parsed: DataFrame
-    judged: DataFrame
+    decided: DataFrame
     new_customers: DataFrame | None
 
 
@@ -70,8 +70,8 @@ def screen_feeds(
     taken_in = concurrently(customers.sparkSession, *(partial(take_in, source) for source in feeds))
     parsed = union_all(checked for checked, _ in taken_in)
     new_customers = next((added for _, added in taken_in if added is not None), None)
-    judged = _check_customers(parsed, customers, new_customers, in_turn)
-    return Screening(tuple(feeds), parsed, judged, new_customers)
+    decided = _check_customers(parsed, customers, new_customers, in_turn)
+    return Screening(tuple(feeds), parsed, decided, new_customers)
 
 
 def new_reviews(
@@ -82,7 +82,7 @@ def new_reviews(
     An expression in ``products`` may use a record's values and its ``file_name``.
     """
     payload = F.when(F.col("source") == WEB, F.col("context")).alias("payload")
-    accepted = conform_reviews(screening.judged.where(is_valid()), load_date, products)
+    accepted = conform_reviews(screening.decided.where(is_valid()), load_date, products)
     accepted = accepted.select(*RECORD_ID, *REVIEW_FIELDS, payload)
     return dedupe_reviews(accepted, stored_keys, RECORD_ID, keys_like=screening.parsed)
 

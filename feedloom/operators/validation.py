@@ -22,7 +22,7 @@ from feedloom.sources.web_json import parse_web_files
 
 RECORD_ID = ("file_id", "record_number")
 
-# The names of the rules. Those in the middle are also the opening words of their reject messages.
+# The names of the rules. A reject message that quotes a value opens with its rule's name.
 MISSING_FIELD = "missing field"
 INVALID_EMAIL = "invalid email"
 RATING_OUT_OF_RANGE = "rating out of range"
@@ -40,6 +40,7 @@ CHECKED_COLUMNS = {
     "missing_columns": "string",
     "record_number": "bigint",
     "customer_id": "bigint",
+    # How a message names the customer, where that is not simply the id.
     "customer_label": "string",
     "name": "string",
     "email": "string",
@@ -47,6 +48,7 @@ CHECKED_COLUMNS = {
     "rating": "bigint",
     "comments": "string",
     "review_date": "date",
+    # The customer id as written (survey) or the whole element (web).
     "context": "string",
     "reasons": "string",
     "broken_rules": "string",

@@ -95,7 +95,7 @@ def load_feeds(
             change.append("customers", screening.new_customers.drop("position"))
 
     def log_rejects() -> DataFrame:
-        return change.log("rejects", rejected_records(screening.judged))
+        return change.log("rejects", rejected_records(screening.decided))
 
     added, _, rejects = concurrently(change.spark, number_reviews, append_customers, log_rejects)
 
@@ -166,7 +166,7 @@ def preview_import(store: Store, feeds: Mapping[str, Files], load_date: date) ->
     with store.change() as change:
         screening = screen_feeds(_file_tables(store.spark, feeds), change.read("customers"))
         added = new_reviews(screening, review_keys(change.read("reviews"), feeds), load_date)
-        stats = import_stats(screening, rejected_records(screening.judged), added)
+        stats = import_stats(screening, rejected_records(screening.decided), added)
         return change.log("import_stats", stats.withColumn("preview", F.lit(True))).drop("preview")
 
 

@@ -74,10 +74,10 @@ def _numbered_reviews(change: Change, staged: DataFrame, *objections: Column) ->
     """
     reason = F.concat_ws("; ", F.when(F.col("customer_id").isNull(), "no customer_id"), *objections)
     set_aside = F.col("reason") != ""
-    judged = staged.withColumn("reason", reason).withColumn("content", F.when(set_aside, F.col("content")))
+    decided = staged.withColumn("reason", reason).withColumn("content", F.when(set_aside, F.col("content")))
     # Sorting the rows set aside to the end keeps the ids of the others consecutive.
     order = [set_aside, load_order(), "staged_id"]
-    numbered = assign_ids(judged, "review_id", order, highest_id(change, "reviews", "review_id"))
+    numbered = assign_ids(decided, "review_id", order, highest_id(change, "reviews", "review_id"))
     quarantined = numbered.where(set_aside).select(
         "origin", F.col("staged_id").alias("origin_id"), F.lit("reviews").alias("target"), "reason", "content"
     )

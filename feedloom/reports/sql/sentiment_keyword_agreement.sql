@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH labelled AS (
     SELECT CASE WHEN rating >= 4 THEN 'Positive' WHEN rating = 3 THEN 'Neutral' ELSE 'Negative' END AS sentiment,
            regexp_matches(lower(comments), 'excellent|great|good') AS praises,
            regexp_matches(lower(comments), 'late|poor|average') AS criticises
@@ -9,5 +9,5 @@ SELECT sentiment,
             WHEN criticises THEN 'negative' ELSE 'none' END AS keyword_tone,
        count(*) AS review_count,
        round(1000 * count(*) / sum(count(*)) OVER (PARTITION BY sentiment)) / 10 AS percentage
-FROM judged
+FROM labelled
 GROUP BY 1, 2

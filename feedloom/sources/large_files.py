@@ -17,6 +17,10 @@ RECORDS_PER_PIECE = 1000
 
 _BLOCK = ("file_id", "block_start")
 
+# A CSV line whose quotes all belong to quoted fields. The last such field may run on into the next line.
+_REGULAR_FIELD = r'(?:"(?:[^"]+|"")*+"?+|[^",]*+)'
+_REGULAR_LINE = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD})*+\r?\z"
+
 
 def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The files under ``path``, and their lines with the block they lie in and their order within it."""
@@ -33,7 +37,7 @@ def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _number_records(lines: DataFrame, quotes: Column) -> DataFrame:
-    """Add ``record``: the number, from 1, of the record that each line starts or continues.
+    """Add ``record``: the number, from 1, of the record that each line starts or ``continues``.
 
     A line that is not empty starts a record if an even number of ``quotes`` precede it in its file.
     Each block counts its starts for both cases, so that only the blocks' totals have to be chained.
@@ -56,9 +60,20 @@ def _number_records(lines: DataFrame, quotes: Column) -> DataFrame:
         .withColumn("earlier_records", before(in_file, F.get("starts", "block_parity")))
         .select(*_BLOCK, "block_parity", "earlier_records")
     )
-    starts_record = filled & (F.col("parity") == F.col("block_parity"))
-    record = F.col("earlier_records") + F.count_if(starts_record).over(in_block)
-    return lines.join(blocks, list(_BLOCK)).select(*_BLOCK, "serial", "line", record.alias("record"))
+    continues = F.col("parity") != F.col("block_parity")
+    record = F.col("earlier_records") + F.count_if(filled & ~continues).over(in_block)
+    return lines.join(blocks, list(_BLOCK)).select(
+        *_BLOCK, "serial", "line", record.alias("record"), continues.alias("continues")
+    )
+
+
+def _refuse_stray_quotes(lines: DataFrame) -> DataFrame:
+    """Fail on a quote outside a quoted field, because it would misplace every later cut."""
+    line = F.col("line")
+    reopened = F.when(F.col("continues"), F.concat(F.lit('"'), line)).otherwise(line)
+    complaint = F.format_string("Cannot split file %d: stray quote in record %d", "file_id", "record")
+    regular = ~line.contains('"') | reopened.rlike(_REGULAR_LINE)
+    return lines.withColumn("line", F.when(regular, line).otherwise(F.raise_error(complaint)))
 
 
 def _pieces(lines: DataFrame, records_before: Column, separator: str) -> DataFrame:
@@ -88,13 +103,14 @@ def _file_table(listing: DataFrame, pieces: DataFrame, file_text: Column) -> Dat
 def split_csv_files(spark: SparkSession, path: str, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
     """Survey CSV files of any size as a file table, each piece under a copy of its file's header.
 
-    Quoted fields may span lines. As in RFC 4180, quotes must not occur in fields that are not quoted.
+    Quoted fields may span lines. A quote in a field that is not quoted, against RFC 4180, is an error.
     """
     listing, lines = _lines(spark, path)
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    records = _refuse_stray_quotes(_number_records(lines, quotes)).where(F.col("record") > 0)
     # The header is record 1, so it becomes a piece of its own, before all others.
     start = _piece_start(F.col("record") - 2, records_per_piece)
-    pieces = materialize(_pieces(_number_records(lines, quotes).where("record > 0"), start, "\n"))
+    pieces = materialize(_pieces(records, start, "\n"))
     is_header = F.col("records_before") < 0
     headers = pieces.where(is_header).select("file_id", F.col("text").alias("header"))
     file_text = F.concat_ws("\n", "header", "text", F.lit(""))

@@ -6,6 +6,7 @@ import json
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from feedloom.operators.validation import check_feed, rejected_records, skipped_files
 from feedloom.sources.external_xml import read_external_xml
@@ -135,6 +136,12 @@ def test_large_csv_files_read_the_same_in_pieces(spark, tmp_path):
     assert sorted(rows_of(skipped_files(check_feed("survey", pieces)), "file_name")) == [("c",), ("d",)]
 
 
+def test_a_large_csv_file_with_a_stray_quote_is_refused(spark, tmp_path):
+    (tmp_path / "a").write_text(f'{SURVEY_HEADER}\n1,n,e,r,5,a 10" pan,d\n')
+    with pytest.raises(SparkRuntimeException, match="stray quote in record 2"):
+        split_csv_files(spark, str(tmp_path))
+
+
 def test_json_lines_keep_their_order_and_a_bad_line_spoils_only_itself(spark, tmp_path):
     lines = [json.dumps({"customer_id": number, "comments": "a\nb"}) for number in range(1, 51)]
     lines[20:23] = ['{"customer_id": 21', '{"customer_id": 22}, {}', "23"]
