@@ -34,11 +34,12 @@ class Biases:
 def rating_pairs(reviews: DataFrame) -> DataFrame:
     """Per customer and product that they reviewed, the number and sum of their ratings on the scale.
 
-    The reviews are read once for this; all fitting works on the much narrower pairs.
+    The reviews are read once for this; all fitting works on the much narrower pairs. They are stored
+    in order, so that every later sum per customer is all but complete before its shuffle.
     """
     rating = F.when(on_scale(F.col("rating")), F.col("rating"))
     usable = reviews.dropna(subset="product_id").withColumn("rating", rating)
-    return materialize(rating_totals(usable, *_PAIR).select(*_PAIR, "rated", "rating_sum"))
+    return materialize(rating_totals(usable, *_PAIR).select(*_PAIR, "rated", "rating_sum").orderBy(*_PAIR))
 
 
 def damped_residual(expected: Column, damping: float) -> Column:
