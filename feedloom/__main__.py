@@ -1,3 +1,6 @@
+"""Lets ``python -m feedloom`` start the command line."""
+
 from feedloom.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

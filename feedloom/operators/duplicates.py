@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import fits_broadcast, union_all
+from feedloom.execution import estimated_bytes, fits_broadcast, union_all
 from feedloom.functions.text import fingerprint, fold, or_empty, strip
 from feedloom.operators.joins import lookup
 
@@ -34,13 +34,13 @@ def review_keys(reviews: DataFrame, sources: Collection[str] | None = None) -> D
 def _possible_originals(stored_keys: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored keys to compare a batch with.
 
-    If the batch is small enough to broadcast, its keys filter the history as it is scanned, and only
-    the matches are shuffled.
+    If the batch is far smaller than the history, and small enough to broadcast, its keys filter the
+    history as it is scanned, and only the matches are shuffled.
     """
     batch = batch.select("customer_id", "source", "comments")
-    if not fits_broadcast(batch):
+    if not fits_broadcast(batch) or estimated_bytes(stored_keys) < 10 * estimated_bytes(batch):
         return stored_keys
-    key_hash = F.xxhash64("text_hash", "customer_id")
+    key_hash = F.xxhash64("text_hash", F.col("customer_id").cast("bigint"))
     hashes = with_review_key(batch).select(key_hash.alias("key_hash")).distinct()
     return stored_keys.join(F.broadcast(hashes), key_hash == F.col("key_hash"), "left_semi")
 

@@ -186,13 +186,14 @@ class Store:
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a search in widening steps finds the last without listing them."""
-        step = 1
+        version, step = self._last_seen, 1
         while step:
-            if self._files.exists(self._version_file(self._last_seen + step)):
-                self._last_seen, step = self._last_seen + step, step * 2
+            if self._files.exists(self._version_file(version + step)):
+                version, step = version + step, step * 2
             else:
                 step //= 2
-        return self._last_seen
+        self._last_seen = version
+        return version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The store as it is now, or as it was at ``version``."""

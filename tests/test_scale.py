@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.catalog import ready_made_queries
+from feedloom.operators.duplicates import classify_staged, dedupe_reviews, review_keys
 from feedloom.operators.joins import flag_unknown, lookup
 from feedloom.operators.validation import check_feed
 from feedloom.reports import listings
 from feedloom.schemas import FILE_TABLES
 from feedloom.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 QUERIES = ready_made_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == "feedloom.reports.queries"]
@@ -56,6 +57,17 @@ def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark, how):
         assert_same_rows(joined, rows_of(batch.join(table, "key", how)))
 
 
+def test_a_small_batch_is_checked_for_duplicates_without_shuffling_the_history(spark):
+    stored = spark.range(ROWS).selectExpr("id review_id", "id % 7 customer_id", "'Web' source", "'É' || id comments")
+    rows = [(1, 0, "web", "e7"), (2, 1, "web", "e7"), (3, 1, "web", "E7"), (4, 0, "survey", "e7")]
+    batch = frame(spark, "staged_id bigint, customer_id bigint, source string, comments string", rows)
+    new = dedupe_reviews(batch, review_keys(stored), ["staged_id"])
+    assert "BroadcastHashJoin LeftSemi" in plan_of(new)
+    assert_same_rows(new, rows[1::2])
+    outcomes = [(1, "stored", 7), (2, "new", None), (3, "repeat", 2), (4, "new", None)]
+    assert_same_rows(classify_staged(batch, stored).drop("source"), outcomes)
+
+
 def test_unknown_keys_are_flagged_alike_with_and_without_broadcast(spark, request, skewed):
     table = spark.range(2, ROWS, 2).toDF("key")
     expected = rows_of(flag_unknown(skewed, table, "key", "unknown", row_id="id"))
