@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.execution import new_folder, spread
-from feedloom.llm.corpus import read_corpus, save_step
+from feedloom.execution import new_folder, spread, union_all
+from feedloom.llm.corpus import BLANKS, read_corpus, save_step
+from feedloom.llm.decontamination import mark_contamination
 from feedloom.llm.exact_dedup import mark_exact_copies
+from feedloom.llm.jaccard_join import near_duplicate_groups
+from feedloom.llm.language_id import declared_language, host_of, identify_languages
+from feedloom.llm.language_model import train_language_model
 from feedloom.llm.license_scan import scan_licenses
 from feedloom.llm.main_text import extract_main_text
+from feedloom.llm.mixing import cyclic_weights, plan_mixture
 from feedloom.llm.secret_scan import KINDS, scan_secrets
+from feedloom.llm.substring_dedup import remove_repeated_passages
 from feedloom.llm.warc import read_warc, resolve_revisits, write_warc
 
 
@@ -66,6 +72,48 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words repeat 50-word passages of earlier ones, and a digest of the rest."""
+    kept_words = F.trim(F.regexp_replace("text", f"[{BLANKS}]{{2,}}|[{BLANKS.lstrip(' ')}]", " "))
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicate_groups(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it has three quarters of the five-word shingles of any benchmark item."""
+    return mark_contamination(_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words taken from it for a mix of 150% of the corpus, with weights 5, 2, 1 in turn."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return plan_mixture(docs, cyclic_weights(docs)).per_document()
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of every page's article; each row has one of the two ids.
+
+    The model is trained on the documents' labels, which are not used as evidence. Pages bring
+    their markup and address, and a document's source stands for its host.
+    """
+    docs = _documents(spark, data_dir)
+    clues = {"host": host_of("url"), "declared": declared_language("html")}
+    articles = save_step(extract_main_text(_pages(spark, data_dir).withColumns(clues)).drop("url", "html"))
+    return identify_languages(
+        union_all([docs.select("doc_id", "text", F.col("source").alias("host")), articles]),
+        train_language_model(docs),
+        {name: F.col(name) for name in ("doc_id", "page_id")},
+        host=F.col("host"),
+        declared=F.col("declared"),
+    )
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: the text of its article, on one line."""
     articles = extract_main_text(_pages(spark, data_dir), separator=" ")
