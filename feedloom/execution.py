@@ -48,13 +48,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/feedloom/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read that back.
 
     The table outlives lost executors. Unlike a checkpoint it lets later steps read only the
-    columns they need, and it tells the optimizer its true size.
+    columns they need, and it tells the optimizer its true size. It is read by the session of
+    ``rows``, unless another is given.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_folder(spark, "scratch")
     scope = _scratch_tables.get()
     if scope is not None:
@@ -76,6 +77,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             FileSystem(spark, path).remove(path)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the intermediate tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -114,20 +127,6 @@ def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -
     return rows.mapInArrow(function, schema)
 
 
-def worth_a_parallel_step(row_count: int, block_rows: int) -> bool:
-    """False for so small a part of a block that one task is done with it before a shuffle would start."""
-    return row_count > block_rows / 50
-
-
-def earliest_block(rows: DataFrame, order: str, row_count: int, block_rows: int) -> DataFrame:
-    """The first ``block_rows`` rows or so, sorted, in one partition; all of them if there are no more.
-
-    The cut comes from a sample, so materialize whatever is derived from the block.
-    """
-    blocks = rows.repartitionByRange(math.ceil(row_count / block_rows), order)
-    return blocks.where(F.spark_partition_id() == 0).sortWithinPartitions(order)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:

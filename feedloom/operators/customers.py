@@ -8,21 +8,14 @@ Incoming rows carry ``CUSTOMER_FIELDS`` and ``position``, a unique value that so
 """
 
 from collections.abc import Iterator
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import (
-    BLOCK_ROWS,
-    earliest_block,
-    map_batches,
-    materialize,
-    union_all,
-    worth_a_parallel_step,
-)
+from feedloom.execution import BLOCK_ROWS, materialize, union_all
 from feedloom.functions.text import fold, or_empty
+from feedloom.operators.chains import label_chains, replay_chains
 from feedloom.operators.duplicates import first_per_key
 from feedloom.operators.joins import lookup
 
@@ -64,25 +57,37 @@ def _grant(claims: DataFrame, block_rows: int) -> DataFrame:
     """Of claims to free ids and emails, those that succeed when they are made one after another.
 
     A parallel step grants every claim that is first on both keys and drops the claims it blocks. That
-    settles all but chains of clashes, however many rows share a key. Each link of a chain depends
-    on the one before, so the earliest ``block_rows`` open claims are then replayed in sequence, and
-    the two steps alternate until no claim is open.
+    settles all but chains of clashes, however many rows share a key. The chains are then replayed
+    side by side. Only one of more than ``block_rows`` claims makes the two steps repeat.
     """
-    open_claims = materialize(claims)
-    granted = [open_claims.limit(0)]
-    for parallel_turn in cycle((True, False)):
-        remaining = open_claims.count()
-        if not remaining:
-            break
-        if parallel_turn and worth_a_parallel_step(remaining, block_rows):
-            granted.append(materialize(_first_on_both_keys(open_claims)))
-        else:
-            block = earliest_block(open_claims, "position", remaining, block_rows)
-            granted.append(materialize(map_batches(block, _grant_in_order, block.schema)))
-            if remaining <= block_rows:
-                break
-        open_claims = materialize(_not_blocked(open_claims, granted[-1], granted[-1], open_claims))
-    return union_all(granted)
+    open_claims, granted = materialize(claims), []
+    keys = F.xxhash64("customer_id"), F.xxhash64("email_key")
+
+    def still_open() -> DataFrame:
+        return materialize(_not_blocked(open_claims, granted[-1], granted[-1], open_claims))
+
+    while True:
+        granted.append(materialize(_first_on_both_keys(open_claims)))
+        open_claims = still_open()
+        if remaining := open_claims.count():
+            open_claims = label_chains(open_claims, keys, "position", remaining, block_rows)
+            schema = open_claims.schema
+            granted.append(replay_chains(open_claims, "position", _grant_in_order, schema, remaining, block_rows))
+        if remaining <= block_rows:
+            return union_all(granted)
+        open_claims = still_open()
+
+
+def with_first_email_holder(customers: DataFrame) -> DataFrame:
+    """Add ``first_holder``: the lowest id among the customers who share the email, if any do."""
+    shared = (
+        _keyed(customers.dropna(subset="email"))
+        .groupBy("email_key")
+        .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    keyed = customers.withColumn("email_key", fold("email"))
+    return lookup(keyed, shared, "email_key", "left", row_id="customer_id").drop("email_key", "holders")
 
 
 def insert_new_customers(rows: DataFrame, customers: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -52,6 +52,11 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def small_graph_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` in one task, for edges that are known to be no more than a block."""
+    return map_batches(edges.repartition(1), _union_find, "node bigint, label bigint")
+
+
 def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give every ``node`` of the edges (``left``, ``right``) a ``label`` shared by exactly its component.
 
@@ -69,7 +74,7 @@ def connected_components(edges: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
         edges = materialize(merged.drop("edge_id").where(F.col("left") != F.col("right")).distinct())
         if edges.count() <= block_rows:
             break
-    components = map_batches(edges.repartition(1), _union_find, "node bigint, label bigint")
+    components = small_graph_components(edges)
     for labels in reversed(steps):
         components = _relabel(labels, "label", materialize(components), "node", labels)
     return materialize(components)

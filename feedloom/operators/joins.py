@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import estimated_bytes, fits_broadcast, materialize
+from feedloom.execution import estimated_bytes, fits_broadcast, materialize, shuffle_partitions
 
 Columns = str | Sequence[str]
 
@@ -32,17 +32,13 @@ def _names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _slices_by_hot_key(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many slices to cut each hot key. The sample affects balance only, never results."""
     sample = rows.select(key_hash.alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
     hottest = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(_MAX_SALTED_KEYS + 1)
     counts = dict(hottest.collect())
     sampled = counts.pop(None, 0)
-    all_slices = _shuffle_partitions(rows) * _SLICES_PER_PARTITION
+    all_slices = shuffle_partitions(rows) * _SLICES_PER_PARTITION
     slices = {key: math.ceil(all_slices * count / sampled) for key, count in counts.items() if count > 1}
     return {key: number for key, number in slices.items() if number > 1}
 
@@ -103,7 +99,7 @@ class Lookup:
             same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in self._keys}
             salts = F.explode(F.sequence(F.lit(0), self._slices - 1))
             table = table.withColumns(same_types).withColumn("_salt", salts)
-        if estimated_bytes(sized_like) <= _shuffle_partitions(rows) * _MAX_HASHED_BYTES:
+        if estimated_bytes(sized_like) <= shuffle_partitions(rows) * _MAX_HASHED_BYTES:
             # Each task can hash its share of the table, which spares sorting the much larger rows.
             table = table.hint("shuffle_hash")
         return rows.join(table, on, how).drop("_salt")
@@ -117,7 +113,7 @@ class RepeatedLookup(Lookup):
     def _rows_to_shuffle(self) -> tuple[DataFrame, list[str]]:
         if self._cached is None:
             rows, on = super()._rows_to_shuffle()
-            arranged = rows.repartition(_shuffle_partitions(rows), *on).sortWithinPartitions(*on)
+            arranged = rows.repartition(shuffle_partitions(rows), *on).sortWithinPartitions(*on)
             self._cached = arranged.cache(), on
         return self._cached
 

@@ -5,21 +5,13 @@ requests (``request_id``, ``old_id``, ``new_id``, ``reason``).
 """
 
 from collections.abc import Iterator
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import (
-    BLOCK_ROWS,
-    concurrently,
-    earliest_block,
-    map_batches,
-    materialize,
-    union_all,
-    worth_a_parallel_step,
-)
+from feedloom.execution import BLOCK_ROWS, concurrently, materialize, union_all
+from feedloom.operators.chains import label_chains, replay_chains
 from feedloom.operators.joins import lookup
 
 INCOMPLETE = "an id is missing"
@@ -117,10 +109,9 @@ def _move_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _earliest_moves(pending: DataFrame, holders: DataFrame, count: int, block_rows: int) -> DataFrame:
-    block = earliest_block(_at_both_ends(pending, holders), "request_id", count, block_rows)
+def _replayed_moves(pending: DataFrame, holders: DataFrame, count: int, block_rows: int) -> DataFrame:
     schema = "request_id bigint, old_id bigint, new_id bigint, mover bigint, reason string"
-    return map_batches(block, _move_in_order, schema)
+    return replay_chains(_at_both_ends(pending, holders), "request_id", _move_in_order, schema, count, block_rows)
 
 
 def _holders_after(holders: DataFrame, decided: DataFrame) -> DataFrame:
@@ -144,8 +135,8 @@ def renumber_in_order(
 
     Only ids that some request names are tracked, each with its ``holder``, the row's original id. A
     parallel step decides all requests that depend on no earlier one. Chains and swaps are sequential
-    by nature, so the earliest ``block_rows`` of the rest are then replayed one by one, and the two
-    steps alternate until no request is pending.
+    by nature, and are then replayed side by side. Only a chain of more than ``block_rows`` requests
+    makes the two steps repeat.
     """
     moves = _moves(requests, key)
     named = moves.select(F.explode(F.array("old_id", "new_id")).alias(key)).distinct()
@@ -154,18 +145,16 @@ def renumber_in_order(
 
     complete = F.col("old_id").isNotNull() & F.col("new_id").isNotNull()
     pending, decided = moves.where(complete), [moves.where(~complete).withColumn("reason", F.lit(INCOMPLETE))]
-    for parallel_turn in cycle((True, False)):
-        remaining = pending.count()
-        if not remaining:
+    while True:
+        decided.append(materialize(_independent_moves(pending, holders)))
+        pending, holders = _settle(pending, holders, decided[-1])
+        if not (remaining := pending.count()):
             break
-        if parallel_turn and worth_a_parallel_step(remaining, block_rows):
-            decided.append(materialize(_independent_moves(pending, holders)))
-        else:
-            decided.append(materialize(_earliest_moves(pending, holders, remaining, block_rows)))
-            if remaining <= block_rows:
-                holders = materialize(_holders_after(holders, decided[-1]))
-                break
+        pending = label_chains(pending, (F.col("old_id"), F.col("new_id")), "request_id", remaining, block_rows)
+        decided.append(_replayed_moves(pending, holders, remaining, block_rows))
         pending, holders = _settle(pending, holders, decided[-1])
+        if remaining <= block_rows:
+            break
 
     mapping = holders.where(F.col("id") != F.col("holder")).select("holder", "id").toDF("old_id", "new_id")
     return mapping, union_all(decided).where(F.col("reason").isNotNull()).select(*_MOVE, "reason")

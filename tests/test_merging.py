@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from feedloom.operators import chains
 from feedloom.operators.customers import insert_new_customers, upsert_customers
 from feedloom.operators.identities import connected_components
 from feedloom.operators.numbering import assign_ids
@@ -46,6 +47,37 @@ def test_a_chain_of_ten_thousand_clashes_resolves(spark, block_rows):
     assert_same_rows(added, rows[::2])
 
 
+@pytest.fixture
+def replay_tasks(monkeypatch):
+    """For each table that replaying saves, the number of tasks that wrote to it."""
+    counts, materialize = [], chains.materialize
+
+    def counting(rows):
+        saved = materialize(rows)
+        counts.append(len(saved.inputFiles()))
+        return saved
+
+    monkeypatch.setattr(chains, "materialize", counting)
+    return counts
+
+
+@pytest.mark.parametrize("block_rows", [1_000_000, 2000])
+def test_thousands_of_chains_of_clashes_are_replayed_side_by_side(spark, replay_tasks, block_rows):
+    rows = applicants((9 * chain + (link + 1) // 2, (chain, link // 2)) for link in range(7) for chain in range(3000))
+    table = sequential.Customers([])
+    added = insert_new_customers(frame(spark, APPLICANT, rows), customers(spark), block_rows)
+    assert_same_rows(added, [row for row in rows if table.insert(row[:4])])
+    assert len(replay_tasks) <= 2 and replay_tasks[-1] >= 8
+
+
+def test_thousands_of_swaps_are_replayed_side_by_side(spark, replay_tasks):
+    moves = [(3 * pair + old, 3 * pair + new) for old, new in ((0, 2), (1, 0), (2, 1)) for pair in range(3000)]
+    ids = [key for key in range(9000) if key % 3 < 2]
+    mapping, _ = renumber_in_order(customers(spark, ids), frame(spark, "customer_requests", rekeys(moves)), "customer_id")
+    assert_same_rows(mapping, sequential.replay_moves(ids, rekeys(moves))[0].items())
+    assert replay_tasks == [8]
+
+
 def test_dense_clashes_merge_as_if_applied_one_by_one(spark):
     invent = random.Random(1)
     rows = applicants((invent.randrange(300), invent.randrange(300)) for _ in range(1500))
