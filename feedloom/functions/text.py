@@ -9,8 +9,20 @@ from pyspark.sql import functions as F
 # Unicode white space, as Python's str.strip knows it. The highest such character is U+3000.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# The Combining Diacritical Marks block. Vowel signs of Indic and Thai scripts are not accents.
-_ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
+# The combining diacritical marks, the vowel points of Hebrew and Arabic, and the voicing marks of
+# kana. Vowel signs of Indic and Thai scripts are not accents.
+_ACCENT_RANGES = ((0x0300, 0x0370), (0x05B0, 0x05BE), (0x05C1, 0x05C3), (0x064B, 0x0653), (0x3099, 0x309B))
+_ACCENTS = "".join(chr(code) for start, end in _ACCENT_RANGES for code in range(start, end))
+
+# Letters that Unicode does not decompose, but that its collation treats as variants of other letters.
+_VARIANTS = {"ø": "o", "đ": "d", "ð": "d", "ħ": "h", "ł": "l", "ŀ": "l", "ґ": "г", "ς": "σ"}
+_LIGATURES = {"ß": "ss", "æ": "ae", "œ": "oe", "ĳ": "ij"}
+
+# Hangul syllables are numbered by their leading consonant, then their vowel, then their ending.
+_FIRST_SYLLABLE, _LAST_SYLLABLE = "가", "힣"
+_LEADS, _VOWELS, _ENDINGS = (
+    "".join(map(chr, codes)) for codes in (range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3))
+)
 
 
 def strip(text: Column | str) -> Column:
@@ -33,21 +45,37 @@ def is_blank(text: Column | str) -> Column:
 
 @cache
 def _base_letters() -> dict[str, str]:
-    """Each accented lower-case Latin, Greek or Cyrillic letter, with the letter under its accents."""
-    letters = filter(str.islower, map(chr, range(0x80, 0x2000)))
-    parts = {letter: unicodedata.normalize("NFD", letter) for letter in letters}
-    return {letter: part[0] for letter, part in parts.items() if len(part) > 1}
+    """Each accented lower-case Latin, Greek or Cyrillic letter or voiced kana, with the letter underneath."""
+    characters = map(chr, (*range(0x80, 0x500), *range(0x1E00, 0x2000), *range(0x3041, 0x3100)))
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in characters if letter == letter.lower()}
+    return {letter: _VARIANTS.get(base, base) for letter, base in bases.items() if base != letter} | _VARIANTS
+
+
+def _spelt_out(character: Column) -> Column:
+    """A Hangul syllable as its two or three letters; any other character as it is."""
+    number, endings = F.ascii(character) - ord(_FIRST_SYLLABLE), len(_ENDINGS) + 1
+    letters = F.concat(
+        F.substring(F.lit(_LEADS), (number / endings / len(_VOWELS)).cast("int") + 1, 1),
+        F.substring(F.lit(_VOWELS), (number / endings).cast("int") % len(_VOWELS) + 1, 1),
+        F.trim(F.substring(F.lit(f" {_ENDINGS}"), number % endings + 1, 1)),
+    )
+    return F.when(character.between(_FIRST_SYLLABLE, _LAST_SYLLABLE), letters).otherwise(character)
 
 
 def fold(text: Column | str) -> Column:
     """A comparison key under which texts that differ only in case or accents are equal.
 
-    Composed and decomposed accents fold alike and white space counts. The key is a plain string,
-    which hashes and sorts faster than one with an ICU collation; ASCII text is only lower-cased.
+    Letters compare as under the collation ``UNICODE_CI_AI``, composed or decomposed, but every
+    white-space and invisible character counts. The key is a plain string, which can be hashed and
+    sorts faster than a collated one; ASCII text is only lower-cased.
     """
     bases = _base_letters()
-    unaccented = F.translate(F.lower(F.upper(text)), "".join(bases) + _ACCENTS, "".join(bases.values()))
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(unaccented)
+    has_syllables = F.rlike(text, F.lit(f"[{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}]"))
+    spelt_out = F.coalesce(F.when(has_syllables, F.array_join(F.transform(F.split(text, ""), _spelt_out), "")), text)
+    key = F.translate(F.lower(F.upper(spelt_out)), "".join(bases) + _ACCENTS, "".join(bases.values()))
+    for ligature, letters in _LIGATURES.items():
+        key = F.replace(key, F.lit(ligature), F.lit(letters))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(key)
 
 
 def fingerprint(*values: Column) -> list[Column]:

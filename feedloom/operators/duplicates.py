@@ -57,7 +57,7 @@ def dedupe_reviews(
 ) -> DataFrame:
     """The rows of ``batch`` that repeat neither a stored review nor an earlier row of the batch.
 
-    ``stored_keys`` comes from ``review_keys``. Every row of ``batch`` needs a source and a comment.
+    ``stored_keys`` comes from ``review_keys``. A null source or comment equals another null.
     ``keys_like`` may name a frame that is cheaper to scan and holds at least the same reviews.
     """
     originals = _possible_originals(stored_keys, batch if keys_like is None else keys_like)
@@ -96,11 +96,12 @@ def classify_staged(staged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def remove_duplicate_reviews(reviews: DataFrame) -> DataFrame:
+def remove_duplicate_reviews(reviews: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     """Of each group of reviews that repeat each other, only the first.
 
-    A review without a source or comment repeats nothing, just as when it is imported.
+    Null is a value like any other, as in the duplicate reports. With ``keep_incomplete``, a review
+    without a source or comment repeats nothing, as when it is imported.
     """
-    comparable = F.col("source").isNotNull() & F.col("comments").isNotNull()
-    keyed = with_review_key(reviews).withColumn("alone", F.when(~comparable, F.col("review_id")))
+    exempt = F.lit(keep_incomplete) & (F.col("source").isNull() | F.col("comments").isNull())
+    keyed = with_review_key(reviews).withColumn("alone", F.when(exempt, F.col("review_id")))
     return first_per_key(keyed, [*REVIEW_KEY, "alone"], ["review_id"]).select(*reviews.columns)

@@ -1,5 +1,5 @@
 SELECT review_id, customer_id, product_id, rating, comments, review_date, source
 FROM reviews
-QUALIFY source IS NULL OR comments IS NULL OR review_id = min(review_id) OVER (
+QUALIFY review_id = min(review_id) OVER (
     PARTITION BY customer_id, strip_accents(lower(source)), strip_accents(lower(comments))
 )

@@ -1,5 +1,6 @@
 """Column expressions at their edges."""
 
+import unicodedata
 from datetime import UTC, date, datetime
 
 import pytest
@@ -40,6 +41,19 @@ def test_fold_ignores_case_and_accents_but_not_white_space_or_vowel_signs(check)
     check(fold, {"Straße": "strasse", "Việt": "viet", "ЁЛКА": "елка", "İ": "i"})
 
 
+def test_fold_agrees_with_the_collation_on_letters(spark):
+    pairs = [("STRAẞE", "straße"), ("Łódź", "Lodz"), ("Søren", "Soren"), ("Đà", "da"), ("Œuf", "oeuf"), ("ΟΔΟΣ", "οδός")]
+    pairs += [("한", "하"), ("か", "き"), ("कु", "क"), ("a", "b")]
+    # The collation takes the short i for a letter of its own, where the key sees an accent.
+    letters = {chr(code) for code in (*range(0xC0, 0x500), *range(0x1E00, 0x1F80), *range(0x3041, 0x30FB))} - set("йЙ")
+    for letter in filter(str.isalpha, [*letters, *map(chr, range(0xAC00, 0xD7A4, 13))]):
+        decomposed = unicodedata.normalize("NFD", letter)
+        pairs += [(letter, decomposed), (letter, decomposed[0]), (letter, letter.lower())]
+    compared = frame(spark, "a string, b string", pairs)
+    collated = F.collate("a", "UNICODE_CI_AI") == F.collate("b", "UNICODE_CI_AI")
+    assert compared.where((fold("a") == fold("b")) != collated).collect() == []
+
+
 def test_fingerprint_tells_null_from_empty_and_one_field_from_the_other(spark):
     pairs = [(None, None), ("", None), (None, ""), ("", ""), ("a", None), (None, "a"), ("ab", "c"), ("a", "bc")]
     prints = frame(spark, "a string, b string", pairs * 2).select(*fingerprint(F.col("a"), F.col("b")))
