@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.execution import materialize
@@ -12,16 +12,34 @@ from feedloom.execution import materialize
 _PLACE_BITS = 33
 
 
+def _placed(rows: DataFrame, order: Sequence[Column | str], size: Column, after: int) -> DataFrame:
+    """The rows, sorted across partitions, each with the sum of ``size`` before its ``_partition``.
+
+    Only the partitions' sums are collected.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_partition", F.shiftright("_serial", _PLACE_BITS).cast("int"))
+    sizes = dict(placed.groupBy("_partition").agg(F.sum(size)).collect())
+    sizes_in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    earlier = F.lit(list(accumulate(sizes_in_order, initial=after))).cast("array<bigint>")
+    return placed.withColumn("_earlier", earlier[F.col("_partition")])
+
+
 def assign_ids(rows: DataFrame, id_column: str, order: Sequence[Column | str], after: int = 0) -> DataFrame:
     """Number the rows from ``after + 1`` in ``order``, which must tell any two rows apart.
 
     The rows are sorted across partitions and written once, with each row's place in its partition.
-    Only the partitions' sizes are collected, to find the id at which each one starts.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()))
-    partition = F.shiftright("_serial", _PLACE_BITS).cast("int")
     place = F.col("_serial").bitwiseAND((1 << _PLACE_BITS) - 1)
-    sizes = dict(placed.groupBy(partition).count().collect())
-    sizes_in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_ids = F.lit(list(accumulate(sizes_in_order, initial=after + 1))).cast("array<bigint>")
-    return placed.withColumn(id_column, first_ids[partition] + place).drop("_serial")
+    numbered = _placed(rows, order, F.lit(1), after).withColumn(id_column, F.col("_earlier") + place + 1)
+    return numbered.drop("_serial", "_partition", "_earlier")
+
+
+def with_offsets(groups: DataFrame, size_column: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``offset``: the sum of ``size_column`` over the rows before each in ``order``.
+
+    Rows that are numbered within groups, as records are within files, so get ids without being sorted.
+    """
+    size = F.col(size_column)
+    so_far = F.sum(size).over(Window.partitionBy("_partition").orderBy("_serial"))
+    return _placed(groups, order, size, 0).select(*groups.columns, (F.col("_earlier") + so_far - size).alias("offset"))

@@ -37,6 +37,7 @@ CHECKED_COLUMNS = {
     "file_name": "string",
     "written_at": "timestamp",
     "skip_reason": "string",
+    "skip_detail": "string",
     "missing_columns": "string",
     "record_number": "bigint",
     "customer_id": "bigint",
@@ -248,11 +249,15 @@ def _log_entries(rows: DataFrame, level: Column, reasons: Column, context: Colum
         "record_number",
         reasons.alias("reasons"),
         context.alias("context"),
+        F.col("skip_detail").alias("detail"),
     )
 
 
 def skipped_files(records: DataFrame) -> DataFrame:
-    """Reject-log entries at level ``ERROR`` for unusable files; the context lists missing columns."""
+    """Reject-log entries at level ``ERROR`` for unusable files.
+
+    The ``context`` lists missing columns, and ``detail`` is the parser's message with its position.
+    """
     skipped = records.where(F.col("skip_reason").isNotNull())
     return _log_entries(skipped, F.lit("ERROR"), F.col("skip_reason"), F.col("missing_columns"))
 

@@ -7,6 +7,7 @@ cutting; converting and checking the values is left to Column expressions.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,14 +20,20 @@ from feedloom.sources.files import records_before, spread_files
 
 PARSE_ERROR = "parse error"
 
-# The reason to skip a file, if there is one, and the file's records.
-Cut = tuple[str | None, list[tuple]]
+
+class Cut(NamedTuple):
+    """A file's records, or the reason to skip it and what the parser had to say."""
+
+    records: list[tuple]
+    skip_reason: str | None = None
+    skip_detail: str | None = None
 
 
 def cut_documents(files: DataFrame, cut: Callable[[bytes], Cut], fields: Sequence[str]) -> DataFrame:
     """One row per record that ``cut`` finds, numbered from 1; a file without any gets one row too.
 
-    The rows keep every column of ``files`` but the text, and gain ``skip_reason`` and ``fields``.
+    The rows keep every column of ``files`` but the text, and gain ``fields``, ``skip_reason`` and
+    ``skip_detail``.
     """
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,19 +42,20 @@ def cut_documents(files: DataFrame, cut: Callable[[bytes], Cut], fields: Sequenc
             cuts = [cut(content) for content in batch["file_text"].to_pylist()]
             yield (
                 batch.drop_columns("file_text")
-                .append_column("skip_reason", pa.array([reason for reason, _ in cuts], pa.string()))
-                .append_column("records", pa.array([records for _, records in cuts], record_list))
+                .append_column("skip_reason", pa.array([cut.skip_reason for cut in cuts], pa.string()))
+                .append_column("skip_detail", pa.array([cut.skip_detail for cut in cuts], pa.string()))
+                .append_column("records", pa.array([cut.records for cut in cuts], record_list))
             )
 
     kept = files.drop("file_text")
     record = StructType([StructField(name, StringType()) for name in fields])
-    schema = StructType(
-        [*kept.schema, StructField("skip_reason", StringType()), StructField("records", ArrayType(record))]
-    )
+    skip_fields = [StructField(name, StringType()) for name in ("skip_reason", "skip_detail")]
+    schema = StructType([*kept.schema, *skip_fields, StructField("records", ArrayType(record))])
+    per_file = schema.names[:-1]
     as_bytes = spread_files(files).withColumn("file_text", or_empty("file_text").cast("binary"))
     return (
         map_batches(as_bytes, cut_batches, schema)
-        .select(*kept.columns, "skip_reason", F.posexplode_outer("records").alias("index", "record"))
+        .select(*per_file, F.posexplode_outer("records").alias("index", "record"))
         .withColumn("record_number", records_before(files) + F.col("index") + 1)
-        .select(*kept.columns, "skip_reason", "record_number", "record.*")
+        .select(*per_file, "record_number", "record.*")
     )

@@ -14,10 +14,10 @@ EXTERNAL_FIELDS = ("customer_id", "rating", "comments")
 def _cut_reviews(content: bytes) -> Cut:
     try:
         root = ElementTree.fromstring(content)
-    except (ElementTree.ParseError, LookupError, ValueError):
+    except (ElementTree.ParseError, LookupError, ValueError) as error:
         # The last two come from a declaration that names an unknown or unsupported encoding.
-        return PARSE_ERROR, []
-    return None, [tuple(map(child.findtext, EXTERNAL_FIELDS)) for child in root if child.tag == "review"]
+        return Cut([], PARSE_ERROR, str(error))
+    return Cut([tuple(map(child.findtext, EXTERNAL_FIELDS)) for child in root if child.tag == "review"])
 
 
 def parse_external_files(files: DataFrame) -> DataFrame:

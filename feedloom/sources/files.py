@@ -1,10 +1,11 @@
 """Delivered files as a table: one row per file, with ``file_id`` giving the arrival order."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.execution import spread, union_all
+from feedloom.functions.text import fingerprint
+from feedloom.operators.numbering import assign_ids
 from feedloom.schemas import FILE_SCHEMA
 
 # A file table, or the folder, file or glob to make one from.
@@ -13,6 +14,9 @@ Files = DataFrame | str
 # A file table has so few rows that its Parquet row groups, which cannot be split, grow to full size.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# The ids of up to this many files, at 24 bytes each, are broadcast, so that their contents need not move.
+_MAX_BROADCAST_FILES = 10_000_000
+
 
 def file_location(uri: Column) -> Column:
     """A URI without its scheme, which Spark's listing and its scan spell differently."""
@@ -27,14 +31,23 @@ def _file_name(location: Column) -> Column:
 def list_files(scan: DataFrame) -> DataFrame:
     """The ``file_id``, ``file_name`` and ``location`` of a scan's files, numbered from 1 by path.
 
-    They come from the listing that Spark has made anyway to plan the scan.
+    They come from the listing that Spark has made anyway to plan the scan, which stays in the JVM
+    and is sorted and numbered by tasks.
     """
-    uris = sorted(scan.inputFiles())
-    numbered = pa.table({"file_id": range(1, len(uris) + 1), "uri": uris})
-    location = file_location(F.col("uri"))
-    return scan.sparkSession.createDataFrame(numbered, "file_id bigint, uri string").select(
-        "file_id", _file_name(location).alias("file_name"), location.alias("location")
-    )
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    located = DataFrame(uris.toDF(), spark).select(file_location(F.col("value")).alias("location"))
+    return assign_ids(located, "file_id", ["location"]).withColumn("file_name", _file_name(F.col("location")))
+
+
+def with_file_ids(scan: DataFrame, listing: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of a scan, with the ``file_id`` and ``file_name`` that ``list_files`` gave each row's file."""
+    key = dict(zip(("location_hash", "location_check"), fingerprint(F.col("location"))))
+    ids = listing.withColumns(key).select("file_id", *key)
+    rows = scan.select(file_location(F.col("_metadata.file_path")).alias("location"), *columns).withColumns(key)
+    numbered = rows.join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_FILES else ids, list(key))
+    return numbered.withColumn("file_name", _file_name(F.col("location"))).drop("location", *key)
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -44,13 +57,11 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     listing = list_files(scan)
-    contents = scan.select(
-        file_location(F.col("_metadata.file_path")).alias("location"),
-        F.col("modificationTime").alias("written_at"),
-        F.col("content").cast("string").alias("file_text"),
+    contents = with_file_ids(
+        scan, listing, F.col("modificationTime").alias("written_at"), F.col("content").cast("string").alias("file_text")
     )
-    empty = listing.join(contents, "location", "left_anti").withColumn("file_text", F.lit(""))
-    return union_all([contents.join(listing, "location"), empty]).select(*FILE_SCHEMA.names)
+    empty = listing.join(contents, "file_id", "left_anti").withColumn("file_text", F.lit(""))
+    return union_all([contents, empty]).select(*FILE_SCHEMA.names)
 
 
 def as_file_table(spark: SparkSession, files: Files) -> DataFrame:

@@ -10,78 +10,84 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import materialize, union_all
 from feedloom.operators.joins import lookup
-from feedloom.sources.files import file_location, list_files
-from feedloom.sources.payloads import flag_json_objects
+from feedloom.sources.files import list_files, with_file_ids
 
 RECORDS_PER_PIECE = 1000
 
 _BLOCK = ("file_id", "block_start")
 
-# A CSV line whose quotes all belong to quoted fields. The last such field may run on into the next line.
-_REGULAR_FIELD = r'(?:"(?:[^"]+|"")*+"?+|[^",]*+)'
-_REGULAR_LINE = rf"\A{_REGULAR_FIELD}(?:,{_REGULAR_FIELD})*+\r?\z"
+# A CSV line whose last field opens a quote and does not close it. Only a field's first quote opens one.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_LEAVES_QUOTE_OPEN = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The files under ``path``, and their lines with the block they lie in and their order within it."""
     scan = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
     listing = list_files(scan)
-    lines = scan.select(
-        file_location(F.col("_metadata.file_path")).alias("location"),
+    lines = with_file_ids(
+        scan,
+        listing,
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    numbered = lookup(lines, listing, "location", row_id="block_start")
-    return listing, materialize(numbered.select(*_BLOCK, "serial", "line"))
+    return listing, lines.select(*_BLOCK, "serial", "line")
 
 
-def _number_records(lines: DataFrame, quotes: Column) -> DataFrame:
-    """Add ``record``: the number, from 1, of the record that each line starts or ``continues``.
+def _before(window: WindowSpec, value: Column) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
-    A line that is not empty starts a record if an even number of ``quotes`` precede it in its file.
-    Each block counts its starts for both cases, so that only the blocks' totals have to be chained.
+
+def _chained(window: WindowSpec, step: Column) -> Column:
+    """The combined effect of the steps before each row.
+
+    A step says what state it leaves behind, 0 or 1, for each that it may find. So it either flips
+    the state, or keeps it, or sets it; and a run of steps amounts to its last setting, if any, and
+    the flips since.
     """
+    flips = _before(window, (step[0] > step[1]).cast("int"))
+    setting = F.last(F.when(step[0] == step[1], step[0] + flips), ignorenulls=True)
+    last_setting = setting.over(window.rowsBetween(Window.unboundedPreceding, -1))
+    return F.array(*(((F.coalesce(last_setting, F.lit(state)) + flips) % 2).cast("int") for state in (0, 1)))
 
-    def before(window: WindowSpec, value: Column) -> Column:
-        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
+def _number_records(lines: DataFrame, may_start: Column, step: Column) -> DataFrame:
+    """Add ``record``: the number, from 1, of the record that each line starts or continues.
+
+    A line for which ``may_start`` holds starts a record unless it begins inside quotes, which is the
+    state 1 of ``step``. No block knows the state that it begins in, so each is worked out for both,
+    and only the blocks' outcomes have to be chained.
+    """
     in_block = Window.partitionBy(*_BLOCK).orderBy("serial")
     in_file = Window.partitionBy("file_id").orderBy("block_start")
-    filled = ~F.col("line").isin("", "\r")
-    lines = lines.withColumn("quotes", quotes).withColumn("parity", before(in_block, F.col("quotes")) % 2)
+    found = F.col("found")
+    lines = materialize(lines.withColumn("step", step)).withColumn("found", _chained(in_block, F.col("step")))
     blocks = (
         lines.groupBy(*_BLOCK)
         .agg(
-            F.sum("quotes").alias("quotes"),
-            F.array(*(F.count_if(filled & (F.col("parity") == parity)) for parity in (0, 1))).alias("starts"),
+            F.array(*(F.max_by(F.get("step", found[state]), "serial") for state in (0, 1))).alias("step"),
+            F.array(*(F.count_if(may_start & (found[state] == 0)) for state in (0, 1))).alias("starts"),
         )
-        .withColumn("block_parity", (before(in_file, F.col("quotes")) % 2).cast("int"))
-        .withColumn("earlier_records", before(in_file, F.get("starts", "block_parity")))
-        .select(*_BLOCK, "block_parity", "earlier_records")
+        .withColumn("block_state", _chained(in_file, F.col("step"))[0])
+        .withColumn("earlier_records", _before(in_file, F.get("starts", "block_state")))
+        .select(*_BLOCK, "block_state", "earlier_records")
     )
-    continues = F.col("parity") != F.col("block_parity")
-    record = F.col("earlier_records") + F.count_if(filled & ~continues).over(in_block)
+    starts = F.count_if(may_start & (F.get(found, "block_state") == 0)).over(in_block)
     return lines.join(blocks, list(_BLOCK)).select(
-        *_BLOCK, "serial", "line", record.alias("record"), continues.alias("continues")
+        *_BLOCK, "serial", "line", (F.col("earlier_records") + starts).alias("record")
     )
 
 
-def _refuse_stray_quotes(lines: DataFrame) -> DataFrame:
-    """Fail on a quote outside a quoted field, because it would misplace every later cut."""
-    line = F.col("line")
-    reopened = F.when(F.col("continues"), F.concat(F.lit('"'), line)).otherwise(line)
-    complaint = F.format_string("Cannot split file %d: stray quote in record %d", "file_id", "record")
-    regular = ~line.contains('"') | reopened.rlike(_REGULAR_LINE)
-    return lines.withColumn("line", F.when(regular, line).otherwise(F.raise_error(complaint)))
+def _is_filled() -> Column:
+    return ~F.col("line").isin("", "\r")
 
 
-def _pieces(lines: DataFrame, records_before: Column, separator: str) -> DataFrame:
+def _pieces(lines: DataFrame, records_before: Column) -> DataFrame:
     """Join the lines of each piece, which ``records_before`` identifies, into its ``text``."""
     in_order = F.sort_array(F.collect_list(F.struct("block_start", "serial", "line")))
-    return lines.groupBy("file_id", records_before.alias("records_before")).agg(
-        F.array_join(in_order["line"], separator).alias("text")
-    )
+    by_piece = lines.groupBy("file_id", records_before.alias("records_before"))
+    return materialize(by_piece.agg(F.array_join(in_order["line"], "\n").alias("text")))
 
 
 def _piece_start(earlier_records: Column, records_per_piece: int) -> Column:
@@ -103,31 +109,25 @@ def _file_table(listing: DataFrame, pieces: DataFrame, file_text: Column) -> Dat
 def split_csv_files(spark: SparkSession, path: str, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
     """Survey CSV files of any size as a file table, each piece under a copy of its file's header.
 
-    Quoted fields may span lines. A quote in a field that is not quoted, against RFC 4180, is an error.
+    As in any survey file, quoted fields may span lines, and a quote inside a field is plain text.
     """
     listing, lines = _lines(spark, path)
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    records = _refuse_stray_quotes(_number_records(lines, quotes)).where(F.col("record") > 0)
+    reopened = F.concat(F.lit('"'), "line")
+    step = F.array(*(text.rlike(_LEAVES_QUOTE_OPEN).cast("int") for text in (F.col("line"), reopened)))
+    records = _number_records(lines, _is_filled(), step).where(F.col("record") > 0)
     # The header is record 1, so it becomes a piece of its own, before all others.
-    start = _piece_start(F.col("record") - 2, records_per_piece)
-    pieces = materialize(_pieces(records, start, "\n"))
+    pieces = _pieces(records, _piece_start(F.col("record") - 2, records_per_piece))
     is_header = F.col("records_before") < 0
     headers = pieces.where(is_header).select("file_id", F.col("text").alias("header"))
     file_text = F.concat_ws("\n", "header", "text", F.lit(""))
     return _file_table(listing.join(headers, "file_id", "left"), pieces.where(~is_header), file_text)
 
 
-def split_json_lines(spark: SparkSession, path: str, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
-    """JSON Lines files of any size as a web file table.
-
-    A line that is no JSON object is passed on as a JSON string, so it is rejected by itself.
-    """
+def split_json_lines(
+    spark: SparkSession, path: str, records_per_piece: int = RECORDS_PER_PIECE, skip_empty_lines: bool = True
+) -> DataFrame:
+    """JSON Lines files of any size as a web file table, in which a bad line is rejected by itself."""
     listing, lines = _lines(spark, path)
-    records = _number_records(lines.where(~F.col("line").isin("", "\r")), F.lit(0))
-    in_array = F.to_json(F.array("payload"))
-    as_string = in_array.substr(F.lit(2), F.length(in_array) - 2)
-    elements = flag_json_objects(records.withColumnRenamed("line", "payload")).withColumn(
-        "line", F.when(F.col("is_object"), F.col("payload")).otherwise(as_string)
-    )
-    pieces = _pieces(elements, _piece_start(F.col("record") - 1, records_per_piece), ",")
-    return _file_table(listing, materialize(pieces), F.concat_ws("", F.lit("["), "text", F.lit("]")))
+    records = _number_records(lines.where(_is_filled()) if skip_empty_lines else lines, F.lit(True), F.lit([0, 0]))
+    pieces = _pieces(records, _piece_start(F.col("record") - 1, records_per_piece))
+    return _file_table(listing, pieces, F.concat("text", F.lit("\n"))).withColumn("is_json_lines", F.lit(True))

@@ -1,11 +1,14 @@
-"""Read staged JSON payloads with Spark's own parser, held to strict JSON."""
+"""Read staged payloads as strict JSON."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from feedloom.execution import once
+from feedloom.execution import map_batches, once
+from feedloom.sources.json_text import compact, read_whole, storable, strict_decoder
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_TOKEN = r'(?s)"((?:[^"\\]+|\\.)*+)"'
@@ -31,21 +34,33 @@ def _with_parsed(rows: DataFrame, text: Column, object_type: str) -> DataFrame:
     )
 
 
-def flag_json_objects(rows: DataFrame) -> DataFrame:
-    """Add ``is_object``: whether ``payload`` is exactly one valid JSON object."""
-    parsed = _with_parsed(rows, F.col("payload"), "struct<seal string>")
-    return parsed.withColumn("is_object", F.col("parsed").isNotNull()).drop("parsed")
-
-
 def with_payload_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a text column for each top-level key of ``payload``; of a repeated key the last counts.
 
     A string gives its content, a missing key or JSON null gives null, and any other value its
-    compact JSON text.
+    compact JSON text. Spark's parser would rewrite the numbers in that, and lose digits.
     """
-    fields = ", ".join(f"`{key}` string" for key in (*keys, "seal"))
-    parsed = _with_parsed(rows, F.col("payload"), f"struct<{fields}>")
-    return parsed.withColumns({key: F.col("parsed")[key] for key in keys}).drop("parsed")
+
+    def as_text(value: object) -> str | None:
+        return None if value is None else storable(value if isinstance(value, str) else compact(value))
+
+    def add_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = strict_decoder()
+
+        def members(payload: bytes | None) -> dict:
+            try:
+                root = read_whole(decoder, (payload or b"").decode())
+            except ValueError:
+                return {}
+            return root if isinstance(root, dict) else {}
+
+        for batch in batches:
+            objects = list(map(members, batch["payload"].cast(pa.binary()).to_pylist()))
+            for key in keys:
+                batch = batch.append_column(key, pa.array([as_text(found.get(key)) for found in objects], pa.string()))
+            yield batch
+
+    return map_batches(rows, add_values, StructType([*rows.schema, *(StructField(key, StringType()) for key in keys)]))
 
 
 def explode_payload_keys(rows: DataFrame) -> DataFrame:

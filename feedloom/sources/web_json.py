@@ -11,40 +11,23 @@ from feedloom.functions.conversions import to_integer
 from feedloom.functions.text import strip
 from feedloom.sources.documents import PARSE_ERROR, Cut, cut_documents
 from feedloom.sources.files import Files, as_file_table, records_only
+from feedloom.sources.json_text import Verbatim, compact, read_value, read_whole, storable, strict_decoder, whole_part
 
 WEB_KEYS = ("customer_id", "rating", "comments")
 
-_FIELDS = ("payload", *(f"{key}_{part}" for key in WEB_KEYS for part in ("type", "text")))
+_FIELDS = ("payload", *(f"{key}_{part}" for key in WEB_KEYS for part in ("type", "text", "whole")))
 _OPENING, _COMMA, _CLOSING = (re.compile(rf"[ \t\r\n]*{mark}[ \t\r\n]*") for mark in (r"\[", ",", r"\]"))
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
-
-    __slots__ = ()
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _compact(value: object) -> str:
-    if isinstance(value, list):
-        return f"[{','.join(map(_compact, value))}]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-def _type_and_text(value: object) -> tuple[str, str]:
-    """A value's kind, and the text by which a reject quotes it."""
-    if isinstance(value, _Number):
-        return "number", value
-    if value is None or isinstance(value, bool):
-        return "null" if value is None else "boolean", str(value)
-    kind, text = ("string", value) if isinstance(value, str) else ("nested", _compact(value))
-    # An escape may name half a surrogate pair, which UTF-8 cannot hold.
-    return kind, text if text.isascii() else text.encode(errors="replace").decode()
+def _described(value: object) -> tuple[str, str, str | None]:
+    """A value's kind, the text by which a reject quotes it, and the whole part of a number or boolean."""
+    if isinstance(value, Verbatim):
+        return "number", value, whole_part(value)
+    if isinstance(value, bool):
+        return "boolean", str(value), str(int(value))
+    if value is None:
+        return "null", str(value), None
+    return ("string", storable(value), None) if isinstance(value, str) else ("nested", storable(compact(value)), None)
 
 
 def _elements(decoder: json.JSONDecoder, text: str, start: int) -> Iterator[tuple[object, str]]:
@@ -52,53 +35,59 @@ def _elements(decoder: json.JSONDecoder, text: str, start: int) -> Iterator[tupl
     if _CLOSING.fullmatch(text, start):
         return
     while True:
-        element, end = decoder.raw_decode(text, start)
+        element, end = read_value(decoder, text, start)
         yield element, text[start:end]
         if not (comma := _COMMA.match(text, end)):
             break
         start = comma.end()
     if not _CLOSING.fullmatch(text, end):
-        raise ValueError("The text does not end with the array")
+        raise json.JSONDecodeError("Expecting ',' or the end of the array and of the text", text, end)
 
 
 def _record(element: object, payload: str) -> tuple:
     members, record = element if isinstance(element, dict) else {}, (payload,)
     for key in WEB_KEYS:
-        record += _type_and_text(members[key]) if key in members else ("absent", None)
+        record += _described(members[key]) if key in members else ("absent", None, None)
     return record
 
 
 def _cut_array(content: bytes) -> Cut:
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    decoder = strict_decoder()
     try:
         text = content.decode()
         if opening := _OPENING.match(text):
-            return None, [_record(*element) for element in _elements(decoder, text, opening.end())]
-        decoder.decode(text)
-    except (ValueError, RecursionError):
-        return PARSE_ERROR, []
-    return "root is not an array", []
+            return Cut([_record(*element) for element in _elements(decoder, text, opening.end())])
+        read_whole(decoder, text)
+    except ValueError as error:
+        return Cut([], PARSE_ERROR, str(error))
+    return Cut([], "root is not an array")
+
+
+def _cut_lines(content: bytes) -> Cut:
+    """A record per line. One that is not valid JSON has no keys, so it is rejected by itself."""
+    decoder, records = strict_decoder(), []
+    for line in content.split(b"\n")[:-1]:
+        try:
+            element = read_whole(decoder, line.decode())
+        except ValueError:
+            element = None
+        records.append(_record(element, line.strip().decode(errors="replace")))
+    return Cut(records)
 
 
 def _whole_number(key: str) -> Column:
     """A number cut toward zero, a boolean as 1 or 0, or a string that holds an integer; else null."""
-    kind, text = F.col(f"{key}_type"), F.col(f"{key}_text")
-    has_exponent = text.contains("e") | text.contains("E")
-    return (
-        F.when((kind == "number") & ~has_exponent, F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(kind == "number", text.try_cast("double").try_cast("decimal(38,18)").try_cast("bigint"))
-        .when(kind == "boolean", (text == "True").cast("bigint"))
-        .when(kind == "string", to_integer(F.col(f"{key}_stripped")))
-    )
+    from_string = F.when(F.col(f"{key}_type") == "string", to_integer(F.col(f"{key}_stripped")))
+    return from_string.otherwise(F.col(f"{key}_whole").try_cast("bigint"))
 
 
 def parse_web_files(files: DataFrame) -> DataFrame:
     """One row per array element; a file without any gets one row too.
 
     Beside each converted value stand its ``_type``, its original ``_text`` and that text ``_stripped``.
-    ``payload`` is the whole element.
+    ``payload`` is the whole element. In a table with the column ``is_json_lines``, each line is an element.
     """
-    records = cut_documents(files, _cut_array, _FIELDS)
+    records = cut_documents(files, _cut_lines if "is_json_lines" in files.columns else _cut_array, _FIELDS)
     return records.withColumns({f"{key}_stripped": strip(f"{key}_text") for key in WEB_KEYS}).withColumns(
         {
             "customer_id": _whole_number("customer_id"),

@@ -6,16 +6,16 @@ import json
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from feedloom.operators.validation import check_feed, rejected_records, skipped_files
 from feedloom.sources.external_xml import read_external_xml
 from feedloom.sources.files import read_folder
 from feedloom.sources.large_files import split_csv_files, split_json_lines
+from feedloom.sources.payloads import with_payload_values
 from feedloom.sources.survey_csv import bulk_load_csv, read_survey_csv
 from feedloom.sources.web_json import read_web_json
 from tests import sequential
-from tests.support import SURVEY_HEADER, assert_same_rows, files, read_rows, rows_of, settings
+from tests.support import SURVEY_HEADER, assert_same_rows, files, frame, read_rows, rows_of, settings
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
 
@@ -57,6 +57,8 @@ def test_only_one_strict_json_array_is_usable(spark):
 
 def test_json_values_convert_as_documented(spark):
     cases = {"4.7": 4, "-0.9": 0, "35e-1": 3, "true": 1, '" +4 "': 4, "9007199254740993.5": 9007199254740993}
+    cases |= {"9007199254740993e0": 9007199254740993, "5.99999999999999999e0": 5, "0.04E+2": 4, "-12e1": -120}
+    cases |= {"0e999": 0, f"7e-{'9' * 30}": 0, f"7e{'9' * 400}": None, "-9223372036854775808": -(2**63)}
     cases |= dict.fromkeys(['"4.7"', "null", "[4]", "1e400", str(2**63), "9.223372036854775808e18"])
     text = "[" + ",".join(f'{{"rating": 0, "rating": {value}}}' for value in cases) + "]"
     ratings = rows_of(read_web_json(spark, files(spark, text)).orderBy("record_number"), "rating")
@@ -70,6 +72,28 @@ def test_web_rejects_quote_values_as_written(spark):
     assert rows_of(rejects, "reasons", "context") == [(reasons, element)]
 
 
+@pytest.mark.parametrize("depth", [1200, 50_000])
+def test_a_deeply_nested_value_costs_only_its_own_record(spark, depth):
+    deep = '[{"a]": ' * depth + "1.50" + "}]" * depth
+    good = '{"customer_id": 1, "rating": 5, "comments": "Fine", "more": %s}'
+    texts = [f'[{{"customer_id": 1, "rating": 5, "comments": {deep}}}, {good % deep}]', f"[{good % deep.replace('1.50', '1,')}]"]
+    checked = check_feed("web", files(spark, *texts))
+    assert_same_rows(rows_of(checked.where("reasons = ''"), "record_number", "comments"), [(2, "Fine")])
+    assert_same_rows(rows_of(rejected_records(checked), "reasons"), [("missing/empty key 'comments'",), ("parse error",)])
+
+
+def test_staged_values_keep_their_numbers_as_written(spark):
+    values = ["12345678.9", "12345678901234567890.5", "1e400", '[1.10,{"a":-0,"é":null}]', "true"]
+    payloads = frame(spark, "raw_web_feedback", [(n, f'{{"comments": {value.replace(",", " , ")}}}') for n, value in enumerate(values)])
+    assert_same_rows(rows_of(with_payload_values(payloads, ["comments"]), "id", "comments"), enumerate(values))
+
+
+@pytest.mark.parametrize(("source", "text"), [("web", "[1,\n oops]"), ("external", "<r>\n&</r>")])
+def test_the_reject_log_says_where_parsing_failed(spark, source, text):
+    ((reason, detail),) = rows_of(rejected_records(check_feed(source, files(spark, text))), "reasons", "detail")
+    assert reason == "parse error" and "line 2" in detail
+
+
 def test_xml_takes_first_children_of_top_level_reviews(spark):
     text = """<any><old><review><rating>1</rating></review></old><Review/>
         <review><rating> 4 </rating><rating>2</rating><comments>a&#233;<![CDATA[<&]]><b>x</b>y</comments></review>
@@ -136,10 +160,14 @@ def test_large_csv_files_read_the_same_in_pieces(spark, tmp_path):
     assert sorted(rows_of(skipped_files(check_feed("survey", pieces)), "file_name")) == [("c",), ("d",)]
 
 
-def test_a_large_csv_file_with_a_stray_quote_is_refused(spark, tmp_path):
-    (tmp_path / "a").write_text(f'{SURVEY_HEADER}\n1,n,e,r,5,a 10" pan,d\n')
-    with pytest.raises(SparkRuntimeException, match="stray quote in record 2"):
-        split_csv_files(spark, str(tmp_path))
+def test_stray_quotes_in_a_large_csv_file_are_plain_text_wherever_it_is_cut(spark, tmp_path):
+    invent = random.Random(1)
+    parts = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", ' 5" screen', "\\"]
+    for name in "abcd":
+        (tmp_path / name).write_bytes(f"{SURVEY_HEADER}\n{''.join(invent.choices(parts, k=4000))}x\n".encode())
+    with settings(spark, SMALL_BLOCKS):
+        pieces = split_csv_files(spark, str(tmp_path), records_per_piece=7)
+    assert_same_rows(read_survey_csv(spark, pieces), rows_of(read_survey_csv(spark, str(tmp_path))))
 
 
 def test_json_lines_keep_their_order_and_a_bad_line_spoils_only_itself(spark, tmp_path):
