@@ -8,8 +8,8 @@ from feedloom.functions.ratings import NEGATIVE_UP_TO
 from feedloom.functions.text import fold, words
 from feedloom.operators.totals import with_totals
 
-# Per-task word sketches are merged in this many groups first, so no one task has to read them all.
-_MERGE_GROUPS = 64
+# Per-task sketches are merged in this many groups first, so no one task has to read them all.
+_MERGE_GROUPS = 512
 
 
 def approx_duplicate_audit(reviews: DataFrame, sketch_bits: int = 17) -> DataFrame:
@@ -17,10 +17,12 @@ def approx_duplicate_audit(reviews: DataFrame, sketch_bits: int = 17) -> DataFra
     review_hash = F.xxhash64("customer_id", F.col("comments").isNull(), fold("comments"))
     sketched = (
         reviews.select("source", review_hash.alias("review_hash"))
+        .groupBy("source", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("reviews"), F.hll_sketch_agg("review_hash", sketch_bits).alias("sketch"))
         .groupBy("source")
         .agg(
-            F.count("*").alias("total_reviews"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("review_hash", sketch_bits)).alias("estimate"),
+            F.sum("reviews").alias("total_reviews"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"),
         )
     )
     distinct = F.least("estimate", "total_reviews")
