@@ -8,10 +8,10 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.execution import new_folder
+from feedloom.execution import materialize_alone, new_folder
 from feedloom.functions.ratings import on_scale
 from feedloom.functions.text import is_blank
-from feedloom.models import biases, ratings, recommendations, sentiment, topics
+from feedloom.models import biases, keyword_effects, ratings, recommendations, sentiment, topics
 from feedloom.sources.store import Change, Store
 from feedloom.sources.tables import read_table, read_tables
 
@@ -61,15 +61,20 @@ def predict_missing_ratings(spark: SparkSession, data_dir: str, model_folder: st
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ratings corrected for harsh or generous customers and for having few reviews."""
-    return biases.bias_adjusted_ratings(read_table(spark, data_dir, "reviews"))
+    return materialize_alone(spark, lambda: biases.bias_adjusted_ratings(read_table(spark, data_dir, "reviews")))
+
+
+def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating points that go with each complaint, topic and praise keyword, the others allowed for."""
+    return keyword_effects.keyword_effects(read_table(spark, data_dir, "reviews"))
 
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every low-rated review with the recurring theme that it belongs to."""
-    return topics.complaint_topics(read_table(spark, data_dir, "reviews"))
+    return materialize_alone(spark, lambda: topics.complaint_topics(read_table(spark, data_dir, "reviews")))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every customer, five products that they have not reviewed but would probably rate highly."""
     tables = read_tables(spark, data_dir, "reviews", "customers", "products")
-    return recommendations.recommend_products(*tables)
+    return materialize_alone(spark, lambda: recommendations.recommend_products(*tables))

@@ -16,7 +16,6 @@ LABELS = ("Positive", "Neutral", "Negative")
 TERM_WEIGHTS = "term_weights"
 
 _TERM_KINDS = ("word", "pair")
-_BUCKETS = 1 << 18
 # Every comment has this term exactly once, so its weights carry how common each label is.
 _PRIOR_TERM = -1
 # Weights are whole millionths, so that their sum does not depend on the order of adding.
@@ -28,14 +27,14 @@ def label(rating: Column) -> Column:
     return F.when(on_scale(rating), sentiment(rating))
 
 
-def _terms(reviews: DataFrame) -> DataFrame:
+def _terms(reviews: DataFrame, buckets: int) -> DataFrame:
     """In place of each comment, a row per word with two terms: the ``word`` and the ``pair`` it starts."""
     kept = reviews.drop("comments").columns
     place, token = F.col("place"), F.col("token")
     # A leading null stands for the prior, and makes the first word the second half of a pair.
     tokens = F.array_prepend(words(fold(or_empty("comments"))), F.lit(None))
-    word = F.when(place == 0, _PRIOR_TERM).otherwise(F.pmod(F.hash(token), _BUCKETS))
-    pair = F.pmod(F.hash(token, F.lit(" "), F.get("tokens", place + 1)), _BUCKETS)
+    word = F.when(place == 0, _PRIOR_TERM).otherwise(F.pmod(F.hash(token), buckets))
+    pair = F.pmod(F.hash(token, F.lit(" "), F.get("tokens", place + 1)), buckets)
     return (
         spread(reviews, "review_id")
         .select(*kept, tokens.alias("tokens"))
@@ -44,12 +43,16 @@ def _terms(reviews: DataFrame) -> DataFrame:
     )
 
 
-def train_sentiment(model: Change, reviews: DataFrame, smoothing: float = 1.0) -> None:
-    """Learn from the comments of the reviews that have a rating on the scale, and save the weights."""
+def train_sentiment(model: Change, reviews: DataFrame, smoothing: float = 1.0, buckets: int = 1 << 18) -> None:
+    """Learn from the comments of the reviews that have a rating on the scale, and save the weights.
+
+    The weights are broadcast for scoring, at 28 bytes for each of the ``buckets`` that terms are hashed into.
+    """
+    model.marks["term_buckets"] = buckets
     labelled = reviews.select("review_id", "comments", label(F.col("rating")).alias("label")).dropna()
     flagged = labelled.withColumns({name: F.col("label") == name for name in LABELS})
     counts = materialize(
-        _terms(flagged)
+        _terms(flagged, buckets)
         .select(F.explode(F.array(*_TERM_KINDS)).alias("term"), *LABELS)
         .groupBy("term")
         .agg(*(F.count_if(name).alias(name) for name in LABELS))
@@ -66,7 +69,7 @@ def train_sentiment(model: Change, reviews: DataFrame, smoothing: float = 1.0) -
 
 def with_label_scores(model: Snapshot, reviews: DataFrame) -> DataFrame:
     """Replace ``comments`` by its length in ``tokens`` and a log-likelihood column for each label."""
-    terms = _terms(reviews)
+    terms = _terms(reviews, model.marks["term_buckets"])
     for kind in _TERM_KINDS:
         weights = model.read(TERM_WEIGHTS).toDF(kind, *(f"{kind}_{name}" for name in LABELS))
         terms = terms.join(F.broadcast(weights), kind, "left").fillna(0, weights.columns[1:])

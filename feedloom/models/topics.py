@@ -1,73 +1,136 @@
-"""Discover the themes of low-rated comments with latent Dirichlet allocation."""
+"""Discover the themes of low-rated comments, as a mixture of word distributions.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Every low-rated review and every word but the stop words takes part in each step of the fit, which
+is expectation maximisation by joins and aggregations. The model is a table with a row per word, so
+it can grow with the vocabulary. A word counts the more, the more typical it is of low ratings; this
+makes the themes form around grievances and not around product names or small talk.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import materialize, spread
+from feedloom.execution import materialize, spread, union_all
 from feedloom.functions.ratings import NEGATIVE_UP_TO
-from feedloom.functions.text import or_empty, words
+from feedloom.functions.text import words
+from feedloom.operators.joins import Lookup, lookup
 
 _MIN_LETTERS = 3
+_MIN_EMPHASIS = 0.02
+_SMOOTHING = 0.05
 
-# Training takes random batches that add up to one pass over many reviews, or to several over few.
-_BATCHES = 15
-_MIN_BATCH_REVIEWS = 4000
+# The fit starts from groups of this many leading words. They only choose its starting point.
+_SEED_WORDS = 200
 
 
-def complaint_vocabulary(
-    reviews: DataFrame, size: int = 2000, min_reviews: int = 5, min_lift: float = 1.5
-) -> list[str]:
-    """The commonest words that low-rated reviews use ``min_lift`` times as often as other reviews do.
+def _occurrences(reviews: DataFrame) -> DataFrame:
+    """A row for each distinct ``word`` of each review, without English stop words."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    found = F.explode(F.array_distinct(words("comments", _MIN_LETTERS)))
+    rows = spread(reviews.select("review_id", "rating", "comments"), "review_id").withColumn("word", found)
+    return rows.where(~F.col("word").isin(stop_words)).drop("comments")
 
-    The contrast removes product names and small talk in any language, and leaves the grievances.
-    """
+
+def _vocabulary(reviews: DataFrame) -> DataFrame:
+    """Every ``word`` of the low-rated reviews, with its ``uses`` there and its ``emphasis``, the log of its lift."""
     low = F.col("rating") <= NEGATIVE_UP_TO
-    rated = reviews.where(F.col("rating").isNotNull()).select("review_id", "rating", "comments")
-    all_low, all_others = rated.agg(F.count_if(low), F.count_if(~low)).first()
-    counts = (
-        spread(rated, "review_id")
-        .select("rating", F.explode(F.array_distinct(words("comments", _MIN_LETTERS))).alias("word"))
-        .groupBy("word")
-        .agg(F.count_if(low).alias("low"), F.count_if(~low).alias("others"))
+    all_low, all_others = reviews.agg(F.count_if(low), F.count_if(~low)).first()
+    lift = F.count_if(low) / (all_low + 1) * (all_others + 1) / (F.count_if(~low) + 1)
+    emphasis = F.greatest(F.log(lift), F.lit(_MIN_EMPHASIS))
+    counts = _occurrences(reviews).groupBy("word").agg(F.count_if(low).alias("uses"), emphasis.alias("emphasis"))
+    return materialize(counts.where(F.col("uses") > 0))
+
+
+def _merge_closest(together: np.ndarray, groups: int) -> np.ndarray:
+    """Number the words by group, merging the two that share most of their reviews until few enough are left."""
+    uses = np.sqrt(together.diagonal())
+    affinity, members = together / np.outer(uses, uses), np.eye(len(together))
+    while len(members) > groups:
+        sizes = members.sum(axis=1)
+        between = members @ affinity @ members.T / np.outer(sizes, sizes)
+        np.fill_diagonal(between, -1)
+        kept, merged = np.unravel_index(between.argmax(), between.shape)
+        members[kept] += members[merged]
+        members = np.delete(members, merged, axis=0)
+    return members.argmax(axis=0)
+
+
+def _seed_counts(occurrences: DataFrame, vocabulary: DataFrame, topics: int) -> DataFrame | None:
+    """The leading words, each with all its ``counts`` in one topic; None if there are no words."""
+    leading = vocabulary.orderBy(F.desc(F.col("uses") * F.col("emphasis")), "word").limit(_SEED_WORDS).collect()
+    telling = [row.word for row in leading if row.emphasis > _MIN_EMPHASIS] or [row.word for row in leading]
+    if not telling:
+        return None
+    place = F.array_position(F.lit(telling), F.col("word")) - 1
+    reviews = occurrences.where(place >= 0).groupBy("review_id").agg(F.collect_list(place).alias("places"))
+    pairs = reviews.withColumn("left", F.explode("places")).withColumn("right", F.explode("places"))
+    left, right, counts = (column.to_numpy() for column in pairs.groupBy("left", "right").count().toArrow().columns)
+    together = np.zeros((len(telling), len(telling)))
+    together[left, right] = counts
+    seeds = np.eye(min(topics, len(telling)))[_merge_closest(together, topics)] * together.diagonal()[:, None]
+    return materialize(occurrences.sparkSession.createDataFrame(pa.table({"word": telling, "counts": seeds.tolist()})))
+
+
+def _sums(values: list[Column]) -> Column:
+    return F.array(*map(F.sum, values))
+
+
+def _memberships(occurrences: Lookup, counts: DataFrame, topics: int) -> DataFrame:
+    """Each review's ``words``, and the ``shares`` with which it belongs to the topics."""
+    in_topic = [F.col("counts")[topic] for topic in range(topics)]
+    totals, known_words = counts.agg(_sums(in_topic), F.count("*")).first()
+    evidence = [
+        F.coalesce(F.col("emphasis") * F.log((count + _SMOOTHING) / (total + _SMOOTHING * known_words)), F.lit(0.0))
+        for count, total in zip(in_topic, totals)
+    ]
+    return (
+        occurrences.join(counts, "left")
+        .groupBy("review_id")
+        .agg(F.collect_list("word").alias("words"), _sums(evidence).alias("logs"))
+        .withColumn("best", F.array_max("logs"))
+        .withColumn("odds", F.zip_with("logs", F.lit(totals), lambda log, size: size * F.exp(log - F.col("best"))))
+        .withColumn("all_odds", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+        .select("review_id", "words", F.transform("odds", lambda odds: odds / F.col("all_odds")).alias("shares"))
     )
-    typical = counts.where(
-        (F.col("low") >= min_reviews)
-        & (F.col("low") * float(all_others) >= F.col("others") * (all_low * min_lift))
+
+
+def _names(counts: DataFrame, vocabulary: DataFrame, topics: int, length: int) -> list[str]:
+    weighted = materialize(counts.join(vocabulary, "word"))
+    ranked = (
+        weighted.select(F.lit(topic).alias("topic"), -F.col("counts")[topic] * F.col("emphasis"), "word")
+        .orderBy(2, 3)
+        .limit(length)
+        for topic in range(topics)
     )
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = typical.orderBy(F.desc("low"), "word").limit(size).collect()
-    return [row.word for row in commonest if row.word not in stop_words]
+    leaders = sorted(union_all(frame.toDF("topic", "rank", "word") for frame in ranked).collect())
+    return [", ".join(row.word for row in leaders if row.topic == topic) for topic in range(topics)]
 
 
-def complaint_topics(reviews: DataFrame, topics: int = 10, words_per_theme: int = 5) -> DataFrame:
-    """Assign each low-rated review to the theme that explains most of it.
+def complaint_topics(reviews: DataFrame, topics: int = 10, words_per_theme: int = 5, iterations: int = 4) -> DataFrame:
+    """Assign each low-rated review to the theme that explains it best.
 
-    A ``theme`` is named by its leading words, and ``weight`` is its share of the review. A review
-    without any word of the complaint vocabulary has no theme.
+    A ``theme`` is named by its leading words, and ``weight`` is the probability that the review
+    belongs to it. Only a review without any word of three letters, stop words aside, has no theme.
     """
-    low_rated = reviews.where(F.col("rating") <= NEGATIVE_UP_TO).select("review_id", "comments")
-    vocabulary = complaint_vocabulary(reviews)
-    if not vocabulary:
+    low_rated, vocabulary = reviews.where(F.col("rating") <= NEGATIVE_UP_TO), _vocabulary(reviews)
+    emphasised = lookup(_occurrences(low_rated), vocabulary, "word", row_id="review_id")
+    occurrences = materialize(emphasised.select("review_id", "word", "emphasis"))
+    counts = _seed_counts(occurrences, vocabulary, topics)
+    if counts is None:
         columns = {"topic_id": "int", "theme": "string", "weight": "double"}
-        blanks = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-        return low_rated.select("review_id", *blanks)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    worded = spread(low_rated, "review_id").withColumn("words", words(or_empty("comments"), _MIN_LETTERS))
-    documents = materialize(counter.transform(worded).select("review_id", "features"))
-    batch_share = min(1.0, max(1 / _BATCHES, _MIN_BATCH_REVIEWS / documents.count()))
-    lda = LDA(k=topics, maxIter=_BATCHES, subsamplingRate=batch_share, learningOffset=1.0, seed=0)
-    model = lda.fit(documents)
-    themes = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(words_per_theme).collect())
-    ]
+        return low_rated.select("review_id", *(F.lit(None).cast(kind).alias(name) for name, kind in columns.items()))
 
-    mixed = model.transform(documents).select("review_id", vector_to_array("topicDistribution").alias("mix"))
-    weight = F.nullif(F.array_max("mix"), F.lit(0.0))
-    topic_id = F.array_position("mix", weight).cast("int")
-    theme = F.get(F.lit(themes), topic_id - 1)
-    return mixed.select("review_id", topic_id.alias("topic_id"), theme.alias("theme"), weight.alias("weight"))
+    topics, by_word = len(counts.first()["counts"]), Lookup(occurrences, "word", row_id="review_id")
+    for _ in range(iterations):
+        uses = _memberships(by_word, counts, topics).select(F.explode("words").alias("word"), "shares")
+        shares = [F.col("shares")[topic] for topic in range(topics)]
+        counts = materialize(uses.groupBy("word").agg(_sums(shares).alias("counts")))
+
+    topic_id = F.array_position("shares", F.array_max("shares")).cast("int")
+    theme = F.element_at(F.lit(_names(counts, vocabulary, topics, words_per_theme)), topic_id)
+    assigned = _memberships(by_word, counts, topics).select(
+        "review_id", topic_id.alias("topic_id"), theme.alias("theme"), F.array_max("shares").alias("weight")
+    )
+    return low_rated.select("review_id").join(assigned, "review_id", "left")

@@ -2,12 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import StopWordsRemover
 
 from feedloom.models import queries, ratings, recommendations, sentiment, topics
 from feedloom.models.biases import rating_pairs
+from feedloom.models.keyword_effects import DEFAULT_KEYWORDS
 from feedloom.sources.store import Store
 from feedloom.sources.tables import read_tables
 from tests.support import frame, read_rows, rows_of, write_rows
@@ -92,13 +96,26 @@ def test_planted_themes_are_told_apart(spark):
     assert sum(set(theme.split(", ")) <= set(themes[n % 3].split()) for n, theme in found.items()) >= 0.95 * 600
 
 
-def test_every_low_rated_review_is_listed_with_its_theme(spark, data_dir):
-    low_rated = [row[0] for row in read_rows(data_dir, "reviews") if row[3] is not None and row[3] <= 2]
+def test_every_low_rated_review_with_a_content_word_has_a_theme(spark, data_dir):
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    low_rated = [row for row in read_rows(data_dir, "reviews") if row[3] is not None and row[3] <= 2]
+    worded = [(row[0], bool(set(re.findall(r"[^\W\d_]{3,}", (row[4] or "").lower())) - stop_words)) for row in low_rated]
     found = sorted(rows_of(queries.complaint_topics(spark, data_dir)))
-    assert [row[0] for row in found] == low_rated
+    assert [(row[0], row[1] is not None) for row in found] == worded
     assert all(row[1:] == (None,) * 3 or (row[2] and 0 < row[3] <= 1) for row in found)
 
 
+def test_keyword_effects_equal_least_squares_on_every_review(spark, data_dir):
+    rated = [row for row in read_rows(data_dir, "reviews") if row[3] in range(1, 6)]
+    found = {row[0]: row[1:] for row in rows_of(queries.rating_drivers(spark, data_dir))}
+    assert list(found) == list(DEFAULT_KEYWORDS if rated else [])
+    design = [[1, *(word in (row[4] or "").lower() for word in found)] for row in rated]
+    penalties = np.eye(len(found) + 1)[1:]
+    baseline, *effects = np.linalg.lstsq(np.vstack([*design, penalties]), [row[3] for row in rated] + [0] * len(found))[0]
+    for place, (word, effect) in enumerate(zip(found, effects), 1):
+        assert found[word] == pytest.approx((sum(row[place] for row in design), effect, baseline), abs=1e-9)
+
+
 def test_recommendations_equal_scoring_every_pair(spark, data_dir):
     reviews, customers, products = read_tables(spark, data_dir, "reviews", "customers", "products")
     model = recommendations.fit_preferences(rating_pairs(reviews), products)
@@ -130,3 +147,23 @@ def test_preferences_predict_held_out_ratings_better_than_the_mean(spark, sample
     )
     given, predicted = zip(*rows_of(scored.selectExpr("rating", f"{model.mean} + effect + bias + taste")))
     assert math.dist(given, predicted) <= 0.95 * math.dist(given, [model.mean] * len(given))
+
+
+def test_tastes_beat_the_same_model_without_them_where_customers_have_any(spark):
+    invent = random.Random(0)
+    products = frame(spark, "products", [(n, "Thing", f"shelf {n % 4}") for n in range(200)])
+    rows = [
+        (0, customer, product, invent.choice([4, 5] if product % 4 == customer % 4 else [2, 3, 4]))
+        for customer in range(60)
+        for product in invent.sample(range(200), 50)
+    ]
+    training = frame(spark, "reviews", [row for turn, row in enumerate(rows) if turn % 5])
+    model = recommendations.fit_preferences(rating_pairs(training), products)
+    held_out = frame(spark, "reviews", rows[::5]).join(model.catalogue, "product_id").join(model.customers, "customer_id")
+    scored = held_out.join(model.tastes, ["customer_id", "shelf"], "left").fillna(0)
+    plain = f"{model.mean} + effect + bias"
+    given, with_taste, without = zip(*rows_of(scored.selectExpr("rating", f"{plain} + taste", plain)))
+    assert math.dist(given, with_taste) <= 0.9 * math.dist(given, without)
+    people = frame(spark, "customers", [(customer,) for customer in range(60)])
+    advice = rows_of(recommendations.recommend_products(training, people, products), "customer_id", "product_id")
+    assert sum(customer % 4 == product % 4 for customer, product in advice) >= 0.95 * len(advice)
