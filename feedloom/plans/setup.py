@@ -4,9 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from feedloom.reports.views import VIEWS, register_view
+from feedloom.reports.views import VIEWS, define_view
 from feedloom.schemas import CORE_TABLES, EXTERNAL, STAGING_TABLES, TABLE_SCHEMAS, WEB
-from feedloom.sources.store import Change, Store
+from feedloom.sources.store import Change, Store, point_base_views
 
 STORE_TABLES = (*CORE_TABLES, STAGING_TABLES[WEB], STAGING_TABLES[EXTERNAL])
 
@@ -34,6 +34,11 @@ def create_feedback_store(store: Store, catalogue: DataFrame | Iterable[tuple])
 
 
 def register_views(store: Store, *names: str) -> None:
-    """Make the named views, or all four, queryable in this session. They follow the store's changes."""
+    """Make the named views, or all four, queryable in this session.
+
+    They follow every change that the session makes to the store, through whichever ``Store`` object.
+    To see the changes of another application, call this again.
+    """
+    point_base_views(store.spark, store.snapshot().read, store.location)
     for name in names or VIEWS:
-        store.follow(name, lambda snapshot, name=name: register_view(name, snapshot.read))
+        define_view(store.spark, name)

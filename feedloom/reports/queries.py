@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.execution import materialize_alone
 from feedloom.operators import identities
 from feedloom.operators.cleaning import unify_spelling
 from feedloom.operators.staging import staged_reviews
@@ -227,22 +228,22 @@ def approx_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def v_full_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and return the view of every review with its customer, product and sentiment."""
-    return views.register_view("v_full_feedback", partial(read_table, spark, data_dir))
+    return views.register_view(spark, "v_full_feedback", partial(read_table, spark, data_dir))
 
 
 def v_top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and return the view of the products whose average rating is at least 4."""
-    return views.register_view("v_top_rated_products", partial(read_table, spark, data_dir))
+    return views.register_view(spark, "v_top_rated_products", partial(read_table, spark, data_dir))
 
 
 def v_flagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and return the view of low-rated reviews with contact details."""
-    return views.register_view("v_flagged_reviews", partial(read_table, spark, data_dir))
+    return views.register_view(spark, "v_flagged_reviews", partial(read_table, spark, data_dir))
 
 
 def v_analysis_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and return the view of every review with calendar fields, sentiment and complaint type."""
-    return views.register_view("v_analysis_full", partial(read_table, spark, data_dir))
+    return views.register_view(spark, "v_analysis_full", partial(read_table, spark, data_dir))
 
 
 def region_engagement_any_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,4 +277,5 @@ def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of stored and staged customer ids that shared emails link together."""
-    return identities.customer_identity_groups(*read_tables(spark, data_dir, "customers", "temp_survey"))
+    tables = read_tables(spark, data_dir, "customers", "temp_survey")
+    return materialize_alone(spark, lambda: identities.customer_identity_groups(*tables))

@@ -1,82 +1,73 @@
-"""Reusable views for ad-hoc SQL."""
+"""Reusable views for ad-hoc SQL.
+
+Each is SQL text over the base views of the core tables, which Spark resolves anew for every query.
+Defining one therefore reads no data, and it always shows what the base views stand for by then.
+Hot keys in their joins are split by adaptive execution.
+"""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.functions.keywords import complaint_type
-from feedloom.functions.periods import month_label
-from feedloom.functions.ratings import sentiment
-from feedloom.reports.listings import low_rated_with_contact, with_customer, with_product
-from feedloom.reports.products import top_performing_products
+from feedloom.functions.keywords import COMPLAINT_KEYWORDS, COMPLAINT_LABELS
+from feedloom.functions.ratings import NEGATIVE_UP_TO, NEUTRAL_RATING, POSITIVE_FROM
+from feedloom.sources.store import point_base_views
 
 FLAGGED_COLUMNS = ("review_id", "customer_name", "email", "rating", "comments", "source", "review_date")
 
+# Reviews with all of their customer and product. An unknown product_id shows as null.
+_FEEDBACK = """
+    SELECT review_id, customer_id, customer.name AS customer_name, email, region, product.product_id,
+           product.name AS product_name, category, price, rating, comments, review_date, source
+    FROM feedback_reviews review
+    JOIN feedback_customers customer USING (customer_id)
+    LEFT JOIN feedback_products product ON product.product_id = review.product_id
+"""
+_SENTIMENT = f"if(rating >= {POSITIVE_FROM}, 'Positive', if(rating = {NEUTRAL_RATING}, 'Neutral', 'Negative'))"
+_COMPLAINT_TYPES = ", ".join(
+    f"if(contains(lowered, '{keyword}'), '{COMPLAINT_LABELS.get(keyword, keyword)}', NULL)"
+    for keyword in COMPLAINT_KEYWORDS
+)
 
-def _feedback(reviews: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Reviews with all of their customer and product. An unknown ``product_id`` shows as null."""
-    catalogue = products.withColumn("catalogue_id", F.col("product_id"))
-    named = with_customer(reviews, customers, "email", "region")
-    return with_product(named, catalogue, "catalogue_id", "category", "price", keys_like=reviews).select(
-        "review_id",
-        "customer_id",
-        "customer_name",
-        "email",
-        "region",
-        F.col("catalogue_id").alias("product_id"),
-        "product_name",
-        "category",
-        "price",
-        "rating",
-        "comments",
-        "review_date",
-        "source",
-    )
-
-
-def v_full_feedback(reviews: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every review of a known customer, with customer, product and sentiment."""
-    return _feedback(reviews, customers, products).withColumn("sentiment_label", sentiment(F.col("rating")))
-
-
-def v_analysis_full(reviews: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every review of a known customer, with calendar fields, sentiment and complaint type."""
-    derived = {
-        "review_month": month_label("review_date"),
-        "review_quarter": F.quarter("review_date"),
-        "review_year": F.year("review_date"),
-        "sentiment": sentiment(F.col("rating")),
-        "complaint_type": complaint_type(F.col("lowered")),
-    }
-    feedback = _feedback(reviews, customers, products)
-    return feedback.withColumn("lowered", F.lower("comments")).withColumns(derived).drop("lowered")
-
-
-def v_top_rated_products(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The products whose average rating is at least 4, best first."""
-    return top_performing_products(reviews, products).select(
-        "product_id", "name", "category", "review_count", "avg_rating"
-    )
-
-
-def v_flagged_reviews(reviews: DataFrame, customers: DataFrame) -> DataFrame:
-    """Low-rated reviews with contact details for follow-up, worst first."""
-    return low_rated_with_contact(reviews, customers).select(*FLAGGED_COLUMNS).orderBy("rating", "review_id")
-
-
-# Each view's definition and the tables that it takes.
 VIEWS = {
-    "v_full_feedback": (v_full_feedback, ("reviews", "customers", "products")),
-    "v_top_rated_products": (v_top_rated_products, ("reviews", "products")),
-    "v_flagged_reviews": (v_flagged_reviews, ("reviews", "customers")),
-    "v_analysis_full": (v_analysis_full, ("reviews", "customers", "products")),
+    # Every review of a known customer, with customer, product and sentiment.
+    "v_full_feedback": f"SELECT *, {_SENTIMENT} AS sentiment_label FROM ({_FEEDBACK})",
+    # The same reviews with calendar fields, sentiment and complaint type.
+    "v_analysis_full": f"""
+        SELECT * EXCEPT (lowered), substring_index(string(review_date), '-', 2) AS review_month,
+               quarter(review_date) AS review_quarter, year(review_date) AS review_year,
+               {_SENTIMENT} AS sentiment, coalesce({_COMPLAINT_TYPES}) AS complaint_type
+        FROM (SELECT *, lower(comments) AS lowered FROM ({_FEEDBACK}))
+    """,
+    # The products whose exactly rounded average rating is positive, best first.
+    "v_top_rated_products": f"""
+        SELECT product_id, name, category, review_count, avg_rating
+        FROM feedback_products JOIN (
+            SELECT product_id, count(*) AS review_count,
+                   double(round(try_divide(sum(rating)::DECIMAL(20, 0), count(rating)), 2)) AS avg_rating
+            FROM feedback_reviews GROUP BY product_id
+        ) USING (product_id)
+        WHERE avg_rating >= {POSITIVE_FROM}
+        ORDER BY avg_rating DESC, product_id
+    """,
+    # Low-rated reviews with contact details for follow-up, worst first.
+    "v_flagged_reviews": f"""
+        SELECT {", ".join(FLAGGED_COLUMNS)}
+        FROM feedback_reviews
+        JOIN (SELECT customer_id, name AS customer_name, email FROM feedback_customers) USING (customer_id)
+        WHERE rating <= {NEGATIVE_UP_TO}
+        ORDER BY rating, review_id
+    """,
 }
 
 
-def register_view(name: str, read: Callable[[str], DataFrame]) -> DataFrame:
+def define_view(spark: SparkSession, name: str) -> DataFrame:
+    """Make one view queryable by its name, over whatever the base views stand for, and return it."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {VIEWS[name]}")
+    return spark.table(name)
+
+
+def register_view(spark: SparkSession, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
     """Make one view queryable by its name, over the tables that ``read`` returns, and return it."""
-    define, tables = VIEWS[name]
-    view = define(*map(read, tables))
-    view.createOrReplaceTempView(name)
-    return view.sparkSession.table(name)
+    point_base_views(spark, read)
+    return define_view(spark, name)

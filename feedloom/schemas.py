@@ -74,6 +74,23 @@ TABLE_SCHEMAS = {
     ),
 }
 
+# Web and external records that wait for their customer; ``held_in`` orders the imports that held them.
+HELD_RECORDS = "held_records"
+
+# The tables that a store gives a fixed shape, and that are empty until they are written.
+STORE_SCHEMAS = TABLE_SCHEMAS | {
+    HELD_RECORDS: _schema(
+        source=_TEXT,
+        held_in=_ID,
+        file_id=_ID,
+        record_number=_ID,
+        customer_id=_ID,
+        rating=ByteType(),
+        comments=_TEXT,
+        payload=_TEXT,
+    )
+}
+
 # Values for columns that a writer leaves out.
 COLUMN_DEFAULTS = {"reviews": {"source": SURVEY}}
 

@@ -2,8 +2,8 @@
 
 Spark writes every batch of rows to a new folder. A small numbered file then lists the folders that
 make up each table, and readers follow the newest list. So a job that stops midway has changed
-nothing, and no table is ever overwritten while it is being read. Jobs of one application may
-run side by side if they write different tables.
+nothing, and no table is ever overwritten while it is being read. Of two jobs that change a store
+at the same time, the slower one fails.
 """
 
 import json
@@ -18,32 +18,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.execution import new_folder, scratch_scope
+from feedloom.execution import estimated_bytes, new_folder, scratch_scope
 from feedloom.filesystem import FileSystem
-from feedloom.schemas import COLUMN_DEFAULTS, TABLE_SCHEMAS
+from feedloom.schemas import COLUMN_DEFAULTS, CORE_TABLES, STORE_SCHEMAS
 from feedloom.sources.tables import table_path
 
 _PART_PREFIX = "rows-"
 _PUBLISHING = threading.Lock()
 
+# The session setting that names the store, if any, which the base views stand for.
+_SHOWN_STORE = "feedloom.views.store"
+
+# Upserted rows are merged into their table once they are this large and a quarter of its size.
+_MIN_MERGE_BYTES = 8 * 1024 * 1024
+
 
 class ConflictingChange(Exception):
-    """Another job changed the same table first. Nothing of this job was stored, so it can be run again."""
+    """Another job changed the store first. Nothing of this job was stored, so it can be run again."""
+
+
+def point_base_views(spark: SparkSession, read: Callable[[str], DataFrame], store_location: str = "") -> None:
+    """Let the session's views ``feedback_customers``, ``feedback_products`` and ``feedback_reviews`` show ``read``.
+
+    Given a ``store_location``, they move on with every change that the session makes to that store.
+    """
+    for name in CORE_TABLES:
+        read(name).createOrReplaceTempView(f"feedback_{name}")
+    spark.conf.set(_SHOWN_STORE, store_location)
 
 
-def _merge(base: dict, ours: dict, theirs: dict) -> dict:
-    """Their entries, overlaid with those that we have changed since ``base``."""
-    changed = {name: entry for name, entry in ours.items() if entry != base.get(name)}
-    if contested := [name for name in changed if theirs.get(name) != base.get(name)]:
-        raise ConflictingChange(", ".join(contested))
-    return theirs | changed
+def _upserts_of(name: str) -> str:
+    return f"{name}_upserts"
 
 
 def _conform(name: str, rows: DataFrame) -> DataFrame:
     """Give rows a declared table's columns and types. Further columns stay, to record their lineage."""
-    if name not in TABLE_SCHEMAS:
+    if name not in STORE_SCHEMAS:
         return rows
-    declared, defaults, given = TABLE_SCHEMAS[name], COLUMN_DEFAULTS.get(name, {}), rows.columns
+    declared, defaults, given = STORE_SCHEMAS[name], COLUMN_DEFAULTS.get(name, {}), rows.columns
     values = {
         field: F.col(field.name) if field.name in given else F.lit(defaults.get(field.name))
         for field in declared
@@ -69,15 +81,15 @@ class Snapshot:
     def _schema(self, name: str) -> StructType:
         if name in self.tables:
             return StructType.fromJson(self.tables[name]["schema"])
-        if name in TABLE_SCHEMAS:
-            return TABLE_SCHEMAS[name]
+        if name in STORE_SCHEMAS:
+            return STORE_SCHEMAS[name]
         raise KeyError(f"The store has no table {name!r}")
 
     def _folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self.tables else []
 
     def _scan(self, name: str, folders: list[str], lineage: bool = True) -> DataFrame:
-        schema = self._schema(name) if lineage or name not in TABLE_SCHEMAS else TABLE_SCHEMAS[name]
+        schema = self._schema(name) if lineage or name not in STORE_SCHEMAS else STORE_SCHEMAS[name]
         if folders:
             return self.spark.read.schema(schema).parquet(*folders)
         return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -87,7 +99,14 @@ class Snapshot:
 
         With ``lineage`` it includes the extra columns in which jobs noted where rows came from.
         """
-        return self._scan(name, self._folders(name), lineage)
+        rows = self._scan(name, self._folders(name), lineage)
+        if (upserts := _upserts_of(name)) not in self.tables:
+            return rows
+        key, pending = rows.columns[0], self.read(upserts)
+        values = F.struct(*(column for column in rows.columns if column in pending.columns))
+        latest = pending.groupBy(key).agg(F.max_by(values, "version").alias("row")).select("row.*")
+        unchanged = rows.join(pending.select(key).distinct(), key, "left_anti")
+        return unchanged.unionByName(latest, allowMissingColumns=True)
 
     def written_since(self, earlier: "Snapshot", name: str) -> DataFrame:
         """The rows of a table that were written after ``earlier``, with their lineage."""
@@ -126,11 +145,11 @@ class Change(Snapshot):
     def create(self, name: str) -> None:
         """Create a declared table, empty, unless it exists."""
         if name not in self.tables:
-            self._list(name, TABLE_SCHEMAS[name], [])
+            self._list(name, STORE_SCHEMAS[name], [])
 
     def attach(self, name: str, path: str) -> None:
         """Let existing Parquet data serve as a declared table. It is neither copied nor ever changed."""
-        self._list(name, TABLE_SCHEMAS[name], [FileSystem(self.spark, path).absolute(path)])
+        self._list(name, STORE_SCHEMAS[name], [FileSystem(self.spark, path).absolute(path)])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
@@ -145,8 +164,22 @@ class Change(Snapshot):
         """Make ``rows`` the whole table and return them as written. They may derive from the table."""
         folder, schema = self._write(name, rows)
         self._list(name, schema, [folder])
+        self.tables.pop(_upserts_of(name), None)
         return self._scan(name, [folder])
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Add rows that supersede any with the same value in the table's first column; once per change.
+
+        Only ``rows`` are written. Readers lay them over the table until enough have gathered to merge.
+        """
+        if name not in self.tables:
+            self.replace(name, rows)
+            return
+        self.append(_upserts_of(name), _conform(name, rows).withColumn("version", F.lit(self.version)))
+        table_bytes = estimated_bytes(self._scan(name, self._folders(name)))
+        if estimated_bytes(self.read(_upserts_of(name))) > max(_MIN_MERGE_BYTES, table_bytes / 4):
+            self.replace(name, self.read(name, lineage=True))
+
     def compact(self, name: str, small_bytes: int) -> None:
         """Merge a table's latest appends, as far back as each is smaller than ``small_bytes``."""
         kept, small = list(self._folders(name)), []
@@ -170,7 +203,6 @@ class Store:
         self._files = FileSystem(spark, str(location))
         self.location = self._files.absolute(str(location))
         self._last_seen = 0
-        self._followers: dict[str, Callable[[Snapshot], object]] = {}
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, *names: str) -> Self:
@@ -195,9 +227,9 @@ class Store:
         self._last_seen = version
         return version
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The store as it is now, or as it was at ``version``."""
-        version = self._newest_version() if version is None else version
+    def snapshot(self) -> Snapshot:
+        """The store as it is now."""
+        version = self._newest_version()
         if version == 0:
             return Snapshot(self.spark, 0, {}, {})
         return Snapshot(self.spark, version, **json.loads(self._files.read_text(self._version_file(version))))
@@ -218,22 +250,16 @@ class Store:
         with scratch_scope(self.spark):
             yield change
         if (change.tables, change.marks) != (base.tables, base.marks):
-            self._publish(base, change)
+            self._publish(change)
 
-    def _publish(self, base: Snapshot, change: Change) -> None:
+    def _publish(self, change: Change) -> None:
+        contents = json.dumps({"tables": change.tables, "marks": change.marks})
         with _PUBLISHING:
-            newest = self.snapshot()
-            tables = _merge(base.tables, change.tables, newest.tables)
-            marks = _merge(base.marks, change.marks, newest.marks)
-            contents = json.dumps({"tables": tables, "marks": marks})
-            self._files.publish_text(self._version_file(newest.version + 1), contents)
-        for follower in self._followers.values():
-            follower(self.snapshot())
-
-    def follow(self, name: str, follower: Callable[[Snapshot], object]) -> None:
-        """Call ``follower`` now and after every change made through this object."""
-        self._followers[name] = follower
-        follower(self.snapshot())
+            if self._newest_version() != change.version:
+                raise ConflictingChange(self.location)
+            self._files.publish_text(self._version_file(change.version + 1), contents)
+            if self.spark.conf.get(_SHOWN_STORE, None) == self.location:
+                point_base_views(self.spark, change.read, self.location)
 
     def unused_folders(self) -> list[str]:
         """Data of replaced tables and of stopped jobs. It may be deleted while no job is running."""

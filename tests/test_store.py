@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from feedloom.execution import concurrently, materialize, scratch_scope, shared_folder
-from feedloom.plans.maintenance import compact
+from feedloom.execution import concurrently, materialize, materialize_alone, scratch_scope, shared_folder
+from feedloom.plans.maintenance import compact, delete_customers
 from feedloom.plans.setup import create_feedback_store, register_views
+from feedloom.reports.views import VIEWS
 from feedloom.sources.store import ConflictingChange, Store
-from tests.support import frame, rows_of, store_with
+from tests.support import assert_same_rows, frame, rows_of, store_with
 
 ANN, BOB = (1, "Ann", "ann@shop.example", "North"), (2, "Bob", "bob@shop.example", None)
 
@@ -29,28 +30,26 @@ def test_a_change_that_stops_leaves_the_tables_as_they_were(spark, tmp_path):
 
 def test_the_slower_of_two_writers_fails_and_loses_nothing_of_the_other(spark, tmp_path):
     store = store_with(spark, tmp_path, customers=[])
-    with pytest.raises(ConflictingChange, match="customers"), store.change() as slow:
+    with pytest.raises(ConflictingChange), store.change() as slow:
         slow.append("customers", frame(spark, "customers", [ANN]))
         with Store(spark, store.location).change() as fast:
             fast.append("customers", frame(spark, "customers", [BOB]))
     assert rows_of(store.read("customers")) == [BOB]
 
 
-def test_writers_of_different_tables_both_succeed(spark, tmp_path):
-    store = store_with(spark, tmp_path)
-    with store.change() as slow:
-        slow.append("reviews", frame(spark, "reviews", [(1, 1)]))
-        with store.change() as fast:
-            fast.append("customers", frame(spark, "customers", [BOB]))
-    assert store.read("customers").count() == store.read("reviews").count() == 1
+def test_a_change_fails_if_a_table_that_it_read_was_changed_meanwhile(spark, tmp_path):
+    store = store_with(spark, tmp_path, customers=[ANN])
+    with pytest.raises(ConflictingChange), store.change() as slow:
+        slow.append("reviews", slow.read("customers").selectExpr("1 review_id", "customer_id"))
+        delete_customers(store, frame(spark, "customer_requests", [(1, "delete", 1)]))
+    assert store.read("reviews").isEmpty()
 
 
-def test_a_fresh_handle_finds_the_newest_version_and_can_go_back(spark, tmp_path):
+def test_a_fresh_handle_finds_the_newest_version(spark, tmp_path):
     for number in range(1, 14):
         with Store(spark, str(tmp_path)).change() as change:
             change.marks["number"] = number
-        assert Store(spark, str(tmp_path)).snapshot().version == number
-    assert Store(spark, str(tmp_path)).snapshot(5).marks == {"number": 5}
+        assert Store(spark, str(tmp_path)).snapshot().marks == {"number": number}
 
 
 def test_a_review_without_a_source_is_a_survey_review(spark, tmp_path):
@@ -90,6 +89,45 @@ def test_views_follow_the_store(spark, tmp_path):
     assert rows_of(spark.sql("SELECT complaint_type FROM v_analysis_full")) == [("slow",)]
 
 
+def test_views_show_a_change_made_through_another_handle(spark, tmp_path):
+    reviews = [(1, 1, 1, 5), (2, 1, 2, 1)]
+    store = store_with(spark, tmp_path, customers=[ANN], products=[(1, "Kettle")], reviews=reviews)
+    register_views(store)
+    assert all(spark.table(name).count() for name in VIEWS)
+    delete_customers(Store(spark, store.location), frame(spark, "customer_requests", [(1, "delete", 1)]))
+    store_with(spark, tmp_path / "unrelated", customers=[ANN], reviews=reviews)
+    assert not any(spark.table(name).count() for name in VIEWS)
+
+
+def test_neither_defining_views_nor_a_commit_reads_any_data(spark, as_if_large, tmp_path):
+    store, context = store_with(spark, tmp_path, customers=[ANN], reviews=[(1, 1)]), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "views")
+    register_views(store)
+    with store.change() as change:
+        change.marks["touched"] = True
+    spark.range(1).collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("views")) == 1
+
+
+def test_upserted_rows_supersede_stored_ones_until_the_table_is_replaced(spark, tmp_path):
+    store = store_with(spark, tmp_path, customers=[ANN, BOB])
+    for name in ("Anna", "Annie"):
+        with store.change() as change:
+            change.upsert("customers", frame(spark, "customers", [(1, name), (3, name)]))
+    compact(store)
+    assert_same_rows(rows_of(store.read("customers"), "customer_id", "name"), [(1, "Annie"), (2, "Bob"), (3, "Annie")])
+    delete_customers(store, frame(spark, "customer_requests", [(1, "delete", 1)]))
+    assert_same_rows(rows_of(store.read("customers"), "name"), [("Bob",), ("Annie",)])
+
+
+def test_a_result_can_outlive_the_tables_it_was_made_from(spark):
+    steps = []
+    result = materialize_alone(spark, lambda: steps.append(materialize(spark.range(3))) or steps[0])
+    assert result.count() == 3 and not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+
+
 def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
     def first_file(rows):
         return Path(urlparse(materialize(rows).inputFiles()[0]).path)
