@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.catalog import ready_made_queries
-from feedloom.plans import imports, integration, maintenance, publishing, setup
+from feedloom.plans import imports, integration, maintenance, publishing, repair, retries, setup
 from feedloom.schemas import SOURCES, STAGING_TABLES, SURVEY, TABLE_SCHEMAS, WEB
 from feedloom.session import build_session
 from feedloom.sources.large_files import split_csv_files, split_json_lines
@@ -42,6 +42,11 @@ def _import(spark: SparkSession, options: Options) -> DataFrame | None:
     return after.written_since(before, "import_stats") if after.version > before.version else None
 
 
+def _retry(spark: SparkSession, options: Options) -> DataFrame:
+    """Load the held records whose customers have become known, and show the counts."""
+    return retries.retry_held_records(Store(spark, options.store), options.load_date).groupBy("source", "outcome").count()
+
+
 def _watch(spark: SparkSession, options: Options) -> None:
     """Import file tables as they arrive in inbox folders, resuming where the last run stopped."""
     inboxes = {source: getattr(options, source) for source in SOURCES if getattr(options, source)}
@@ -70,6 +75,16 @@ def _clean(spark: SparkSession, options: Options) -> None:
     maintenance.clean_tables(Store(spark, options.store))
 
 
+def _repair(spark: SparkSession, options: Options) -> DataFrame:
+    """Make the tables keep their constraints, quarantine what cannot, and show the counts."""
+    return repair.repair_store(Store(spark, options.store)).groupBy("table_name", "outcome").count()
+
+
+def _unify(spark: SparkSession, options: Options) -> None:
+    """Give each category and source one spelling, and save the reports that group by them."""
+    print(*maintenance.unify_categories_and_sources(Store(spark, options.store)), sep="\n")
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge small appends, and list the folders that no table uses any more."""
     store = Store(spark, options.store)
@@ -101,9 +116,13 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 
 
+def _add_load_date(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
+
+
 def _add_job_options(parser: argparse.ArgumentParser, default: Callable, others: dict[str, Callable]) -> None:
     """Add the load date, and flags that each choose another job than the default."""
-    parser.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    _add_load_date(parser)
     parser.set_defaults(job=default)
     choice = parser.add_mutually_exclusive_group()
     for flag, job in others.items():
@@ -137,8 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_setup, "store", "catalogue")
     importer = command(_import, "store")
     _add_feed_options(importer)
-    other_imports = {"--lenient": imports.ingest_lenient, "--resumable": imports.ingest_resumable}
+    other_imports = {
+        "--lenient": imports.ingest_lenient,
+        "--resumable": imports.ingest_resumable,
+        "--hold": imports.ingest_holding,
+    }
     _add_job_options(importer, imports.ingest_strict, other_imports)
+    _add_load_date(command(_retry, "store"))
     watcher = command(_watch, "store", *(f"--{source}" for source in SOURCES))
     watcher.add_argument("--every", help='such as "10 minutes"; without it, stop when nothing is waiting')
     command(_stage, "store", "survey")
@@ -147,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     append_only = {"--append-only": integration.integrate_all_sources}
     _add_job_options(integrator, integration.integrate_staged_feedback, append_only)
     command(_clean, "store")
+    command(_repair, "store")
+    command(_unify, "store")
     command(_compact, "store")
     command(_publish, "store", "reports")
     command(_sql, "store", "statement")

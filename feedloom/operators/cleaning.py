@@ -1,9 +1,9 @@
 """Repair values in the stored tables. Each step keeps every row, and a second run changes nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.ratings import clamp
+from feedloom.functions.ratings import clamp, on_scale
 from feedloom.functions.text import fold
 from feedloom.operators.joins import lookup
 
@@ -30,6 +30,11 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
     return trim_comments(clamp_ratings(reviews))
 
 
+def needs_cleaning() -> Column:
+    """True for a review that ``clean_reviews`` would change."""
+    return ~on_scale(F.col("rating")) | (F.col("comments") != F.trim("comments"))
+
+
 def unify_spelling(rows: DataFrame, column: str, row_id: str) -> DataFrame:
     """Give labels that differ only in case or accents their commonest spelling.
 

@@ -15,6 +15,7 @@ from feedloom.operators.joins import flag_unknown, lookup
 from feedloom.operators.staging import REVIEW_FIELDS, Products, conform_reviews
 from feedloom.operators.validation import (
     RECORD_ID,
+    UNKNOWN_CUSTOMER,
     check_feed,
     is_record,
     is_valid,
@@ -87,6 +88,12 @@ def new_reviews(
     return dedupe_reviews(accepted, stored_keys, RECORD_ID, keys_like=screening.parsed)
 
 
+def records_to_hold(screening: Screening) -> DataFrame:
+    """The web and external records whose only fault is that their customer is unknown."""
+    waiting = screening.decided.where((F.col("source") != SURVEY) & (F.col("broken_rules") == UNKNOWN_CUSTOMER))
+    return waiting.select("source", *RECORD_ID, "customer_id", "rating", "comments", F.col("context").alias("payload"))
+
+
 def import_stats(screening: Screening, rejects: DataFrame, added: DataFrame) -> DataFrame:
     """Per source: the records read, and how many were added, rejected and skipped as duplicates."""
     counted = {

@@ -4,25 +4,28 @@ Working these out means reading whole tables, so the store remembers them togeth
 A later load reads only the rows appended since, by whatever job, unless the table was rewritten.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.operators.duplicates import review_keys
+from feedloom.execution import concurrently
+from feedloom.operators.duplicates import REVIEW_KEY, dedupe_reviews, review_keys
+from feedloom.schemas import PRIMARY_KEYS
 from feedloom.sources.store import Change
 
-KEY_INDEX = "review_keys"
+KEY_INDEX = "distinct_review_keys"
 
 
-def all_review_keys(change: Change) -> DataFrame:
-    """The key of every stored review, from the narrow table ``review_keys``, which this brings up to date."""
+def distinct_review_keys(change: Change) -> DataFrame:
+    """Each key of the stored reviews once, from a narrow table that this brings up to date."""
     indexed_up_to, end = change.marks.get(KEY_INDEX), change.bookmark("reviews")
     appended = change.appended_after("reviews", indexed_up_to)
     if appended is None:
-        change.replace(KEY_INDEX, review_keys(change.read("reviews")))
+        change.replace(KEY_INDEX, review_keys(change.read("reviews")).distinct().sortWithinPartitions(*REVIEW_KEY))
     elif indexed_up_to != end:
-        change.append(KEY_INDEX, review_keys(appended))
+        change.append(KEY_INDEX, review_keys(dedupe_reviews(appended, change.read(KEY_INDEX), ["review_id"])))
     change.marks[KEY_INDEX] = end
     return change.read(KEY_INDEX)
 
@@ -35,17 +38,45 @@ def review_keys_of(change: Change, sources: Collection[str]) -> DataFrame:
     imported_before = set(change.marks.get("imported_sources", []))
     change.marks["imported_sources"] = sorted(imported_before.union(sources))
     if KEY_INDEX in change.tables or imported_before.intersection(sources):
-        return all_review_keys(change)
+        return distinct_review_keys(change)
     return review_keys(change.read("reviews"), sources)
 
 
-def highest_id(change: Change, table: str, id_column: str) -> int:
-    """The highest id in a table, or 0 if it is empty."""
+def append_new_reviews(change: Change, reviews: DataFrame) -> DataFrame:
+    """Append reviews that repeat nothing, and with them their keys if the table of keys is up to date."""
+    if KEY_INDEX not in change.tables or change.marks[KEY_INDEX] != change.bookmark("reviews"):
+        return change.append("reviews", reviews)
+    written, _ = concurrently(
+        change.spark,
+        lambda: change.append("reviews", reviews),
+        lambda: change.append(KEY_INDEX, review_keys(reviews)),
+    )
+    change.marks[KEY_INDEX] = change.bookmark("reviews")
+    return written
+
+
+def highest_id(change: Change, table: str) -> int:
+    """The highest id in a core or staging table, or 0 if it is empty."""
     mark = f"highest_id/{table}"
     bookmark, known = change.marks.get(mark, (None, None))
     unread = change.appended_after(table, bookmark)
     if unread is None:
         unread, known = change.read(table), None
-    highest = unread.agg(F.greatest(F.max(id_column), F.lit(known))).first()[0]
+    highest = unread.agg(F.greatest(F.max(PRIMARY_KEYS.get(table, "id")), F.lit(known))).first()[0]
     change.marks[mark] = [change.bookmark(table), highest]
     return highest or 0
+
+
+@contextmanager
+def rows_unchanged(change: Change) -> Iterator[None]:
+    """Keep all that is remembered across a block that moves rows to other folders but alters none."""
+    counted = [table for table in change.tables if f"highest_id/{table}" in change.marks]
+    for table in counted:
+        highest_id(change, table)
+    if KEY_INDEX in change.tables:
+        distinct_review_keys(change)
+    yield
+    for table in counted:
+        change.marks[f"highest_id/{table}"][0] = change.bookmark(table)
+    if KEY_INDEX in change.tables:
+        change.marks[KEY_INDEX] = change.bookmark("reviews")

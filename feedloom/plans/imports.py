@@ -12,23 +12,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.execution import concurrently, union_all
+from feedloom.execution import concurrently, materialize, union_all
 from feedloom.operators.duplicates import review_keys
-from feedloom.operators.numbering import assign_ids
+from feedloom.operators.joins import lookup
+from feedloom.operators.numbering import assign_ids, with_offsets
 from feedloom.operators.screening import (
     archive_web_payloads,
     import_stats,
     new_reviews,
+    records_to_hold,
     screen_feeds,
     stage_external_rows,
 )
 from feedloom.operators.staging import Products, load_order
 from feedloom.operators.validation import RECORD_ID, rejected_records
-from feedloom.plans.history import all_review_keys, highest_id, review_keys_of
+from feedloom.plans.history import append_new_reviews, distinct_review_keys, highest_id, review_keys_of
 from feedloom.plans.setup import create_tables
 from feedloom.reports.audits import load_summary
-from feedloom.schemas import EXTERNAL, SOURCE_PRODUCTS, SOURCES, STAGING_TABLES, SURVEY, WEB
+from feedloom.schemas import EXTERNAL, HELD_RECORDS, SOURCE_PRODUCTS, SOURCES, STAGING_TABLES, SURVEY, WEB
 from feedloom.sources.files import Files, as_file_table
+from feedloom.sources.large_files import split_csv_files, split_json_lines
 from feedloom.sources.store import Change, Store
 from feedloom.sources.survey_csv import bulk_load_csv
 
@@ -48,18 +51,21 @@ def _file_tables(spark: SparkSession, feeds: Mapping[str, Files]) -> dict[str, D
     return {source: as_file_table(spark, files) for source, files in feeds.items()}
 
 
-def _append_staging_copies(change: Change, source: str, added: DataFrame) -> None:
-    """A source's review ids are consecutive, so shifting them continues the staging table's ids."""
+def append_staging_copies(change: Change, source: str, added: DataFrame) -> None:
+    """Keep a copy of each of a source's added reviews in its staging table.
+
+    A source's review ids are consecutive, so shifting them continues the staging table's ids.
+    """
     table, copies = STAGING_TABLES[source], _STAGING_COPIES[source](added)
     place = F.col("review_id") - copies.agg(F.min("review_id")).scalar()
-    first_id = highest_id(change, table, "id") + 1
+    first_id = highest_id(change, table) + 1
     change.append(table, copies.withColumn("id", place + first_id))
 
 
-def log_summary(change: Change, keys: DataFrame | None = None) -> DataFrame:
-    """Log and return the state of the core tables; given the reviews' ``keys``, with duplicates counted."""
+def log_summary(change: Change, distinct_keys: DataFrame | None = None) -> DataFrame:
+    """Log and return the state of the core tables; given the reviews' keys, with duplicates counted."""
     tables = map(change.read, ("reviews", "customers", "products"))
-    return change.log("load_summary", load_summary(*tables, keys))
+    return change.log("load_summary", load_summary(*tables, distinct_keys))
 
 
 def load_feeds(
@@ -71,19 +77,21 @@ def load_feeds(
     in_turn: bool = False,
     products: Products = SOURCE_PRODUCTS,
     summarize: bool = False,
+    hold: bool = False,
 ) -> ImportResult:
     """Write one import of any of the feeds into ``change``.
 
     ``strict`` and ``in_turn`` are as for ``screen_feeds``. With ``summarize``, the state of the tables
-    afterwards is logged; only a strict import counts duplicates for that.
+    afterwards is logged; only a strict import counts duplicates for that. With ``hold``, records that
+    are rejected only for an unknown customer are also kept for ``retry_held_records``.
     """
     create_tables(change)
     feeds, count_duplicates = _file_tables(change.spark, feeds), strict and summarize
     screening, stored_keys, last_id = concurrently(
         change.spark,
         lambda: screen_feeds(feeds, change.read("customers"), strict, in_turn),
-        lambda: all_review_keys(change) if count_duplicates else review_keys_of(change, feeds),
-        lambda: highest_id(change, "reviews", "review_id"),
+        lambda: distinct_review_keys(change) if count_duplicates else review_keys_of(change, feeds),
+        lambda: highest_id(change, "reviews"),
     )
 
     def number_reviews() -> DataFrame:
@@ -95,21 +103,23 @@ def load_feeds(
             change.append("customers", screening.new_customers.drop("position"))
 
     def log_rejects() -> DataFrame:
+        if hold:
+            change.append(HELD_RECORDS, records_to_hold(screening).withColumn("held_in", F.lit(change.version)))
         return change.log("rejects", rejected_records(screening.decided))
 
     added, _, rejects = concurrently(change.spark, number_reviews, append_customers, log_rejects)
 
     def append_reviews() -> DataFrame:
-        written = change.append("reviews", added.drop("payload"))
+        written = append_new_reviews(change, added.drop("payload"))
         if summarize:
-            log_summary(change, stored_keys.unionByName(review_keys(written)) if count_duplicates else None)
+            log_summary(change, distinct_review_keys(change) if count_duplicates else None)
         return written
 
     written, stats, *_ = concurrently(
         change.spark,
         append_reviews,
         lambda: change.log("import_stats", import_stats(screening, rejects, added)),
-        *(partial(_append_staging_copies, change, source, added) for source in feeds if source != SURVEY),
+        *(partial(append_staging_copies, change, source, added) for source in feeds if source != SURVEY),
     )
     return ImportResult(written, rejects, stats)
 
@@ -136,6 +146,26 @@ def ingest_lenient(
         return load_feeds(change, feeds, load_date, strict=False, products=products, summarize=True)
 
 
+def ingest_holding(store: Store, feeds: Mapping[str, Files], load_date: date) -> ImportResult:
+    """The validated import, which also holds the records of unknown customers for a later retry."""
+    with store.change() as change:
+        return load_feeds(change, feeds, load_date, summarize=True, hold=True)
+
+
+def ingest_large_exports(store: Store, survey_csv: str, web_json_lines: str, load_date: date) -> ImportResult:
+    """The validated import of a CSV file and a JSON Lines file of any size, each read by many tasks.
+
+    Every JSON line is a record, and a bad or empty one costs only itself.
+    """
+    with store.change() as change:
+        survey, web = concurrently(
+            store.spark,
+            lambda: split_csv_files(store.spark, survey_csv),
+            lambda: split_json_lines(store.spark, web_json_lines, skip_empty_lines=False),
+        )
+        return load_feeds(change, {SURVEY: survey, WEB: web}, load_date)
+
+
 def _delivery_id(feeds: Mapping[str, DataFrame]) -> str:
     """A value that changes if any file's source, id or text does."""
     files = union_all(table.withColumn("source", F.lit(source)) for source, table in feeds.items())
@@ -173,5 +203,9 @@ def preview_import(store: Store, feeds: Mapping[str, Files], load_date: date) ->
 def stage_survey_files(store: Store, files: Files) -> DataFrame:
     """Bulk-load survey files, unchecked, as the store's ``temp_survey`` table for the integration jobs."""
     with store.change() as change:
-        rows = assign_ids(bulk_load_csv(store.spark, files), "id", RECORD_ID)
+        records = materialize(bulk_load_csv(store.spark, files))
+        offsets = with_offsets(records.groupBy("file_id").count(), "count", ["file_id"]).drop("count")
+        placed = lookup(records, offsets, "file_id", row_id="record_number")
+        # A file's first record has the number 2.
+        rows = placed.withColumn("id", F.col("offset") + F.col("record_number") - 1).drop("offset")
         return change.replace(STAGING_TABLES[SURVEY], rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import concurrently, materialize, union_all
 from feedloom.functions.ratings import clamp, on_scale
-from feedloom.operators.cleaning import clean_reviews, fill_unknown_region
+from feedloom.operators.cleaning import clean_reviews, fill_unknown_region, needs_cleaning
 from feedloom.operators.customers import insert_new_customers, upsert_customers
 from feedloom.operators.joins import flag_unknown
 from feedloom.operators.numbering import assign_ids
@@ -70,23 +70,30 @@ def merged_customers(change: Change, temp_survey: DataFrame) -> DataFrame:
 def _numbered_reviews(change: Change, staged: DataFrame, *objections: Column) -> DataFrame:
     """Quarantine staged rows that lack a customer id or meet an objection; give the others review ids.
 
-    A rating too large for the table is stored as the nearest that fits, and in full as ``staged_rating``.
+    A rating too large for the table is stored as the nearest that fits, and in full as ``staged_rating``;
+    each such review is logged in ``adjusted_ratings``.
     """
     reason = F.concat_ws("; ", F.when(F.col("customer_id").isNull(), "no customer_id"), *objections)
     set_aside = F.col("reason") != ""
     decided = staged.withColumn("reason", reason).withColumn("content", F.when(set_aside, F.col("content")))
     # Sorting the rows set aside to the end keeps the ids of the others consecutive.
     order = [set_aside, load_order(), "staged_id"]
-    numbered = assign_ids(decided, "review_id", order, highest_id(change, "reviews", "review_id"))
+    numbered = assign_ids(decided, "review_id", order, highest_id(change, "reviews"))
     quarantined = numbered.where(set_aside).select(
         "origin", F.col("staged_id").alias("origin_id"), F.lit("reviews").alias("target"), "reason", "content"
     )
-    change.log("quarantine", quarantined)
-    return (
+    reviews = (
         numbered.where(~set_aside)
         .select("review_id", *REVIEW_FIELDS, "origin", "staged_id", F.col("rating").alias("staged_rating"))
         .withColumn("rating", clamp(F.col("rating"), *_TINYINT_RANGE))
     )
+    adjusted = reviews.where(F.col("rating") != F.col("staged_rating")).select(
+        "review_id", "origin", "staged_id", "staged_rating", F.col("rating").alias("stored_rating")
+    )
+    concurrently(
+        change.spark, lambda: change.log("quarantine", quarantined), lambda: change.log("adjusted_ratings", adjusted)
+    )
+    return reviews
 
 
 def _flag_unknown_customers(staged: DataFrame, change: Change) -> DataFrame:
@@ -153,11 +160,15 @@ def integrate_staged_feedback(
         def replace_customers() -> None:
             change.replace("customers", fill_unknown_region(merged_customers(change, staging[SURVEY])))
 
+        def clean_stored_reviews() -> None:
+            if not stored.where(needs_cleaning()).isEmpty():
+                change.replace("reviews", clean_reviews(stored))
+
         stored = change.read("reviews", lineage=True)
         web, *_ = concurrently(
             store.spark,
             lambda: first_time_web_customers(_parsed_payloads(staging[WEB], load_date), stored),
-            lambda: change.replace("reviews", clean_reviews(stored)),
+            clean_stored_reviews,
             replace_customers,
         )
         others = staged_reviews({source: staging[source] for source in (SURVEY, EXTERNAL)}, load_date)

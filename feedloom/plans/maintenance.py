@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from feedloom.execution import concurrently
 from feedloom.operators import cascades, cleaning, duplicates
 from feedloom.operators.renumbering import renumber_at_once, renumber_in_order
+from feedloom.plans.history import rows_unchanged
+from feedloom.plans.publishing import LABEL_REPORTS, write_reports
 from feedloom.schemas import PRIMARY_KEYS
 from feedloom.sources.store import Change, Store
 
@@ -35,6 +37,20 @@ def remove_duplicate_reviews(store: Store) -> None:
         change.replace("reviews", duplicates.remove_duplicate_reviews(change.read("reviews", lineage=True)))
 
 
+def unify_categories_and_sources(store: Store) -> dict[str, DataFrame]:
+    """Give each category and source its commonest spelling, and return the reports that group by them.
+
+    The tables and the reports are saved in one change.
+    """
+    with store.change() as change:
+        unified = {
+            name: cleaning.unify_spelling(change.read(name, lineage=True), column, PRIMARY_KEYS[name])
+            for name, column in (("products", "category"), ("reviews", "source"))
+        }
+        _replace_all(change, unified)
+        return write_reports(change, change, LABEL_REPORTS)
+
+
 def _delete(store: Store, name: str, cascade: Callable, requests: DataFrame) -> None:
     with store.change() as change:
         parent, reviews = cascade(change.read(name), change.read("reviews", lineage=True), requests)
@@ -75,5 +91,5 @@ def rekey_products(store: Store, requests: DataFrame) -> None:
 
 def compact(store: Store, small_bytes: int = 128 * 1024 * 1024) -> None:
     """Merge the many small appends that streams leave in each table. The bulk of a table is not rewritten."""
-    with store.change() as change:
+    with store.change() as change, rows_unchanged(change):
         concurrently(store.spark, *(partial(change.compact, name, small_bytes) for name in change.tables))

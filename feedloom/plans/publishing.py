@@ -38,6 +38,12 @@ INTEGRATION_REPORTS: Reports = {
     products.top_performing_products: ("products",),
 }
 
+LABEL_REPORTS: Reports = {
+    complaints.complaints_by_category: ("products",),
+    products.category_satisfaction: ("products",),
+    trends.monthly_trend_by_source: (),
+}
+
 
 def write_reports(state: Snapshot, output: Change, reports: Reports) -> dict[str, DataFrame]:
     """Replace each report's table in ``output`` with its result over ``state``; return them as written."""

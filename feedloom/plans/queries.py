@@ -23,6 +23,8 @@ from feedloom.plans import (
     maintenance,
     publishing,
     recovery,
+    repair,
+    retries,
     setup,
     summaries,
 )
@@ -132,6 +134,15 @@ def load_external(spark: SparkSession, data_dir: str, load_date: date = DEFAULT_
     return added
 
 
+def retry_rejected_records(spark: SparkSession, data_dir: str, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Import web and external files ahead of the survey, then retry the records that lacked their customer."""
+    store = Store.over(spark, data_dir, "customers", "reviews")
+    with store.change() as change:
+        imports.load_feeds(change, read_feeds(spark, data_dir, WEB, EXTERNAL), load_date, hold=True)
+    imports.import_feed(store, SURVEY, read_table(spark, data_dir, FILE_TABLES[SURVEY]), load_date)
+    return retries.retry_held_records(store, load_date)
+
+
 def archive_web_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the web files, and return the payloads archived for the added reviews."""
     store, _ = _import_feed(spark, data_dir, WEB, DEFAULT_LOAD_DATE)
@@ -153,7 +164,7 @@ def import_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log row counts, orphans, possible duplicates and the labelled rating distribution."""
     with Store.over(spark, data_dir, *CORE_TABLES).change() as change:
-        return imports.log_summary(change, review_keys(change.read("reviews")))
+        return imports.log_summary(change, review_keys(change.read("reviews")).distinct())
 
 
 def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +242,8 @@ def dedupe_staged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_staged(promoted: DataFrame, id_column: str) -> DataFrame:
-    return promoted.withColumn("rating", F.col("staged_rating")).select(id_column, *REVIEW_FIELDS)
+    ratings = {"rating": F.col("staged_rating"), "stored_rating": F.col("rating")}
+    return promoted.withColumns(ratings).select(id_column, *REVIEW_FIELDS, "stored_rating")
 
 
 def promote_survey_and_external(
@@ -296,6 +308,21 @@ def remove_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("reviews")
 
 
+def repair_feedback_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the core tables keep their constraints, and say what became of each row."""
+    return repair.repair_store(Store.over(spark, data_dir, *CORE_TABLES))
+
+
+def unify_categories_and_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each category and source one spelling, and return the rows of the reports that group by them."""
+    reports = maintenance.unify_categories_and_sources(Store.over(spark, data_dir, "products", "reviews"))
+    names = {"category": "label", "source": "label", "total_reviews": "review_count"}
+    rows = union_all(report.withColumnsRenamed(names).withColumn("report", F.lit(name)) for name, report in reports.items())
+    return rows.select(
+        "report", "label", "month", "review_count", "avg_rating", "satisfaction_rate_pct", "total_complaint_mentions"
+    )
+
+
 def _ids_in(store: Store, parent: str, parent_row_id: str) -> DataFrame:
     """Every row of a table and of the reviews, with the id of that table which it now carries."""
     state = store.snapshot()

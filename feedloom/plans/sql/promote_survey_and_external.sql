@@ -7,6 +7,6 @@ WITH staged AS (
 )
 SELECT (SELECT coalesce(max(review_id), 0) FROM reviews) + row_number() OVER (ORDER BY product_id, id)
            AS review_id,
-       * EXCLUDE (id)
+       * EXCLUDE (id), if(rating > 127, 127, if(rating < -128, -128, rating))::TINYINT AS stored_rating
 FROM staged
 WHERE customer_id IS NOT NULL

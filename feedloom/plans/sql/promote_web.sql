@@ -14,7 +14,8 @@ WITH members AS (
     GROUP BY id
 )
 SELECT id AS staged_id, customer_id, 2::BIGINT AS product_id, rating, comments,
-       DATE '2024-06-15' AS review_date, 'web' AS source
+       DATE '2024-06-15' AS review_date, 'web' AS source,
+       if(rating > 127, 127, if(rating < -128, -128, rating))::TINYINT AS stored_rating
 FROM payloads
 ANTI JOIN (FROM reviews WHERE strip_accents(lower(source)) = 'web') USING (customer_id)
 WHERE customer_id IS NOT NULL

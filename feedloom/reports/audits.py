@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import union_all
 from feedloom.functions.ratings import on_scale, rating_label
-from feedloom.functions.text import fold, or_empty
+from feedloom.operators.customers import with_first_email_holder
 from feedloom.operators.duplicates import REVIEW_KEY, review_keys, with_review_key
 from feedloom.operators.joins import flag_unknown, lookup
 from feedloom.schemas import MAX_LENGTHS, PRIMARY_KEYS, REQUIRED_COLUMNS
@@ -65,12 +65,12 @@ def duplicates_by_concat_key(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _count_copies(keys: DataFrame) -> DataFrame:
-    groups, total = keys.groupBy(*REVIEW_KEY).count(), F.coalesce(F.sum("count"), F.lit(0))
-    return groups.agg(
+def _count_copies(reviews: DataFrame, distinct_keys: DataFrame) -> DataFrame:
+    total, distinct = F.sum("total_reviews"), F.sum("distinct_reviews")
+    return union_all(_sizes(total_reviews=reviews, distinct_reviews=distinct_keys)).agg(
         total.alias("total_reviews"),
-        F.count("*").alias("distinct_reviews"),
-        (total - F.count("*")).alias("possible_duplicates"),
+        distinct.alias("distinct_reviews"),
+        (total - distinct).alias("possible_duplicates"),
     )
 
 
@@ -79,7 +79,7 @@ def duplicates_by_tuple(reviews: DataFrame) -> DataFrame:
 
     Case and accents are ignored, and null is a value like any other.
     """
-    return _count_copies(review_keys(reviews))
+    return _count_copies(reviews, review_keys(reviews).distinct())
 
 
 def rating_distribution(reviews: DataFrame) -> DataFrame:
@@ -105,15 +105,15 @@ def integrity_audit(reviews: DataFrame, customers: DataFrame, products: DataFram
 
 
 def load_summary(
-    reviews: DataFrame, customers: DataFrame, products: DataFrame, keys: DataFrame | None = None
+    reviews: DataFrame, customers: DataFrame, products: DataFrame, distinct_keys: DataFrame | None = None
 ) -> DataFrame:
     """The state of the tables after a load, as rows of section, metric and value.
 
-    Duplicates are counted only if the ``keys`` of all reviews are given, as ``review_keys`` derives them.
+    Duplicates are counted only if ``distinct_keys`` is given, with each of the ``review_keys`` once.
     """
     integrity = [orphaned_reviews(reviews, customers)]
-    if keys is not None:
-        integrity.append(_count_copies(keys))
+    if distinct_keys is not None:
+        integrity.append(_count_copies(reviews, distinct_keys))
     rating = F.col("rating")
     named_rating = F.format_string(
         "%s (%s)", F.coalesce(rating.cast("string"), F.lit("None")), rating_label(rating)
@@ -144,18 +144,6 @@ def _violations(table: str, rows: DataFrame, checked: DataFrame, **rules: Column
     return by_row.unionByName(by_key).select(F.lit(table).alias("table_name"), "row_id", "violation")
 
 
-def _with_first_email_holder(customers: DataFrame) -> DataFrame:
-    """Add ``first_holder``: the lowest id among the customers who share the email, if any do."""
-    keyed = customers.withColumn("email_key", fold("email"))
-    shared = (
-        customers.where(F.col("email").isNotNull())
-        .groupBy(or_empty(fold("email")).alias("email_key"))
-        .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-    )
-    return lookup(keyed, shared, "email_key", "left", row_id="customer_id")
-
-
 def constraint_violations(reviews: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row for each stored row and declared constraint that it breaks."""
     linked = reviews
@@ -166,7 +154,7 @@ def constraint_violations(reviews: DataFrame, customers: DataFrame, products: Da
     in_customers = _violations(
         "customers",
         customers,
-        _with_first_email_holder(customers),
+        with_first_email_holder(customers),
         duplicate_email=F.col("customer_id") > F.col("first_holder"),
     )
     in_reviews = _violations(

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedloom.cli import main
-from feedloom.plans import imports, integration, maintenance, publishing, summaries
+from feedloom.plans import imports, integration, maintenance, publishing, repair, retries, summaries
 from feedloom.plans.history import KEY_INDEX
 from feedloom.plans.recovery import FailingStore, Outage
 from feedloom.plans.setup import STORE_TABLES, create_feedback_store
 from feedloom.reports.audits import constraint_violations
-from feedloom.schemas import STAGING_TABLES
+from feedloom.reports.duplicates import duplicate_review_groups
+from feedloom.schemas import HELD_RECORDS, STAGING_TABLES
 from feedloom.sources.store import Store
 from tests.support import (
     LOAD_DATE,
@@ -134,12 +135,75 @@ def test_repeated_imports_see_reviews_that_other_jobs_added_or_removed(spark, co
     with copy.change() as change:
         change.append("reviews", frame(spark, "reviews", [(50, 1, 2, 3, "C", None, "Web")]))
     assert import_comments("a", "b", "c", "d") == ["d"]
-    assert copy.read(KEY_INDEX).count() == 12
+    assert copy.read(KEY_INDEX).count() == copy.read("reviews").count() == 13
     with copy.change() as change:
         change.replace("reviews", change.read("reviews").where("comments != 'a'"))
     assert import_comments("a", "b", "c", "d") == ["a"]
 
 
+def test_an_import_after_compaction_writes_only_its_own_keys(spark, copy):
+    def import_comment(comment):
+        feed = files(spark, json.dumps([{"customer_id": 1, "rating": 3, "comments": comment}]))
+        imports.ingest_strict(copy, {"web": feed}, LOAD_DATE)
+
+    import_comment("a")
+    with copy.change() as change:
+        change.append("reviews", frame(spark, "reviews", [(50, 1, 2, 3, "A", None, "Web")]))
+    maintenance.compact(copy)
+    compacted = copy.snapshot()
+    import_comment("b")
+    assert copy.snapshot().written_since(compacted, KEY_INDEX).count() == 1
+    assert rows_of(copy.snapshot().written_since(compacted, "reviews"), "review_id") == [(51,)]
+    summary = dict(rows_of(copy.snapshot().written_since(compacted, "load_summary"), "metric", "value"))
+    assert summary.items() >= {"total_reviews": 12, "possible_duplicates": 1}.items()
+
+
+def test_held_records_end_as_if_the_survey_had_come_first(spark, imported, folders, tmp_path):
+    store = store_with(spark, tmp_path, products=CATALOGUE)
+    stranger = files(spark, json.dumps([{"customer_id": 77, "rating": 3, "comments": "Hello"}, PAYLOADS[0]]))
+    imports.ingest_holding(store, {source: folders[source] for source in ("web", "external")}, LOAD_DATE)
+    imports.ingest_holding(store, {"web": stranger}, LOAD_DATE)
+    imports.import_feed(store, "survey", folders["survey"], LOAD_DATE)
+    outcomes = retries.retry_held_records(Store(spark, store.location), LOAD_DATE).groupBy("outcome").count()
+    assert dict(rows_of(outcomes)) == {"added": 6, "duplicate": 1, "waiting": 1}
+    assert rows_of(retries.retry_held_records(store, LOAD_DATE), "customer_id", "outcome") == [(77, "waiting")]
+    assert contents(store) == contents(imported) and store.read(HELD_RECORDS).count() == 1
+
+
+def test_large_exports_lose_only_their_bad_lines(spark, imported, tmp_path):
+    (tmp_path / "survey.csv").write_text(FEEDS["survey"], encoding="utf-8")
+    lines = [b"", b'{"customer_id": 1', b'{"comments": "\xff"}', *(json.dumps(payload).encode() for payload in PAYLOADS)]
+    (tmp_path / "web.jsonl").write_bytes(b"\n".join(lines))
+    store = store_with(spark, tmp_path)
+    result = imports.ingest_large_exports(store, str(tmp_path / "survey.csv"), str(tmp_path / "web.jsonl"), LOAD_DATE)
+    assert contents(store)["reviews"] == contents(imported)["reviews"][:6]
+    assert contents(store)["raw_web_feedback"] == contents(imported)["raw_web_feedback"]
+    assert sorted(rows_of(result.rejects.where("source = 'web'"), "record_number")) == [(1,), (2,), (3,)]
+
+
+def test_a_repair_quarantines_whole_rows_and_a_second_changes_nothing(spark, awkward_dir):
+    store = Store.over(spark, awkward_dir, "customers", "products", "reviews")
+    given = set(rows_of(store.read("reviews")))
+    set_aside = repair.repair_store(store).where("table_name = 'reviews' AND outcome = 'quarantined'").count()
+    quarantined = store.read("quarantined_reviews").drop("reason", "run_id", "logged_at")
+    assert len(given.intersection(rows_of(quarantined))) == set_aside > 0
+    assert set(rows_of(repair.repair_store(store), "outcome")) == {("kept",)}
+
+
+def test_tables_beyond_repair_are_left_as_they_were(spark, tmp_path):
+    store = store_with(spark, tmp_path, products=[(1, "Kettle"), (1, "Lamp")])
+    with pytest.raises(repair.BeyondRepair, match="duplicate_primary_key"):
+        repair.repair_store(store)
+    assert store.snapshot().version == 1
+
+
+def test_no_group_of_duplicates_is_left_after_removing_them(spark, awkward_dir):
+    store = Store.over(spark, awkward_dir, "reviews")
+    assert not duplicate_review_groups(store.read("reviews")).where("comments IS NULL").isEmpty()
+    maintenance.remove_duplicate_reviews(store)
+    assert duplicate_review_groups(store.read("reviews")).isEmpty()
+
+
 def test_a_lenient_import_keeps_blank_and_padded_details(spark, tmp_path):
     store = store_with(spark, tmp_path)
     feed = files(spark, f"{SURVEY_HEADER}\n1, Ada ,no address,,5,,2024-1-1\n2,Ben,b,r,6,x,2024-1-1")
@@ -203,6 +267,7 @@ def test_promoting_web_rows_again_adds_nothing(spark, tmp_path):
     added = integration.promote_web(store, payloads, LOAD_DATE)
     assert sorted(rows_of(added, "review_id", "rating", "staged_rating")) == [(41, 127, 300), (42, 127, 300)]
     assert rows_of(store.read("quarantine"), "origin_id", "content") == [(2, "[]")]
+    assert sorted(rows_of(store.read("adjusted_ratings"), "review_id", "staged_rating")) == [(41, 300), (42, 300)]
     assert integration.promote_web(store, payloads, LOAD_DATE).isEmpty()
 
 
@@ -268,6 +333,7 @@ def test_the_command_line_stages_integrates_and_watches(spark, folders, tmp_path
     main(["integrate", store, "--append-only"])
     main(["watch", store, "--web", str(tmp_path / "inbox")])
     main(["clean", store])
+    main(["--output", str(tmp_path / "retried"), "retry", store])
     main(["compact", store])
     status, *unused = capsys.readouterr().out.splitlines()
     assert status == "Integration complete"
