@@ -1,17 +1,26 @@
 """Read arriving Parquet files as a stream, and apply each batch to a store exactly once."""
 
-from collections.abc import Callable, Mapping
+import logging
+import math
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedloom.execution import union_all
+from feedloom.execution import estimated_bytes, materialize, scratch_scope, union_all
 from feedloom.filesystem import FileSystem
-from feedloom.schemas import FILE_TABLES, TABLE_SCHEMAS
+from feedloom.operators.staging import by_source
+from feedloom.schemas import FILE_TABLES, SOURCES, TABLE_SCHEMAS
 from feedloom.sources.store import Change, Store
 
+logger = logging.getLogger(__name__)
+
+_turns: dict[str, threading.Lock] = {}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -19,11 +28,12 @@ class Pace:
 
     ``every`` is a trigger interval such as ``"5 minutes"``; without it the stream works off what is
     waiting and stops. ``files_per_batch`` limits a batch to the oldest waiting files of each inbox.
-    Where order matters, set it only if the files were written in the order of the ids they hold.
+    Where order matters, a batch is stored in parts of about ``part_bytes``, in the order of its ids.
     """
 
     every: str | None = None
     files_per_batch: int | None = None
+    part_bytes: int = 64 * 1024**3
 
 
 def read_inbox(spark: SparkSession, path: str, table: str, pace: Pace) -> DataFrame:
@@ -48,10 +58,38 @@ def read_feed_inboxes(spark: SparkSession, inboxes: Mapping[str, str], pace: Pac
 
 
 def split_feeds(batch: DataFrame, inboxes: Mapping[str, str]) -> dict[str, DataFrame]:
-    """A batch of ``read_feed_inboxes`` as one file table per source."""
+    """A batch of ``read_feed_inboxes`` as one file table per source.
+
+    Materialize the batch first: no filter reaches its scans, so each table would read every inbox.
+    """
     return {source: batch.where(F.col("source") == source).drop("source") for source in inboxes}
 
 
+@contextmanager
+def _change_in_turn(store: Store) -> Iterator[Change]:
+    """The streams of one application that share a store wait for each other, and so do not conflict."""
+    with _turns.setdefault(store.location, threading.Lock()), store.change() as change:
+        yield change
+
+
+def _start(
+    store: Store, name: str, stream: DataFrame, take: Callable[[DataFrame, int], None], pace: Pace, output_mode: str
+) -> StreamingQuery:
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    return (
+        stream.writeStream.foreachBatch(take)
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{store.location}/_streams/{name}")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def _refuse_old_checkpoint(name: str, stored_batch: int, batch_id: int) -> None:
+    if stored_batch > batch_id:
+        raise RuntimeError(f"The checkpoint of the stream {name!r} is older than the store")
+
+
 def start_into_store(
     store: Store,
     name: str,
@@ -68,9 +106,8 @@ def start_into_store(
     mark = f"stream/{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with store.change() as change:
-            if change.marks.get(mark, -1) > batch_id:
-                raise RuntimeError(f"The checkpoint of the stream {name!r} is older than the store")
+        with _change_in_turn(store) as change:
+            _refuse_old_checkpoint(name, change.marks.get(mark, -1), batch_id)
             if change.marks.get(mark) == batch_id:
                 # Spark saves a stream's state only as the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -78,11 +115,57 @@ def start_into_store(
             apply(change, batch)
             change.marks[mark] = batch_id
 
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return _start(store, name, stream, apply_once, pace, output_mode)
+
+
+def _up_to(id_column: str, last_ids: Mapping[str, int]) -> Column:
+    """True for the rows whose id is at most the one given for their source."""
+    return F.coalesce(F.col(id_column) <= by_source(last_ids), F.lit(False)) if last_ids else F.lit(False)
+
+
+def _part_ends(rows: DataFrame, id_column: str, parts: int) -> list[dict[str, int]]:
+    """The last id of each part, by source. Several parts take the sources one after another."""
+    cuts = F.percentile_approx(id_column, [part / parts for part in range(parts)])
+    sources = rows.groupBy("source").agg(F.max(id_column).alias("last"), cuts.alias("cuts")).dropna().collect()
+    if parts == 1 or not sources:
+        return [{row.source: row.last for row in sources}]
+    return [
+        {row.source: end}
+        for row in sorted(sources, key=lambda row: SOURCES.index(row.source))
+        for end in sorted({min(cut, row.last) for cut in row.cuts[1:]} | {row.last})
+    ]
+
+
+def start_in_id_order(
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    id_column: str,
+    apply: Callable[[Change, DataFrame], object],
+    pace: Pace,
+) -> StreamingQuery:
+    """Like ``start_into_store``, for rows that must take effect in the order of their ids per ``source``.
+
+    A batch is read once and applied in parts, each stored with the highest ids so far, so a restart
+    goes on after the last whole part. A row that comes after one with an id as high cannot take its
+    turn any more: it is not applied, but kept in the table ``late_<name>``, with a warning.
+    """
+    mark = f"stream_ids/{name}"
+
+    def apply_in_parts(batch: DataFrame, batch_id: int) -> None:
+        done = store.snapshot().marks.get(mark, {"batch": -1, "applied": {}})
+        _refuse_old_checkpoint(name, done["batch"], batch_id)
+        with scratch_scope(store.spark):
+            rows = materialize(batch, store.spark)
+            parts = max(1, math.ceil(estimated_bytes(rows) / pace.part_bytes))
+            for ends in _part_ends(rows.where(~_up_to(id_column, done["applied"])), id_column, parts):
+                is_past = _up_to(id_column, done["applied"])
+                with _change_in_turn(store) as change:
+                    if done["batch"] < batch_id and not rows.where(is_past).isEmpty():
+                        late = change.log(f"late_{name}", rows.where(is_past)).count()
+                        logger.warning("%d rows came out of order and were set aside in late_%s", late, name)
+                    if ends:
+                        apply(change, rows.where(~is_past & _up_to(id_column, ends)))
+                    change.marks[mark] = done = {"batch": batch_id, "applied": done["applied"] | ends}
+
+    return _start(store, name, stream, apply_in_parts, pace, "append")

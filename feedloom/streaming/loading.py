@@ -8,13 +8,14 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.plans.imports import load_feeds
 from feedloom.plans.integration import merged_customers
-from feedloom.schemas import SOURCES
+from feedloom.schemas import SOURCES, SURVEY
 from feedloom.sources.store import Change, Store
-from feedloom.streaming.inbox import Pace, read_feed_inboxes, read_inbox, split_feeds, start_into_store
+from feedloom.streaming.inbox import Pace, read_feed_inboxes, read_inbox, split_feeds, start_in_id_order
 
 
 def start_import(
@@ -31,14 +32,15 @@ def start_import(
         load_feeds(change, split_feeds(batch, inboxes), load_date or date.today(), in_turn=True)
 
     stream = read_feed_inboxes(store.spark, inboxes, pace)
-    return start_into_store(store, "_".join(["import", *inboxes]), stream, apply, pace)
+    return start_in_id_order(store, "_".join(["import", *inboxes]), stream, "file_id", apply, pace)
 
 
 def start_customer_upserts(store: Store, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Merge arriving ``temp_survey`` rows into the customers table, on id or email."""
+    """Merge arriving ``temp_survey`` rows into the customers, on id or email, writing only those that change."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        change.replace("customers", merged_customers(change, batch))
+        merged = merged_customers(change, batch.drop("source"))
+        change.upsert("customers", merged.where(F.col("outcome") != "untouched").drop("outcome"))
 
-    stream = read_inbox(store.spark, inbox, "temp_survey", pace)
-    return start_into_store(store, "customer_upserts", stream, apply, pace)
+    stream = read_inbox(store.spark, inbox, "temp_survey", pace).withColumn("source", F.lit(SURVEY))
+    return start_in_id_order(store, "customer_upserts", stream, "id", apply, pace)

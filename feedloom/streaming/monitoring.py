@@ -39,14 +39,16 @@ def start_monthly_trend(store: Store, inbox: str, pace: Pace = Pace()) -> Stream
 def start_top_products(store: Store, inbox: str, k: int = 10, pace: Pace = Pace()) -> StreamingQuery:
     """Publish the ``k`` best-rated products as ``product_chart`` after each batch.
 
-    The state holds every product's totals, so one that has left the chart can return.
+    The state holds every product's totals, so one that has left the chart can return. A batch emits
+    and stores only the totals that it changes.
     """
 
     def apply(change: Change, totals: DataFrame) -> None:
-        change.replace("product_chart", product_chart(materialize(totals), change.read("products"), k))
+        change.upsert("product_totals", totals)
+        change.replace("product_chart", product_chart(change.read("product_totals"), change.read("products"), k))
 
-    totals = rating_totals(read_inbox(store.spark, inbox, "reviews", pace), "product_id")
-    return start_into_store(store, "product_chart", totals, apply, pace, output_mode="complete")
+    totals = rating_totals(read_inbox(store.spark, inbox, "reviews", pace).dropna(subset="product_id"), "product_id")
+    return start_into_store(store, "product_chart", totals, apply, pace, output_mode="update")
 
 
 def start_flagged_reviews(
@@ -80,7 +82,7 @@ def start_feed_health(store: Store, inboxes: Mapping[str, str], pace: Pace = Pac
     inboxes = dict(sorted(inboxes.items()))
 
     def apply(change: Change, batch: DataFrame) -> None:
-        records = check_feeds(split_feeds(batch, inboxes)).drop("context")
+        records = check_feeds(split_feeds(materialize(batch, store.spark), inboxes)).drop("context")
         records = check_customer_exists(records, change.read("customers"))
         add_to_summary(change, "feed_health", feed_health(records), ["source", "day"])
 

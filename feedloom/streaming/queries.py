@@ -17,7 +17,7 @@ from feedloom.streaming import loading, monitoring
 from feedloom.streaming.inbox import Pace
 
 # Where order does not matter, a long backlog is taken in instalments, each of which survives a stop.
-# The loading streams take a backlog as one batch, because a table's files need not be in id order.
+# A table's files need not be in id order, so the loading streams cut a backlog by id instead.
 _IN_INSTALMENTS = Pace(files_per_batch=10_000)
 
 

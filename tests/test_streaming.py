@@ -106,18 +106,51 @@ def test_web_and_external_import(ordeal, awkward_dir):
     ordeal.run(lambda store: loading.start_import(store, inboxes, LOAD_DATE), "web_files", "external_files")
     added = ordeal.added_reviews().select("source", "file_id", "record_number", *REVIEW_FIELDS[:-1])
     assert_same_rows(added, Expected(awkward_dir).stream_ingest_feeds())
-    rejects = ordeal.store.read("rejects").drop("context", "run_id", "logged_at")
+    rejects = ordeal.store.read("rejects").drop("context", "detail", "run_id", "logged_at")
     assert_same_rows(rejects, (row for row in Expected(awkward_dir).rejected_records() if row[1] != "survey"))
 
 
 def test_the_chart_is_published_after_each_batch_and_a_product_can_return(spark, tmp_path):
-    store = store_with(spark, tmp_path, products=[(1, "Kettle"), (2, "Lamp")])
+    store, leaders = store_with(spark, tmp_path, products=[(1, "Kettle"), (2, "Lamp")]), []
     for turn, (product_id, rating) in enumerate([(1, 4), (2, 5), (2, 1)]):
         write_rows(tmp_path / "inbox" / str(turn), "reviews", [(turn, 1, product_id, rating)])
-        os.utime(tmp_path / "inbox" / str(turn), (turn, turn))
-    monitoring.start_top_products(store, str(tmp_path / "inbox"), 1, Pace(files_per_batch=1)).awaitTermination()
-    leaders = [rows_of(store.snapshot(version).read("product_chart"), "product_name") for version in (2, 3, 4)]
+        monitoring.start_top_products(store, str(tmp_path / "inbox"), 1).awaitTermination()
+        leaders.append(rows_of(store.read("product_chart"), "product_name"))
     assert leaders == [[("Kettle",)], [("Lamp",)], [("Kettle",)]]
+    assert store.read("product_totals_upserts").count() == 2
+
+
+def test_each_inbox_row_is_read_once(ordeal):
+    ordeal.deliver(0, *FILE_TABLES.values())
+    stream = monitoring.start_feed_health(ordeal.store, ordeal.inboxes(*SOURCES))
+    stream.awaitTermination()
+    (delivered,) = ordeal.store.read("feed_health").groupBy().sum("files").first()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == delivered
+
+
+def test_an_upsert_writes_only_its_own_customer_and_a_late_id_is_set_aside(spark, tmp_path):
+    store = store_with(spark, tmp_path, customers=[(n, "Stored", f"{n}@shop.example") for n in range(500)])
+    start = store.snapshot()
+    for modified, (row_id, name) in enumerate([(2, "Newer"), (1, "Older")]):
+        write_rows(tmp_path / "inbox" / name, "temp_survey", [(row_id, 7, name, "7@shop.example")])
+        os.utime(tmp_path / "inbox" / name, (modified, modified))
+    loading.start_customer_upserts(store, str(tmp_path / "inbox"), Pace(files_per_batch=1)).awaitTermination()
+    assert rows_of(store.read("customers").where("name != 'Stored'"), "customer_id", "name") == [(7, "Newer")]
+    assert rows_of(store.read("late_customer_upserts"), "id", "name") == [(1, "Older")]
+    assert store.snapshot().written_since(start, "customers").isEmpty() and store.read("customers_upserts").count() == 1
+
+
+def test_a_backlog_is_stored_in_parts_by_id_and_resumes_after_the_last(ordeal, awkward_dir):
+    for part in range(PARTS):
+        ordeal.deliver(part, "temp_survey")
+    inbox = ordeal.inbox("temp_survey")
+    pace = Pace(part_bytes=sum(file.stat().st_size for file in Path(inbox).iterdir()) // 2)
+    with pytest.raises(StreamingQueryException, match="Stopped before publishing"):
+        loading.start_customer_upserts(FailingStore(ordeal.store, changes=1), inbox, pace).awaitTermination()
+    assert ordeal.store.snapshot().version == ordeal.start.version + 1
+    loading.start_customer_upserts(ordeal.store, inbox, pace).awaitTermination()
+    assert_same_rows(ordeal.store.read("customers"), Expected(awkward_dir).stream_customer_upserts())
+    assert "late_customer_upserts" not in ordeal.store.snapshot().tables
 
 
 def test_several_streams_share_a_store(ordeal, awkward_dir):
