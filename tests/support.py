@@ -30,6 +30,13 @@ AS_IF_LARGE = {
 DATA_SETS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
 
 
+def assert_declared_columns(name: str, result: DataFrame) -> None:
+    """A ready-made query has the column names and types that ``result_columns.txt`` lists for it."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    declared = StructType.fromDDL(dict(line.split(": ") for line in lines)[name])
+    assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in declared]
+
+
 def _arrow(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 

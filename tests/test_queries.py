@@ -7,14 +7,18 @@ import pytest
 from feedloom.catalog import ready_made_queries
 from feedloom.equivalents import equivalent_sql
 from tests.expected import Expected
-from tests.support import DATA_SETS, assert_same_rows, rows_of, run_sql, settings
+from tests.support import DATA_SETS, assert_declared_columns, assert_same_rows, rows_of, run_sql, settings
 
 QUERIES = ready_made_queries()
 SQL = equivalent_sql()
 ROW_BY_ROW = [name for name in vars(Expected) if not name.startswith("_")]
 
-# These columns hold JSON text whose layout is free; the tests of the readers and imports cover them.
-FREE_TEXT = {"web_rejects": ["context"], "rejected_records": ["context"], "archive_web_payloads": ["payload"]}
+# These columns hold text whose wording or layout is free; the tests of the readers and imports cover them.
+FREE_TEXT = {
+    "web_rejects": ["context"],
+    "rejected_records": ["context", "detail"],
+    "archive_web_payloads": ["payload"],
+}
 
 
 @pytest.fixture(scope="module", params=DATA_SETS)
@@ -29,7 +33,9 @@ def runs(request, spark):
     def run(name: str) -> tuple[list[str], list[tuple]]:
         session = spark.newSession()
         with settings(session, DATA_SETS[request.param]):
-            result = QUERIES[name](session, data_dir).drop(*FREE_TEXT.get(name, []))
+            result = QUERIES[name](session, data_dir)
+            assert_declared_columns(name, result)
+            result = result.drop(*FREE_TEXT.get(name, []))
             return result.columns, rows_of(result)
 
     cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
@@ -54,6 +60,11 @@ def test_query_equals_its_row_by_row_version(runs, name):
     assert_same_rows(rows, getattr(Expected(data_dir), name)())
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*SQL, *ROW_BY_ROW}))
+def test_estimates_and_models_have_their_declared_columns(spark, empty_dir, name):
+    assert_declared_columns(name, QUERIES[name](spark, empty_dir))
+
+
 def test_every_query_is_checked_somewhere():
     unchecked = {name: query for name, query in QUERIES.items() if name not in (*SQL, *ROW_BY_ROW)}
     assert all(name.startswith("approx_") or ".models." in query.__module__ for name, query in unchecked.items())
