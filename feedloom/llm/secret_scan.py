@@ -57,7 +57,7 @@ _LEAD_CHARACTERS = 16
 # Merging takes quadratic time, so a long run is tokenized in stretches of this many characters.
 _STRETCH = 256
 
-Span = tuple[str, int, int]
+Span = tuple[str, int, int, int]
 
 
 def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
@@ -79,15 +79,15 @@ def _spans(content: bytes, looks_random: Callable[[str], bool]) -> Iterator[Span
     if any(name in lowered for name in _SECRET_NAMES):
         for match in _ASSIGNMENT.finditer(text):
             if len(match[2]) >= _MIN_ASSIGNED:
-                yield "assign", *match.span(2)
+                yield "assign", *match.span(), match.start(2)
     if b"\1" * _MIN_RUN in content.translate(_KEY_BYTES):
         for run in _RUN.finditer(text):
             start, end = run.span()
             for kind, shape in _SHAPES.items():
-                yield from ((kind, *match.span()) for match in shape.finditer(text, start, end))
+                yield from ((kind, *match.span(), match.start()) for match in shape.finditer(text, start, end))
             lead = text[max(0, start - _LEAD_CHARACTERS) : start]
             if not (_HARMLESS.fullmatch(run[0]) or _HARMLESS_LEAD.search(lead)) and looks_random(run[0]):
-                yield "random", start, end
+                yield "random", start, end, start
 
 
 def scan_secrets(
@@ -97,7 +97,8 @@ def scan_secrets(
 
     Places count code points from 0, the end excluded, and findings are listed by start, then kind:
 
-    - ``assign``: six or more characters assigned to a name such as ``password`` or ``api_key``;
+    - ``assign``: a name such as ``password`` or ``api_key`` with a value of six or more characters,
+      which begins at ``value_start``; the other kinds are all value;
     - ``access``: a cloud access key id;
     - ``hex``: 24 or more lower-case hexadecimal digits;
     - ``random``: 20 or more key characters with under ``max_characters_per_token``.
@@ -117,6 +118,5 @@ def scan_secrets(
 
         return lambda text: sorted(_spans(text, looks_random), key=lambda span: (span[1], KINDS.index(span[0])))
 
-    return docs.withColumn(
-        "secrets", per_text("text", make_scanner, "array<struct<kind: string, start: bigint, end: bigint>>")
-    )
+    spans = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
+    return docs.withColumn("secrets", per_text("text", make_scanner, spans))

@@ -21,7 +21,7 @@ SHAPES = {
 
 def by_shape(doc_id, text):
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -67,5 +67,5 @@ def test_digests_identifiers_and_prose_are_not_random(spark, sample_dir):
 
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, "secret=abcdef"), (2, "secret=abcdef"), (3, "A" * 2_000_000 + " secret=abcdef")]
-    found = scan_secrets(with_clashing_columns(documents(spark, rows))).selectExpr("doc_id", "get(secrets.start, 0)")
+    found = scan_secrets(with_clashing_columns(documents(spark, rows))).selectExpr("doc_id", "get(secrets.value_start, 0)")
     assert_same_rows(rows_of(found), [(None, None), (1, None), (2, 7), (2, 7), (3, 2_000_008)])
