@@ -43,6 +43,8 @@ _CLUTTER_HINTS = frozenset(
 )
 _ARTICLE_HINTS = frozenset("article main content entry post story body text prose".split())
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A name such as has-sidebar or tag-social describes the page or its subject, not the element.
+_NOT_A_HINT = re.compile(r"(?<![\w-])(?:has|with|no|layout|category|tag)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
@@ -64,6 +66,7 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    prose_chars: int = 0
     points: float = 0
 
     def link_density(self) -> float:
@@ -91,12 +94,13 @@ class _TreeBuilder(HTMLParser):
         self._open: list[tuple[str, _Element | None]] = [("body", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
         self._text: list[str] = []
+        self._text_owner = self.elements[0]
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _EMPTY or tag in _IMPLIED:
             if tag in ("br", "hr"):
-                self.handle_data(" ")
+                self.end_block()
             return
         if tag == "a":
             self.handle_endtag("a")
@@ -112,7 +116,7 @@ class _TreeBuilder(HTMLParser):
         if owner is None or hidden or tag in _UNSEEN or _HIDDEN_STYLE.search(attributes.get("style") or ""):
             return None
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        hints = {word.lower() for word in _HINT_WORD.findall(names)}
+        hints = {word.lower() for word in _HINT_WORD.findall(_NOT_A_HINT.sub("", names))}
         is_clutter = tag in _CLUTTER or tag not in _HEADINGS and not hints.isdisjoint(_CLUTTER_HINTS)
         if tag not in _BLOCKS:
             owner.links += tag == "a"
@@ -163,28 +167,26 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
 def _without_clutter(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
     """Drop the blocks inside page furniture and inside lists of links.
 
-    An element marked as furniture stays if it holds the title or main part and most of the text,
-    as a form around the whole page does, or if it is the header that gives an article its title.
+    An element marked as furniture stays if it holds the title or main part, and either heads an
+    article or has most of the page's prose, as a form around the whole page does.
     """
     _measure(elements, blocks)
-    titles = Counter()
+    for block in blocks:
+        if block.owner.tag not in _HEADINGS and 2 * block.link_chars < len(block.text):
+            block.owner.prose_chars += len(block.text)
     for element in reversed(elements[1:]):
         element.parent.links += element.links
+        element.parent.prose_chars += element.prose_chars
         element.parent.has_landmark |= element.has_landmark
-        titles[element.parent] += element.chars if element.tag in _HEADINGS else titles[element]
-    prose = {block.owner for block in blocks if block.owner.tag in _PARAGRAPHS and not block.link_chars}
-    for element in reversed(elements[1:]):
-        if element in prose:
-            prose.add(element.parent)
     for element in elements[1:]:
         is_layout = element.tag == "form" or element.tag not in _CLUTTER
-        wraps_page = is_layout and 2 * (element.chars - titles[element]) > elements[0].chars
-        heads_article = element.parent.tag == "article"
+        wraps_article = is_layout and (element.is_hinted or 2 * element.prose_chars > elements[0].prose_chars)
+        is_spared = element.has_landmark and (wraps_article or element.parent.tag == "article")
         is_menu = element.links >= _MENU_LINKS and element.link_density() > _MENU_DENSITY
         element.is_clutter = (
             element.parent.is_clutter
-            or (element.is_clutter and not (element.has_landmark and (wraps_page or heads_article)))
-            or (is_menu and element.tag != "p" and element not in prose)
+            or (element.is_clutter and not is_spared)
+            or (is_menu and not element.prose_chars and not element.has_landmark)
         )
     return [block for block in blocks if not block.owner.is_clutter]
 
@@ -194,7 +196,9 @@ def _award_points(blocks: list[_Block]) -> None:
         length = len(block.text)
         commas = sum(map(block.text.count, ",،，、"))
         points = (1 + commas + min(length // 100, 3)) * min(1, length / _FULL_PARAGRAPH_CHARS)
-        ancestor = block.owner.parent if block.owner.tag in _PARAGRAPHS else block.owner
+        owner = block.owner
+        is_bare_div = owner.tag == "div" and owner.chars == length and not owner.is_hinted
+        ancestor = owner.parent if owner.tag in _PARAGRAPHS or is_bare_div and owner.parent.parent else owner
         for share in _LEVEL_SHARES:
             ancestor.points += points * share
             if (ancestor := ancestor.parent) is None:
@@ -222,10 +226,12 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
 
     def continues(sibling: _Element) -> bool:
         alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        if best.tag == "article":
-            return sibling.tag == "h1" or alike and strength[sibling] >= enough
+        if sibling.tag == "h1" or sibling.has_landmark and best.tag != "article":
+            return not best.has_landmark or strength[sibling] >= enough
+        if best.tag in ("article", "main"):
+            return alike and strength[sibling] >= enough
         is_part = alike and (bool(best.classes) or best.tag == "section")
-        return is_part or sibling.tag in _PROSE or sibling.has_landmark or strength[sibling] >= enough
+        return is_part or sibling.tag in _PROSE or strength[sibling] >= enough
 
     kept = {best}
     for element in elements[1:]:

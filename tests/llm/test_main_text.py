@@ -28,6 +28,9 @@ NOISE = "<p>Other words, many of them, with commas, more commas, and yet more, t
         f"<main><article>{STORY}<section class=comments><article>{NOISE}</article></section></article></main>",
         f"<article><header><h1>Title</h1></header><div><p>{FIRST}<p>{SECOND}</div><div><p>End.</div></article>",
         f"<div><h1>Title</h1><div class=a><div><p>{FIRST}<p>{SECOND}</div></div><div class=a><p>End.</div></div>",
+        f"<div><h1>Site</h1></div><div><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div><div>Bye",
+        f"<DIV>Welcome, guest</DIV><DIV>Title<BR><BR>{FIRST}<BR><BR>{SECOND}<BR>End.</DIV><DIV>Bye, then</DIV>",
+        f"<div class=layout-sidebar><article class='tag-social'>{STORY.replace('h1', 'h2')}</article><aside>{NOISE}",
         f"<h1>Title</h1><p>{FIRST}<aside>{NOISE}</aside><p>{SECOND}<form><p>Sign up<input></form><ul>{LINKS}</ul><p>End.",
         f"<title>No</title><style>p{{}}</style><script>x='</p>'</script><!-- <p>no -->{STORY}<p hidden>No<div class=ad>No",
         f"<div><h1>Title</h1><p><b>{FIRST}<br><p>{SECOND}</b><span class=ad>No</span></p></i></p>End.</div>",
@@ -41,7 +44,7 @@ def test_everything_inside_the_article_stays():
     page = f"""<div><p>{FIRST}</p><h2>A <a href=/>link</a></h2><ul><li>one<li>two</ul><pre>a\n  b</pre>
         <blockquote><p>{SECOND}<p>{THIRD}</blockquote><table><tr><td>1<td>2</table>
         <p>un<em>broken</em> &amp;amp; caf&eacute;&#x21;<br>1 < 2</p></div>"""
-    expected = [FIRST, "A link", "one", "two", "a b", SECOND, THIRD, "1", "2", "unbroken &amp; café! 1 < 2"]
+    expected = [FIRST, "A link", "one", "two", "a b", SECOND, THIRD, "1", "2", "unbroken &amp; café!", "1 < 2"]
     assert main_blocks(page) == expected
 
 
