@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.execution import shuffle_partitions
 from feedloom.llm.corpus import boxed, join_null_safe, save_step, word_count
 
 # Blocks shrink until the smallest target has this many, so that rounding costs a source about 1% at most.
@@ -78,7 +79,7 @@ def shard_quotas(targets: DataFrame, blocks: int, blocks_per_shard: int) -> Data
 
     by_boundary = Window.partitionBy("start", "shard")
     bounded = (
-        stretches.repartition("start")
+        stretches.repartition(min(stride, shuffle_partitions(targets)), "start")
         .withColumn("shard", F.explode(boundaries))
         .withColumns({"sure": rounded_share(house - F.col("margin")), "most": rounded_share(house + F.col("margin"))})
         .withColumn("contested", house - F.sum("sure").over(by_boundary))
