@@ -1,13 +1,14 @@
 """The corpus tables, and the few DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce, wraps
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.execution import materialize
+from feedloom.execution import materialize, materialize_alone
 from feedloom.functions.text import or_empty
 from feedloom.sources.tables import table_path
 
@@ -33,19 +34,36 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(f"[^{BLANKS}]+")).cast("bigint")
 
 
-def save_step(rows: DataFrame) -> DataFrame:
-    """``materialize``, and free the shuffle files behind the table as soon as it is written.
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each query's shuffle files as soon as it ends.
 
     Left to itself, Spark keeps them until a garbage collection, so that a job of many steps would
     need local disk for all its shuffles at once.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def save_step(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a Parquet table in the shared folder, which outlives lost executors."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
+
+
+def saved(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame save its result, and remove the steps that it saved on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: object, **settings: object) -> DataFrame:
+        with _freeing_shuffles(rows.sparkSession):
+            return materialize_alone(rows.sparkSession, lambda: operator(rows, *arguments, **settings))
+
+    return run
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:

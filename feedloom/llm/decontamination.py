@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.execution import once
-from feedloom.llm.corpus import document_key, join_null_safe, save_step, without
+from feedloom.llm.corpus import document_key, join_null_safe, save_step, saved, without
 
 # A partition's largest size is this many times that of the one before.
 _PARTITION_GROWTH = 1.25
@@ -76,6 +76,7 @@ def _item_shingles(benchmark: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
+@saved
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold_percent: int = 75
 ) -> DataFrame:
@@ -109,7 +110,7 @@ def find_contamination(
         .join(ship(items.select("hash").distinct()), "hash", "left_semi")
     )
     wanted = candidates.join(ship(items.select("item", "item_id", "size", "least_overlap", "shingle")), "item")
-    return save_step(
+    return (
         join_null_safe(wanted, quoted.drop("hash"), [*key, "shingle"], "left_semi")
         .groupBy(*key, "item", "item_id", "size", "least_overlap")
         .count()

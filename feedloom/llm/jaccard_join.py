@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.batches import utf8
-from feedloom.llm.corpus import save_step, without
+from feedloom.llm.corpus import save_step, saved, without
 from feedloom.llm.postings import KeyCensus, Postings
 from feedloom.llm.words import enumerate_counts, split_words
 from feedloom.operators.identities import connected_components
@@ -205,6 +205,7 @@ def _link_groups(sets: DataFrame, boundary: int, threshold: _Threshold) -> DataF
     return groups
 
 
+@saved
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold_percent: int = 75, boundary: int | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import once
-from feedloom.llm.corpus import document_key, save_step, without
+from feedloom.llm.corpus import document_key, save_step, saved, without
 from feedloom.llm.language_model import UNDETERMINED, LanguageModel
 from feedloom.operators.joins import lookup
 
@@ -103,9 +103,11 @@ class _Evidence:
     def attach(self, voted: DataFrame, row_id: list[str]) -> DataFrame:
         """Give each row the votes of its four groups. Groups meet in the small table, so rows join once."""
         groups = contexts = self._by_host.drop("votes")
+        named = self._by_host.unpivot("votes", groups.columns, "level", "name").where(F.col("name") != "")
+        sums = save_step(self._tally(named, "level", "name"))
         for level in groups.columns:
-            sums = save_step(self._tally(self._by_host.where(F.col(level) != ""), level).toDF(level, f"{level}_votes"))
-            contexts = lookup(contexts, sums, level, "left", row_id=groups.columns, keys_like=groups)
+            own_sums = sums.where(F.col("level") == level).drop("level").toDF(level, f"{level}_votes")
+            contexts = lookup(contexts, own_sums, level, "left", row_id=groups.columns, keys_like=groups)
         contexts = save_step(contexts.drop("suffix", "domain"))
         return lookup(voted, contexts, ["host", "declared"], "left", row_id=row_id)
 
@@ -130,6 +132,7 @@ class _Evidence:
         return F.transform(distribution, lambda share: F.log((1 - _DOUBT) * share + _DOUBT / len(self._classes)))
 
 
+@saved
 def identify_languages(
     rows: DataFrame,
     model: LanguageModel,
