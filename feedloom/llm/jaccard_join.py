@@ -76,7 +76,7 @@ def _linkable_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
         F.lit(0).cast("bigint"),
         lambda cost, length: cost + F.least(length, F.lit(_INSTALMENT_GROWTH)),
     )
-    sets = census.shared().join(census.sizes(), "doc_id").withColumn("prefix", prefix).where(F.col("prefix") > 0)
+    sets = census.shared().withColumn("prefix", prefix).where(F.col("prefix") > 0)
     content = F.struct(*(F.xxhash64(F.lit(seed), "keys").alias(f"hash{seed}") for seed in (1, 2)))
     is_all_shared = F.size("keys") == F.col("size")
     return save_step(sets.withColumns({"scan_cost": scan_cost, "content": F.when(is_all_shared, content)}).drop("counts"))

@@ -97,11 +97,14 @@ def _count_and_least(codes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray
 
 
 def _list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather each document's postings. One with a count of 0 carries the document's size as its key."""
     for doc_ids, keys, counts in _unpack(batches):
         order = np.lexsort((keys, counts, doc_ids))
         owners, ids = pd.factorize(doc_ids[order])
-        lists = (list_array(values[order], owners, len(ids)) for values in (keys, counts))
-        yield pa.record_batch([pa.array(ids), *lists], ["doc_id", "keys", "counts"])
+        keys, counts = keys[order], counts[order]
+        sizes = keys[np.searchsorted(owners, np.arange(len(ids)))]
+        lists = (list_array(values[counts > 0], owners[counts > 0], len(ids)) for values in (keys, counts))
+        yield pa.record_batch([pa.array(ids), pa.array(sizes), *lists], ["doc_id", "size", "keys", "counts"])
 
 
 class KeyCensus:
@@ -142,7 +145,7 @@ class KeyCensus:
         return hot.toArrow().to_pandas().set_index("key")
 
     def shared(self, *, only_repeats: bool = False) -> DataFrame:
-        """Each ``doc_id`` that has shared keys, with these ``keys`` from rare to common and their ``counts``.
+        """Each ``doc_id`` that has shared keys: its ``size``, these ``keys`` from rare to common, their ``counts``.
 
         A count is the number of documents with the key, or a lower bound on it for a hot key; all
         documents order their keys alike. With ``only_repeats``, a key is left out for the document
@@ -177,11 +180,16 @@ class KeyCensus:
                 doc_ids, keys, counts = doc_ids[wanted], keys[wanted], counts[wanted]
                 yield _pack(_bucket_of(doc_ids, buckets), doc_ids=doc_ids, keys=keys, counts=counts)
 
+        def pack_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                doc_ids, sizes = (column.to_numpy() for column in batch.columns)
+                yield _pack(_bucket_of(doc_ids, buckets), doc_ids=doc_ids, keys=sizes, counts=np.zeros_like(sizes))
+
         def by_bucket(packs: DataFrame) -> DataFrame:
             return packs.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
 
         scattered = map_batches(self._docs, scatter, "bucket bigint, doc_ids binary, keys binary")
         sifted = map_batches(by_bucket(scattered), sift, "bucket bigint, doc_ids binary, keys binary, counts binary")
-        return map_batches(
-            by_bucket(sifted), _list_by_document, "doc_id bigint, keys array<bigint>, counts array<bigint>"
-        )
+        returning = by_bucket(sifted.union(map_batches(self.sizes(), pack_sizes, sifted.schema)))
+        schema = "doc_id bigint, size bigint, keys array<bigint>, counts array<bigint>"
+        return map_batches(returning, _list_by_document, schema).where(F.size("keys") > 0)

@@ -146,8 +146,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
     matcher = _Matcher(window, period)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     named = texts.dropna(subset="doc_id")
-    shared_anchors = save_step(KeyCensus(named, matcher.anchors).shared().drop("counts"))
+    shared_anchors = save_step(KeyCensus(named, matcher.anchors).shared().select("doc_id", "keys"))
     touched = save_step(named.join(shared_anchors, "doc_id"))
-    repeats = save_step(KeyCensus(touched, matcher.extensions).shared(only_repeats=True).drop("counts"))
+    repeats = save_step(KeyCensus(touched, matcher.extensions).shared(only_repeats=True).select("doc_id", "keys"))
     cut = map_batches(texts.join(repeats, "doc_id", "left"), matcher.cut, _CUT_SCHEMA)
     return cut.withColumn("text", F.col("text").cast("string"))
