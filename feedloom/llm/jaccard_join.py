@@ -79,7 +79,9 @@ def _linkable_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
     sets = census.shared().withColumn("prefix", prefix).where(F.col("prefix") > 0)
     content = F.struct(*(F.xxhash64(F.lit(seed), "keys").alias(f"hash{seed}") for seed in (1, 2)))
     is_all_shared = F.size("keys") == F.col("size")
-    return save_step(sets.withColumns({"scan_cost": scan_cost, "content": F.when(is_all_shared, content)}).drop("counts"))
+    return save_step(
+        sets.withColumns({"scan_cost": scan_cost, "content": F.when(is_all_shared, content)}).drop("counts")
+    )
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -181,7 +183,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataF
         table = sets.select("doc_id", "size", "keys").toDF(side, f"{side}_size", f"{side}_keys")
         compared = lookup(compared, table, side, row_id=other, keys_like=pairs)
     overlap = F.size(F.array_intersect("left_keys", "right_keys")).cast("bigint")
-    return compared.where(threshold.is_reached(overlap, F.col("left_size") + F.col("right_size"))).select(*pairs.columns)
+    is_linked = threshold.is_reached(overlap, F.col("left_size") + F.col("right_size"))
+    return compared.where(is_linked).select(*pairs.columns)
 
 
 def _regroup(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Each operator applied to its whole table, as a function of a session and a folder of Parquet tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ from feedloom.llm.substring_dedup import remove_repeated_passages
 from feedloom.llm.warc import read_warc, resolve_revisits, write_warc
 
 
+def equivalent_sql(query_name: str) -> str:
+    """DuckDB SQL that states a query's result independently, for those that SQL can state."""
+    return files("feedloom.llm").joinpath(f"sql/{query_name}.sql").read_text(encoding="utf-8")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus(spark, data_dir, "documents"), "doc_id")
 

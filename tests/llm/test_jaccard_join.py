@@ -14,7 +14,9 @@ def by_brute_force(rows, width=5, percent=75):
     sets, holders = {}, defaultdict(set)
     for doc_id, text, *_ in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        sets[doc_id] = {
+            tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))
+        }
         for shingle in sets[doc_id]:
             holders[shingle].add(doc_id)
     component = {}
@@ -56,7 +58,9 @@ def test_long_lists_of_unlinked_sets_lose_no_link(spark, as_if_large, boundary):
 
 def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, monkeypatch):
     rng, compared, verify = random.Random(7), [], jaccard_join._verified
-    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(
+        jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest)
+    )
     original = prose(rng, 150)
     rows = numbered(rng, [edited(rng, original, 2) + prose(rng, 1) for _ in range(2000)])
     assert len(set(rows_of(near_duplicate_groups(documents(spark, rows)), "component_id"))) == 1

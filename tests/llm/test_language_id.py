@@ -30,7 +30,9 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     docs = read_corpus(spark, sample_dir, "documents")
     is_held_out = F.pmod(F.xxhash64(F.substring("text", 1, 20)), 2) == 0
     trained = train_language_model(docs.where(~is_held_out), documents_per_language=40)
-    result = identify_languages(docs.where(is_held_out), trained, {"lang": F.col("lang")}, host=F.col("source")).collect()
+    result = identify_languages(
+        docs.where(is_held_out), trained, {"lang": F.col("lang")}, host=F.col("source")
+    ).collect()
     assert sum(row.language == row.lang and row.accepted for row in result) >= 0.98 * len(result)
 
 
@@ -80,8 +82,12 @@ def test_without_labelled_text_nothing_is_identified_and_nothing_is_dropped(spar
 
 def test_clues_are_read_from_addresses_and_markup(spark):
     cases = {
-        ("https://Me:pw@WWW.Shop.example.:8080/a?b", '<!doctype html><HTML dir=ltr LANG="de-AT">'): ("www.shop.example", "de"),
-        ("//cdn.example#x", "<html><meta content='FR' http-equiv='Content-Language'><p lang=es>"): ("cdn.example", "fr"),
+        (
+            "https://Me:pw@WWW.Shop.example.:8080/a?b", '<!doctype html><HTML dir=ltr LANG="de-AT">'
+        ): ("www.shop.example", "de"),
+        (
+            "//cdn.example#x", "<html><meta content='FR' http-equiv='Content-Language'><p lang=es>"
+        ): ("cdn.example", "fr"),
         ("no address", '<html lang="default">'): (None, None),
         (None, None): (None, None),
     }

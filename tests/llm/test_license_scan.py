@@ -40,7 +40,9 @@ NOTICES = {
 
 def specific_labels(spark, texts, rules=None):
     scanned = scan_licenses(documents(spark, enumerate(texts)), rules).collect()
-    return {row.text: {found.label for found in row.licenses.detections if found.evidence != "family"} for row in scanned}
+    return {
+        row.text: {found.label for found in row.licenses.detections if found.evidence != "family"} for row in scanned
+    }
 
 
 def family_places(doc_id, text):
@@ -76,7 +78,9 @@ def test_every_written_rule_holds_one_of_its_keywords():
 def test_family_mentions_match_a_word_by_word_search(spark, sample_dir, tmp_path):
     rng = random.Random(0)
     parts = ["GNU general_public", "License", "MIT", "apache", "cc", "BY", "é", " ", "2.0", "lesser"]
-    texts = [None, "", *NOTICES, *("".join(p + rng.choice(" -\n_ ") for p in rng.choices(parts, k=20)) for _ in range(500))]
+    texts = [
+        None, "", *NOTICES, *("".join(p + rng.choice(" -\n_ ") for p in rng.choices(parts, k=20)) for _ in range(500))
+    ]
     rows = list(enumerate(texts + [row[1] for row in stored_rows(sample_dir, "documents")[:300]]))
     result = license_findings(spark, corpus_folder(spark, tmp_path, documents=rows)).collect()
     assert_same_rows([row[:6] for row in result], (family_places(*row) for row in rows))

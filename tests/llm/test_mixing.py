@@ -86,7 +86,9 @@ def test_shards_hold_the_planned_words_in_the_proportions_of_the_mix(spark, as_i
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, "blank"), (2, " \n", None, "blank"), (None, "a\tb c", None, None), (3, "w " * 300_000, None, "long")]
+    rows = [(1, None, None, "blank"), (2, " \n", None, "blank"), (None, "a\tb c", None, None), (
+        3, "w " * 300_000, None, "long"
+    )]
     rows += [(4, "one two three", None, "twins")] * 2 + [(4, "other text", None, "twins"), (None, "x", None, None)]
     docs = with_clashing_columns(documents(spark, rows))
     mixture = plan_mixture(docs, cyclic_weights(docs))

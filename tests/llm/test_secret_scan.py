@@ -27,7 +27,9 @@ def by_shape(doc_id, text):
         if len(match[group]) >= least
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    return doc_id, *(sum(span[2] == kind for span in spans) for kind in SHAPES), hashlib.sha256(listed.encode()).hexdigest()
+    return doc_id, *(
+        sum(span[2] == kind for span in spans) for kind in SHAPES
+    ), hashlib.sha256(listed.encode()).hexdigest()
 
 
 def random_findings(spark, texts):
@@ -37,7 +39,9 @@ def random_findings(spark, texts):
 
 def test_shapes_match_their_plain_patterns(spark, sample_dir, tmp_path):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "paſſword", "Passwd", ":", "=", " ", '"', "😀é", "\n", "abc", ACCESS_KEY, "AKIA", "0f" * 6]
+    parts = [
+        "token", "API_KEY", "paſſword", "Passwd", ":", "=", " ", '"', "😀é", "\n", "abc", ACCESS_KEY, "AKIA", "0f" * 6
+    ]
     texts = [None, "", "token: token: abcdefgh", *("".join(rng.choices(parts, k=25)) for _ in range(1500))]
     rows = list(enumerate(texts + [row[1] for row in stored_rows(sample_dir, "documents")]))
     result = secret_findings(spark, corpus_folder(spark, tmp_path, documents=rows))
@@ -46,8 +50,12 @@ def test_shapes_match_their_plain_patterns(spark, sample_dir, tmp_path):
 
 def test_random_keys_are_found_whatever_their_shape(spark):
     rng = random.Random(1)
-    alphabets = (string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, string.ascii_letters)
-    keys = [rng.choice(["", "zz_"]) + "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(24, 70))) for _ in range(600)]
+    alphabets = (
+        string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, string.ascii_letters
+    )
+    keys = [rng.choice(["", "zz_"]) + "".join(
+        rng.choices(rng.choice(alphabets), k=rng.randrange(24, 70))
+    ) for _ in range(600)]
     found = random_findings(spark, (f"Voilà 😀 use {key}, please" for key in keys))
     assert set(found) <= set(keys) and len(found) >= 0.97 * len(keys)
 
@@ -67,5 +75,7 @@ def test_digests_identifiers_and_prose_are_not_random(spark, sample_dir):
 
 def test_odd_rows(spark):
     rows = [(None, None), (1, ""), (2, "secret=abcdef"), (2, "secret=abcdef"), (3, "A" * 2_000_000 + " secret=abcdef")]
-    found = scan_secrets(with_clashing_columns(documents(spark, rows))).selectExpr("doc_id", "get(secrets.value_start, 0)")
+    found = scan_secrets(
+        with_clashing_columns(documents(spark, rows))
+    ).selectExpr("doc_id", "get(secrets.value_start, 0)")
     assert_same_rows(rows_of(found), [(None, None), (1, None), (2, 7), (2, 7), (3, 2_000_008)])

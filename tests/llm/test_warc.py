@@ -4,7 +4,6 @@ import gzip
 import hashlib
 import random
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,9 +76,13 @@ def test_segments_from_any_files_in_any_order_are_checked_and_joined(spark, tmp_
 
 def test_payloads_survive_small_segments_spread_over_files(spark, as_if_large, tmp_path):
     tricky = "é😀\r\n\r\nWARC/1.1\r\n0\r\n\r\n\0" * 60
-    rows = [(1, "http://a/\r\nX: é", tricky), (2, None, tricky), (None, "u", tricky), (3, "u", None), (-4, "u", "small")]
+    rows = [
+        (1, "http://a/\r\nX: é", tricky), (2, None, tricky), (None, "u", tricky), (3, "u", None), (-4, "u", "small")
+    ]
     archive = tmp_path / "archive"
-    write_warc(with_clashing_columns(pages(spark, rows)), str(archive), segment_bytes=61, chunk_bytes=13, file_bytes=300)
+    write_warc(
+        with_clashing_columns(pages(spark, rows)), str(archive), segment_bytes=61, chunk_bytes=13, file_bytes=300
+    )
     blocks = [block for file in archive.glob("*.gz") for *_, block in split_records(file.read_bytes())]
     assert len(list(archive.glob("*.gz"))) > 5 and len(blocks) > 30
     records = resolve_revisits(read_warc(spark, str(archive)), "payload")
