@@ -6,12 +6,12 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PACKAGES = ("sources", "plans", "reports", "streaming", "models")
+PACKAGES = ("sources", "plans", "reports", "streaming", "models")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of every package's ``queries`` module."""
-    modules = (import_module(f"feedloom.{package}.queries") for package in _PACKAGES)
+    modules = (import_module(f"feedloom.{package}.queries") for package in PACKAGES)
     return {
         name: member
         for module in modules

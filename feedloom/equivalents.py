@@ -6,8 +6,10 @@ over views named like the tables, share no code with the Spark jobs, and serve t
 
 from pathlib import Path
 
+from feedloom.catalog import PACKAGES
+
 
 def equivalent_sql() -> dict[str, str]:
     """The SQL of every query that has some, by the query's name."""
-    files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    files = sorted(path for package in PACKAGES for path in Path(__file__).parent.glob(f"{package}/sql/*.sql"))
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
