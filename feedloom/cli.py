@@ -44,7 +44,8 @@ def _import(spark: SparkSession, options: Options) -> DataFrame | None:
 
 def _retry(spark: SparkSession, options: Options) -> DataFrame:
     """Load the held records whose customers have become known, and show the counts."""
-    return retries.retry_held_records(Store(spark, options.store), options.load_date).groupBy("source", "outcome").count()
+    retried = retries.retry_held_records(Store(spark, options.store), options.load_date)
+    return retried.groupBy("source", "outcome").count()
 
 
 def _watch(spark: SparkSession, options: Options) -> None:

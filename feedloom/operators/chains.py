@@ -31,11 +31,11 @@ def label_chains(
     """
     if "chain" in rows.columns:
         return rows
-    edges = rows.select(*keys).toDF("left", "right")
+    edges, nodes = rows.select(*keys).toDF("left", "right"), rows.withColumn("node", keys[0])
     if row_count > block_rows:
-        labelled = lookup(rows.withColumn("node", keys[0]), connected_components(edges, block_rows), "node", row_id=order)
+        labelled = lookup(nodes, connected_components(edges, block_rows), "node", row_id=order)
     else:
-        labelled = rows.withColumn("node", keys[0]).join(F.broadcast(small_graph_components(edges)), "node")
+        labelled = nodes.join(F.broadcast(small_graph_components(edges)), "node")
     return labelled.select(*rows.columns, F.col("label").alias("chain"))
 
 
@@ -56,7 +56,8 @@ def replay_chains(
     A chain of more than ``block_rows`` rows is replayed only as far as one task's share, so that no
     task's state outgrows its memory; the caller comes back for the rest.
     """
-    tasks = max(shuffle_partitions(rows), math.ceil(row_count / block_rows))
+    blocks = math.ceil(row_count / block_rows)
+    tasks = max(shuffle_partitions(rows), blocks)
     if row_count <= block_rows:
         whole_chains = rows.repartition(min(tasks, row_count), "chain").sortWithinPartitions(order)
         return materialize(map_batches(whole_chains, replay, schema))
@@ -65,6 +66,6 @@ def replay_chains(
     is_long, starts_chain = F.col("length") > block_rows, (F.col(order) == F.col("first")).alias("starts_chain")
     short = measured.where(~is_long).select(*rows.columns).repartition(tasks, "chain").sortWithinPartitions(order)
     long = measured.where(is_long).select(*rows.columns, starts_chain)
-    long = long.repartitionByRange(math.ceil(row_count / block_rows), "chain", order).sortWithinPartitions("chain", order)
+    long = long.repartitionByRange(blocks, "chain", order).sortWithinPartitions("chain", order)
     beginnings = map_batches(long, lambda batches: replay(_from_first_chain_start(batches)), schema)
     return materialize(map_batches(short, replay, schema).unionByName(beginnings))

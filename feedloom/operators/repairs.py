@@ -53,11 +53,9 @@ def repair_reviews(reviews: DataFrame, repaired_customers: DataFrame, products:
 
     A review of an unknown or quarantined customer is quarantined.
     """
-    fates = repaired_customers.select("before.customer_id", "after.customer_id", "outcome")
+    fates = repaired_customers.selectExpr("before.customer_id", "after.customer_id AS survivor", "outcome AS fate")
     linked = flag_unknown(reviews, products, "product_id", "unknown_product", row_id="review_id")
-    linked = lookup(
-        linked, fates.toDF("customer_id", "survivor", "fate"), "customer_id", "left", row_id="review_id", keys_like=reviews
-    )
+    linked = lookup(linked, fates, "customer_id", "left", row_id="review_id", keys_like=reviews)
     fate = F.col("fate")
     return _decide(
         "reviews",

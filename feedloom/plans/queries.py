@@ -317,7 +317,9 @@ def unify_categories_and_sources(spark: SparkSession, data_dir: str) -> DataFram
     """Give each category and source one spelling, and return the rows of the reports that group by them."""
     reports = maintenance.unify_categories_and_sources(Store.over(spark, data_dir, "products", "reviews"))
     names = {"category": "label", "source": "label", "total_reviews": "review_count"}
-    rows = union_all(report.withColumnsRenamed(names).withColumn("report", F.lit(name)) for name, report in reports.items())
+    rows = union_all(
+        report.withColumnsRenamed(names).withColumn("report", F.lit(name)) for name, report in reports.items()
+    )
     return rows.select(
         "report", "label", "month", "review_count", "avg_rating", "satisfaction_rate_pct", "total_complaint_mentions"
     )

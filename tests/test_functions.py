@@ -42,7 +42,9 @@ def test_fold_ignores_case_and_accents_but_not_white_space_or_vowel_signs(check)
 
 
 def test_fold_agrees_with_the_collation_on_letters(spark):
-    pairs = [("STRAẞE", "straße"), ("Łódź", "Lodz"), ("Søren", "Soren"), ("Đà", "da"), ("Œuf", "oeuf"), ("ΟΔΟΣ", "οδός")]
+    pairs = [
+        ("STRAẞE", "straße"), ("Łódź", "Lodz"), ("Søren", "Soren"), ("Đà", "da"), ("Œuf", "oeuf"), ("ΟΔΟΣ", "οδός")
+    ]
     pairs += [("한", "하"), ("か", "き"), ("कु", "क"), ("a", "b")]
     # The collation takes the short i for a letter of its own, where the key sees an accent.
     letters = {chr(code) for code in (*range(0xC0, 0x500), *range(0x1E00, 0x1F80), *range(0x3041, 0x30FB))} - set("йЙ")

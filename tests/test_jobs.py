@@ -172,7 +172,9 @@ def test_held_records_end_as_if_the_survey_had_come_first(spark, imported, folde
 
 def test_large_exports_lose_only_their_bad_lines(spark, imported, tmp_path):
     (tmp_path / "survey.csv").write_text(FEEDS["survey"], encoding="utf-8")
-    lines = [b"", b'{"customer_id": 1', b'{"comments": "\xff"}', *(json.dumps(payload).encode() for payload in PAYLOADS)]
+    lines = [
+        b"", b'{"customer_id": 1', b'{"comments": "\xff"}', *(json.dumps(payload).encode() for payload in PAYLOADS)
+    ]
     (tmp_path / "web.jsonl").write_bytes(b"\n".join(lines))
     store = store_with(spark, tmp_path)
     result = imports.ingest_large_exports(store, str(tmp_path / "survey.csv"), str(tmp_path / "web.jsonl"), LOAD_DATE)

@@ -73,7 +73,9 @@ def test_thousands_of_chains_of_clashes_are_replayed_side_by_side(spark, replay_
 def test_thousands_of_swaps_are_replayed_side_by_side(spark, replay_tasks):
     moves = [(3 * pair + old, 3 * pair + new) for old, new in ((0, 2), (1, 0), (2, 1)) for pair in range(3000)]
     ids = [key for key in range(9000) if key % 3 < 2]
-    mapping, _ = renumber_in_order(customers(spark, ids), frame(spark, "customer_requests", rekeys(moves)), "customer_id")
+    mapping, _ = renumber_in_order(
+        customers(spark, ids), frame(spark, "customer_requests", rekeys(moves)), "customer_id"
+    )
     assert_same_rows(mapping, sequential.replay_moves(ids, rekeys(moves))[0].items())
     assert replay_tasks == [8]
 

@@ -99,7 +99,9 @@ def test_planted_themes_are_told_apart(spark):
 def test_every_low_rated_review_with_a_content_word_has_a_theme(spark, data_dir):
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     low_rated = [row for row in read_rows(data_dir, "reviews") if row[3] is not None and row[3] <= 2]
-    worded = [(row[0], bool(set(re.findall(r"[^\W\d_]{3,}", (row[4] or "").lower())) - stop_words)) for row in low_rated]
+    worded = [
+        (row[0], bool(set(re.findall(r"[^\W\d_]{3,}", (row[4] or "").lower())) - stop_words)) for row in low_rated
+    ]
     found = sorted(rows_of(queries.complaint_topics(spark, data_dir)))
     assert [(row[0], row[1] is not None) for row in found] == worded
     assert all(row[1:] == (None,) * 3 or (row[2] and 0 < row[3] <= 1) for row in found)
@@ -111,7 +113,9 @@ def test_keyword_effects_equal_least_squares_on_every_review(spark, data_dir):
     assert list(found) == list(DEFAULT_KEYWORDS if rated else [])
     design = [[1, *(word in (row[4] or "").lower() for word in found)] for row in rated]
     penalties = np.eye(len(found) + 1)[1:]
-    baseline, *effects = np.linalg.lstsq(np.vstack([*design, penalties]), [row[3] for row in rated] + [0] * len(found))[0]
+    baseline, *effects = np.linalg.lstsq(
+        np.vstack([*design, penalties]), [row[3] for row in rated] + [0] * len(found)
+    )[0]
     for place, (word, effect) in enumerate(zip(found, effects), 1):
         assert found[word] == pytest.approx((sum(row[place] for row in design), effect, baseline), abs=1e-9)
 
@@ -159,7 +163,8 @@ def test_tastes_beat_the_same_model_without_them_where_customers_have_any(spark)
     ]
     training = frame(spark, "reviews", [row for turn, row in enumerate(rows) if turn % 5])
     model = recommendations.fit_preferences(rating_pairs(training), products)
-    held_out = frame(spark, "reviews", rows[::5]).join(model.catalogue, "product_id").join(model.customers, "customer_id")
+    held_out = frame(spark, "reviews", rows[::5]).join(model.catalogue, "product_id")
+    held_out = held_out.join(model.customers, "customer_id")
     scored = held_out.join(model.tastes, ["customer_id", "shelf"], "left").fillna(0)
     plain = f"{model.mean} + effect + bias"
     given, with_taste, without = zip(*rows_of(scored.selectExpr("rating", f"{plain} + taste", plain)))

@@ -76,15 +76,19 @@ def test_web_rejects_quote_values_as_written(spark):
 def test_a_deeply_nested_value_costs_only_its_own_record(spark, depth):
     deep = '[{"a]": ' * depth + "1.50" + "}]" * depth
     good = '{"customer_id": 1, "rating": 5, "comments": "Fine", "more": %s}'
-    texts = [f'[{{"customer_id": 1, "rating": 5, "comments": {deep}}}, {good % deep}]', f"[{good % deep.replace('1.50', '1,')}]"]
-    checked = check_feed("web", files(spark, *texts))
+    valid, broken = f'[{{"customer_id": 1, "rating": 5, "comments": {deep}}}, {good % deep}]', f"[{good % deep}]"
+    checked = check_feed("web", files(spark, valid, broken.replace("1.50", "1,")))
     assert_same_rows(rows_of(checked.where("reasons = ''"), "record_number", "comments"), [(2, "Fine")])
-    assert_same_rows(rows_of(rejected_records(checked), "reasons"), [("missing/empty key 'comments'",), ("parse error",)])
+    assert_same_rows(
+        rows_of(rejected_records(checked), "reasons"), [("missing/empty key 'comments'",), ("parse error",)]
+    )
 
 
 def test_staged_values_keep_their_numbers_as_written(spark):
     values = ["12345678.9", "12345678901234567890.5", "1e400", '[1.10,{"a":-0,"é":null}]', "true"]
-    payloads = frame(spark, "raw_web_feedback", [(n, f'{{"comments": {value.replace(",", " , ")}}}') for n, value in enumerate(values)])
+    payloads = frame(spark, "raw_web_feedback", [
+        (n, f'{{"comments": {value.replace(",", " , ")}}}') for n, value in enumerate(values)
+    ])
     assert_same_rows(rows_of(with_payload_values(payloads, ["comments"]), "id", "comments"), enumerate(values))
 
 
