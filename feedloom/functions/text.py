@@ -69,8 +69,18 @@ def fold(text: Column | str) -> Column:
     white-space and invisible character counts. The key is a plain string, which can be hashed and
     sorts faster than a collated one; ASCII text is only lower-cased.
     """
+    return _folded_column(text) if isinstance(text, str) else _folded(text)
+
+
+@cache
+def _folded_column(name: str) -> Column:
+    """Building the expression takes some 200 calls into the JVM, and every job wants it for the same columns."""
+    return _folded(F.col(name))
+
+
+def _folded(text: Column) -> Column:
     bases = _base_letters()
-    has_syllables = F.rlike(text, F.lit(f"[{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}]"))
+    has_syllables = text.rlike(f"[{_FIRST_SYLLABLE}-{_LAST_SYLLABLE}]")
     spelt_out = F.coalesce(F.when(has_syllables, F.array_join(F.transform(F.split(text, ""), _spelt_out), "")), text)
     key = F.translate(F.lower(F.upper(spelt_out)), "".join(bases) + _ACCENTS, "".join(bases.values()))
     for ligature, letters in _LIGATURES.items():

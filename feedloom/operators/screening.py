@@ -60,11 +60,13 @@ def screen_feeds(
     With ``in_turn``, a survey record does not benefit from a customer that a later record adds, so
     the outcome is the same however the files are divided into imports.
     """
+    # All else waits for the survey's customers, so its plan is built before the other feeds compete with it.
+    survey = check_feed(SURVEY, feeds[SURVEY], strict) if SURVEY in feeds else None
 
     def take_in(source: str) -> tuple[DataFrame, DataFrame | None]:
-        checked = materialize(check_feed(source, feeds[source], strict))
         if source != SURVEY:
-            return checked, None
+            return materialize(check_feed(source, feeds[source], strict)), None
+        checked = materialize(survey)
         applicants = checked.where(is_valid()).withColumn("position", F.struct(*RECORD_ID))
         return checked, insert_new_customers(applicants, customers)
 

@@ -5,6 +5,7 @@ The three feeds come out in one shape, ``CHECKED_COLUMNS``: a row per record, an
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -109,24 +110,19 @@ def validate_records(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _check_survey(files: DataFrame, strict: bool) -> DataFrame:
+@cache
+def _survey_expressions(strict: bool) -> tuple[dict[str, Column], dict[str, Column], list[Rule]]:
+    """The stripped fields, the converted ones and the rules. They are built once, not for every batch."""
     text = {field: F.col(f"{field}_text") for field in SURVEY_FIELDS}
     bare = {field: F.col(f"{field}_stripped") for field in SURVEY_FIELDS}
-    records = (
-        parse_survey_files(files)
-        .withColumnsRenamed({field: f"{field}_text" for field in SURVEY_FIELDS})
-        .withColumns({f"{field}_stripped": strip(text[field]) for field in SURVEY_FIELDS})
-        .withColumns(
-            {
-                **{field: (bare if strict else text)[field] for field in ("name", "email", "region")},
-                "customer_id": to_integer(bare["customer_id"]),
-                "rating": to_integer(bare["rating"]),
-                "comments": bare["comments"],
-                "review_date": to_date(bare["review_date"]),
-                "context": text["customer_id"],
-            }
-        )
-    )
+    converted = {
+        **{field: (bare if strict else text)[field] for field in ("name", "email", "region")},
+        "customer_id": to_integer(bare["customer_id"]),
+        "rating": to_integer(bare["rating"]),
+        "comments": bare["comments"],
+        "review_date": to_date(bare["review_date"]),
+        "context": text["customer_id"],
+    }
     required = SURVEY_FIELDS if strict else ("customer_id", "rating", "review_date")
     rules = [check_required(bare[field], f"empty field '{field}'") for field in required]
     if strict:
@@ -136,7 +132,13 @@ def _check_survey(files: DataFrame, strict: bool) -> DataFrame:
         check_date(F.col("review_date"), text["review_date"]),
         check_integer_id(F.col("customer_id"), text["customer_id"], given=text["customer_id"] != ""),
     ]
-    return validate_records(records, rules)
+    return {f"{field}_stripped": strip(text[field]) for field in SURVEY_FIELDS}, converted, rules
+
+
+def _check_survey(files: DataFrame, strict: bool) -> DataFrame:
+    stripped, converted, rules = _survey_expressions(strict)
+    records = parse_survey_files(files).withColumnsRenamed({field: f"{field}_text" for field in SURVEY_FIELDS})
+    return validate_records(records.withColumns(stripped).withColumns(converted), rules)
 
 
 def _check_web(files: DataFrame, strict: bool) -> DataFrame:

@@ -62,10 +62,14 @@ def append_staging_copies(change: Change, source: str, added: DataFrame) -> None
     change.append(table, copies.withColumn("id", place + first_id))
 
 
-def log_summary(change: Change, distinct_keys: DataFrame | None = None) -> DataFrame:
-    """Log and return the state of the core tables; given the reviews' keys, with duplicates counted."""
-    tables = map(change.read, ("reviews", "customers", "products"))
-    return change.log("load_summary", load_summary(*tables, distinct_keys))
+def log_summary(change: Change, distinct_keys: DataFrame | None = None, reviews: DataFrame | None = None) -> DataFrame:
+    """Log and return the state of the core tables; given the reviews' keys, with duplicates counted.
+
+    ``reviews`` may stand in for a table that is still being written.
+    """
+    reviews = change.read("reviews") if reviews is None else reviews
+    summary = load_summary(reviews, change.read("customers"), change.read("products"), distinct_keys)
+    return change.log("load_summary", summary)
 
 
 def load_feeds(
@@ -87,6 +91,7 @@ def load_feeds(
     """
     create_tables(change)
     feeds, count_duplicates = _file_tables(change.spark, feeds), strict and summarize
+    stored = change.read("reviews")
     screening, stored_keys, last_id = concurrently(
         change.spark,
         lambda: screen_feeds(feeds, change.read("customers"), strict, in_turn),
@@ -109,16 +114,16 @@ def load_feeds(
 
     added, _, rejects = concurrently(change.spark, number_reviews, append_customers, log_rejects)
 
-    def append_reviews() -> DataFrame:
-        written = append_new_reviews(change, added.drop("payload"))
+    def summarize_outcome() -> None:
         if summarize:
-            log_summary(change, distinct_review_keys(change) if count_duplicates else None)
-        return written
+            keys = stored_keys.unionByName(review_keys(added)) if count_duplicates else None
+            log_summary(change, keys, union_all([stored, added]))
 
     written, stats, *_ = concurrently(
         change.spark,
-        append_reviews,
+        lambda: append_new_reviews(change, added.drop("payload")),
         lambda: change.log("import_stats", import_stats(screening, rejects, added)),
+        summarize_outcome,
         *(partial(append_staging_copies, change, source, added) for source in feeds if source != SURVEY),
     )
     return ImportResult(written, rejects, stats)
