@@ -8,8 +8,8 @@ best container is kept, with those of its siblings that look like more of the sa
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html import unescape
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -45,6 +45,11 @@ _ARTICLE_HINTS = frozenset("article main content entry post story body text pros
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A name such as has-sidebar or tag-social describes the page or its subject, not the element.
 _NOT_A_HINT = re.compile(r"(?<![\w-])(?:has|with|no|layout|category|tag)[-_]\S+")
+_CLUTTER_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|responses|replies)(?: \(\d+\))?|related (?:articles|posts|stories)"
+    r"|advertisement|sponsored|leave a (?:comment|reply)",
+    re.I,
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
@@ -59,6 +64,7 @@ _MENU_LINKS, _MENU_DENSITY = 3, 0.7
 class _Element:
     tag: str
     parent: "_Element | None"
+    first_block: int = 0
     classes: str = ""
     is_clutter: bool = False
     is_hinted: bool = False
@@ -76,13 +82,20 @@ class _Element:
         return (self.points + _HINT_POINTS * self.is_hinted) * (1 - self.link_density())
 
 
-@dataclass
-class _Block:
+class _Block(NamedTuple):
     owner: _Element
     text: str
     link_chars: int
 
 
+class _OpenTag(NamedTuple):
+    """A tag, the innermost block tag up to it, and the element that its text belongs to, if that is shown."""
+
+    name: str
+    block: str
+    owner: _Element | None
+
+
 class _TreeBuilder(HTMLParser):
     """Reads a page into its block elements, parents first, and its blocks of text, in page order."""
 
@@ -90,28 +103,28 @@ class _TreeBuilder(HTMLParser):
         super().__init__()
         self.elements = [_Element("body", None)]
         self.blocks: list[_Block] = []
-        # Each open tag, with the block element that text in it belongs to; None where text is not shown.
-        self._open: list[tuple[str, _Element | None]] = [("body", self.elements[0])]
+        self._open = [_OpenTag("body", "body", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
         self._text: list[str] = []
         self._text_owner = self.elements[0]
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _EMPTY or tag in _IMPLIED:
-            if tag in ("br", "hr"):
-                self.end_block()
-            return
-        if tag == "a":
+        attributes = dict(attrs)
+        if tag in ("br", "hr"):
+            self.end_block()
+        elif tag == "a":
             self.handle_endtag("a")
         elif tag in _BLOCKS:
-            while (owner := self._open[-1][1]) and owner.tag in ("p", *_ENDS.get(tag, ())):
-                self.handle_endtag(owner.tag)
-        self._open.append((tag, self._owner_inside(tag, dict(attrs))))
-        self._open_counts[tag] += 1
+            while self._open[-1].block in ("p", *_ENDS.get(tag, ())):
+                self.handle_endtag(self._open[-1].block)
+        if tag not in _EMPTY and tag not in _IMPLIED and (tag != "a" or "href" in attributes):
+            block = tag if tag in _BLOCKS or tag in _UNSEEN else self._open[-1].block
+            self._open.append(_OpenTag(tag, block, self._owner_inside(tag, attributes)))
+            self._open_counts[tag] += 1
 
     def _owner_inside(self, tag: str, attributes: dict[str, str | None]) -> _Element | None:
-        owner = self._open[-1][1]
+        owner = self._open[-1].owner
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if owner is None or hidden or tag in _UNSEEN or _HIDDEN_STYLE.search(attributes.get("style") or ""):
             return None
@@ -125,22 +138,22 @@ class _TreeBuilder(HTMLParser):
         is_hinted = tag in ("article", "main") or not hints.isdisjoint(_ARTICLE_HINTS)
         is_landmark = tag in ("main", "h1") or attributes.get("role") == "main"
         classes = attributes.get("class") or ""
-        self.elements.append(_Element(tag, owner, classes, is_clutter, is_hinted, is_landmark))
+        self.elements.append(_Element(tag, owner, len(self.blocks), classes, is_clutter, is_hinted, is_landmark))
         return self.elements[-1]
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_counts[tag]:
             return
-        if tag in _BLOCKS or tag in _UNSEEN or tag == "a" or self._open[-1][0] not in _BLOCKS:
+        if tag in _BLOCKS or tag in _UNSEEN or tag == "a" or self._open[-1].name not in _BLOCKS:
             closed = None
             while closed != tag:
-                if self._open[-1][0] in _BLOCKS:
+                if self._open[-1].name in _BLOCKS:
                     self.end_block()
-                closed, _ = self._open.pop()
+                closed = self._open.pop().name
                 self._open_counts[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        if owner := self._open[-1][1]:
+        if owner := self._open[-1].owner:
             self._text.append(data)
             self._text_owner = owner
             if self._open_counts["a"]:
@@ -165,15 +178,17 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
 
 
 def _without_clutter(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
-    """Drop the blocks inside page furniture and inside lists of links.
+    """Drop the blocks inside lists of links, and inside furniture known by its tag, names or heading.
 
     An element marked as furniture stays if it holds the title or main part, and either heads an
     article or has most of the page's prose, as a form around the whole page does.
     """
     _measure(elements, blocks)
-    for block in blocks:
-        if block.owner.tag not in _HEADINGS and 2 * block.link_chars < len(block.text):
-            block.owner.prose_chars += len(block.text)
+    for place, (owner, text, link_chars) in enumerate(blocks):
+        if owner.tag not in _HEADINGS:
+            owner.prose_chars += len(text) if 2 * link_chars < len(text) else 0
+        elif place == owner.parent.first_block > 0 and _CLUTTER_HEADING.fullmatch(text):
+            owner.parent.is_clutter = True
     for element in reversed(elements[1:]):
         element.parent.links += element.links
         element.parent.prose_chars += element.prose_chars
@@ -244,12 +259,9 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
 def main_blocks(html: str) -> list[str]:
     """The blocks of the page's article in page order, each with its white space collapsed."""
     tree = _TreeBuilder()
-    try:
-        tree.feed(html)
-        tree.close()
-    except (AssertionError, ValueError):
-        # The parser gives up at an unknown marked section or a character number of thousands of digits.
-        return main_blocks(re.sub(r"&#\d{9,}", unescape("&#0;"), html.replace("<![", "<!")))
+    # The parser may give up at a marked section, or at a character number of thousands of digits.
+    tree.feed(re.sub(r"(&#\d{9})\d+", r"\1", re.sub(r"<!\[+", "<!", html)))
+    tree.close()
     tree.end_block()
     blocks = _without_clutter(tree.elements, tree.blocks)
     if all(block.link_chars == len(block.text) for block in blocks):

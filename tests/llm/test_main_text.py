@@ -32,6 +32,8 @@ NOISE = "<p>Other words, many of them, with commas, more commas, and yet more, t
         f"<div><h1>Site</h1></div><div><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div>Bye",
         f"<DIV>Welcome, guest</DIV><DIV>Title<BR><BR>{FIRST}<BR><BR>{SECOND}<BR>End.</DIV><DIV>Bye, then</DIV>",
         f"<div class=layout-sidebar><article class='tag-social'>{STORY.replace('h1', 'h2')}</article><aside>{NOISE}",
+        f"<div><div class=k1><a name=top>{STORY}</div><div class=k2><h3>8 Comments</h3><div>{NOISE}</div></div></div>",
+        f"<![[x]]><h1>Title</h1><p hidden>&#{'9' * 5000};<p>{FIRST}<noscript><p>No</p></noscript><p>{SECOND}<p>End.",
         f"<h1>Title</h1><p>{FIRST}<aside>{NOISE}</aside><p>{SECOND}<form>Join<input></form><ul>{LINKS}</ul><p>End.",
         f"<title>N</title><style>p</style><script>x='</p>'</script><!-- <p>no -->{STORY}<p hidden>No<div class=ad>No",
         f"<div><h1>Title</h1><p><b>{FIRST}<br><p>{SECOND}</b><span class=ad>No</span></p></i></p>End.</div>",
