@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import map_batches
+from feedloom.execution import map_batches, shuffle_partitions
 from feedloom.llm.batches import list_array, pieces
 from feedloom.llm.corpus import save_step
 from feedloom.llm.words import mix
@@ -154,7 +154,7 @@ class KeyCensus:
         spark, find = self._docs.sparkSession, self._find
         total = self.sizes().agg(F.sum("size")).first()[0] or 1
         needed = math.ceil(total / _BUCKET_POSTINGS)
-        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+        tasks = min(shuffle_partitions(self._docs), needed)
         buckets = tasks * math.ceil(needed / tasks)
         hot_keys = spark.sparkContext.broadcast(self._hot_keys(total))
 

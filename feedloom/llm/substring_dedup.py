@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import map_batches
 from feedloom.llm.batches import list_array, pieces, utf8
-from feedloom.llm.corpus import save_step
+from feedloom.llm.corpus import save_step, saved
 from feedloom.llm.postings import KeyCensus, Postings, row_keys
 from feedloom.llm.words import MULTIPLIERS, Words, split_words
 
@@ -130,6 +130,14 @@ _CUT_SCHEMA = """
 """
 
 
+@saved
+def _repeated_windows(texts: DataFrame, matcher: _Matcher) -> DataFrame:
+    """Each ``doc_id`` with the ``keys`` of its windows that an earlier document has too."""
+    shared_anchors = save_step(KeyCensus(texts, matcher.anchors).shared().select("doc_id", "keys"))
+    touched = save_step(texts.join(shared_anchors, "doc_id"))
+    return KeyCensus(touched, matcher.extensions).shared(only_repeats=True).select("doc_id", "keys")
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31) -> DataFrame:
     """Cut out every word in a window of ``window`` words that a document with a smaller id has too.
 
@@ -145,9 +153,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
         raise ValueError(f"The period must be from 1 to the window's length, and at most {_MAX_PERIOD}")
     matcher = _Matcher(window, period)
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-    named = texts.dropna(subset="doc_id")
-    shared_anchors = save_step(KeyCensus(named, matcher.anchors).shared().select("doc_id", "keys"))
-    touched = save_step(named.join(shared_anchors, "doc_id"))
-    repeats = save_step(KeyCensus(touched, matcher.extensions).shared(only_repeats=True).select("doc_id", "keys"))
+    repeats = _repeated_windows(texts.dropna(subset="doc_id"), matcher)
     cut = map_batches(texts.join(repeats, "doc_id", "left"), matcher.cut, _CUT_SCHEMA)
     return cut.withColumn("text", F.col("text").cast("string"))
