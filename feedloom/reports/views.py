@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.keywords import COMPLAINT_KEYWORDS, COMPLAINT_LABELS
 from feedloom.functions.ratings import NEGATIVE_UP_TO, NEUTRAL_RATING, POSITIVE_FROM
+from feedloom.schemas import CORE_TABLES
 from feedloom.sources.store import point_base_views
 
 FLAGGED_COLUMNS = ("review_id", "customer_name", "email", "rating", "comments", "source", "review_date")
@@ -69,5 +70,5 @@ def define_view(spark: SparkSession, name: str) -> DataFrame:
 
 def register_view(spark: SparkSession, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
     """Make one view queryable by its name, over the tables that ``read`` returns, and return it."""
-    point_base_views(spark, read)
+    point_base_views(spark, read, names=[table for table in CORE_TABLES if f"feedback_{table}" in VIEWS[name]])
     return define_view(spark, name)

@@ -9,7 +9,7 @@ at the same time, the slower one fails.
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any, Self
@@ -37,12 +37,14 @@ class ConflictingChange(Exception):
     """Another job changed the store first. Nothing of this job was stored, so it can be run again."""
 
 
-def point_base_views(spark: SparkSession, read: Callable[[str], DataFrame], store_location: str = "") -> None:
+def point_base_views(
+    spark: SparkSession, read: Callable[[str], DataFrame], store_location: str = "", names: Iterable[str] = CORE_TABLES
+) -> None:
     """Let the session's views ``feedback_customers``, ``feedback_products`` and ``feedback_reviews`` show ``read``.
 
     Given a ``store_location``, they move on with every change that the session makes to that store.
     """
-    for name in CORE_TABLES:
+    for name in names:
         read(name).createOrReplaceTempView(f"feedback_{name}")
     spark.conf.set(_SHOWN_STORE, store_location)
 
