@@ -8,7 +8,7 @@ trusted. The prior is smoothed down the hierarchy from the corpus through the su
 to the host, so a small host inherits from its domain. A row's own vote is left out of its groups.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,13 +193,17 @@ def identify_languages(
     )
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_confidence: float = 0.65) -> DataFrame:
-    """The accepted rows of ``docs``, with all their columns. A document's ``source`` stands for its host.
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, min_confidence: float = 0.65, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that are accepted as one of the ``wanted`` languages, by default as any.
 
-    A model without languages cannot judge, so it keeps every row.
+    All columns stay, and a document's ``source`` stands for its host. A model without languages
+    cannot judge, so it keeps every row.
     """
     if not model.languages:
         return docs
     key = document_key()
-    verdicts = identify_languages(docs, model, key, host=F.col("source"), min_confidence=min_confidence)
-    return without(docs, save_step(verdicts.where(~F.col("accepted")).select(*key)), key)
+    found = identify_languages(docs, model, key, host=F.col("source"), min_confidence=min_confidence)
+    stays = F.col("accepted") & F.col("language").isin(list(model.languages if wanted is None else wanted))
+    return without(docs, save_step(found.where(~stays).select(*key)), key)

@@ -71,6 +71,7 @@ def test_odd_rows(spark, model):
     kept = drop_unidentified(docs, model)
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept, "doc_id", "text"), good)
+    assert_same_rows(rows_of(drop_unidentified(docs, model, wanted=["de"]), "doc_id", "text"), good[:2])
 
 
 def test_without_labelled_text_nothing_is_identified_and_nothing_is_dropped(spark):
