@@ -115,7 +115,8 @@ def _list_entries(sets: DataFrame, boundary: int) -> DataFrame:
     keys, prefix, is_small = F.col("keys"), F.col("prefix"), F.col("prefix") <= boundary
 
     def entry(key: Column, skipped: Column, probes: Column) -> Column:
-        return F.struct(key.alias("list"), (F.size(keys) - skipped).alias("reach"), probes.alias("probes"))
+        reach = (F.size(keys) - skipped).cast("bigint")
+        return F.struct(key.alias("list"), reach.alias("reach"), probes.alias("probes"))
 
     def subsets_ending_at(last: Column) -> Column:
         return F.transform(
