@@ -48,6 +48,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/feedloom/{label}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write to a new folder. It needs no success marker, because nothing learns of it before it is whole."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and read that back.
 
@@ -60,7 +65,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scope = _scratch_tables.get()
     if scope is not None:
         scope.append(path)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

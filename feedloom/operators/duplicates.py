@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import estimated_bytes, fits_broadcast, union_all
+from feedloom.execution import estimated_bytes, fits_broadcast, spread, union_all
 from feedloom.functions.text import fingerprint, fold, or_empty, strip
 from feedloom.operators.joins import lookup
 
@@ -28,7 +28,7 @@ def with_review_key(reviews: DataFrame, texts: Sequence[str] = ("source", "comme
 def review_keys(reviews: DataFrame, sources: Collection[str] | None = None) -> DataFrame:
     """The key of each review, or of each review from one of ``sources``."""
     wanted = reviews if sources is None else reviews.where(fold("source").isin(*sources))
-    return with_review_key(wanted).select(*REVIEW_KEY)
+    return with_review_key(spread(wanted, "review_id")).select(*REVIEW_KEY)
 
 
 def _possible_originals(stored_keys: DataFrame, batch: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import union_all
+from feedloom.execution import spread, union_all
 from feedloom.functions.ratings import on_scale, rating_label
 from feedloom.operators.customers import with_first_email_holder
 from feedloom.operators.duplicates import REVIEW_KEY, review_keys, with_review_key
@@ -56,7 +56,7 @@ def duplicates_by_concat_key(reviews: DataFrame) -> DataFrame:
     A review with a null source or comment has no such text, so each one counts as a duplicate.
     """
     # An id holds no separator, so it can stay outside the joined text.
-    joined = reviews.withColumn("text", F.concat("source", F.lit("|"), "comments"))
+    joined = spread(reviews, "review_id").withColumn("text", F.concat("source", F.lit("|"), "comments"))
     has_text = F.col("text").isNotNull().alias("has_text")
     groups = with_review_key(joined, texts=["text"]).groupBy(*REVIEW_KEY, has_text).count()
     return groups.agg(

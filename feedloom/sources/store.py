@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.execution import estimated_bytes, new_folder, scratch_scope
+from feedloom.execution import estimated_bytes, new_folder, scratch_scope, write_parquet
 from feedloom.filesystem import FileSystem
 from feedloom.schemas import COLUMN_DEFAULTS, CORE_TABLES, STORE_SCHEMAS
 from feedloom.sources.tables import table_path
@@ -141,7 +141,7 @@ class Change(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, StructType]:
         folder, rows = f"{self._location}/{name}/{_PART_PREFIX}{uuid.uuid4().hex}", _conform(name, rows)
-        rows.write.parquet(folder)
+        write_parquet(rows, folder)
         return folder, rows.schema
 
     def create(self, name: str) -> None:
