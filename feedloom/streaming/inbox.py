@@ -159,12 +159,12 @@ def start_in_id_order(
             rows = materialize(batch, store.spark)
             parts = max(1, math.ceil(estimated_bytes(rows) / pace.part_bytes))
             for ends in _part_ends(rows.where(~_up_to(id_column, done["applied"])), id_column, parts):
-                is_past = _up_to(id_column, done["applied"])
+                is_past, is_first_part = _up_to(id_column, done["applied"]), done["batch"] < batch_id
                 with _change_in_turn(store) as change:
-                    if done["batch"] < batch_id and not rows.where(is_past).isEmpty():
+                    if is_first_part and not rows.where(is_past).isEmpty():
                         late = change.log(f"late_{name}", rows.where(is_past)).count()
                         logger.warning("%d rows came out of order and were set aside in late_%s", late, name)
-                    if ends:
+                    if is_first_part or ends:
                         apply(change, rows.where(~is_past & _up_to(id_column, ends)))
                     change.marks[mark] = done = {"batch": batch_id, "applied": done["applied"] | ends}
 

@@ -138,6 +138,15 @@ class Expected:
     def ingest_strict(self):
         return [(n, *r.review(), r.source) for n, r in enumerate(self._import(*SOURCES)[0], self._next_id)]
 
+    def retry_rejected_records(self):
+        records = self._records("web", "external")
+        held = [r for r in records if not r.faults and r.customer_id not in self._customers.by_id]
+        added = {(r.source, r.place) for r in self._import(*SOURCES)[0]}
+        for r in held:
+            settled = "added" if (r.source, r.place) in added else "duplicate"
+            outcome = settled if r.customer_id in self._customers.by_id else "waiting"
+            yield r.source, *r.place, r.customer_id, r.rating, r.comments, outcome
+
     def archive_web_payloads(self):
         return [(number,) for number, _ in enumerate(self._import("web")[0], 1)]
 
