@@ -5,15 +5,16 @@ with each level. An element's points are discounted by the share of its text tha
 best container is kept, with those of its siblings that look like more of the same article.
 """
 
-import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from feedloom.llm.batches import per_text
+from feedloom.llm.markup import tokens
+from feedloom.llm.page_hints import ADVERT_HEADING, APPENDIX_HEADING, REPLY_LINK, Hints, hints_of
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set("p pre li dt dd figcaption caption summary address".split())
@@ -30,28 +31,6 @@ _IMPLIED = frozenset("html head body tbody thead tfoot".split())
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDS["tr"] = ("td", "th", "tr")
 
-# Words in a class, id or role that mark page furniture, and those that mark the article.
-_CLUTTER_HINTS = frozenset(
-    """
-    ad ads adsense advert adverts advertisement advertising sponsor sponsored promo promotion banner
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar skip
-    header masthead footer contentinfo copyright sidebar side aside complementary widget related
-    recommended trending cookie cookies consent gdpr notice alert alertdialog dialog modal popup overlay
-    newsletter subscribe signup login search share sharing social comment comments reply replies
-    respond discussion
-    """.split()
-)
-_ARTICLE_HINTS = frozenset("article main content entry post story body text prose".split())
-_HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# A name such as has-sidebar or tag-social describes the page or its subject, not the element.
-_NOT_A_HINT = re.compile(r"(?<![\w-])(?:has|with|no|layout|category|tag)[-_]\S+")
-_CLUTTER_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|responses|replies)(?: \(\d+\))?|related (?:articles|posts|stories)"
-    r"|advertisement|sponsored|leave a (?:comment|reply)",
-    re.I,
-)
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _HINT_POINTS = 25
@@ -69,6 +48,8 @@ class _Element:
     is_clutter: bool = False
     is_hinted: bool = False
     has_landmark: bool = False
+    may_wrap: bool = False
+    holds_hinted: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -79,7 +60,8 @@ class _Element:
         return self.link_chars / max(self.chars, 1)
 
     def score(self) -> float:
-        return (self.points + _HINT_POINTS * self.is_hinted) * (1 - self.link_density())
+        is_titled_article = self.tag == "article" and self.has_landmark
+        return (self.points + _HINT_POINTS * (self.is_hinted + is_titled_article)) * (1 - self.link_density())
 
 
 class _Block(NamedTuple):
@@ -89,80 +71,101 @@ class _Block(NamedTuple):
 
 
 class _OpenTag(NamedTuple):
-    """A tag, the innermost block tag up to it, and the element that its text belongs to, if that is shown."""
+    """A tag, the innermost block tag up to it, and the element that its text belongs to, if that is shown.
+
+    Text ``is_suspect`` in an inline tag that is named like furniture. It stays only as part of other text.
+    """
 
     name: str
     block: str
     owner: _Element | None
+    is_suspect: bool = False
 
 
-class _TreeBuilder(HTMLParser):
-    """Reads a page into its block elements, parents first, and its blocks of text, in page order."""
+class _Tree:
+    """A page's block ``elements``, parents first, and its ``blocks`` of text, in page order."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str):
         self.elements = [_Element("body", None)]
         self.blocks: list[_Block] = []
+        self._hints_of = cache(hints_of)
         self._open = [_OpenTag("body", "body", self.elements[0])]
         self._open_counts: Counter[str] = Counter()
         self._text: list[str] = []
-        self._text_owner = self.elements[0]
+        self._text_owner: _Element | None = None
         self._link_chars = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = dict(attrs)
+        for kind, tag, content in tokens(html):
+            if kind == "start":
+                self._start(tag, self._hints_of(content))
+            elif kind == "end":
+                self._end(tag)
+            else:
+                self._add_text(content)
+        self._end_block()
+
+    def _start(self, tag: str, hints: Hints) -> None:
         if tag in ("br", "hr"):
-            self.end_block()
+            self._end_block()
         elif tag == "a":
-            self.handle_endtag("a")
+            self._end("a")
         elif tag in _BLOCKS:
             while self._open[-1].block in ("p", *_ENDS.get(tag, ())):
-                self.handle_endtag(self._open[-1].block)
-        if tag not in _EMPTY and tag not in _IMPLIED and (tag != "a" or "href" in attributes):
-            block = tag if tag in _BLOCKS or tag in _UNSEEN else self._open[-1].block
-            self._open.append(_OpenTag(tag, block, self._owner_inside(tag, attributes)))
+                self._end(self._open[-1].block)
+        if tag not in _EMPTY and tag not in _IMPLIED and (tag != "a" or hints.is_link):
+            outer = self._open[-1]
+            block = tag if tag in _BLOCKS or tag in _UNSEEN else outer.block
+            is_suspect = outer.is_suspect or hints.is_furniture and tag not in _BLOCKS and block != "pre"
+            self._open.append(_OpenTag(tag, block, self._owner_inside(tag, hints), is_suspect))
             self._open_counts[tag] += 1
 
-    def _owner_inside(self, tag: str, attributes: dict[str, str | None]) -> _Element | None:
+    def _owner_inside(self, tag: str, hints: Hints) -> _Element | None:
         owner = self._open[-1].owner
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        if owner is None or hidden or tag in _UNSEEN or _HIDDEN_STYLE.search(attributes.get("style") or ""):
+        if owner is None or hints.is_hidden or tag in _UNSEEN:
             return None
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        hints = {word.lower() for word in _HINT_WORD.findall(_NOT_A_HINT.sub("", names))}
-        is_clutter = tag in _CLUTTER or tag not in _HEADINGS and not hints.isdisjoint(_CLUTTER_HINTS)
         if tag not in _BLOCKS:
             owner.links += tag == "a"
-            return None if is_clutter and not self._open_counts["pre"] else owner
-        self.end_block()
-        is_hinted = tag in ("article", "main") or not hints.isdisjoint(_ARTICLE_HINTS)
-        is_landmark = tag in ("main", "h1") or attributes.get("role") == "main"
-        classes = attributes.get("class") or ""
-        self.elements.append(_Element(tag, owner, len(self.blocks), classes, is_clutter, is_hinted, is_landmark))
-        return self.elements[-1]
-
-    def handle_endtag(self, tag: str) -> None:
+            return None if hints.is_advert else owner
+        self._end_block()
+        element = _Element(
+            tag,
+            owner,
+            first_block=len(self.blocks),
+            classes=hints.classes,
+            is_clutter=tag in _CLUTTER or hints.is_furniture and tag not in _HEADINGS,
+            is_hinted=tag in ("article", "main") or hints.is_article,
+            has_landmark=tag in ("main", "h1") or hints.is_main,
+            may_wrap=tag == "form" or hints.may_wrap and tag not in _CLUTTER,
+        )
+        self.elements.append(element)
+        return element
+
+    def _end(self, tag: str) -> None:
         if not self._open_counts[tag]:
-            return
-        if tag in _BLOCKS or tag in _UNSEEN or tag == "a" or self._open[-1].name not in _BLOCKS:
+            # A browser reads these two as an empty paragraph and a line break.
+            if tag in ("p", "br"):
+                self._end_block()
+        elif tag in _BLOCKS or tag in _UNSEEN or tag == "a" or self._open[-1].name not in _BLOCKS:
             closed = None
             while closed != tag:
                 if self._open[-1].name in _BLOCKS:
-                    self.end_block()
+                    self._end_block()
                 closed = self._open.pop().name
                 self._open_counts[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if owner := self._open[-1].owner:
-            self._text.append(data)
-            self._text_owner = owner
+    def _add_text(self, text: str) -> None:
+        _, _, owner, is_suspect = self._open[-1]
+        if owner:
+            self._text.append(text)
+            if text.strip() and not is_suspect:
+                self._text_owner = owner
             if self._open_counts["a"]:
-                self._link_chars += len(data.strip())
+                self._link_chars += len(text.strip())
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._text).split()):
+    def _end_block(self) -> None:
+        if self._text_owner:
+            text = " ".join("".join(self._text).split())
             self.blocks.append(_Block(self._text_owner, text, min(self._link_chars, len(text))))
-        self._text, self._link_chars = [], 0
+        self._text, self._text_owner, self._link_chars = [], None, 0
 
 
 def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
@@ -177,33 +180,92 @@ def _measure(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.link_chars += element.link_chars
 
 
-def _without_clutter(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
-    """Drop the blocks inside lists of links, and inside furniture known by its tag, names or heading.
+def _mark_by_headings(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Mark what a heading declares to be reader comments, further reading or adverts.
 
-    An element marked as furniture stays if it holds the title or main part, and either heads an
-    article or has most of the page's prose, as a form around the whole page does.
+    A heading speaks for the element that it opens. In the middle of an element, one such as
+    "3 Comments" speaks for the siblings after it, up to the next heading of its rank or above.
+    """
+    appendices = set()
+    for place, (owner, text, _) in enumerate(blocks):
+        if owner.tag in _HEADINGS and owner.tag != "h1" and place:
+            is_appendix = APPENDIX_HEADING.fullmatch(text)
+            if is_appendix or ADVERT_HEADING.fullmatch(text):
+                owner.is_clutter = True
+                owner.parent.is_clutter |= place == owner.parent.first_block
+            if is_appendix:
+                appendices.add(owner)
+    under: dict[_Element, _Element] = {}
+    for element in elements[1:]:
+        heading = under.get(element.parent)
+        if element in appendices:
+            under[element.parent] = element
+        elif heading and element.tag in _HEADINGS and element.tag <= heading.tag:
+            del under[element.parent]
+        elif heading:
+            element.is_clutter = True
+
+
+def _mark_by_structure(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Mark unnamed reader comments: articles that follow the text of one around them, and rows with reply links."""
+    article_around: dict[_Element, _Element | None] = {elements[0]: None}
+    for element in elements[1:]:
+        outer = article_around[element.parent]
+        article_around[element] = element if element.tag == "article" else outer
+        if outer and element.tag == "article" and element.first_block > outer.first_block + 1:
+            element.is_clutter = True
+    rows = defaultdict(set)
+    for owner, text, link_chars in blocks:
+        if link_chars and REPLY_LINK.fullmatch(text):
+            row = owner if owner.prose_chars else owner.parent
+            if row and row.prose_chars and not row.has_landmark:
+                rows[row.parent, row.tag, row.classes].add(row)
+    for alike in rows.values():
+        for row in alike:
+            row.is_clutter |= len(alike) > 1
+
+
+def _furniture(elements: list[_Element], spare_frames: bool) -> set[_Element]:
+    """The marked elements, the lists of links, and all that lies inside these.
+
+    A marked element stays if it holds the title or main part, and either heads an article or has
+    most of the page's prose, as a form around the whole page does.
     """
+    furniture = set()
+    for element in elements[1:]:
+        is_layout = element.tag == "form" or element.tag not in _CLUTTER
+        has_most_prose = 2 * element.prose_chars > elements[0].prose_chars
+        wraps_article = is_layout and (element.is_hinted or has_most_prose)
+        is_spared = element.has_landmark and (wraps_article or element.parent.tag == "article")
+        is_frame = spare_frames and element.may_wrap and element.holds_hinted and has_most_prose
+        is_menu = element.links >= _MENU_LINKS and element.link_density() > _MENU_DENSITY
+        is_teaser = element.tag == "div" and element.link_density() == 1
+        if (
+            element.parent in furniture
+            or (element.is_clutter and not is_spared and not is_frame)
+            or ((is_menu or is_teaser) and not element.prose_chars and not element.has_landmark)
+        ):
+            furniture.add(element)
+    return furniture
+
+
+def _without_clutter(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
+    """Drop the blocks inside furniture. If no heading is left, the article may lie in a frame named like furniture."""
     _measure(elements, blocks)
-    for place, (owner, text, link_chars) in enumerate(blocks):
-        if owner.tag not in _HEADINGS:
-            owner.prose_chars += len(text) if 2 * link_chars < len(text) else 0
-        elif place == owner.parent.first_block > 0 and _CLUTTER_HEADING.fullmatch(text):
-            owner.parent.is_clutter = True
+    for owner, text, link_chars in blocks:
+        if owner.tag not in _HEADINGS and 2 * link_chars < len(text):
+            owner.prose_chars += len(text)
     for element in reversed(elements[1:]):
         element.parent.links += element.links
         element.parent.prose_chars += element.prose_chars
         element.parent.has_landmark |= element.has_landmark
-    for element in elements[1:]:
-        is_layout = element.tag == "form" or element.tag not in _CLUTTER
-        wraps_article = is_layout and (element.is_hinted or 2 * element.prose_chars > elements[0].prose_chars)
-        is_spared = element.has_landmark and (wraps_article or element.parent.tag == "article")
-        is_menu = element.links >= _MENU_LINKS and element.link_density() > _MENU_DENSITY
-        element.is_clutter = (
-            element.parent.is_clutter
-            or (element.is_clutter and not is_spared)
-            or (is_menu and not element.prose_chars and not element.has_landmark)
-        )
-    return [block for block in blocks if not block.owner.is_clutter]
+        element.parent.holds_hinted |= element.holds_hinted or element.is_hinted and not element.is_clutter
+    _mark_by_headings(elements, blocks)
+    _mark_by_structure(elements, blocks)
+    furniture = _furniture(elements, spare_frames=False)
+    if all(block.owner in furniture for block in blocks if block.owner.tag in _HEADINGS):
+        furniture = _furniture(elements, spare_frames=True)
+    return [block for block in blocks if block.owner not in furniture]
 
 
 def _award_points(blocks: list[_Block]) -> None:
@@ -258,11 +320,7 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
 
 def main_blocks(html: str) -> list[str]:
     """The blocks of the page's article in page order, each with its white space collapsed."""
-    tree = _TreeBuilder()
-    # The parser may give up at a marked section, or at a character number of thousands of digits.
-    tree.feed(re.sub(r"(&#\d{9})\d+", r"\1", re.sub(r"<!\[+", "<!", html)))
-    tree.close()
-    tree.end_block()
+    tree = _Tree(html)
     blocks = _without_clutter(tree.elements, tree.blocks)
     if all(block.link_chars == len(block.text) for block in blocks):
         return []

@@ -1,5 +1,6 @@
 import html
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, rows_of
 
 FIRST, SECOND, THIRD = (f"The {n} paragraph goes on, and on, and on, for long enough to count." for n in range(3))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>"
+UNTITLED = STORY.replace("h1", "h2")
 BLOCKS = ["Title", FIRST, SECOND, "End."]
 LINKS = "".join(f"<li><a href=/{n}>Section {n}</a>" for n in range(6))
 SOUP = "<p> </p> <div> </div> <li> <a> </a> <b> </b> <td> <nav> <h1> <svg> </svg> <article> <![x <!-- &# 999 text , <"
@@ -31,12 +33,26 @@ NOISE = "<p>Other words, many of them, with commas, more commas, and yet more, t
         f"<div><h1>Title</h1><div class=a><div><p>{FIRST}<p>{SECOND}</div></div><div class=a><p>End.</div></div>",
         f"<div><h1>Site</h1></div><div><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div>Bye",
         f"<DIV>Welcome, guest</DIV><DIV>Title<BR><BR>{FIRST}<BR><BR>{SECOND}<BR>End.</DIV><DIV>Bye, then</DIV>",
-        f"<div class=layout-sidebar><article class='tag-social'>{STORY.replace('h1', 'h2')}</article><aside>{NOISE}",
+        f"<div class=layout-sidebar><article class='tag-social'>{UNTITLED}</article><aside>{NOISE}",
         f"<div><div class=k1><a name=top>{STORY}</div><div class=k2><h3>8 Comments</h3><div>{NOISE}</div></div></div>",
         f"<![[x]]><h1>Title</h1><p hidden>&#{'9' * 5000};<p>{FIRST}<noscript><p>No</p></noscript><p>{SECOND}<p>End.",
         f"<h1>Title</h1><p>{FIRST}<aside>{NOISE}</aside><p>{SECOND}<form>Join<input></form><ul>{LINKS}</ul><p>End.",
         f"<title>N</title><style>p</style><script>x='</p>'</script><!-- <p>no -->{STORY}<p hidden>No<div class=ad>No",
         f"<div><h1>Title</h1><p><b>{FIRST}<br><p>{SECOND}</b><span class=ad>No</span></p></i></p>End.</div>",
+        f"<article>{STORY}<section><article>{NOISE}</article><article>{NOISE}</article></section></article>",
+        f"<div class=post>{STORY}</div><ol class=commentlist><li>{NOISE}</ol><div id=disqus_thread>{NOISE}</div>",
+        f"<div>{STORY}<div class=adslot>No</div><div class=cookiebar>No</div></div><div id=rightsidebar>{NOISE}",
+        f"<div>{STORY}<h3>3 Comments</h3><h4>Kim</h4>{NOISE}<div>{NOISE}</div></div>",
+        f"<div>{STORY}</div><div><h3>Kommentare (8)</h3>{NOISE}</div>",
+        f"<div><div>{STORY}</div><div>{f'<div class=k>{NOISE}<a href=#>Reply</a></div>' * 2}</div></div>",
+        f"<div itemprop=articleBody>{STORY}</div><div itemprop=comment>{NOISE}</div>",
+        f"<div class=main-header><h1>Site</h1><p>Slogan</p></div><div class=content>{UNTITLED}</div>",
+        f"<article class='post comments-open'>{UNTITLED}</article>",
+        f"<div class=content-sidebar-wrap><div class=entry>{UNTITLED}</div><div class=sidebar>{NOISE}</div></div>",
+        f"<form><nav>{LINKS}</nav><article>{UNTITLED}</article></form><div>Imprint</div>",
+        f"<article>{UNTITLED}</article><div class=sidebar-content><article>{NOISE}</article></div>",
+        f"<article>{STORY}<div><a href=/buy>Cheap things to buy</a></div></article>",
+        f"<script src=a /><div title='a > b' data-x=\"<p>\">{STORY}</div><textarea></div><p>No</textarea><p class='No",
     ],
 )
 def test_the_article_is_found_in_any_layout(page):
@@ -56,6 +72,33 @@ def test_a_page_without_an_article_gives_nothing(page):
     assert main_blocks(page) == []
 
 
+def test_words_named_like_furniture_stay_only_within_running_text():
+    page = f"""<article><p>{FIRST} <span class=search-term>Found</span> <a class=related href=/>here</a>.</p>
+        <span class=share>Share this</span><pre><span class=comment># code</span></pre></article>"""
+    assert main_blocks(page) == [f"{FIRST} Found here.", "# code"]
+
+
+def test_the_article_goes_on_after_a_list_of_further_reading():
+    page = f"<div>{STORY}<h2>Related posts</h2><p>Another story</p><h2>Next</h2><p>{THIRD}</p></div>"
+    assert main_blocks(page) == [*BLOCKS, "Next", THIRD]
+
+
+def test_a_short_titled_article_beats_a_longer_teaser():
+    teaser = f"<article><h2><a href=/>Other</a></h2><p>{FIRST}<p>{SECOND}</article>"
+    assert main_blocks(f"<article><h1>Title</h1><p>Short.</article><div>{teaser}</div>") == ["Title", "Short."]
+
+
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "<![", "<?", "</", "<script>", "<b><div>"])
+def test_markup_that_is_never_closed_takes_linear_time(opening):
+    started = time.process_time()
+    assert main_blocks(f"<p>{FIRST}</p>" + opening * 50_000) == [FIRST]
+    assert time.process_time() - started < 10
+
+
+def test_character_numbers_of_any_length_are_decoded():
+    assert main_blocks(f"&#{'0' * 5000}65; &#{'9' * 5000}; &#x{'F' * 5000};") == ["A \ufffd \ufffd"]
+
+
 def test_deep_nesting_needs_no_recursion():
     assert main_blocks("<div>" * 20_000 + FIRST) == [FIRST]
 
