@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as groups of near duplicates.
+"""An exact Jaccard self-join on word shingles, reported as links or as groups of near duplicates.
 
 Shingles are ordered from rare to common. Two similar sets then share one of the first few of each,
 their prefixes, and two if the prefixes are one longer. Following Deng, Tao and Li ("Overlap set
@@ -6,19 +6,21 @@ similarity joins with theoretical guarantees", 2018), the join treats sets by si
 enumerate the two-element subsets of their prefixes and meet on these, while large ones scan the
 inverted lists of single shingles. The boundary is the one with the least estimated cost.
 
-Only the groups are wanted, so a pair that is already connected is never formed. Each list is worked
+Where only the groups are wanted, a pair that is already connected is never formed. Each list is worked
 through in growing instalments, with the groups merged in between; a list of a million near copies
 collapses in the first and costs a million comparisons, not their square.
 """
 
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.execution import union_all
 from feedloom.llm.batches import utf8
 from feedloom.llm.corpus import save_step, saved, without
 from feedloom.llm.postings import KeyCensus, Postings
@@ -39,6 +41,10 @@ class _Threshold:
 
     percent: int
 
+    def __post_init__(self) -> None:
+        if not 50 < self.percent <= 100:
+            raise ValueError("The threshold must be above 50 and at most 100 percent")
+
     def is_reached(self, overlap: Column, size_sum: Column) -> Column:
         return (100 + self.percent) * overlap >= self.percent * size_sum
 
@@ -179,13 +185,15 @@ def _candidates(entries: DataFrame, threshold: _Threshold) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The pairs that reach the threshold, with their ``similarity``."""
     compared = pairs
     for side, other in (("left", "right"), ("right", "left")):
         table = sets.select("doc_id", "size", "keys").toDF(side, f"{side}_size", f"{side}_keys")
         compared = lookup(compared, table, side, row_id=other, keys_like=pairs)
     overlap = F.size(F.array_intersect("left_keys", "right_keys")).cast("bigint")
-    is_linked = threshold.is_reached(overlap, F.col("left_size") + F.col("right_size"))
-    return compared.where(is_linked).select(*pairs.columns)
+    sizes = F.col("left_size") + F.col("right_size")
+    similarity = (overlap / (sizes - overlap)).alias("similarity")
+    return compared.where(threshold.is_reached(overlap, sizes)).select("left", "right", similarity)
 
 
 def _regroup(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:
@@ -199,7 +207,8 @@ def _link_groups(sets: DataFrame, boundary: int, threshold: _Threshold) -> DataF
     groups = sets.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("label"))
     entries, instalment = _list_entries(sets, boundary), 0
     while not (entries := _choose_pivots(entries, instalment, threshold)).isEmpty():
-        links = save_step(_verified(save_step(_candidates(entries, threshold).distinct()), sets, threshold))
+        candidates = save_step(_candidates(entries, threshold).distinct())
+        links = save_step(_verified(candidates, sets, threshold).drop("similarity"))
         # A pivot has now met every member of its list that it could link to, and leaves the list.
         entries = entries.where(~F.col("is_pivot")).drop("is_pivot")
         if not links.isEmpty():
@@ -209,6 +218,78 @@ def _link_groups(sets: DataFrame, boundary: int, threshold: _Threshold) -> DataF
     return groups
 
 
+def _all_links(sets: DataFrame, boundary: int, threshold: _Threshold) -> DataFrame:
+    """Every similar pair of ``sets``, verified once however many lists it meets in."""
+    entries, candidates = _list_entries(sets, boundary), []
+    while not (candidates and entries.isEmpty()):
+        entries = _choose_pivots(entries, _MAX_INSTALMENT, threshold)
+        candidates.append(_candidates(entries, threshold))
+        entries = entries.where(~F.col("is_pivot")).drop("is_pivot")
+    return _verified(save_step(union_all(candidates).distinct()), sets, threshold)
+
+
+class _Sets(NamedTuple):
+    """The ``sizes`` of all sets, the ``distinct`` ones that may have a partner, and the ``copies`` of these."""
+
+    sizes: DataFrame
+    distinct: DataFrame
+    copies: DataFrame
+    boundary: int
+
+
+def _prepare(docs: DataFrame, width: int, threshold: _Threshold, boundary: int | None) -> _Sets:
+    census = _shingle_census(docs, width)
+    sets = _linkable_sets(census, threshold)
+    copies = _equal_sets(sets)
+    distinct = save_step(sets.drop("content").join(copies, "doc_id", "left_anti"))
+    return _Sets(census.sizes(), distinct, copies, size_boundary(distinct) if boundary is None else boundary)
+
+
+class SimilarPairs(NamedTuple):
+    """A join's whole result, in which documents with equal sets are represented by the smallest of their ids.
+
+    ``links`` has a ``left`` and a greater ``right`` representative, and their ``similarity``.
+    ``members`` has every ``doc_id`` with its ``n_shingles`` and its ``representative``.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """``members`` with ``n_links``, the number of other documents that each is similar to, copies included."""
+        classes = save_step(self.members.groupBy("representative").agg(F.count("*").alias("documents")))
+        pairs = self.links.select("left", "right")
+        both_ways = pairs.union(pairs.select("right", "left")).toDF("representative", "partner")
+        partners = lookup(both_ways, classes.toDF("partner", "documents"), "partner", row_id="representative")
+        reached = classes.unionByName(partners.drop("partner"))
+        counts = save_step(reached.groupBy("representative").agg((F.sum("documents") - 1).alias("n_links")))
+        return lookup(self.members, counts, "representative", row_id="doc_id").select(*self.members.columns, "n_links")
+
+
+@saved
+def _links_and_members(docs: DataFrame, width: int, threshold: _Threshold, boundary: int | None) -> DataFrame:
+    sets = _prepare(docs, width, threshold, boundary)
+    members = sets.sizes.join(sets.copies, "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("original", "doc_id").alias("representative")
+    )
+    return union_all([_all_links(sets.distinct, sets.boundary, threshold), members])
+
+
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold_percent: int = 75, boundary: int | None = None
+) -> SimilarPairs:
+    """Every link between different sets, under the rules of ``near_duplicate_groups``.
+
+    Equal sets cost one row each, but n different near copies have up to n * (n - 1) / 2 links. To
+    de-duplicate, use the groups instead. A document without shingles represents only itself.
+    """
+    rows = _links_and_members(docs, shingle_words, _Threshold(threshold_percent), boundary)
+    return SimilarPairs(
+        rows.where(F.col("left").isNotNull()).select("left", "right", "similarity"),
+        rows.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "representative"),
+    )
+
+
 @saved
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold_percent: int = 75, boundary: int | None = None
@@ -223,20 +304,15 @@ def near_duplicate_groups(
     A null or blank text has no shingles and links to nothing. Rows with a null id are left out, and
     rows that share an id count as one, with the greatest of their texts. Other columns are ignored.
     """
-    if not 50 < threshold_percent <= 100:
-        raise ValueError("The threshold must be above 50 and at most 100 percent")
     threshold = _Threshold(threshold_percent)
-    census = _shingle_census(docs, shingle_words)
-    sets = _linkable_sets(census, threshold)
-    copies = _equal_sets(sets)
-    distinct_sets = save_step(sets.drop("content").join(copies, "doc_id", "left_anti"))
-    groups = _link_groups(distinct_sets, size_boundary(distinct_sets) if boundary is None else boundary, threshold)
+    sets = _prepare(docs, shingle_words, threshold, boundary)
+    groups = _link_groups(sets.distinct, sets.boundary, threshold)
 
-    originals = distinct_sets.select("doc_id", F.col("doc_id").alias("original"))
-    members = save_step(_regroup(originals.unionByName(copies), "original", groups).drop("original"))
+    originals = sets.distinct.select("doc_id", F.col("doc_id").alias("original"))
+    members = save_step(_regroup(originals.unionByName(sets.copies), "original", groups).drop("original"))
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     components = lookup(members, smallest, "group", row_id="doc_id")
-    return census.sizes().join(components, "doc_id", "left").select(
+    return sets.sizes.join(components, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -4,29 +4,41 @@ from collections import defaultdict
 import pytest
 
 from feedloom.llm import jaccard_join, postings
-from feedloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, size_boundary
+from feedloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs, size_boundary
 from feedloom.llm.queries import near_duplicates
 from tests.llm.corpus import documents, edited, prose, stored_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
 
-def by_brute_force(rows, width=5, percent=75):
-    sets, holders = {}, defaultdict(set)
-    for doc_id, text, *_ in rows:
-        words = (text or "").encode().lower().split()
-        sets[doc_id] = {
-            tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))
-        }
-        for shingle in sets[doc_id]:
+def shingle_sets(rows, width=5):
+    texts = {doc_id: (text or "").encode().lower().split() for doc_id, text, *_ in rows}
+    return {
+        doc_id: {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        for doc_id, words in texts.items()
+    }
+
+
+def partners_of(sets, percent=75):
+    holders = defaultdict(set)
+    for doc_id, own in sets.items():
+        for shingle in own:
             holders[shingle].add(doc_id)
-    component = {}
+    partners = {}
+    for doc_id, own in sets.items():
+        others = set().union(*(holders[shingle] for shingle in own)) - {doc_id}
+        partners[doc_id] = [o for o in others if 100 * len(own & sets[o]) >= percent * len(own | sets[o])]
+    return partners
+
+
+def by_brute_force(rows, width=5, percent=75):
+    sets = shingle_sets(rows, width)
+    partners, component = partners_of(sets, percent), {}
     for smallest in sorted(sets):
         waiting = [smallest]
         while waiting:
             if (doc_id := waiting.pop()) not in component:
-                component[doc_id], own = smallest, sets[doc_id]
-                others = set().union(*(holders[shingle] for shingle in own))
-                waiting += [o for o in others if 100 * len(own & sets[o]) >= percent * len(own | sets[o])]
+                component[doc_id] = smallest
+                waiting += partners[doc_id]
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
@@ -34,9 +46,7 @@ def numbered(rng, texts):
     return [(doc_id, " ".join(text)) for doc_id, text in zip(rng.sample(range(-(2**40), 2**40), len(texts)), texts)]
 
 
-@pytest.mark.parametrize("boundary", [None, 0, 6, 1000])
-def test_families_near_the_threshold_match_brute_force_at_any_boundary(spark, monkeypatch, boundary):
-    monkeypatch.setattr(postings, "_BUCKET_POSTINGS", 2000)
+def families():
     rng, texts = random.Random(5), []
     footer = prose(rng, 12)
     for _ in range(60):
@@ -44,10 +54,41 @@ def test_families_near_the_threshold_match_brute_force_at_any_boundary(spark, mo
         for _ in range(rng.randrange(12)):
             family.append(edited(rng, rng.choice(family), rng.randrange(4)))
         texts += family
-    rows = numbered(rng, texts)
+    return numbered(rng, texts)
+
+
+@pytest.mark.parametrize("boundary", [None, 0, 6, 1000])
+def test_families_near_the_threshold_match_brute_force_at_any_boundary(spark, monkeypatch, boundary):
+    monkeypatch.setattr(postings, "_BUCKET_POSTINGS", 2000)
+    rows = families()
     assert_same_rows(near_duplicate_groups(documents(spark, rows), boundary=boundary), by_brute_force(rows))
 
 
+@pytest.mark.parametrize(("boundary", "instalment"), [(None, 1000), (0, 4)])
+def test_links_and_their_counts_match_brute_force(spark, as_if_large, monkeypatch, boundary, instalment):
+    monkeypatch.setattr(jaccard_join, "_MAX_INSTALMENT", instalment)
+    rows = [*families(), (1, None), (2, ""), (3, "")]
+    sets = shingle_sets(rows)
+    partners = partners_of(sets)
+    first = {doc_id: min([doc_id, *(o for o in partners[doc_id] if sets[o] == own)]) for doc_id, own in sets.items()}
+    links = [
+        (left, right, len(sets[left] & sets[right]) / len(sets[left] | sets[right]))
+        for left in sets
+        for right in partners[left]
+        if first[left] == left < right == first[right]
+    ]
+    docs = with_clashing_columns(documents(spark, [*rows, rows[0], (None, rows[0][1])]))
+    result = similar_pairs(docs, boundary=boundary)
+    assert len(links) > 100
+    assert_same_rows(result.links, links)
+    assert_same_rows(result.link_counts(), ((i, len(sets[i]), first[i], len(partners[i])) for i in sets))
+
+
+def test_an_empty_table_has_no_links(spark):
+    result = similar_pairs(documents(spark, []))
+    assert result.links.isEmpty() and result.link_counts().isEmpty()
+
+
 @pytest.mark.parametrize("boundary", [0, 3])
 def test_long_lists_of_unlinked_sets_lose_no_link(spark, as_if_large, boundary):
     rng = random.Random(6)
