@@ -3,7 +3,8 @@
 A byte-pair vocabulary has long tokens for whatever people write often. A random string matches
 none of them and falls apart into tokens of one or two characters, so few characters per token give
 it away, whatever service issued it. Digests and identifiers are random too, but are not secret;
-they are recognised by their shape and set aside before the test.
+they are recognised by their shape and set aside before the test. So are names and paths from source
+code, which tokenize badly as they stand but well once they are taken apart into words.
 """
 
 import base64
@@ -45,7 +46,8 @@ _HARMLESS = re.compile(
     | Qm[1-9A-HJ-NP-Za-km-z]{44} | bafy[a-z2-7]{55}         # content identifiers
     | (?:[A-Za-z]*[/_-])*(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?:[/_-][A-Za-z]*)*  # UUID
     | 0[0-9A-HJKMNP-TV-Z]{25}                               # ULID
-    | [A-Z]{0,2}[0-9+/_-]+                                  # numbers, dates, account numbers
+    | [A-Z]{0,2}[0-9+/_-]+(?:[eE][+-]?[0-9]{1,3})?          # numbers, dates, account numbers
+    | .*(?i:abcdefghij|0123456789).*                        # alphabets
     | [A-Z]?[a-z]+ | [A-Z]+                                 # one long word
     | [/_-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+|v[0-9]+)(?:[/_-]+|$))+  # words and numbers with separators
     """,
@@ -54,6 +56,11 @@ _HARMLESS = re.compile(
 _HARMLESS_LEAD = re.compile(r"(?i)(?:;base64,|\b(?:sha-?\d+|md5|h1|checksum|digest|etag)\W{1,4})$")
 _LEAD_CHARACTERS = 16
 
+# The parts of a name such as SSL_ERROR_WANT_X509_LOOKUP or parseHTTPDate2.
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MIN_WORD_CHARACTERS_PER_TOKEN = 3
+_MIN_WORD_SHARE = 0.5
+
 # Merging takes quadratic time, so a long run is tokenized in stretches of this many characters.
 _STRETCH = 256
 
@@ -73,6 +80,14 @@ def characters_per_token(run: str, encoding: tiktoken.Encoding) -> float:
     return len(run) / sum(len(encoding.encode_ordinary(stretch)) for stretch in stretches)
 
 
+def _is_made_of_words(run: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether most of the run is parts that the vocabulary knows as words."""
+    parts = [part.lower() for part in _NAME_PART.findall(run) if len(part) <= _STRETCH]
+    tokens = (len(encoding.encode_ordinary(f" {part}")) for part in parts)
+    words = (part for part, count in zip(parts, tokens) if len(part) >= _MIN_WORD_CHARACTERS_PER_TOKEN * count)
+    return sum(map(len, words)) >= _MIN_WORD_SHARE * len(run)
+
+
 def _spans(content: bytes, looks_random: Callable[[str], bool]) -> Iterator[Span]:
     """All findings in one text. Two byte searches spare most texts the regular expressions."""
     text, lowered = content.decode(errors="replace"), content.lower()
@@ -101,7 +116,8 @@ def scan_secrets(
       which begins at ``value_start``; the other kinds are all value;
     - ``access``: a cloud access key id;
     - ``hex``: 24 or more lower-case hexadecimal digits;
-    - ``random``: 20 or more key characters with under ``max_characters_per_token``.
+    - ``random``: 20 or more key characters with under ``max_characters_per_token``, unless they are
+      a digest, an identifier, a name made of words, or only letters of one case.
 
     Findings of different kinds may overlap. Each row is scanned by itself, repeated or not; a null
     or empty text has no findings. Other columns pass through, except an earlier ``secrets``.
@@ -114,7 +130,8 @@ def scan_secrets(
         )
 
         def looks_random(run: str) -> bool:
-            return characters_per_token(run, encoding) < max_characters_per_token
+            is_inefficient = characters_per_token(run, encoding) < max_characters_per_token
+            return is_inefficient and not _is_made_of_words(run, encoding)
 
         return lambda text: sorted(_spans(text, looks_random), key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -68,6 +68,8 @@ def test_digests_identifiers_and_prose_are_not_random(spark, sample_dir):
         "sha384-oqVuAfXRKap7fdgcCY5uykM6+R9GqQ8K",
         "data:image/png;base64,iVBORw0KGgoAAAANSUhEUgAAzX9q7",
         "AbstractSingletonProxyFactoryBean get_customer_feedback_by_id_v2 /usr/lib/jvm/java-17-openjdk",
+        "SSL_ERROR_WANT_X509_LOOKUP MAX_DECIMAL4_PRECISION /usr/local/lib/python2 _WIN32_SERVER_RELEASES",
+        "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ 0.71155_55687_43487_57815e-5",
         "Donaudampfschifffahrtsgesellschaft DE00123456789012345678",
     ]
     assert random_findings(spark, harmless + [row[1] for row in stored_rows(sample_dir, "documents")]) == []
