@@ -1,7 +1,7 @@
 """Cut HTML into tags and text in one pass.
 
 As in a browser, a tag or comment that is never closed takes the rest of the page. No stretch is
-therefore read twice, whereas ``html.parser`` needs minutes for a page of some thousand open brackets.
+therefore read twice, whereas a page of many unclosed tags can stall ``html.parser``.
 """
 
 import re
