@@ -40,11 +40,13 @@ def utf8(text: Column | str) -> Column:
     return or_empty(text).cast("binary")
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into pieces with about ``PIECE_BYTES`` in ``column``."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str = "text", piece_bytes: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, into pieces with about ``piece_bytes`` in ``column``."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // PIECE_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // piece_bytes, return_index=True)
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
 

@@ -21,6 +21,9 @@ CORPUS_SCHEMAS = {
 # The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\v\f\r"
 
+# The keys of up to this many documents, at about 100 bytes of memory each, are broadcast.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,6 +79,11 @@ def document_key() -> dict[str, Column]:
     return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
 
 
+def broadcast_keys(keys: DataFrame) -> DataFrame:
+    """Mark a saved table of document keys for broadcast unless it is large, so that a join moves no texts."""
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null. The keys appear once, as they are in ``left``."""
     renamed = {key: f"right_{key}" for key in keys}

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.execution import once
-from feedloom.llm.corpus import document_key, join_null_safe, save_step, saved, without
+from feedloom.llm.corpus import broadcast_keys, document_key, join_null_safe, save_step, saved, without
 
 # A partition's largest size is this many times that of the one before.
 _PARTITION_GROWTH = 1.25
@@ -103,7 +103,7 @@ def find_contamination(
         .select(*key, "item")
     )
 
-    suspects = join_null_safe(texts, candidates.select(*key), key, "left_semi")
+    suspects = join_null_safe(texts, broadcast_keys(candidates.select(*key)), key, "left_semi")
     quoted = (
         _shingled(suspects, shingle_words, *key)
         .select(*key, "shingle", F.xxhash64("shingle").alias("hash"))
@@ -132,4 +132,4 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
     """The rows of ``docs`` that hold no item, with all their columns."""
-    return without(docs, find_contamination(docs, benchmark, **settings), document_key())
+    return without(docs, broadcast_keys(find_contamination(docs, benchmark, **settings)), document_key())

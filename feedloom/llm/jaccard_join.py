@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from feedloom.execution import union_all
 from feedloom.llm.batches import utf8
-from feedloom.llm.corpus import save_step, saved, without
+from feedloom.llm.corpus import broadcast_keys, save_step, saved, without
+from feedloom.llm.overlaps import overlaps
 from feedloom.llm.postings import KeyCensus, Postings
 from feedloom.llm.words import enumerate_counts, split_words
 from feedloom.operators.identities import connected_components
@@ -70,8 +71,8 @@ def _shingle_census(docs: DataFrame, width: int) -> KeyCensus:
     return KeyCensus(_one_text_per_id(docs), shingles)
 
 
-def _linkable_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
-    """The sets that share enough to have a partner, as their ``size`` and their shared ``keys``.
+def _shingle_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
+    """Every set's ``size``. One that shares enough to have a partner has a ``prefix`` and its shared ``keys`` too.
 
     A shingle that no other set has counts only towards the size, and uses up a place in the prefix.
     """
@@ -82,12 +83,17 @@ def _linkable_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
         F.lit(0).cast("bigint"),
         lambda cost, length: cost + F.least(length, F.lit(_INSTALMENT_GROWTH)),
     )
-    sets = census.shared().withColumn("prefix", prefix).where(F.col("prefix") > 0)
+    sets = census.by_document().withColumn("prefix", prefix)
     content = F.struct(*(F.xxhash64(F.lit(seed), "keys").alias(f"hash{seed}") for seed in (1, 2)))
     is_all_shared = F.size("keys") == F.col("size")
-    return save_step(
-        sets.withColumns({"scan_cost": scan_cost, "content": F.when(is_all_shared, content)}).drop("counts")
-    )
+    details = {
+        "keys": F.col("keys"),
+        "prefix": F.col("prefix"),
+        "scan_cost": scan_cost,
+        "content": F.when(is_all_shared, content),
+    }
+    if_linkable = (F.when(F.col("prefix") > 0, value).alias(name) for name, value in details.items())
+    return save_step(sets.select("doc_id", "size", *if_linkable))
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:
@@ -120,42 +126,57 @@ def _list_entries(sets: DataFrame, boundary: int) -> DataFrame:
     """
     keys, prefix, is_small = F.col("keys"), F.col("prefix"), F.col("prefix") <= boundary
 
-    def entry(key: Column, skipped: Column, probes: Column) -> Column:
-        reach = (F.size(keys) - skipped).cast("bigint")
-        return F.struct(key.alias("list"), reach.alias("reach"), probes.alias("probes"))
-
-    def subsets_ending_at(last: Column) -> Column:
-        return F.transform(
-            F.slice(keys, 1, last), lambda first: entry(F.xxhash64(first, keys[last]), last - 1, F.lit(True))
-        )
+    def entries(rows: DataFrame, key: Column, probes: Column) -> DataFrame:
+        facts = {"group": F.col("doc_id"), "list": key, "reach": F.col("shared") - F.col("skipped"), "probes": probes}
+        return rows.withColumns(facts).select("doc_id", "size", *facts)
 
-    singles = F.transform(F.slice(keys, 1, prefix), lambda key, place: entry(key, place, ~is_small))
-    subsets = F.flatten(F.transform(F.sequence(F.lit(1), prefix), subsets_ending_at))
-    entries = F.when(is_small, F.concat(singles, subsets)).otherwise(singles)
     # A set of one shingle is similar only to an equal set, and those are merged beforehand.
-    return sets.where(F.col("size") > 1).select("doc_id", "size", F.col("doc_id").alias("group"), F.inline(entries))
+    sets = sets.where(F.col("size") > 1).withColumn("shared", F.size(keys).cast("bigint"))
+    singles = sets.select("*", F.posexplode(F.slice(keys, 1, prefix)).alias("skipped", "key"))
+    lasts = sets.where(is_small).select("*", F.posexplode(F.slice(keys, 2, prefix)).alias("skipped", "last"))
+    subsets = lasts.withColumn("first", F.explode(F.slice(keys, 1, F.col("skipped") + 1)))
+    return entries(singles, F.col("key"), ~is_small).union(entries(subsets, F.xxhash64("first", "last"), F.lit(True)))
+
+
+def _best(column: str, score: Column) -> Column:
+    """The ``column`` with the highest whole ``score``; of several, the same in every list.
+
+    Score and tie-break are one number, since an aggregate over a struct would have to sort its rows.
+    """
+    return F.max_by(column, F.shiftleft(score.cast("bigint"), 24) + F.shiftrightunsigned(F.xxhash64(column), 40))
 
 
-def _choose_pivots(entries: DataFrame, instalment: int, threshold: _Threshold) -> DataFrame:
+def _choose_pivots(entries: DataFrame, instalment: int, threshold: _Threshold, *, merged: bool = False) -> DataFrame:
     """The entries of the lists that could still link two groups, with ``is_pivot`` on those to compare now.
 
     The pivots are a list's most central member, and about ``instalment`` of those outside its
-    largest group, drawn alike in every list so that their pairs coincide.
+    largest group, drawn alike in every list so that their pairs coincide. Until groups have been
+    ``merged``, each entry is a group of its own.
     """
     size, reach = F.col("size"), F.col("reach")
-    by_group = entries.groupBy("list", "group").agg(
-        F.count("*").alias("members"),
-        F.bool_or("probes").alias("probed"),
-        # The smaller set of a linked pair has enough reach for a partner of its own size.
-        F.min(F.when(threshold.is_reached(reach, 2 * size), size)).alias("least_size"),
-        F.max(F.struct("probes", reach / size, "doc_id")).alias("centre"),
+    by_group = entries.withColumns(
+        {
+            "members": F.lit(1),
+            "probed": F.col("probes"),
+            # The smaller set of a linked pair has enough reach for a partner of its own size.
+            "least_size": F.when(threshold.is_reached(reach, 2 * size), size),
+            "centre": F.col("doc_id"),
+            "centrality": F.floor((F.col("probes").cast("int") + reach / size) * 2**24),
+        }
     )
-    lists = by_group.groupBy("list").agg(
-        F.max(F.struct("members", "group"))["group"].alias("largest"),
-        (F.sum("members") - F.max("members")).alias("outsiders"),
+    summary = (
         F.bool_or("probed").alias("probed"),
         F.min("least_size").alias("least_size"),
-        F.max("centre")["doc_id"].alias("centre"),
+        _best("centre", F.col("centrality")).alias("centre"),
+    )
+    if merged:
+        by_group = by_group.groupBy("list", "group").agg(
+            F.count("*").alias("members"), F.max("centrality").alias("centrality"), *summary
+        )
+    lists = by_group.groupBy("list").agg(
+        _best("group", F.col("members")).alias("largest"),
+        (F.sum("members") - F.max("members")).alias("outsiders"),
+        *summary,
     )
     open_lists = lists.where((F.col("outsiders") > 0) & F.col("probed") & F.col("least_size").isNotNull())
     is_drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * F.col("outsiders") < instalment
@@ -186,14 +207,9 @@ def _candidates(entries: DataFrame, threshold: _Threshold) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
     """The pairs that reach the threshold, with their ``similarity``."""
-    compared = pairs
-    for side, other in (("left", "right"), ("right", "left")):
-        table = sets.select("doc_id", "size", "keys").toDF(side, f"{side}_size", f"{side}_keys")
-        compared = lookup(compared, table, side, row_id=other, keys_like=pairs)
-    overlap = F.size(F.array_intersect("left_keys", "right_keys")).cast("bigint")
-    sizes = F.col("left_size") + F.col("right_size")
+    overlap, sizes = F.col("overlap"), F.col("size_sum")
     similarity = (overlap / (sizes - overlap)).alias("similarity")
-    return compared.where(threshold.is_reached(overlap, sizes)).select("left", "right", similarity)
+    return overlaps(pairs, sets).where(threshold.is_reached(overlap, sizes)).select("left", "right", similarity)
 
 
 def _regroup(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:
@@ -205,15 +221,15 @@ def _regroup(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:
 def _link_groups(sets: DataFrame, boundary: int, threshold: _Threshold) -> DataFrame:
     """The ``label`` of the group of every ``node`` that is linked to any other."""
     groups = sets.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("label"))
-    entries, instalment = _list_entries(sets, boundary), 0
-    while not (entries := _choose_pivots(entries, instalment, threshold)).isEmpty():
+    entries, instalment, merged = _list_entries(sets, boundary), 0, False
+    while not (entries := _choose_pivots(entries, instalment, threshold, merged=merged)).isEmpty():
         candidates = save_step(_candidates(entries, threshold).distinct())
         links = save_step(_verified(candidates, sets, threshold).drop("similarity"))
         # A pivot has now met every member of its list that it could link to, and leaves the list.
         entries = entries.where(~F.col("is_pivot")).drop("is_pivot")
         if not links.isEmpty():
             groups = connected_components(links.union(groups.select("node", "label")))
-            entries = _regroup(entries, "doc_id", groups)
+            entries, merged = _regroup(entries, "doc_id", groups), True
         instalment = min(max(instalment, 1) * _INSTALMENT_GROWTH, _MAX_INSTALMENT)
     return groups
 
@@ -238,11 +254,12 @@ class _Sets(NamedTuple):
 
 
 def _prepare(docs: DataFrame, width: int, threshold: _Threshold, boundary: int | None) -> _Sets:
-    census = _shingle_census(docs, width)
-    sets = _linkable_sets(census, threshold)
+    sets = _shingle_sets(_shingle_census(docs, width), threshold)
     copies = _equal_sets(sets)
-    distinct = save_step(sets.drop("content").join(copies, "doc_id", "left_anti"))
-    return _Sets(census.sizes(), distinct, copies, size_boundary(distinct) if boundary is None else boundary)
+    linkable = sets.where(F.col("prefix") > 0).drop("content")
+    distinct = save_step(linkable.join(broadcast_keys(copies), "doc_id", "left_anti"))
+    sizes = sets.select("doc_id", "size")
+    return _Sets(sizes, distinct, copies, size_boundary(distinct) if boundary is None else boundary)
 
 
 class SimilarPairs(NamedTuple):
@@ -321,4 +338,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_perc
     """Keep the document with the smallest id of each group. Rows with a null id stay."""
     groups = near_duplicate_groups(docs, shingle_words, threshold_percent)
     surplus = save_step(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return without(docs, surplus, {"doc_id": F.col("doc_id")})
+    return without(docs, broadcast_keys(surplus), {"doc_id": F.col("doc_id")})

@@ -1,17 +1,17 @@
 """Find, for every document, which of its hashed word windows other documents have too.
 
 A corpus has about as many postings (key, document) as words, and most keys occur once. Postings
-therefore travel packed: each piece of input sends one row of arrays to each bucket of keys, the
-buckets drop the unshared keys, and the rest travels back, packed again, to buckets of documents.
+therefore travel packed: a task gathers them until it has a long row of arrays for each bucket of keys,
+the buckets drop the unshared keys, and the rest travels back, packed again, to buckets of documents.
 
-A first pass counts the postings, to size the buckets, and finds the hot keys. Those are known to be
-shared and need not meet in one task, so their postings are dealt out by document. Where a posting
-goes depends only on its key and document, so a retried task sends what the lost one did.
+A sample of the documents sizes the buckets and finds the hot keys. Those are known to be shared and
+need not meet in one task, so their postings are dealt out by document. The sample affects only the
+balance and the order of keys: every posting is counted. Where a posting goes depends only on its key
+and document, so a retried task sends what the lost one did.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -23,13 +23,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.execution import map_batches, shuffle_partitions
-from feedloom.llm.batches import list_array, pieces
+from feedloom.llm.batches import PIECE_BYTES, list_array, pieces
 from feedloom.llm.corpus import save_step
 from feedloom.llm.words import mix
 
 # A task holds one bucket at a time, at about 100 bytes for each of this many postings.
 _BUCKET_POSTINGS = 500_000
 
+# A task sorts the rows of at most this many buckets, which it can do without spilling.
+_TASK_BUCKETS = 16
+
+# Postings are gathered until each bucket's row has about this many, but a task holds no more than the limit.
+_ROW_POSTINGS = 1024
+_MAX_GATHERED_POSTINGS = 3_000_000
+
+# The arrays for this much text stay in the processor's cache.
+_HASHED_BYTES = 256 * 1024
+
+# One in this many texts is sampled, and every long one, since a few of those could outweigh the rest.
+_SAMPLE_STEP = 16
+_LONG_TEXT_BYTES = 256 * 1024
+
 # A key is hot from this share of all postings, so the broadcast table has at most 2^20 of them.
 _HOT_SHARE = 2**-20
 _MIN_HOT_POSTINGS = 32
@@ -54,38 +68,62 @@ def row_keys(rows: np.ndarray, keys: np.ndarray) -> pd.Index:
 
 
 def _distinct_postings(
-    batches: Iterable[pa.RecordBatch], find: Callable[[pa.RecordBatch], Postings]
-) -> Iterator[tuple[np.ndarray, Postings]]:
-    """The ids of each piece of input, and its postings without the repeats within a row."""
-    for piece in pieces(batches):
+    batches: Iterable[pa.RecordBatch], find: Callable[[pa.RecordBatch], Postings], piece_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, Postings]]:
+    """Each piece of input, and its postings without the repeats within a row."""
+    for piece in pieces(batches, piece_bytes=piece_bytes):
         found = find(piece)
         is_first = ~row_keys(found.rows, found.keys).duplicated()
-        yield piece["doc_id"].to_numpy(), Postings(*(values[is_first] for values in found))
+        yield piece, Postings(*(values[is_first] for values in found))
 
 
 def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its part of each column of 64-bit integers as bytes."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    in_order = buckets[order]
-    starts = np.flatnonzero(np.diff(in_order, prepend=-1))
-    offsets = pa.py_buffer((8 * np.append(starts, len(order))).astype(np.int32))
-    packed = {
-        name: pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values[order])])
-        for name, values in columns.items()
-    }
-    return pa.record_batch({"bucket": in_order[starts], **packed})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """One row per bucket, with its part of each column as bytes."""
+    order = np.argsort(buckets, kind="stable")
+    lengths = np.bincount(buckets)
+    used = np.flatnonzero(lengths)
+    bounds = np.append(0, np.cumsum(lengths[used]))
+
+    def as_bytes(values: np.ndarray) -> pa.Array:
+        offsets = pa.py_buffer((values.itemsize * bounds).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(used), [None, offsets, pa.py_buffer(values[order])])
+
+    return pa.record_batch({"bucket": used, **{name: as_bytes(values) for name, values in columns.items()}})
+
+
+def _pack_gathered(parts: Iterable[dict[str, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """``_pack`` for several parts at once. One by one, they would make as many rows as parts times buckets."""
+    held, count = [], 0
+
+    def packed() -> pa.RecordBatch:
+        return _pack(**{name: np.concatenate([part.pop(name) for part in held]) for name in list(held[0])})
+
+    for part in parts:
+        held.append(part)
+        count += len(part["buckets"])
+        if count >= min(buckets * _ROW_POSTINGS, _MAX_GATHERED_POSTINGS):
+            yield packed()
+            held, count = [], 0
+    if count:
+        yield packed()
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], *types: type) -> Iterator[list[np.ndarray]]:
     """The whole columns of each bucket in turn, from packed rows that are sorted by bucket."""
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     for _, packs in groupby(rows, itemgetter(0)):
         _, *columns = zip(*packs)
-        yield [np.frombuffer(b"".join(parts), np.int64) for parts in columns]
+        yield [np.frombuffer(b"".join(parts), dtype) for parts, dtype in zip(columns, types)]
 
 
 def _bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
-    return (mix(values) % np.uint64(buckets)).view(np.int64)
+    return (mix(values) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+
+
+def _recurs(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once. Few do, so sorting is faster than a hash table of them all."""
+    in_order = np.sort(keys)
+    return pd.Index(keys).isin(in_order[1:][in_order[1:] == in_order[:-1]])
 
 
 def _count_and_least(codes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,10 +134,18 @@ def _count_and_least(codes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray
     return counts, least
 
 
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, by NumPy's faster sort of plain numbers: each value's rank, and below it its place."""
+    ranks, _ = pd.factorize(values, sort=True)
+    return np.sort(ranks << 32 | np.arange(len(values))) & 0xFFFFFFFF
+
+
 def _list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather each document's postings. One with a count of 0 carries the document's size as its key."""
-    for doc_ids, keys, counts in _unpack(batches):
-        order = np.lexsort((keys, counts, doc_ids))
+    for doc_ids, keys, counts in _unpack(batches, np.int64, np.int64, np.int64):
+        order = np.argsort(keys)
+        for values in (counts, doc_ids):
+            order = order[_stable_order(values[order])]
         owners, ids = pd.factorize(doc_ids[order])
         keys, counts = keys[order], counts[order]
         sizes = keys[np.searchsorted(owners, np.arange(len(ids)))]
@@ -110,86 +156,100 @@ def _list_by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 class KeyCensus:
     """The keys that ``find`` makes of each piece of ``docs``, counted over all documents.
 
-    ``docs`` has a ``doc_id`` that is never null and its ``text`` as bytes, and is read twice.
+    ``docs`` has a ``doc_id`` that is never null and its ``text`` as bytes. It is read twice, but only
+    the sample is hashed twice.
     """
 
     def __init__(self, docs: DataFrame, find: Callable[[pa.RecordBatch], Postings]):
         self._docs = docs
         self._find = find
 
-    @cached_property
-    def _tallies(self) -> DataFrame:
-        """Counts of postings: per document with a null ``key``, and per piece and key with its first document."""
+    def _estimates(self) -> tuple[int, pd.DataFrame]:
+        """About how many postings there are; and by hot key, its ``postings`` and a bound on its first ``doc_id``."""
         find = self._find
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, postings in _distinct_postings(batches, find):
-                sizes = np.bincount(postings.rows, minlength=len(ids))
-                yield pa.record_batch({"key": pa.nulls(len(ids), pa.int64()), "doc_id": ids, "postings": sizes})
+            nothing = pa.nulls(1, pa.int64())
+            for piece, postings in _distinct_postings(batches, find, PIECE_BYTES):
+                doc_ids, weights = (piece[name].to_numpy()[postings.rows] for name in ("doc_id", "weight"))
+                # Each document's size travels as one more posting.
+                in_all = weights.sum(keepdims=True) + piece["weight"].to_numpy().sum()
+                yield pa.record_batch({"key": nothing, "doc_id": nothing, "postings": in_all})
                 codes, keys = pd.factorize(postings.keys)
-                counts, firsts = _count_and_least(codes, ids[postings.rows])
+                counts, firsts = _count_and_least(codes, doc_ids)
                 often = counts >= _MIN_PIECE_POSTINGS
-                yield pa.record_batch({"key": keys[often], "doc_id": firsts[often], "postings": counts[often]})
-
-        return save_step(map_batches(self._docs, tally, "key bigint, doc_id bigint, postings bigint"))
-
-    def sizes(self) -> DataFrame:
-        """Every ``doc_id`` with its ``size``, the number of its distinct keys."""
-        return self._tallies.where(F.col("key").isNull()).select("doc_id", F.col("postings").alias("size"))
-
-    def _hot_keys(self, total: int) -> pd.DataFrame:
-        """By hot key: a lower bound on its ``postings``, and an upper bound on its first ``doc_id``."""
-        by_key = self._tallies.dropna(subset="key").groupBy("key")
+                weighted = np.bincount(codes, weights)[often].astype(np.int64)
+                yield pa.record_batch({"key": keys[often], "doc_id": firsts[often], "postings": weighted})
+
+        weight = F.when(F.octet_length("text") > _LONG_TEXT_BYTES, 1).otherwise(_SAMPLE_STEP).cast("bigint")
+        sample = self._docs.withColumn("weight", weight).where(F.xxhash64("doc_id") % F.col("weight") == 0)
+        tallies = save_step(map_batches(sample, tally, "key bigint, doc_id bigint, postings bigint"))
+        total = tallies.where(F.col("key").isNull()).agg(F.sum("postings")).first()[0] or 1
+        by_key = tallies.dropna(subset="key").groupBy("key")
         totals = by_key.agg(F.sum("postings").alias("postings"), F.min("doc_id").alias("doc_id"))
         hot = totals.where(F.col("postings") >= max(_MIN_HOT_POSTINGS, total * _HOT_SHARE))
-        return hot.toArrow().to_pandas().set_index("key")
+        return total, hot.toArrow().to_pandas().set_index("key")
 
     def shared(self, *, only_repeats: bool = False) -> DataFrame:
-        """Each ``doc_id`` that has shared keys: its ``size``, these ``keys`` from rare to common, their ``counts``.
+        """The rows of ``by_document`` that have any keys."""
+        return self.by_document(only_repeats=only_repeats).where(F.size("keys") > 0)
+
+    def by_document(self, *, only_repeats: bool = False) -> DataFrame:
+        """Every ``doc_id`` with its ``size`` in keys, its shared ``keys`` from rare to common, and their ``counts``.
 
-        A count is the number of documents with the key, or a lower bound on it for a hot key; all
+        A count is the number of documents with the key, or an estimate of it for a hot key; all
         documents order their keys alike. With ``only_repeats``, a key is left out for the document
         with the smallest id that has it.
         """
         spark, find = self._docs.sparkSession, self._find
-        total = self.sizes().agg(F.sum("size")).first()[0] or 1
+        total, hot = self._estimates()
         needed = math.ceil(total / _BUCKET_POSTINGS)
-        tasks = min(shuffle_partitions(self._docs), needed)
+        tasks = max(min(shuffle_partitions(self._docs), needed), math.ceil(needed / _TASK_BUCKETS))
         buckets = tasks * math.ceil(needed / tasks)
-        hot_keys = spark.sparkContext.broadcast(self._hot_keys(total))
-
-        def hot_facts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """The bounds on each key's count and first document: 0 and the largest id if it is not hot."""
-            hot = hot_keys.value
-            places = hot.index.get_indexer(keys)
-            return np.append(hot["postings"], 0)[places], np.append(hot["doc_id"], _LARGEST_ID)[places]
-
-        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, (rows, keys, routes) in _distinct_postings(batches, find):
+        hot_keys = spark.sparkContext.broadcast(hot)
+
+        def hot_fact(name: str, keys: np.ndarray, otherwise: int) -> np.ndarray:
+            """A column of the hot keys' table for each key, with ``otherwise`` for those that are not hot."""
+            places = hot_keys.value.index.get_indexer(keys)
+            facts, is_hot = np.full(len(keys), otherwise), places >= 0
+            facts[is_hot] = hot_keys.value[name].to_numpy()[places[is_hot]]
+            return facts
+
+        def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+            for piece, (rows, keys, routes) in _distinct_postings(batches, find, _HASHED_BYTES):
+                ids = piece["doc_id"].to_numpy()
                 doc_ids = ids[rows]
-                is_settled = doc_ids > hot_facts(keys)[1]
-                yield _pack(_bucket_of(np.where(is_settled, doc_ids, routes), buckets), doc_ids=doc_ids, keys=keys)
-
-        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, keys in _unpack(batches):
+                is_settled = doc_ids > hot_fact("doc_id", keys, _LARGEST_ID)
+                yield {
+                    "buckets": _bucket_of(np.append(np.where(is_settled, doc_ids, routes), ids), buckets),
+                    "doc_ids": np.append(doc_ids, ids),
+                    "keys": np.append(keys, np.bincount(rows, minlength=len(ids))),
+                    "is_size": np.repeat([False, True], [len(keys), len(ids)]),
+                }
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+            def homeward(doc_ids: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+                return {"buckets": _bucket_of(doc_ids, buckets), "doc_ids": doc_ids, "keys": keys, "counts": counts}
+
+            for doc_ids, keys, is_size in _unpack(batches, np.int64, np.int64, np.bool_):
+                yield homeward(doc_ids[is_size], keys[is_size], np.zeros(is_size.sum(), np.int64))
+                doc_ids, keys = doc_ids[~is_size], keys[~is_size]
+                hot_counts = hot_fact("postings", keys, 0)
+                is_shared = (hot_counts > 0) | _recurs(keys)
+                doc_ids, keys, hot_counts = doc_ids[is_shared], keys[is_shared], hot_counts[is_shared]
                 codes, distinct = pd.factorize(keys)
                 counts, firsts = _count_and_least(codes, doc_ids)
-                hot_counts, hot_firsts = hot_facts(distinct)
-                counts = np.where(hot_counts, hot_counts, counts)[codes]
-                wanted = doc_ids > np.minimum(firsts, hot_firsts)[codes] if only_repeats else counts > 1
-                doc_ids, keys, counts = doc_ids[wanted], keys[wanted], counts[wanted]
-                yield _pack(_bucket_of(doc_ids, buckets), doc_ids=doc_ids, keys=keys, counts=counts)
-
-        def pack_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                doc_ids, sizes = (column.to_numpy() for column in batch.columns)
-                yield _pack(_bucket_of(doc_ids, buckets), doc_ids=doc_ids, keys=sizes, counts=np.zeros_like(sizes))
-
-        def by_bucket(packs: DataFrame) -> DataFrame:
+                counts = np.where(hot_counts, hot_counts, counts[codes])
+                if only_repeats:
+                    is_repeat = doc_ids > np.minimum(firsts, hot_fact("doc_id", distinct, _LARGEST_ID))[codes]
+                    doc_ids, keys, counts = doc_ids[is_repeat], keys[is_repeat], counts[is_repeat]
+                yield homeward(doc_ids, keys, counts)
+
+        def send(rows: DataFrame, make_parts: Callable, last_column: str) -> DataFrame:
+            packed = f"bucket bigint, doc_ids binary, keys binary, {last_column} binary"
+            packs = map_batches(rows, lambda batches: _pack_gathered(make_parts(batches), buckets), packed)
             return packs.repartitionById(tasks, (F.col("bucket") % tasks).cast("int")).sortWithinPartitions("bucket")
 
-        scattered = map_batches(self._docs, scatter, "bucket bigint, doc_ids binary, keys binary")
-        sifted = map_batches(by_bucket(scattered), sift, "bucket bigint, doc_ids binary, keys binary, counts binary")
-        returning = by_bucket(sifted.union(map_batches(self.sizes(), pack_sizes, sifted.schema)))
+        returning = send(send(self._docs, scatter, "is_size"), sift, "counts")
         schema = "doc_id bigint, size bigint, keys array<bigint>, counts array<bigint>"
-        return map_batches(returning, _list_by_document, schema).where(F.size("keys") > 0)
+        return map_batches(returning, _list_by_document, schema)

@@ -64,14 +64,18 @@ def split_words(texts: Sequence[bytes]) -> Words:
     text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
     bounds = np.searchsorted(starts, text_starts)
 
+    def group_hashes(places: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        left = (word_ends - places).view(np.uint64)
+        groups = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[places]
+        groups <<= np.uint64(8) * (np.uint64(8) - np.minimum(left, np.uint64(8)))
+        return mix(mix(groups) + left * np.uint64(MULTIPLIERS[0]))
+
     # A word's hash is a sum over its groups of eight bytes, each mixed with its distance from the end.
-    word, group = enumerate_counts((ends - starts + 7) // 8)
-    places = starts[word] + 8 * group
-    left = (ends[word] - places).astype(np.uint64)
-    groups = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[places]
-    groups <<= np.uint64(8) * (np.uint64(8) - np.minimum(left, np.uint64(8)))
-    parts = mix(mix(groups) + left * np.uint64(MULTIPLIERS[0]))
-    hashes = np.add.reduceat(parts, np.flatnonzero(group == 0))
+    hashes = group_hashes(starts, ends)
+    long = np.flatnonzero(ends - starts > 8)
+    word, group = enumerate_counts((ends[long] - starts[long] - 1) // 8)
+    further = group_hashes(starts[long][word] + 8 * (group + 1), ends[long][word])
+    hashes[long] += np.add.reduceat(further, np.flatnonzero(group == 0))
 
     counts = np.diff(bounds)
     origins = np.repeat(text_starts[:-1], counts)

@@ -1,13 +1,14 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from feedloom.llm import jaccard_join, postings
+from feedloom.llm import jaccard_join, overlaps, postings
 from feedloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs, size_boundary
 from feedloom.llm.queries import near_duplicates
 from tests.llm.corpus import documents, edited, prose, stored_rows, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, shuffled_bytes
 
 
 def shingle_sets(rows, width=5):
@@ -108,6 +109,35 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, mon
     assert sum(compared) < 10 * len(rows)
 
 
+def test_verifying_does_not_shuffle_a_set_for_each_of_its_pairs(spark, as_if_large):
+    rng = random.Random(9)
+    keys = [rng.getrandbits(63) for _ in range(600)]
+    rows = [(doc_id, 400, keys[doc_id : doc_id + 400]) for doc_id in range(200)]
+    pairs = [(left, right) for right in range(200) for left in range(right)]
+    sets = frame(spark, "doc_id bigint, size bigint, keys array<bigint>", rows)
+    links = jaccard_join._verified(frame(spark, "left bigint, right bigint", pairs), sets, jaccard_join._Threshold(75))
+    assert_same_rows(links, [(a, b, (400 - b + a) / (400 + b - a)) for a, b in pairs if b - a <= 57])
+    assert 0 < shuffled_bytes(links) < 200 * len(pairs)
+
+
+def test_pairs_dealt_into_many_blocks_keep_their_overlaps(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "_BLOCK_KEYS", 200)
+    monkeypatch.setattr(overlaps, "_BLOCK_LOOKUPS", 4000)
+    rng = random.Random(10)
+    sets = {doc_id: set(rng.sample(range(-30, 30), rng.randrange(1, 30))) for doc_id in range(-20, 20)}
+    pairs = [(left, right) for left in sets for right in sets if left < right and rng.random() < 0.4]
+    table = frame(spark, "doc_id bigint, size bigint, keys array<bigint>", [(i, len(s), [*s]) for i, s in sets.items()])
+    found = overlaps.overlaps(frame(spark, "left bigint, right bigint", pairs), table)
+    assert_same_rows(found, [(a, b, len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in pairs])
+
+
+def test_postings_of_many_pieces_share_one_row_per_bucket():
+    parts = ({"buckets": np.arange(300), "keys": np.full(300, piece)} for piece in range(100))
+    packs = list(postings._pack_gathered(parts, 300))
+    assert sum(map(len, packs)) == 300
+    assert [keys.tolist() for (keys,) in postings._unpack(packs, np.int64)] == [list(range(100))] * 300
+
+
 def test_odd_rows(spark):
     long = " ".join(prose(random.Random(8), 200_000))
     rows = [

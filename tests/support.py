@@ -112,3 +112,19 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """How many bytes the exchanges in the plan of a collected result wrote."""
+    total, waiting = 0, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        waiting += map(children.apply, range(children.size()))
+    return total
