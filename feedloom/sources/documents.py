@@ -4,15 +4,19 @@ A file must be skipped whole unless it is well-formed to its last byte, and a re
 value as it was written. Spark's JSON and XML readers do neither: they pass over trailing text,
 return the good part of a cut-off file and rewrite numbers. So Python's strict parsers do the
 cutting; converting and checking the values is left to Column expressions.
+
+A record takes many times its size as Python objects, so only the records of about ``_HELD_BYTES`` of
+text are held at once. A longer file is parsed twice: to its end to check it, and then for its records.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from feedloom.execution import map_batches
 from feedloom.functions.text import or_empty
@@ -21,15 +25,66 @@ from feedloom.sources.files import records_before, spread_files
 PARSE_ERROR = "parse error"
 
 
-class Cut(NamedTuple):
-    """A file's records, or the reason to skip it and what the parser had to say."""
+_HELD_BYTES = 256 * 1024
+
+# What a record or a file counts for beyond its text.
+_OVERHEAD_BYTES = 64
+
+# Yields the records in a file's bytes. It may raise ``SkippedFile`` at any point, which voids them all.
+Cutter = Callable[[memoryview], Iterator[tuple]]
+
+
+class SkippedFile(Exception):
+    """The reason to skip a file, and what the parser had to say."""
+
+    def __init__(self, reason: str, detail: str | None = None):
+        super().__init__(reason, detail)
 
+
+class _Part(NamedTuple):
+    """Consecutive records of the file in a ``row`` of a batch, or the reason to skip that file."""
+
+    row: int
+    size: int
     records: list[tuple]
+    first_index: int = 0
     skip_reason: str | None = None
     skip_detail: str | None = None
 
 
-def cut_documents(files: DataFrame, cut: Callable[[bytes], Cut], fields: Sequence[str]) -> DataFrame:
+def _portions(items: Iterable, size: Callable[..., int]) -> Iterator[list]:
+    """The items in lists of about ``_HELD_BYTES``."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        total += size(item) + _OVERHEAD_BYTES
+        if total >= _HELD_BYTES:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
+def _parts(contents: pa.Array, cut: Cutter) -> Iterator[_Part]:
+    """The parts of each file in turn, at least one for each."""
+    for row, value in enumerate(contents):
+        content = memoryview(value.as_buffer()).cast("B")
+        is_long = len(content) > _HELD_BYTES
+        try:
+            records = list(deque(cut(content), maxlen=1 if is_long else None))
+        except SkippedFile as skipped:
+            yield _Part(row, 0, [], 0, *skipped.args)
+            continue
+        if not (is_long and records):
+            yield _Part(row, len(content), records)
+            continue
+        first_index = 0
+        for records in _portions(cut(content), lambda record: sum(map(len, filter(None, record)))):
+            yield _Part(row, _HELD_BYTES, records, first_index)
+            first_index += len(records)
+
+
+def cut_documents(files: DataFrame, cut: Cutter, fields: Sequence[str]) -> DataFrame:
     """One row per record that ``cut`` finds, numbered from 1; a file without any gets one row too.
 
     The rows keep every column of ``files`` but the text, and gain ``fields``, ``skip_reason`` and
@@ -39,23 +94,27 @@ def cut_documents(files: DataFrame, cut: Callable[[bytes], Cut], fields: Sequenc
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record_list = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
         for batch in batches:
-            cuts = [cut(content) for content in batch["file_text"].to_pylist()]
-            yield (
-                batch.drop_columns("file_text")
-                .append_column("skip_reason", pa.array([cut.skip_reason for cut in cuts], pa.string()))
-                .append_column("skip_detail", pa.array([cut.skip_detail for cut in cuts], pa.string()))
-                .append_column("records", pa.array([cut.records for cut in cuts], record_list))
-            )
+            for parts in _portions(_parts(batch["file_text"], cut), lambda part: part.size):
+                rows, _, records, first_indexes, reasons, details = zip(*parts)
+                yield (
+                    batch.drop_columns("file_text")
+                    .take(pa.array(rows))
+                    .append_column("skip_reason", pa.array(reasons, pa.string()))
+                    .append_column("skip_detail", pa.array(details, pa.string()))
+                    .append_column("first_index", pa.array(first_indexes, pa.int64()))
+                    .append_column("records", pa.array(records, record_list))
+                )
 
     kept = files.drop("file_text")
     record = StructType([StructField(name, StringType()) for name in fields])
     skip_fields = [StructField(name, StringType()) for name in ("skip_reason", "skip_detail")]
-    schema = StructType([*kept.schema, *skip_fields, StructField("records", ArrayType(record))])
-    per_file = schema.names[:-1]
+    part_fields = [StructField("first_index", LongType()), StructField("records", ArrayType(record))]
+    schema = StructType([*kept.schema, *skip_fields, *part_fields])
+    per_file = schema.names[: -len(part_fields)]
     as_bytes = spread_files(files).withColumn("file_text", or_empty("file_text").cast("binary"))
     return (
         map_batches(as_bytes, cut_batches, schema)
-        .select(*per_file, F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("record_number", records_before(files) + F.col("index") + 1)
+        .select(*per_file, "first_index", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("record_number", records_before(files) + F.col("first_index") + F.col("index") + 1)
         .select(*per_file, "record_number", "record.*")
     )

@@ -1,23 +1,49 @@
 """The external feed: XML files from review sites, with one ``<review>`` per record."""
 
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.functions.text import or_empty, strip
-from feedloom.sources.documents import PARSE_ERROR, Cut, cut_documents
+from feedloom.sources.documents import PARSE_ERROR, SkippedFile, cut_documents
 from feedloom.sources.files import Files, as_file_table, records_only
 
 EXTERNAL_FIELDS = ("customer_id", "rating", "comments")
 
-
-def _cut_reviews(content: bytes) -> Cut:
+_FED_BYTES = 64 * 1024
+
+
+def _children_of_root(content: memoryview) -> Iterator[ElementTree.Element]:
+    """The elements directly under the root, each taken out of the tree once it is whole."""
+    parser, root, start, step = ElementTree.XMLPullParser(["start"]), None, 0, _FED_BYTES
+    while True:
+        block = content[start : start + step]
+        if block:
+            parser.feed(block)
+        else:
+            parser.close()
+        opened = [element for _, element in parser.read_events()]
+        if root is None and opened:
+            root = opened[0]
+        if not block:
+            yield from root
+            return
+        if opened:
+            yield from root[:-1]
+            del root[:-1]
+        # The parser reads an unfinished token again with each block, so blocks grow while no element opens.
+        start, step = start + step, _FED_BYTES if opened else 2 * step
+
+
+def _cut_reviews(content: memoryview) -> Iterator[tuple]:
     try:
-        root = ElementTree.fromstring(content)
+        for child in _children_of_root(content):
+            if child.tag == "review":
+                yield tuple(map(child.findtext, EXTERNAL_FIELDS))
     except (ElementTree.ParseError, LookupError, ValueError) as error:
         # The last two come from a declaration that names an unknown or unsupported encoding.
-        return Cut([], PARSE_ERROR, str(error))
-    return Cut([tuple(map(child.findtext, EXTERNAL_FIELDS)) for child in root if child.tag == "review"])
+        raise SkippedFile(PARSE_ERROR, str(error)) from error
 
 
 def parse_external_files(files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The web feed: files that each hold one JSON array of feedback objects."""
 
+import io
 import json
 import re
 from collections.abc import Iterator
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.conversions import to_integer
 from feedloom.functions.text import strip
-from feedloom.sources.documents import PARSE_ERROR, Cut, cut_documents
+from feedloom.sources.documents import PARSE_ERROR, SkippedFile, cut_documents
 from feedloom.sources.files import Files, as_file_table, records_only
 from feedloom.sources.json_text import Verbatim, compact, read_value, read_whole, storable, strict_decoder, whole_part
 
@@ -51,28 +52,30 @@ def _record(element: object, payload: str) -> tuple:
     return record
 
 
-def _cut_array(content: bytes) -> Cut:
+def _cut_array(content: memoryview) -> Iterator[tuple]:
     decoder = strict_decoder()
     try:
-        text = content.decode()
-        if opening := _OPENING.match(text):
-            return Cut([_record(*element) for element in _elements(decoder, text, opening.end())])
-        read_whole(decoder, text)
+        text = str(content, "utf-8")
+        if not (opening := _OPENING.match(text)):
+            read_whole(decoder, text)
+            raise SkippedFile("root is not an array")
+        for element in _elements(decoder, text, opening.end()):
+            yield _record(*element)
     except ValueError as error:
-        return Cut([], PARSE_ERROR, str(error))
-    return Cut([], "root is not an array")
+        raise SkippedFile(PARSE_ERROR, str(error)) from error
 
 
-def _cut_lines(content: bytes) -> Cut:
+def _cut_lines(content: memoryview) -> Iterator[tuple]:
     """A record per line. One that is not valid JSON has no keys, so it is rejected by itself."""
-    decoder, records = strict_decoder(), []
-    for line in content.split(b"\n")[:-1]:
+    decoder = strict_decoder()
+    for line in io.BytesIO(content):
+        if not line.endswith(b"\n"):
+            break
         try:
             element = read_whole(decoder, line.decode())
         except ValueError:
             element = None
-        records.append(_record(element, line.strip().decode(errors="replace")))
-    return Cut(records)
+        yield _record(element, line.strip().decode(errors="replace"))
 
 
 def _whole_number(key: str) -> Column:

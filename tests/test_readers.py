@@ -4,10 +4,12 @@ import csv
 import io
 import json
 import random
+import tracemalloc
 
 import pytest
 
 from feedloom.operators.validation import check_feed, rejected_records, skipped_files
+from feedloom.sources import documents
 from feedloom.sources.external_xml import read_external_xml
 from feedloom.sources.files import read_folder
 from feedloom.sources.large_files import split_csv_files, split_json_lines
@@ -182,3 +184,41 @@ def test_json_lines_keep_their_order_and_a_bad_line_spoils_only_itself(spark, tm
         pieces = split_json_lines(spark, str(tmp_path), records_per_piece=7)
     expected = [(number, None if 21 <= number <= 23 else number) for number in range(1, 51)]
     assert_same_rows(read_web_json(spark, pieces).select("record_number", "customer_id"), expected)
+
+
+def web_text(records):
+    return json.dumps([{"customer_id": n, "rating": 4, "comments": f"note {n}"} for n in range(1, records + 1)])
+
+
+def external_text(records):
+    review = "<review><customer_id>{0}</customer_id><rating>4</rating><comments>note {0}</comments></review>"
+    return f"<reviews>{''.join(map(review.format, range(1, records + 1)))}</reviews>"
+
+
+DOCUMENT_READERS = [(read_web_json, web_text), (read_external_xml, external_text)]
+
+
+@pytest.mark.parametrize(("read", "text_of"), DOCUMENT_READERS)
+@pytest.mark.parametrize("file_count", [1, 1000])
+def test_cutting_holds_only_some_records_at_a_time(spark, monkeypatch, read, text_of, file_count):
+    calls, map_batches = [], documents.map_batches
+    monkeypatch.setattr(documents, "map_batches", lambda *given: calls.append(given) or map_batches(*given))
+    read(spark, files(spark, *[text_of(50_000 // file_count)] * file_count))
+    ((rows, cut_batches, _),) = calls
+    batches = rows.toArrow().combine_chunks().to_batches()
+    tracemalloc.start()
+    try:
+        found = sum(len(batch["records"].flatten()) for batch in cut_batches(iter(batches)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == 50_000
+    assert peak < 10_000_000
+
+
+@pytest.mark.parametrize(("read", "text_of"), DOCUMENT_READERS)
+def test_a_long_file_is_numbered_throughout_or_skipped_whole(spark, read, text_of):
+    long, padding = text_of(12_000), " " * 400_000
+    table = files(spark, text_of(2), long, long[:-1], long + "x", padding + text_of(0), padding + text_of(3) + padding)
+    expected = [(file, n, f"note {n}") for file, count in ((1, 2), (2, 12_000), (6, 3)) for n in range(1, count + 1)]
+    assert_same_rows(rows_of(read(spark, table), "file_id", "record_number", "comments"), expected)
