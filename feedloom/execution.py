@@ -48,9 +48,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/feedloom/{label}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write to a new folder. It needs no success marker, because nothing learns of it before it is whole."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -89,6 +90,17 @@ def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return outside.run(materialize, compute())
 
 
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """Run the shuffles behind ``rows`` now, and let every later query over the result read the same files.
+
+    This is ``createDataFrame(rows.rdd, rows.schema)`` without converting the rows. Nothing further is
+    stored, and lost files are computed again, so the tables behind ``rows`` must stay.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    shared = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+    return DataFrame(shared, spark)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's ``spark.sql.shuffle.partitions``."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

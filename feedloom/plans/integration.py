@@ -5,7 +5,7 @@ Only ``promote_web`` has a guard, per customer. Rows that cannot be added go to
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ from feedloom.plans.history import highest_id
 from feedloom.plans.imports import log_summary
 from feedloom.plans.publishing import INTEGRATION_REPORTS, write_reports
 from feedloom.plans.setup import register_views
+from feedloom.reports.listings import attach_customers, negative_feedback, reviews_with_customers
 from feedloom.schemas import EXTERNAL, SURVEY, WEB
 from feedloom.sources.store import Change, Store
 
@@ -39,10 +40,14 @@ _TINYINT_RANGE = (-128, 127)
 
 @dataclass(frozen=True)
 class IntegrationResult:
-    """An integration's status, and the reviews it added with the staged row that each came from."""
+    """An integration's status, and the reviews it added with the staged row that each came from.
+
+    An integration that reports also gives ``all_reviews``: every review afterwards, with its lineage and customer.
+    """
 
     status: str
     reviews: DataFrame
+    all_reviews: DataFrame | None = None
 
 
 def add_customers(change: Change, temp_survey: DataFrame) -> None:
@@ -164,6 +169,12 @@ def integrate_staged_feedback(
             if not stored.where(needs_cleaning()).isEmpty():
                 change.replace("reviews", clean_reviews(stored))
 
+        def report() -> DataFrame:
+            joined = attach_customers(change.read("reviews", lineage=True), change.read("customers"))
+            reviews_for = dict.fromkeys((reviews_with_customers, negative_feedback), joined)
+            write_reports(change, change, INTEGRATION_REPORTS, reviews_for)
+            return joined
+
         stored = change.read("reviews", lineage=True)
         web, *_ = concurrently(
             store.spark,
@@ -175,11 +186,8 @@ def integrate_staged_feedback(
         staged = _flag_unknown_customers(union_all([others, web]), change)
         accepted = _numbered_reviews(change, staged, F.when(F.col("unknown"), UNKNOWN_CUSTOMER))
         added = change.append("reviews", clean_reviews(accepted))
-        result, *_ = concurrently(
-            store.spark,
-            lambda: _complete(change, added),
-            lambda: write_reports(change, change, INTEGRATION_REPORTS),
-            lambda: log_summary(change),
+        result, all_reviews, _ = concurrently(
+            store.spark, lambda: _complete(change, added), report, lambda: log_summary(change)
         )
     register_views(store, "v_full_feedback", "v_top_rated_products", "v_flagged_reviews")
-    return result
+    return replace(result, all_reviews=all_reviews)

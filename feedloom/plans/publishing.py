@@ -45,11 +45,16 @@ LABEL_REPORTS: Reports = {
 }
 
 
-def write_reports(state: Snapshot, output: Change, reports: Reports) -> dict[str, DataFrame]:
-    """Replace each report's table in ``output`` with its result over ``state``; return them as written."""
+def write_reports(
+    state: Snapshot, output: Change, reports: Reports, reviews_for: Mapping[Callable, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Replace each report's table in ``output`` with its result over ``state``; return them as written.
+
+    ``reviews_for`` has the state's reviews in a form prepared for some of the reports.
+    """
 
     def write(report: Callable[..., DataFrame]) -> tuple[str, DataFrame]:
-        tables = map(state.read, ("reviews", *reports[report]))
+        tables = (reviews_for or {}).get(report, state.read("reviews")), *map(state.read, reports[report])
         return report.__name__, output.replace(report.__name__, report(*tables))
 
     return dict(concurrently(state.spark, *(partial(write, report) for report in reports)))

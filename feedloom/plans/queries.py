@@ -13,7 +13,6 @@ from feedloom.execution import new_folder, union_all
 from feedloom.operators import validation
 from feedloom.operators.customers import CUSTOMER_FIELDS
 from feedloom.operators.duplicates import classify_staged, review_keys
-from feedloom.operators.joins import lookup
 from feedloom.operators.staging import REVIEW_FIELDS, staged_reviews
 from feedloom.operators.validation import RECORD_ID
 from feedloom.plans import (
@@ -274,11 +273,8 @@ def integrate_staged_feedback(
 ) -> DataFrame:
     """Run the whole integration of the staging tables, and return every review with origin and customer."""
     store = Store.over(spark, data_dir, *CORE_TABLES)
-    integration.integrate_staged_feedback(store, read_staging(spark, data_dir), load_date)
-    state = store.snapshot()
-    people = state.read("customers").select("customer_id", F.col("name").alias("customer_name"), "region")
-    reviews = lookup(state.read("reviews", lineage=True), people, "customer_id", "left", row_id="review_id")
-    return reviews.select(
+    result = integration.integrate_staged_feedback(store, read_staging(spark, data_dir), load_date)
+    return result.all_reviews.select(
         F.coalesce("origin", F.lit("reviews")).alias("origin"),
         F.coalesce("staged_id", "review_id").alias("origin_id"),
         *REVIEW_FIELDS,

@@ -9,16 +9,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.execution import once
+from feedloom.execution import fits_broadcast, once, shuffled_once
 from feedloom.functions.keywords import COMPLAINT_KEYWORDS, complaint_type
 from feedloom.functions.ratings import NEGATIVE_UP_TO, sentiment
 from feedloom.operators.joins import lookup
 
 
+def attach_customers(reviews: DataFrame, customers: DataFrame) -> DataFrame:
+    """All reviews with ``has_customer``, ``customer_name``, ``email`` and ``region``.
+
+    Listings that are given the result in place of the reviews share this one join.
+    """
+    table = customers.select(
+        "customer_id", F.lit(True).alias("has_customer"), F.col("name").alias("customer_name"), "email", "region"
+    )
+    joined = lookup(reviews, table, "customer_id", "left", row_id="review_id").fillna(False, "has_customer")
+    return joined if fits_broadcast(table) else shuffled_once(joined)
+
+
 def with_customer(
     reviews: DataFrame, customers: DataFrame, *details: str, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """The reviews of known customers, with ``customer_name`` and the further ``details``."""
+    if "has_customer" in reviews.columns:
+        return reviews.where("has_customer")
     table = customers.select("customer_id", F.col("name").alias("customer_name"), *details)
     return lookup(reviews, table, "customer_id", row_id="review_id", keys_like=keys_like)
 

@@ -23,6 +23,7 @@ from feedloom.filesystem import FileSystem
 from feedloom.schemas import COLUMN_DEFAULTS, CORE_TABLES, STORE_SCHEMAS
 from feedloom.sources.tables import table_path
 
+_COMPRESSION = "zstd"
 _PART_PREFIX = "rows-"
 _PUBLISHING = threading.Lock()
 
@@ -141,7 +142,7 @@ class Change(Snapshot):
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, StructType]:
         folder, rows = f"{self._location}/{name}/{_PART_PREFIX}{uuid.uuid4().hex}", _conform(name, rows)
-        write_parquet(rows, folder)
+        write_parquet(rows, folder, _COMPRESSION)
         return folder, rows.schema
 
     def create(self, name: str) -> None:

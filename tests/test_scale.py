@@ -12,7 +12,7 @@ from feedloom.operators.validation import check_feed
 from feedloom.reports import listings
 from feedloom.schemas import FILE_TABLES
 from feedloom.sources.tables import read_table
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of, settings, shuffled_bytes
 
 QUERIES = ready_made_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == "feedloom.reports.queries"]
@@ -111,3 +111,19 @@ def test_checking_a_feed_parses_once_and_compiles_to_native_code(spark, sample_d
         assert plan_of(rejected, "simple").count("MapInArrow") == (0 if source == "survey" else 1)
         sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(rejected, "codegen"))
     assert all(0 < int(size) < HUGE_METHOD for size in sizes)
+
+
+def test_an_integration_shuffles_its_reviews_to_their_customers_once(spark, as_if_large, awkward_dir, monkeypatch):
+    joins = []
+    monkeypatch.setattr(listings, "lookup", lambda *given, **named: joins.append(given[2]) or lookup(*given, **named))
+    result = QUERIES["integrate_staged_feedback"](spark, awkward_dir)
+    assert rows_of(result)
+    assert shuffled_bytes(result) == 0
+    assert joins == ["customer_id"]
+
+
+@pytest.mark.parametrize("listing", [listings.reviews_with_customers, listings.negative_feedback])
+def test_a_listing_is_the_same_over_a_shared_join(spark, as_if_large, awkward_dir, listing):
+    reviews, customers = (read_table(spark, awkward_dir, name) for name in ("reviews", "customers"))
+    joined = listings.attach_customers(reviews, customers)
+    assert rows_of(listing(joined, customers)) == rows_of(listing(reviews, customers)) != []
