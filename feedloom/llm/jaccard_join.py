@@ -83,7 +83,8 @@ def _shingle_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
         F.lit(0).cast("bigint"),
         lambda cost, length: cost + F.least(length, F.lit(_INSTALMENT_GROWTH)),
     )
-    sets = census.by_document().withColumn("prefix", prefix)
+    # An empty set is similar to nothing, not even to another empty one.
+    sets = census.by_document().withColumn("prefix", F.when(F.size("keys") > 0, prefix))
     content = F.struct(*(F.xxhash64(F.lit(seed), "keys").alias(f"hash{seed}") for seed in (1, 2)))
     is_all_shared = F.size("keys") == F.col("size")
     details = {
