@@ -8,7 +8,9 @@ inverted lists of single shingles. The boundary is the one with the least estima
 
 Where only the groups are wanted, a pair that is already connected is never formed. Each list is worked
 through in growing instalments, with the groups merged in between; a list of a million near copies
-collapses in the first and costs a million comparisons, not their square.
+collapses in the first and costs a million comparisons, not their square. Near copies have most of their
+subsets in common too, so the sets are divided by size only after that first instalment, by the cost of
+the lists that it leaves open.
 """
 
 from dataclasses import dataclass
@@ -35,6 +37,8 @@ _INSTALMENT_GROWTH = 32
 # Instalments stop growing here, which bounds the pivots in a row; a list that is still open takes more.
 _MAX_INSTALMENT = 32**3
 
+_ENTRY = ("doc_id", "size", "prefix", "group", "list", "reach", "probes")
+
 
 @dataclass(frozen=True)
 class _Threshold:
@@ -77,12 +81,6 @@ def _shingle_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
     A shingle that no other set has counts only towards the size, and uses up a place in the prefix.
     """
     prefix = (F.size("keys") - threshold.least_overlap(F.col("size")) + 1).cast("int")
-    # Instalments stop a scan early, so a list costs at most one of them.
-    scan_cost = F.aggregate(
-        F.slice("counts", 1, F.col("prefix")),
-        F.lit(0).cast("bigint"),
-        lambda cost, length: cost + F.least(length, F.lit(_INSTALMENT_GROWTH)),
-    )
     # An empty set is similar to nothing, not even to another empty one.
     sets = census.by_document().withColumn("prefix", F.when(F.size("keys") > 0, prefix))
     content = F.struct(*(F.xxhash64(F.lit(seed), "keys").alias(f"hash{seed}") for seed in (1, 2)))
@@ -90,7 +88,6 @@ def _shingle_sets(census: KeyCensus, threshold: _Threshold) -> DataFrame:
     details = {
         "keys": F.col("keys"),
         "prefix": F.col("prefix"),
-        "scan_cost": scan_cost,
         "content": F.when(is_all_shared, content),
     }
     if_linkable = (F.when(F.col("prefix") > 0, value).alias(name) for name, value in details.items())
@@ -108,7 +105,7 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
 def size_boundary(sets: DataFrame) -> int:
     """The longest prefix whose subsets are worth enumerating.
 
-    A small set costs one row per subset, and a large one the entries of the lists that it scans.
+    A small set costs up to one row per subset, and a large one the entries of the lists that it scans.
     Beyond twice the cost of a list, enumerating is never the cheaper, so few rows are collected.
     """
     prefix = F.col("prefix")
@@ -118,25 +115,26 @@ def size_boundary(sets: DataFrame) -> int:
     return totals.index(max(totals))
 
 
-def _list_entries(sets: DataFrame, boundary: int) -> DataFrame:
-    """One row for each ``list`` that a set is in: a subset of two shingles, or a single shingle.
+def _list_entries(sets: DataFrame) -> DataFrame:
+    """One row for each inverted ``list`` that a set is in, which is one for each shingle of its prefix.
 
     ``reach`` is the most that the set can share with one whose first common shingles are the list's.
-    Two members of a list are compared if either ``probes`` it. Small sets probe their subsets, and
-    are in the inverted lists only to be found by the large sets.
+    Two members of a list are compared if either ``probes`` it.
     """
-    keys, prefix, is_small = F.col("keys"), F.col("prefix"), F.col("prefix") <= boundary
+    # A set of one shingle is similar only to an equal set, and those are merged beforehand.
+    sets = sets.where(F.col("size") > 1).withColumn("shared", F.size("keys").cast("bigint"))
+    singles = sets.select("*", F.posexplode(F.slice("keys", 1, F.col("prefix"))).alias("skipped", "list"))
+    facts = {"group": F.col("doc_id"), "reach": F.col("shared") - F.col("skipped"), "probes": F.lit(True)}
+    return singles.withColumns(facts).select(*_ENTRY)
 
-    def entries(rows: DataFrame, key: Column, probes: Column) -> DataFrame:
-        facts = {"group": F.col("doc_id"), "list": key, "reach": F.col("shared") - F.col("skipped"), "probes": probes}
-        return rows.withColumns(facts).select("doc_id", "size", *facts)
 
-    # A set of one shingle is similar only to an equal set, and those are merged beforehand.
-    sets = sets.where(F.col("size") > 1).withColumn("shared", F.size(keys).cast("bigint"))
-    singles = sets.select("*", F.posexplode(F.slice(keys, 1, prefix)).alias("skipped", "key"))
-    lasts = sets.where(is_small).select("*", F.posexplode(F.slice(keys, 2, prefix)).alias("skipped", "last"))
-    subsets = lasts.withColumn("first", F.explode(F.slice(keys, 1, F.col("skipped") + 1)))
-    return entries(singles, F.col("key"), ~is_small).union(entries(subsets, F.xxhash64("first", "last"), F.lit(True)))
+def _subset_entries(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each entry of an inverted list, one entry per subset of its shingle and a later one of its set."""
+    prefix, skipped = F.col("prefix"), (F.col("shared") - F.col("reach")).cast("int")
+    heads = sets.select("doc_id", F.size("keys").alias("shared"), F.slice("keys", 1, prefix + 1).alias("head"))
+    later = F.posexplode(F.slice("head", skipped + 2, prefix - skipped)).alias("between", "second")
+    facts = {"list": F.xxhash64("list", "second"), "reach": F.col("reach") - F.col("between")}
+    return entries.join(heads, "doc_id").select(*_ENTRY, later).withColumns(facts).select(*_ENTRY)
 
 
 def _best(column: str, score: Column) -> Column:
@@ -147,13 +145,14 @@ def _best(column: str, score: Column) -> Column:
     return F.max_by(column, F.shiftleft(score.cast("bigint"), 24) + F.shiftrightunsigned(F.xxhash64(column), 40))
 
 
-def _choose_pivots(entries: DataFrame, instalment: int, threshold: _Threshold, *, merged: bool = False) -> DataFrame:
-    """The entries of the lists that could still link two groups, with ``is_pivot`` on those to compare now.
+def _open_entries(entries: DataFrame, threshold: _Threshold, *, merged: bool = False) -> DataFrame:
+    """The entries of the lists that could still link two groups.
 
-    The pivots are a list's most central member, and about ``instalment`` of those outside its
-    largest group, drawn alike in every list so that their pairs coincide. Until groups have been
-    ``merged``, each entry is a group of its own.
+    Each says how many ``outsiders`` its list has beside the largest group, whether it ``is_outsider``
+    itself, and whether it ``is_centre``, the most central member. Until groups have been ``merged``,
+    each entry is a group of its own.
     """
+    entries = entries.select(*_ENTRY)
     size, reach = F.col("size"), F.col("reach")
     by_group = entries.withColumns(
         {
@@ -180,15 +179,44 @@ def _choose_pivots(entries: DataFrame, instalment: int, threshold: _Threshold, *
         *summary,
     )
     open_lists = lists.where((F.col("outsiders") > 0) & F.col("probed") & F.col("least_size").isNotNull())
-    is_drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * F.col("outsiders") < instalment
-    is_pivot = (F.col("doc_id") == F.col("centre")) | (F.col("group") != F.col("largest")) & is_drawn
+    is_outsider, is_centre = F.col("group") != F.col("largest"), F.col("doc_id") == F.col("centre")
     return save_step(
         lookup(entries, open_lists, "list", row_id="doc_id")
         .where(threshold.is_reached(reach, size + F.col("least_size")))
-        .select(*entries.columns, is_pivot.alias("is_pivot"))
+        .select(*_ENTRY, "outsiders", is_outsider.alias("is_outsider"), is_centre.alias("is_centre"))
     )
 
 
+def _divide_by_size(
+    entries: DataFrame, sets: DataFrame, boundary: int | None, threshold: _Threshold, *, merged: bool = False
+) -> DataFrame:
+    """The open ``entries`` once the small sets probe their subsets instead of the inverted lists.
+
+    They stay in those only to be found by the large sets. A pair that is still to be compared is in the
+    open list of its first common shingle, so no subset needs to begin with any other.
+    """
+    if boundary is None:
+        # Instalments stop a scan early, so a list costs at most one of them.
+        scan_cost = F.sum(F.least("outsiders", F.lit(_INSTALMENT_GROWTH))).alias("scan_cost")
+        boundary = size_boundary(entries.groupBy("doc_id", "prefix").agg(scan_cost))
+    if not boundary:
+        return entries
+    is_small = F.col("prefix") <= boundary
+    singles = entries.select(*_ENTRY).withColumn("probes", ~is_small)
+    subsets = _subset_entries(entries.where(is_small), sets.where(is_small))
+    return _open_entries(singles.union(subsets), threshold, merged=merged)
+
+
+def _choose_pivots(entries: DataFrame, instalment: int) -> DataFrame:
+    """The open ``entries``, with ``is_pivot`` on those to compare now.
+
+    The pivots are a list's most central member, and about ``instalment`` of those outside its
+    largest group, drawn alike in every list so that their pairs coincide.
+    """
+    is_drawn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53 * F.col("outsiders") < instalment
+    return entries.withColumn("is_pivot", F.col("is_centre") | F.col("is_outsider") & is_drawn)
+
+
 def _candidates(entries: DataFrame, threshold: _Threshold) -> DataFrame:
     """The pairs of a pivot and a member of another group that pass the size and position filters."""
     facts = ("doc_id", "size", "reach", "probes", "group")
@@ -219,30 +247,36 @@ def _regroup(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:
     return labelled.withColumn("group", F.coalesce("label", key)).drop("label")
 
 
-def _link_groups(sets: DataFrame, boundary: int, threshold: _Threshold) -> DataFrame:
+def _link_groups(sets: DataFrame, boundary: int | None, threshold: _Threshold) -> DataFrame:
     """The ``label`` of the group of every ``node`` that is linked to any other."""
     groups = sets.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("label"))
-    entries, instalment, merged = _list_entries(sets, boundary), 0, False
-    while not (entries := _choose_pivots(entries, instalment, threshold, merged=merged)).isEmpty():
+    entries, instalment, merged = _open_entries(_list_entries(sets), threshold), 0, False
+    while not entries.isEmpty():
+        entries = _choose_pivots(entries, instalment)
         candidates = save_step(_candidates(entries, threshold).distinct())
         links = save_step(_verified(candidates, sets, threshold).drop("similarity"))
         # A pivot has now met every member of its list that it could link to, and leaves the list.
-        entries = entries.where(~F.col("is_pivot")).drop("is_pivot")
+        entries = entries.where(~F.col("is_pivot"))
         if not links.isEmpty():
             groups = connected_components(links.union(groups.select("node", "label")))
             entries, merged = _regroup(entries, "doc_id", groups), True
+        entries = _open_entries(entries, threshold, merged=merged)
+        if not instalment:
+            entries = _divide_by_size(entries, sets, boundary, threshold, merged=merged)
         instalment = min(max(instalment, 1) * _INSTALMENT_GROWTH, _MAX_INSTALMENT)
     return groups
 
 
-def _all_links(sets: DataFrame, boundary: int, threshold: _Threshold) -> DataFrame:
+def _all_links(sets: DataFrame, boundary: int | None, threshold: _Threshold) -> DataFrame:
     """Every similar pair of ``sets``, verified once however many lists it meets in."""
-    entries, candidates = _list_entries(sets, boundary), []
-    while not (candidates and entries.isEmpty()):
-        entries = _choose_pivots(entries, _MAX_INSTALMENT, threshold)
+    entries = _divide_by_size(_open_entries(_list_entries(sets), threshold), sets, boundary, threshold)
+    candidates = []
+    while True:
+        entries = _choose_pivots(entries, _MAX_INSTALMENT)
         candidates.append(_candidates(entries, threshold))
-        entries = entries.where(~F.col("is_pivot")).drop("is_pivot")
-    return _verified(save_step(union_all(candidates).distinct()), sets, threshold)
+        if (entries := entries.where(~F.col("is_pivot"))).isEmpty():
+            return _verified(save_step(union_all(candidates).distinct()), sets, threshold)
+        entries = _open_entries(entries, threshold)
 
 
 class _Sets(NamedTuple):
@@ -251,16 +285,14 @@ class _Sets(NamedTuple):
     sizes: DataFrame
     distinct: DataFrame
     copies: DataFrame
-    boundary: int
 
 
-def _prepare(docs: DataFrame, width: int, threshold: _Threshold, boundary: int | None) -> _Sets:
+def _prepare(docs: DataFrame, width: int, threshold: _Threshold) -> _Sets:
     sets = _shingle_sets(_shingle_census(docs, width), threshold)
     copies = _equal_sets(sets)
     linkable = sets.where(F.col("prefix") > 0).drop("content")
     distinct = save_step(linkable.join(broadcast_keys(copies), "doc_id", "left_anti"))
-    sizes = sets.select("doc_id", "size")
-    return _Sets(sizes, distinct, copies, size_boundary(distinct) if boundary is None else boundary)
+    return _Sets(sets.select("doc_id", "size"), distinct, copies)
 
 
 class SimilarPairs(NamedTuple):
@@ -286,11 +318,11 @@ class SimilarPairs(NamedTuple):
 
 @saved
 def _links_and_members(docs: DataFrame, width: int, threshold: _Threshold, boundary: int | None) -> DataFrame:
-    sets = _prepare(docs, width, threshold, boundary)
+    sets = _prepare(docs, width, threshold)
     members = sets.sizes.join(sets.copies, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("original", "doc_id").alias("representative")
     )
-    return union_all([_all_links(sets.distinct, sets.boundary, threshold), members])
+    return union_all([_all_links(sets.distinct, boundary, threshold), members])
 
 
 def similar_pairs(
@@ -323,8 +355,8 @@ def near_duplicate_groups(
     rows that share an id count as one, with the greatest of their texts. Other columns are ignored.
     """
     threshold = _Threshold(threshold_percent)
-    sets = _prepare(docs, shingle_words, threshold, boundary)
-    groups = _link_groups(sets.distinct, sets.boundary, threshold)
+    sets = _prepare(docs, shingle_words, threshold)
+    groups = _link_groups(sets.distinct, boundary, threshold)
 
     originals = sets.distinct.select("doc_id", F.col("doc_id").alias("original"))
     members = save_step(_regroup(originals.unionByName(sets.copies), "original", groups).drop("original"))

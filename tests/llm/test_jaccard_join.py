@@ -109,6 +109,36 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, mon
     assert sum(compared) < 10 * len(rows)
 
 
+def test_a_large_group_of_short_near_copies_does_not_enumerate_its_subsets(spark, monkeypatch):
+    rng, joined, lookup = random.Random(11), [], jaccard_join.lookup
+
+    def counted(rows, *given, **named):
+        joined.append(rows.count())
+        return lookup(rows, *given, **named)
+
+    monkeypatch.setattr(jaccard_join, "lookup", counted)
+    original = prose(rng, 100)
+    rows = numbered(rng, [[*original, f"end{copy}"] for copy in range(500)])
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), [(i, 97, min(rows)[0]) for i, _ in rows])
+    # Each prefix has 24 shingles, which would make 300 subsets.
+    assert max(joined) <= 24 * len(rows)
+
+
+def test_small_sets_that_stay_unlinked_still_meet_on_their_subsets(spark, monkeypatch):
+    rng, made, enumerate_subsets = random.Random(12), [], jaccard_join._subset_entries
+
+    def counted(*given):
+        subsets = enumerate_subsets(*given)
+        made.append(subsets.count())
+        return subsets
+
+    monkeypatch.setattr(jaccard_join, "_subset_entries", counted)
+    texts = [prose(rng, rng.randrange(6, 14), vocabulary=40) for _ in range(300)]
+    rows = numbered(rng, texts + [edited(rng, text, 2, vocabulary=40) for text in texts[:100]])
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), 1), by_brute_force(rows, 1))
+    assert sum(made) > len(rows)
+
+
 def test_verifying_does_not_shuffle_a_set_for_each_of_its_pairs(spark, as_if_large):
     rng = random.Random(9)
     keys = [rng.getrandbits(63) for _ in range(600)]
