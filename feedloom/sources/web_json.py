@@ -1,8 +1,6 @@
 """The web feed: files that each hold one JSON array of feedback objects."""
 
 import io
-import json
-import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +10,12 @@ from feedloom.functions.conversions import to_integer
 from feedloom.functions.text import strip
 from feedloom.sources.documents import PARSE_ERROR, SkippedFile, cut_documents
 from feedloom.sources.files import Files, as_file_table, records_only
-from feedloom.sources.json_text import Verbatim, compact, read_value, read_whole, storable, strict_decoder, whole_part
+from feedloom.sources.json_files import check_well_formed, opens_array, read_elements
+from feedloom.sources.json_text import Verbatim, compact, read_whole, storable, strict_decoder, whole_part
 
 WEB_KEYS = ("customer_id", "rating", "comments")
 
 _FIELDS = ("payload", *(f"{key}_{part}" for key in WEB_KEYS for part in ("type", "text", "whole")))
-_OPENING, _COMMA, _CLOSING = (re.compile(rf"[ \t\r\n]*{mark}[ \t\r\n]*") for mark in (r"\[", ",", r"\]"))
 
 
 def _described(value: object) -> tuple[str, str, str | None]:
@@ -31,20 +29,6 @@ def _described(value: object) -> tuple[str, str, str | None]:
     return ("string", storable(value), None) if isinstance(value, str) else ("nested", storable(compact(value)), None)
 
 
-def _elements(decoder: json.JSONDecoder, text: str, start: int) -> Iterator[tuple[object, str]]:
-    """The elements of the array that opens before ``start``, each with its text exactly as sent."""
-    if _CLOSING.fullmatch(text, start):
-        return
-    while True:
-        element, end = read_value(decoder, text, start)
-        yield element, text[start:end]
-        if not (comma := _COMMA.match(text, end)):
-            break
-        start = comma.end()
-    if not _CLOSING.fullmatch(text, end):
-        raise json.JSONDecodeError("Expecting ',' or the end of the array and of the text", text, end)
-
-
 def _record(element: object, payload: str) -> tuple:
     members, record = element if isinstance(element, dict) else {}, (payload,)
     for key in WEB_KEYS:
@@ -53,13 +37,11 @@ def _record(element: object, payload: str) -> tuple:
 
 
 def _cut_array(content: memoryview) -> Iterator[tuple]:
-    decoder = strict_decoder()
     try:
-        text = str(content, "utf-8")
-        if not (opening := _OPENING.match(text)):
-            read_whole(decoder, text)
+        if not opens_array(content):
+            check_well_formed(content)
             raise SkippedFile("root is not an array")
-        for element in _elements(decoder, text, opening.end()):
+        for element in read_elements(content):
             yield _record(*element)
     except ValueError as error:
         raise SkippedFile(PARSE_ERROR, str(error)) from error

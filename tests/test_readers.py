@@ -9,7 +9,7 @@ import tracemalloc
 import pytest
 
 from feedloom.operators.validation import check_feed, rejected_records, skipped_files
-from feedloom.sources import documents
+from feedloom.sources import documents, json_files
 from feedloom.sources.external_xml import read_external_xml
 from feedloom.sources.files import read_folder
 from feedloom.sources.large_files import split_csv_files, split_json_lines
@@ -222,3 +222,64 @@ def test_a_long_file_is_numbered_throughout_or_skipped_whole(spark, read, text_o
     table = files(spark, text_of(2), long, long[:-1], long + "x", padding + text_of(0), padding + text_of(3) + padding)
     expected = [(file, n, f"note {n}") for file, count in ((1, 2), (2, 12_000), (6, 3)) for n in range(1, count + 1)]
     assert_same_rows(rows_of(read(spark, table), "file_id", "record_number", "comments"), expected)
+
+
+def cut_one_file(spark, monkeypatch, read, text):
+    """The number of records in a file, the reasons to skip it, and the most bytes that Python held to cut it."""
+    calls, map_batches = [], documents.map_batches
+    monkeypatch.setattr(documents, "map_batches", lambda *given: calls.append(given) or map_batches(*given))
+    read(spark, files(spark, text))
+    ((rows, cut_batches, _),) = calls
+    batches, found, reasons = rows.toArrow().to_batches(), 0, []
+    tracemalloc.start()
+    try:
+        for batch in cut_batches(iter(batches)):
+            found += len(batch["records"].flatten())
+            reasons += filter(None, batch["skip_reason"].to_pylist())
+        return found, reasons, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize(
+    ("outline", "records", "reasons", "most_per_byte"),
+    [
+        ("[%s]", 30_000, [], 0.5),
+        ("[%s", 0, ["parse error"], 0.5),
+        ("[{oops}, %s]", 0, ["parse error"], 0.5),
+        ('{"feedback": [%s]}', 0, ["root is not an array"], 2.5),
+    ],
+)
+def test_a_long_json_file_is_not_decoded_whole(spark, monkeypatch, outline, records, reasons, most_per_byte):
+    element = json.dumps({"customer_id": 1, "rating": 4, "comments": "Fine. " * 50})
+    text = outline % ",".join(['{"comments": "📦"}', *[element] * 29_999])
+    *outcome, peak = cut_one_file(spark, monkeypatch, read_web_json, text)
+    assert outcome == [records, reasons]
+    assert peak < most_per_byte * len(text)
+
+
+def test_json_elements_are_the_same_wherever_blocks_end(monkeypatch):
+    written = ["-12.50e+10", "1" * 40, "true", "null", f'"{"é📦" * 20}"', r'"\ud83d\udce6\\"', '{"a]" : [1, {}]}']
+    content = memoryview(f" [ {(' ' * 20 + ', ').join(written)} ] ".encode())
+    expected = [(json.loads(text, parse_int=str, parse_float=str), text) for text in written]
+    for size in range(4, len(content) + 1):
+        monkeypatch.setattr(json_files, "_BLOCK_BYTES", size)
+        assert list(json_files.read_elements(content)) == expected
+
+
+@pytest.mark.parametrize("ending", [b"tru]", b'{"a" 1}]', b'"left open' * 5, b'"\\x"]', b"oops" * 9 + b'"\xe9"]', b""])
+def test_json_errors_name_their_place_in_the_file_wherever_blocks_end(monkeypatch, ending):
+    content = '[\n{"é": "📦"},\n\n "ü", ['.encode() + ending
+    with pytest.raises(ValueError) as expected:
+        json.loads(content.decode())
+    for size in range(4, len(content) + 1):
+        monkeypatch.setattr(json_files, "_BLOCK_BYTES", size)
+        with pytest.raises(ValueError) as found:
+            list(json_files.read_elements(memoryview(content)))
+        assert str(found.value) == str(expected.value)
+
+
+def test_a_deeply_nested_object_is_told_from_a_broken_file(spark):
+    deep = '{"é": [1, ' * 50_000 + "2" + "]}" * 50_000
+    table = files(spark, deep, deep.replace("2", "é"))
+    assert skip_reasons("web", table) == {1: "root is not an array", 2: "parse error"}
