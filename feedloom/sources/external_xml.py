@@ -14,8 +14,15 @@ EXTERNAL_FIELDS = ("customer_id", "rating", "comments")
 _FED_BYTES = 64 * 1024
 
 
+def _drop_finished(element: ElementTree.Element, levels: int) -> None:
+    """Leave only the last child, which may still be open, on so many levels below ``element``."""
+    while levels and len(element):
+        del element[:-1]
+        element, levels = element[0], levels - 1
+
+
 def _children_of_root(content: memoryview) -> Iterator[ElementTree.Element]:
-    """The elements directly under the root, each taken out of the tree once it is whole."""
+    """The elements directly under the root, each taken out of the tree once it ends. Only reviews stay whole."""
     parser, root, start, step = ElementTree.XMLPullParser(["start"]), None, 0, _FED_BYTES
     while True:
         block = content[start : start + step]
@@ -32,6 +39,8 @@ def _children_of_root(content: memoryview) -> Iterator[ElementTree.Element]:
         if opened:
             yield from root[:-1]
             del root[:-1]
+            if len(root) and root[0].tag != "review":
+                _drop_finished(root[0], len(opened))
         # The parser reads an unfinished token again with each block, so blocks grow while no element opens.
         start, step = start + step, _FED_BYTES if opened else 2 * step
 

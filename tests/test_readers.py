@@ -283,3 +283,11 @@ def test_a_deeply_nested_object_is_told_from_a_broken_file(spark):
     deep = '{"é": [1, ' * 50_000 + "2" + "]}" * 50_000
     table = files(spark, deep, deep.replace("2", "é"))
     assert skip_reasons("web", table) == {1: "root is not an array", 2: "parse error"}
+
+
+def test_xml_outside_the_top_level_reviews_is_not_held(spark, monkeypatch):
+    review = "<review><rating>4</rating></review>"
+    text = f"<export>{review}<archive>{external_text(50_000)}</archive>{review}</export>"
+    *outcome, peak = cut_one_file(spark, monkeypatch, read_external_xml, text)
+    assert outcome == [2, []]
+    assert peak < len(text) / 2
